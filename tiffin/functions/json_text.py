@@ -3,6 +3,8 @@
 Left alone, ``from_json`` ignores whatever follows the first value, reads ``"12"`` as a number and
 ``12`` as a string, and returns the readable half of a broken document. Money must not be booked
 from such text, so the readers here refuse it.
+
+The readers take and return SQL expressions, so that they can be nested inside lambdas.
 """
 
 from __future__ import annotations
@@ -13,89 +15,75 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'broken')"""
 _CANONICAL = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_JSON_TYPE = """
+    CASE WHEN marked IS NULL THEN 'null'
+         WHEN startswith(marked, ' ') THEN 'string'
+         WHEN startswith(marked, '{') THEN 'object'
+         WHEN startswith(marked, '[') THEN 'array'
+         WHEN marked IN ('true', 'false') THEN 'boolean'
+         ELSE 'number' END AS json_type"""
 
 
-def parse_whole(text: Column | str, data_type: str) -> Column:
+def parse_whole(text: str, data_type: str) -> str:
     """Parse text that is exactly one JSON value of ``data_type``; anything else gives null.
 
     The text is read inside an envelope whose last field is reached only if nothing is cut off or
     left over. The one-element array lets the checks share a single parse.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    schema = f"values array<{data_type}>, complete boolean, broken string"
-
-    def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        whole = parsed["complete"] & parsed["broken"].isNull() & (F.array_size(values) == 1)
-        return F.when(whole, values[0])
+    envelope = f"""concat('{{"items":[', {text}, '],"complete":true}}')"""
+    schema = f"items array<{data_type}>, complete boolean, broken string"
+    whole = "parsed.complete AND parsed.broken IS NULL AND array_size(parsed.items) = 1"
+    parsed = f"array(from_json({envelope}, '{schema}', {_STRICT}))"
+    return f"transform({parsed}, parsed -> if({whole}, parsed.items[0], NULL))[0]"
 
-    return F.transform(F.array(F.from_json(envelope, schema, _STRICT)), only_value)[0]
 
-
-def is_object(text: Column | str) -> Column:
+def is_object(text: str) -> str:
     """Whether the text is one whole JSON object, whatever its fields."""
-    return parse_whole(text, "struct<>").isNotNull()
+    return f"({parse_whole(text, 'struct<>')} IS NOT NULL)"
 
 
-def string_value(value: Column) -> Column:
+def string_value(variant: str) -> str:
     """The text of a variant that holds a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
 
 
-def integer_value(value: Column) -> Column:
+def integer_value(variant: str) -> str:
     """The value of a variant that holds a JSON integer of up to 64 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
-
+    return f"if(schema_of_variant({variant}) = 'BIGINT', bigint({variant}), NULL)"
 
-def number_value(value: Column, data_type: str) -> Column:
-    """A variant's JSON number, rounded half away from zero; null if it is none or does not fit."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(data_type))
 
+def number_value(variant: str, decimal_type: str) -> str:
+    """A variant's JSON number, rounded half away from zero; null if it is none or does not fit.
 
-def _mark_strings(text: Column | str) -> Column:
-    """Put a space after every quote, so that strings, and nothing else, start with a space."""
-    return F.replace(text, F.lit('"'), F.lit('" '))
+    The cast starts from the JSON text, in which a string still has its quotes.
+    """
+    return f"try_cast(to_json({variant}) AS {decimal_type})"
 
 
-def _json_type(marked: Column) -> Column:
-    first = F.left(marked, F.lit(1))
-    return (
-        F.when(marked.isNull(), "null")
-        .when(first == " ", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+def _mark_strings(text: str) -> str:
+    """Put a space after every quote, so that strings, and nothing else, start with a space."""
+    return f"""replace({text}, '"', '" ')"""
 
 
-def array_length(text: Column | str) -> Column:
+def array_length(text: str) -> str:
     """The number of elements of one whole JSON array; null for any other text."""
-    return F.array_size(parse_whole(text, "array<string>"))
+    return f"array_size({parse_whole(text, 'array<string>')})"
 
 
-def array_elements(text: Column | str) -> Column:
+def array_elements(text: str) -> str:
     """The elements of a JSON array as ``(text, json_type)``; null for any other text."""
-    return F.zip_with(
-        parse_whole(text, "array<string>"),
-        parse_whole(_mark_strings(text), "array<string>"),
-        lambda plain, marked: F.struct(plain.alias("text"), _json_type(marked).alias("json_type")),
-    )
+    plain, marked = (parse_whole(each, "array<string>") for each in (text, _mark_strings(text)))
+    return f"zip_with({plain}, {marked}, (plain, marked) -> struct(plain AS text, {_JSON_TYPE}))"
 
 
-def object_fields(text: Column | str) -> Column:
+def object_fields(text: str) -> str:
     """The fields of a JSON object as ``(name, json_type)``, in order and with any repeats."""
-    return F.zip_with(
-        F.json_object_keys(text),
-        F.map_values(parse_whole(_mark_strings(text), "map<string,string>")),
-        lambda name, marked: F.struct(name.alias("name"), _json_type(marked).alias("json_type")),
-    )
+    marked = f"map_values({parse_whole(_mark_strings(text), 'map<string,string>')})"
+    pair = f"(key, marked) -> struct(key AS name, {_JSON_TYPE})"
+    return f"zip_with(json_object_keys({text}), {marked}, {pair})"
 
 
 def _sorted_keys(value: Column, data_type: DataType) -> Column:

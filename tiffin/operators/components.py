@@ -41,8 +41,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [f"struct(xxhash64({end}, {seed}) AS rank, {end} AS node)" for end in ("a", "b")]
-    choices = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ranked)}) AS best")
-    return choices.groupBy("node").agg(F.min("best")["node"].alias("component"))
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ranked)}) AS best")
+    return ends.groupBy("node").agg(F.min("best")["node"].alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import parse_time_sql
-from tiffin.operators.rows import labelled_union
+from tiffin.operators.rows import union_all
 
 
 class Rule(NamedTuple):
@@ -45,10 +45,14 @@ def time_text(field: str) -> Rule:
     return Rule(field, "format", f"{field} IS NOT NULL AND {parse_time_sql(field)} IS NULL")
 
 
+def _first_broken(rules: Sequence[Rule]) -> str:
+    cases = " ".join(f"WHEN {rule.broken} THEN '{rule.field}_{rule.test}'" for rule in rules)
+    return f"CASE {cases} END" if rules else "cast(NULL AS string)"
+
+
 def with_reason(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``reason``: the first rule that a row breaks, such as ``rate_range``, or null."""
-    cases = " ".join(f"WHEN {rule.broken} THEN '{rule.field}_{rule.test}'" for rule in rules)
-    return rows.withColumn("reason", F.expr(f"CASE {cases} END"))
+    return rows.withColumn("reason", F.expr(_first_broken(rules)))
 
 
 def valid(rows: DataFrame) -> DataFrame:
@@ -99,13 +103,37 @@ def enforce(
     table: str,
     rows: DataFrame,
     rules: Sequence[Rule],
-    offenders: Mapping[str, DataFrame],
-) -> None:
-    """Raise :class:`ConstraintError` if a row breaks a rule or any of ``offenders`` has rows.
-
-    All checks run as one Spark job, which returns one row per broken constraint.
+    key: Sequence[str],
+    taken: Mapping[str, DataFrame] | None = None,
+    parents: Mapping[str, DataFrame] | None = None,
+) -> int:
+    """Return the number of rows, or raise :class:`ConstraintError` if any must not be written.
+
+    Rows must obey the ``rules`` and differ in ``key``. ``taken`` and ``parents`` map integer
+    columns to stored ids: a column of the first kind must be unique and avoid them, one of the
+    second must be among them.
+
+    Each of these is a statement about how often a value occurs among the new and the stored rows,
+    so a single aggregation checks them all.
     """
-    others = labelled_union("reason", {name: found.select() for name, found in offenders.items()})
-    reasons = invalid(with_reason(rows, rules)).select("reason").union(others)
-    if violations := dict(reasons.groupBy("reason").count().collect()):
-        raise ConstraintError(table, violations)
+    unique = {f"{column}_unique": (column, ids) for column, ids in (taken or {}).items()}
+    known = {f"{column}_reference": (column, ids) for column, ids in (parents or {}).items()}
+    by_id = unique | known
+    claims = [
+        f"coalesce({_first_broken(rules)}, 'sound'), cast(NULL AS bigint), NULL",
+        f"'key_unique', NULL, struct({', '.join(key)})",
+        *(f"'{name}', {column}, NULL" for name, (column, _) in by_id.items()),
+    ]
+    stacked = f"stack({len(claims)}, {', '.join(claims)}) AS (name, id, key)"
+    new = rows.selectExpr(stacked, "1 AS new")
+    stored = [ids.selectExpr(f"'{name}' AS name", "id") for name, (_, ids) in by_id.items()]
+    values = union_all([new, *stored]).groupBy("name", "id", "key")
+    offending = """CASE WHEN endswith(name, '_unique') THEN seen > 1
+                        WHEN endswith(name, '_reference') THEN seen = new
+                        ELSE true END"""
+    tallies = values.agg(F.expr("count(new) AS new"), F.expr("count(*) AS seen"))
+    found = dict(tallies.where(f"new > 0 AND {offending}").groupBy("name").sum("new").collect())
+    sound_rows = found.pop("sound", 0)
+    if found:
+        raise ConstraintError(table, found)
+    return sound_rows

@@ -11,6 +11,8 @@ from tiffin.functions.times import literal
 
 # The most keys that are broadcast as 8-byte hashes: about 64 MB once in a hash table.
 MAX_BROADCAST_KEYS = 2_000_000
+# The most rows of a key and a few numbers that are broadcast whole.
+MAX_BROADCAST_ROWS = 200_000
 
 
 def lookup(rows: DataFrame, parent: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,11 +24,19 @@ def lookup(rows: DataFrame, parent: DataFrame, key: Sequence[str], how: str = "l
     key before or after the join would prevent. Joining on the key's hash as well gives the join a
     partitioning of its own.
     """
-    key_hash = F.xxhash64(*key)
-    left, right = rows.withColumn("_hash", key_hash), parent.withColumn("_hash", key_hash)
+    key_hash = f"xxhash64({', '.join(key)}) AS _hash"
+    left, right = rows.selectExpr("*", key_hash), parent.selectExpr("*", key_hash)
     return left.join(right, [*key, "_hash"], how).drop("_hash")
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their measured ``count`` allows it.
+
+    Adaptive execution would come to the same choice, but only after shuffling the other side.
+    """
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
 def narrow_to_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, without a shuffle, rows of ``stored`` that cannot match the one column of ``keys``.
 

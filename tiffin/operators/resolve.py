@@ -26,13 +26,12 @@ class Parent(NamedTuple):
 
 def resolve(rows: DataFrame, parents: Sequence[Parent]) -> DataFrame:
     """Add every parent's columns and ``missing``, without dropping or multiplying a row."""
-    causes = []
-    for parent in parents:
-        found = f"_has_{parent.name}"
-        rows = lookup(rows, parent.rows.withColumn(found, F.lit(True)), [parent.key])
-        causes.append(F.when(F.isnull(found), parent.name))
-    missing = F.coalesce(*causes, F.lit(None).cast("string"))
-    return rows.withColumn("missing", missing).drop(*(f"_has_{p.name}" for p in parents))
+    flags = {parent.name: f"_has_{parent.name}" for parent in parents}
+    for name, parent_rows, key in parents:
+        rows = lookup(rows, parent_rows.selectExpr("*", f"true AS {flags[name]}"), [key])
+    causes = [f"if({found}, NULL, '{name}')" for name, found in flags.items()]
+    missing = f"coalesce({', '.join([*causes, 'string(NULL)'])}) AS missing"
+    return rows.selectExpr("*", missing).drop(*flags.values())
 
 
 def all_or_nothing(rows: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.json_text import object_fields
 from tiffin.operators.constraints import count_violations, repeated_keys
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import broadcast_if_few, lookup
 from tiffin.operators.rows import compute_once, labelled_union
 from tiffin.operators.running import MIN, with_preceding
 from tiffin.plans.records.deliveries import DELIVERY_FIELDS, DELIVERY_RULES, pull_snapshots
@@ -18,6 +18,8 @@ from tiffin.plans.records.users import USER_RULES
 from tiffin.plans.staging.replicas import RANK_RULES
 from tiffin.sources import feeds as sources
 from tiffin.sources.feeds import Feed, Feeds
+from tiffin.sources.pages import outcomes_of, page_sizes
+from tiffin.storage.scratch import checkpoint
 
 
 def rule_violations(feeds: Feeds) -> DataFrame:
@@ -55,7 +57,7 @@ def key_repeats(feeds: Feeds) -> DataFrame:
 def payload_profile(events: DataFrame) -> DataFrame:
     """Which top-level fields the payloads carry, with which JSON type, how often and when."""
     parsed = compute_once(distinct_events(events), "fields", object_fields("event_value"))
-    named = compute_once(parsed, "backwards", F.expr("reverse(fields.name)"))
+    named = compute_once(parsed, "backwards", "reverse(fields.name)")
     last_of_its_name = "(field, at) -> at + array_position(backwards, field.name) = size(fields)"
     fields = named.selectExpr(
         "event_type", "event_ts", f"inline(filter(fields, {last_of_its_name}))"
@@ -75,6 +77,7 @@ def snapshot_differences(records: DataFrame) -> DataFrame:
     compared = sorted(field for field in DELIVERY_FIELDS if field != "delivery_id")
     pulls = records.select("pulled_at").distinct()
     following = with_preceding(pulls, "next_pull", MIN, "pulled_at", [F.desc("pulled_at")])
+    following = broadcast_if_few(following, following.count())
     snapshots = pull_snapshots(records).select(
         "pulled_at", "delivery_id", F.struct(*compared).alias("new")
     )
@@ -89,3 +92,22 @@ def snapshot_differences(records: DataFrame) -> DataFrame:
         "AS change",
         f"if(old IS NULL OR new IS NULL, NULL, concat_ws(',', {differing})) AS fields",
     )
+
+
+def pull_health(pages: DataFrame) -> DataFrame:
+    """How every pull of a paged list went: its ``status``, retries, and records read and missed.
+
+    A ``cut_short`` pull met an empty page although later ones had records. It counts as complete
+    and replaces the snapshot, so nothing but this audit shows that it lost some of the list.
+    """
+    offsets = checkpoint(page_sizes(pages))
+    used = "NOT failed AND (end_offset IS NULL OR page_offset < end_offset)"
+    pulls = lookup(offsets, outcomes_of(offsets), ["pulled_at"]).groupBy("pulled_at", "failed")
+    totals = pulls.agg(
+        F.count("*").alias("pages"),
+        F.sum("retries").alias("retries"),
+        F.expr(f"sum(if({used}, records, 0)) AS records_read"),
+        F.expr(f"sum(if({used}, 0, coalesce(records, 0))) AS records_missed"),
+    )
+    status = "CASE WHEN failed THEN 'failed' WHEN records_missed > 0 THEN 'cut_short' ELSE 'ok' END"
+    return totals.selectExpr("pulled_at", f"{status} AS status", *totals.columns[2:])

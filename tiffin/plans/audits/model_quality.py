@@ -10,7 +10,7 @@ from tiffin.operators.rows import labelled_union, union_all
 from tiffin.operators.versions import last_per_key
 from tiffin.plans.model import jobs
 from tiffin.plans.model.jobs import ModelJob
-from tiffin.plans.model.views import Model, offers_in
+from tiffin.plans.model.views import Model
 from tiffin.plans.records.couriers import decode_couriers, last_listings
 from tiffin.sources.feeds import COURIER_PAGES, VERSION_ORDER, Feeds
 from tiffin.sources.pages import pull_outcomes
@@ -41,7 +41,7 @@ def missing_parents(feeds: Feeds, model: Model) -> DataFrame:
         return rows.selectExpr(f"explode(array({', '.join(tags)}))")
 
     children, parents = (dict.fromkeys(side) for side in zip(*RELATIONS.values()))
-    named = union_all(tagged_keys(offers_in(feeds, job), job, 0) for job in children)
+    named = union_all(tagged_keys(job.intake.all_offers(feeds), job, 0) for job in children)
     known = union_all(tagged_keys(model.rows(job), job, 1) for job in parents)
     return dangling_keys(named, known).select("missing_key.*", "child_rows")
 
@@ -50,7 +50,7 @@ def name_drift(feeds: Feeds, model: Model) -> DataFrame:
     """The users, restaurants and couriers whose first name, which the model keeps, is outdated."""
 
     def latest_versions(job: ModelJob) -> DataFrame:
-        return last_per_key(job.decode(job.feed.readable(feeds[job.feed])), job.key, VERSION_ORDER)
+        return last_per_key(job.intake.all_records(feeds), job.key, VERSION_ORDER)
 
     pages = feeds[COURIER_PAGES]
     newest_pull = pull_outcomes(pages).where("NOT failed").orderBy(F.desc("pulled_at")).limit(1)

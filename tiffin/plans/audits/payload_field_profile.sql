@@ -1,6 +1,7 @@
 -- The top-level fields of the event payloads, by JSON type.
 WITH objects AS (
-    SELECT DISTINCT id, event_ts, event_type, if(json_valid(event_value), event_value, 'null') AS doc
+    SELECT DISTINCT id, event_ts, event_type,
+           if(json_valid(event_value), event_value, 'null') AS doc
     FROM bonus_outbox
 ), fields AS (
     SELECT event_type, event_ts, member.key AS field,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.plans.audits import feed_quality, model_quality, reconciliation
 from tiffin.plans.model.views import DerivedModel
-from tiffin.sources.feeds import BONUS_OUTBOX, DELIVERY_FEED, Feeds, read_feed
+from tiffin.sources.feeds import BONUS_OUTBOX, COURIER_PAGES, DELIVERY_FEED, Feeds, read_feed
 
 
 def check_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -41,6 +41,11 @@ def snapshot_changes(spark: SparkSession, source: str) -> DataFrame:
     return feed_quality.snapshot_differences(read_feed(spark, source, DELIVERY_FEED))
 
 
+def courier_pull_health(spark: SparkSession, source: str) -> DataFrame:
+    """Which pulls of the courier list failed or were cut short, and what they missed."""
+    return feed_quality.pull_health(read_feed(spark, source, COURIER_PAGES))
+
+
 def order_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Orders matched with their payments and deliveries, with every mismatch named."""
     return reconciliation.reconcile_orders(Feeds.from_folder(spark, source))

@@ -15,7 +15,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import broadcast_if_few, lookup
 from tiffin.storage.scratch import checkpoint
 
 # A Newton step on log-odds overshoots when it is large, so it is cut off here.
@@ -79,7 +79,8 @@ def _fit_factor(rows: DataFrame, factor: str, binary: bool) -> DataFrame:
         )
     )
     # Errors within a level agree only through its true effect, which gives the effects' variance.
-    noise, spread = levels.selectExpr(
+    count, noise, spread = levels.selectExpr(
+        "count(*)",
         "try_divide(sum(squared_error), sum(weight))",
         "try_divide(sum(error * error - squared_error), sum(weight * weight))",
     ).first()
@@ -88,4 +89,4 @@ def _fit_factor(rows: DataFrame, factor: str, binary: bool) -> DataFrame:
     step = F.col("error") / (F.col("weight") + noise / spread)
     if binary:
         step = F.greatest(F.least(step, F.lit(_MAX_LOG_ODDS_STEP)), F.lit(-_MAX_LOG_ODDS_STEP))
-    return levels.select(factor, step.alias("_effect"))
+    return broadcast_if_few(levels.select(factor, step.alias("_effect")), count)

@@ -29,7 +29,7 @@ def score_payouts(settlement: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     payouts = {
         "settlement": _signals(
-            settlement, "restaurant", "settlement_date", "bonuses_granted", "orders_bonus_granted_sum"
+            settlement, "restaurant", "settlement_date", "bonuses", "orders_bonus_granted_sum"
         ),
         "ledger": _signals(ledger, "courier", "month_start", "tips", "courier_tips_sum"),
     }

@@ -26,7 +26,12 @@ _ORDER_SIZE = "floor(log2(1 + order_sum)) AS order_size"
 
 
 def _learn_and_score(
-    rows: DataFrame, cutoff: datetime, label: Column, factors: Sequence[str], name: str, binary: bool
+    rows: DataFrame,
+    cutoff: datetime,
+    label: Column,
+    factors: Sequence[str],
+    name: str,
+    binary: bool = False,
 ) -> DataFrame:
     rows = checkpoint(rows)
     earlier = F.col("order_ts") < literal(cutoff)
@@ -53,7 +58,7 @@ def delivery_times(deliveries: DataFrame, cutoff: datetime) -> DataFrame:
     """The minutes from order to door, predicted from what is known when a courier is assigned."""
     rows = _delivery_features(deliveries, "actual_minutes")
     factors = ("hour", "order_size", "restaurant_key", "courier_key")
-    scored = _learn_and_score(rows, cutoff, F.expr(_USUAL_MINUTES), factors, "minutes", False)
+    scored = _learn_and_score(rows, cutoff, F.expr(_USUAL_MINUTES), factors, "minutes")
     return scored.selectExpr(
         "delivery_id", "actual_minutes", "greatest(minutes, 0) AS predicted_minutes"
     )
@@ -67,14 +72,14 @@ def low_rating_risks(deliveries: DataFrame, cutoff: datetime) -> DataFrame:
         f"rate <= {LOW_RATE} AS is_low",
     )
     factors = ("time_taken", "hour", "order_size", "courier_key", "restaurant_key")
-    scored = _learn_and_score(rows, cutoff, F.col("is_low"), factors, "risk", True)
+    scored = _learn_and_score(rows, cutoff, F.col("is_low"), factors, "risk", binary=True)
     return scored.select("delivery_id", "is_low", "risk")
 
 
 def cancellation_risks(orders: DataFrame, cutoff: datetime) -> DataFrame:
     """The chance that an order is cancelled, from what is known when it is placed."""
-    cancelled = f"order_status = '{CANCELLED}' AS cancelled"
-    rows = orders.selectExpr("order_key", "order_ts", "restaurant_key", "user_key", _HOUR, cancelled)
+    outcome = f"order_status = '{CANCELLED}' AS cancelled"
+    rows = orders.selectExpr("order_key", "order_ts", "restaurant_key", "user_key", _HOUR, outcome)
     factors = ("hour", "restaurant_key", "user_key")
-    scored = _learn_and_score(rows, cutoff, F.col("cancelled"), factors, "risk", True)
+    scored = _learn_and_score(rows, cutoff, F.col("cancelled"), factors, "risk", binary=True)
     return scored.select("order_key", "cancelled", "risk")

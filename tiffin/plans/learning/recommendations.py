@@ -17,7 +17,7 @@ from tiffin.storage.scratch import checkpoint
 
 # A user's two lists: their own circle's, and that of the whole platform to fill up from.
 _LIST = ("platform_wide", "circle")
-_BOTH_LISTS = f"inline(array(struct(false, circle), struct(true, '' AS circle))) AS ({', '.join(_LIST)})"
+_BOTH_LISTS = "stack(2, false, circle, true, '') AS (platform_wide, circle)"
 
 
 def suggest(orders: DataFrame, places: int = 3, refinements: int = 1) -> DataFrame:
@@ -59,7 +59,8 @@ def _ranking(listed: DataFrame) -> DataFrame:
     # Whole numbers add up the same in any order, so reruns rank alike.
     appeal = F.sum(F.expr("floor(1000 * log2(1 + count))")).alias("appeal")
     scored = listed.groupBy(*_LIST, "restaurant_key").agg(appeal, F.lit(1).alias("one"))
-    ranked = with_preceding(scored, "ahead", SUM, "one", [F.desc("appeal"), "restaurant_key"], _LIST)
+    best_first = [F.desc("appeal"), "restaurant_key"]
+    ranked = with_preceding(scored, "ahead", SUM, "one", best_first, by=_LIST)
     return ranked.selectExpr(*_LIST, "restaurant_key", "coalesce(ahead, 0) + 1 AS rank")
 
 

@@ -1,52 +1,44 @@
 """What each table of the model is made from.
 
-A job is a set of pure DataFrame steps. ``loader`` runs them batch by batch against stored tables,
+A job only describes DataFrame steps. ``loader`` runs them batch by batch against stored tables,
 and ``views.DerivedModel`` chains them into a single plan over the raw feeds.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import AMOUNT
 from tiffin.functions.times import calendar_parts, month_start, open_validity
-from tiffin.operators.constraints import valid
 from tiffin.operators.resolve import all_or_nothing
 from tiffin.operators.versions import first_per_key
-from tiffin.plans.model import tables
-from tiffin.plans.records import couriers, deliveries, orders, payments, restaurants, users
-from tiffin.sources import feeds
-from tiffin.sources.feeds import VERSION_ORDER, Feed
+from tiffin.plans.model import intakes, tables
+from tiffin.plans.model.intakes import Intake
 from tiffin.storage.tables import TableSpec
 
-_VERSION = {"update_ts": "timestamp_ntz", "read_id": "bigint"}
-
 
-class ModelJob(ABC):
+@dataclass(frozen=True, eq=False)
+class ModelJob:
     """The recipe for one dimension or fact. The first valid offer for a key stays for good."""
 
     # What a row stands for. Children find it by ``key`` and keep its id as ``<entity>_id``.
     entity: str
-    table: TableSpec
-    feed: Feed
     key: tuple[str, ...]
-    # The order in which offers arrived; it begins with the value of the feed's cursor.
-    arrival: tuple[str, ...] = VERSION_ORDER
-    # The source row of an offer and, if that row lists several, the position in it.
-    origin: tuple[str, ...] = ("read_id",)
+    table: TableSpec
+    intake: Intake
+    # Completes the offers once their parents have been looked up.
+    finish: Callable[[DataFrame], DataFrame] = lambda resolved: resolved
     # The rows that must be loaded first, in the order in which a missing one is reported.
     parents: tuple[ModelJob, ...] = ()
-    # The parents that are made from the same records, and so exist once the feed is loaded.
-    implied_parents: tuple[ModelJob, ...] = ()
-    # The columns of an offer, which are stored while it waits for a parent.
-    offer_columns: Mapping[str, str] = {}
+    # The columns of an offer that are stored while it waits for a parent.
+    offer_columns: Mapping[str, str] = field(default_factory=dict)
     # The columns that children receive besides the id.
     passes_on: tuple[str, ...] = ()
-    # Where the job remembers which offers it has used, if its own table cannot tell.
+    # Where the job notes which offer it used for each subject, if its own table cannot tell.
     used_offers: TableSpec | None = None
 
     @property
@@ -61,13 +53,13 @@ class ModelJob(ABC):
     def pending(self) -> TableSpec:
         """The table of offers that wait for a parent, by the parent that is ``missing``."""
         columns = {**self.offer_columns, "missing": "string"}
-        return TableSpec("pending", self.name, columns, self.key, partition_by="missing")
+        return TableSpec("pending", self.name, columns, self.intake.subject, partition_by="missing")
 
     @property
     def routed_columns(self) -> list[str]:
         """All that is needed of a resolved offer, whether it is then loaded or kept waiting."""
         stored = self.view_names(self.table.columns)
-        return list(dict.fromkeys([*stored, *self.offer_columns, *self.arrival, "missing"]))
+        return list(dict.fromkeys([*stored, *self.offer_columns, *self.intake.arrival, "missing"]))
 
     def view_names(self, stored_columns: Iterable[str]) -> list[str]:
         """What offers and reports call the given columns of the stored table."""
@@ -76,184 +68,102 @@ class ModelJob(ABC):
             renamed[self.table.key[0]] = self.key[0]
         return [renamed.get(column, column) for column in stored_columns]
 
-    @abstractmethod
-    def decode(self, batch: DataFrame) -> DataFrame:
-        """The typed records in a batch of the feed, each with its ``reason`` if it is invalid."""
-
-    def offers(self, decoded: DataFrame) -> DataFrame:
-        """The records of the batch that are to become rows."""
-        return self.earliest(valid(decoded))
-
-    def earliest(self, offers: DataFrame) -> DataFrame:
-        """Of several offers for the same thing, the one that arrived first."""
-        return first_per_key(offers, self.key, self.arrival)
-
-    def finish(self, resolved: DataFrame) -> DataFrame:
-        """Complete the offers once their parents have been looked up."""
-        return resolved
-
-
-class _Users(ModelJob):
-    entity = "user"
-    table = tables.DM_USERS
-    feed = feeds.USER_DOCS
-    key = ("user_key",)
-
-    def decode(self, batch: DataFrame) -> DataFrame:
-        return users.decode_users(batch)
-
-
-class _Restaurants(ModelJob):
-    entity = "restaurant"
-    table = tables.DM_RESTAURANTS
-    feed = feeds.RESTAURANT_DOCS
-    key = ("restaurant_key",)
-
-    def decode(self, batch: DataFrame) -> DataFrame:
-        return restaurants.decode_restaurants(batch)
 
-    def finish(self, resolved: DataFrame) -> DataFrame:
-        return resolved.withColumns(open_validity("update_ts"))
+def _valid_from_now_on(resolved: DataFrame) -> DataFrame:
+    return resolved.withColumns(open_validity("update_ts"))
 
 
-class _Timestamps(ModelJob):
-    """The seconds at which finished orders were placed.
+def _distinct_instants(orders: DataFrame) -> DataFrame:
+    first = first_per_key(orders, ["order_ts"], intakes.ORDERS.arrival)
+    return first.withColumns(calendar_parts("order_ts"))
 
-    Only an order's first final version counts, so the job remembers the orders it has seen: a
-    version with another date in a later run must not add an instant.
-    """
 
-    entity = "timestamp"
-    table = tables.DM_TIMESTAMPS
-    feed = feeds.ORDER_DOCS
-    key = ("order_ts",)
-    used_offers = TableSpec("model", "timed_orders", {"order_key": "string"}, ("order_key",))
+def _first_known_restaurant(entries: DataFrame) -> DataFrame:
+    """Entries of known restaurants compete for a product; the others each wait their turn."""
+    queued = entries.selectExpr("*", "if(missing IS NULL, NULL, restaurant_key) AS queue")
+    first = first_per_key(queued, ["product_key", "queue"], intakes.MENU_ENTRIES.arrival)
+    return _valid_from_now_on(first)
 
-    def decode(self, batch: DataFrame) -> DataFrame:
-        return orders.decode_orders(batch)
 
-    def offers(self, decoded: DataFrame) -> DataFrame:
-        return first_per_key(valid(decoded), ["order_key"], self.arrival)
-
-    def finish(self, resolved: DataFrame) -> DataFrame:
-        return self.earliest(resolved).withColumns(calendar_parts("order_ts"))
-
-
-class _Couriers(ModelJob):
-    entity = "courier"
-    table = tables.DM_COURIERS
-    feed = feeds.COURIER_PAGES
-    key = ("courier_key",)
-    arrival = ("pulled_at", *couriers.LISTING_ORDER)
-    origin = ("page_id", "record_no")
-
-    def decode(self, batch: DataFrame) -> DataFrame:
-        return couriers.decode_couriers(batch)
-
-    def offers(self, decoded: DataFrame) -> DataFrame:
-        return self.earliest(valid(couriers.last_listings(decoded)))
-
-
-class _Deliveries(ModelJob):
-    entity = "delivery"
-    table = tables.DM_DELIVERIES
-    feed = feeds.DELIVERY_FEED
-    key = ("delivery_key",)
-    arrival = deliveries.RECEIPT_ORDER
-    origin = ("record_id",)
-
-    def decode(self, batch: DataFrame) -> DataFrame:
-        return deliveries.decode_deliveries(batch)
-
-    def offers(self, decoded: DataFrame) -> DataFrame:
-        return deliveries.first_valid_records(decoded)
+def _dated(orders: DataFrame) -> DataFrame:
+    return orders.withColumns(
+        {"order_day": F.to_date("order_ts"), "order_month": month_start("order_ts")}
+    )
 
 
-USERS = _Users()
-RESTAURANTS = _Restaurants()
-TIMESTAMPS = _Timestamps()
-COURIERS = _Couriers()
-DELIVERIES = _Deliveries()
+def _whole_payments(lines: DataFrame) -> DataFrame:
+    """A payment loads wholly or waits wholly, so that no order is ever half settled."""
+    return all_or_nothing(lines, ["event_id"])
 
 
-class _Products(ModelJob):
-    """Menu entries. A product belongs to the first known restaurant that offered it."""
+_VERSION = {"update_ts": "timestamp_ntz", "read_id": "bigint"}
 
-    entity = "product"
-    table = tables.DM_PRODUCTS
-    feed = feeds.RESTAURANT_DOCS
-    key = ("product_key",)
-    arrival = (*VERSION_ORDER, "position")
-    origin = ("read_id", "position")
-    parents = (RESTAURANTS,)
-    offer_columns = {
+USERS = ModelJob("user", ("user_key",), tables.DM_USERS, intakes.USERS)
+RESTAURANTS = ModelJob(
+    "restaurant",
+    ("restaurant_key",),
+    tables.DM_RESTAURANTS,
+    intakes.RESTAURANTS,
+    finish=_valid_from_now_on,
+)
+TIMESTAMPS = ModelJob(
+    "timestamp",
+    ("order_ts",),
+    tables.DM_TIMESTAMPS,
+    intakes.ORDERS,
+    finish=_distinct_instants,
+    used_offers=tables.TIMED_ORDERS,
+)
+PRODUCTS = ModelJob(
+    "product",
+    ("product_key",),
+    tables.DM_PRODUCTS,
+    intakes.MENU_ENTRIES,
+    finish=_first_known_restaurant,
+    parents=(RESTAURANTS,),
+    offer_columns={
         "product_key": "string",
         "product_name": "string",
         "product_price": AMOUNT,
         "restaurant_key": "string",
         **_VERSION,
         "position": "int",
-    }
-
-    def decode(self, batch: DataFrame) -> DataFrame:
-        return restaurants.decode_menus(batch)
-
-    def earliest(self, offers: DataFrame) -> DataFrame:
-        return first_per_key(offers, ["product_key", "restaurant_key"], self.arrival)
-
-    def finish(self, resolved: DataFrame) -> DataFrame:
-        # Entries of known restaurants compete for the product; the others each wait their turn.
-        queue = resolved.withColumn("queue", F.expr("if(missing IS NULL, NULL, restaurant_key)"))
-        first = first_per_key(queue, ["product_key", "queue"], self.arrival).drop("queue")
-        return first.withColumns(open_validity("update_ts"))
-
-
-class _Orders(ModelJob):
-    entity = "order"
-    table = tables.DM_ORDERS
-    feed = feeds.ORDER_DOCS
-    key = ("order_key",)
-    parents = (RESTAURANTS, USERS, TIMESTAMPS)
-    implied_parents = (TIMESTAMPS,)
-    offer_columns = {
+    },
+)
+ORDERS = ModelJob(
+    "order",
+    ("order_key",),
+    tables.DM_ORDERS,
+    intakes.ORDERS,
+    finish=_dated,
+    parents=(RESTAURANTS, USERS, TIMESTAMPS),
+    offer_columns={
         "order_key": "string",
         "order_status": "string",
         "user_key": "string",
         "restaurant_key": "string",
         "order_ts": "timestamp_ntz",
         **_VERSION,
-    }
-    passes_on = (
+    },
+    passes_on=(
         "order_status",
         "user_id",
         "restaurant_id",
         "timestamp_id",
         "order_day",
         "order_month",
-    )
-
-    def decode(self, batch: DataFrame) -> DataFrame:
-        return orders.decode_orders(batch)
-
-    def finish(self, resolved: DataFrame) -> DataFrame:
-        return resolved.withColumns(
-            {"order_day": F.to_date("order_ts"), "order_month": month_start("order_ts")}
-        )
-
-
-PRODUCTS = _Products()
-ORDERS = _Orders()
-
-
-class _SalesFacts(ModelJob):
-    """Payment lines. A payment loads wholly or waits wholly, so that no order is half settled."""
-
-    entity = "sale"
-    table = tables.FCT_PRODUCT_SALES
-    feed = feeds.BONUS_OUTBOX
-    key = arrival = origin = ("event_id", "line_no")
-    parents = (ORDERS, PRODUCTS)
-    offer_columns = {
+    ),
+)
+COURIERS = ModelJob("courier", ("courier_key",), tables.DM_COURIERS, intakes.COURIERS)
+DELIVERIES = ModelJob("delivery", ("delivery_key",), tables.DM_DELIVERIES, intakes.DELIVERIES)
+SALES_FACTS = ModelJob(
+    "sale",
+    ("event_id", "line_no"),
+    tables.FCT_PRODUCT_SALES,
+    intakes.PAYMENT_LINES,
+    finish=_whole_payments,
+    parents=(ORDERS, PRODUCTS),
+    offer_columns={
         "event_id": "bigint",
         "line_no": "int",
         "event_ts": "timestamp_ntz",
@@ -261,27 +171,15 @@ class _SalesFacts(ModelJob):
         "product_key": "string",
         "count": "int",
         **dict.fromkeys(("price", "total_sum", "bonus_payment", "bonus_grant"), AMOUNT),
-    }
-
-    def decode(self, batch: DataFrame) -> DataFrame:
-        return payments.decode_payments(batch)
-
-    def offers(self, decoded: DataFrame) -> DataFrame:
-        lines = payments.lines_of(valid(decoded))
-        return lines.withColumnsRenamed({"quantity": "count", "product_cost": "total_sum"})
-
-    def finish(self, resolved: DataFrame) -> DataFrame:
-        return all_or_nothing(resolved, ["event_id"])
-
-
-class _DeliveryFacts(_Deliveries):
-    """The link between an order, its delivery and the courier who made it."""
-
-    entity = "delivery_fact"
-    table = tables.FCT_DELIVERIES
-    parents = (ORDERS, COURIERS, DELIVERIES)
-    implied_parents = (DELIVERIES,)
-    offer_columns = {
+    },
+)
+DELIVERY_FACTS = ModelJob(
+    "delivery_fact",
+    ("delivery_key",),
+    tables.FCT_DELIVERIES,
+    intakes.DELIVERIES,
+    parents=(ORDERS, COURIERS, DELIVERIES),
+    offer_columns={
         "delivery_key": "string",
         "order_key": "string",
         "courier_key": "string",
@@ -290,14 +188,8 @@ class _DeliveryFacts(_Deliveries):
         "total_sum": AMOUNT,
         "pulled_at": "timestamp_ntz",
         "record_id": "bigint",
-    }
-
-    def offers(self, decoded: DataFrame) -> DataFrame:
-        return super().offers(decoded).withColumnRenamed("order_sum", "total_sum")
-
-
-SALES_FACTS = _SalesFacts()
-DELIVERY_FACTS = _DeliveryFacts()
+    },
+)
 
 ALL_JOBS = (
     USERS,

@@ -1,12 +1,13 @@
 """Load the model's tables incrementally.
 
-A batch is written in a fixed order: new rows, then the offers that still wait, then the cursor.
-Each step tolerates repetition, so a run that stopped anywhere is finished by starting it again.
+All feeds are read and decoded side by side. A table waits for its parents only when it comes to
+need their ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from concurrent.futures import Future
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,22 +16,15 @@ from pyspark.sql import functions as F
 from tiffin.concurrency import run_together
 from tiffin.functions.times import literal
 from tiffin.operators.batches import between, high_water_mark
-from tiffin.operators.constraints import ConstraintError, dangling_keys
-from tiffin.operators.keys import arrival_id, clashing_ids, rehash_ids
-from tiffin.operators.merge import new_keys_only
-from tiffin.operators.resolve import first_miss, ready, resolve, stop_at, waiting
+from tiffin.operators.resolve import first_miss, stop_at
+from tiffin.plans.model import writer
 from tiffin.plans.model.jobs import ALL_JOBS, ModelJob
 from tiffin.plans.model.views import StoredModel
-from tiffin.plans.records import quarantine
-from tiffin.sources.feeds import BONUS_OUTBOX, COURIER_PAGES, Feeds
-from tiffin.sources.pages import pull_outcomes
+from tiffin.sources.feeds import Feeds
+from tiffin.storage.cursors import Cursor, consume
 from tiffin.storage.scratch import Scratch, checkpoint
-from tiffin.storage.sinks import append_new, check_batch, not_stored
 from tiffin.storage.warehouse import Warehouse
 
-# Decoding these feeds means parsing JSON, which is worth a scratch table to do only once.
-_JSON_FEEDS = (BONUS_OUTBOX, COURIER_PAGES)
-
 
 def load_model(
     feeds: Feeds,
@@ -38,43 +32,28 @@ def load_model(
     jobs: Sequence[ModelJob] = ALL_JOBS,
     batch_size: int | None = None,
 ) -> StoredModel:
-    """Bring the given tables, and all that they refer to, up to date with the feeds."""
-    _parents_first(
-        warehouse, _with_ancestors(jobs), lambda job: load_table(job, feeds, warehouse, batch_size)
-    )
+    """Bring the given tables, and all that they refer to, up to date with the feeds.
+
+    Each reads what lies beyond its cursor. Waiting offers are retried even if nothing does.
+    """
+    run = _Run(warehouse, _with_ancestors(jobs))
+
+    def catch_up(group: Sequence[ModelJob]) -> None:
+        feed, cursors = group[0].intake.feed, [_cursor(job, warehouse) for job in group]
+        load = partial(run.load_batch, group)
+        if not consume(cursors, feeds[feed], feed.cursor_column, load, batch_size):
+            run.add_offers(group, None)
+
+    run.in_groups(lambda job: (job.intake, _cursor(job, warehouse).position), catch_up)
     return StoredModel(warehouse)
 
 
 def load_batches(batches: Feeds, warehouse: Warehouse, jobs: Sequence[ModelJob]) -> None:
-    """Give each job one batch of its feed, for a caller that tracks progress itself."""
-    _parents_first(warehouse, jobs, lambda job: load_batch(job, batches[job.feed], warehouse))
-
-
-def load_table(
-    job: ModelJob, feeds: Feeds, warehouse: Warehouse, batch_size: int | None = None
-) -> None:
-    """Load what lies beyond the job's cursor. Waiting offers are retried even if nothing does."""
-    source = feeds[job.feed]
-    load = partial(load_batch, job, warehouse=warehouse)
-    cursor = warehouse.cursor(job.name, job.feed.start)
-    rows_read = cursor.consume(source, job.feed.cursor_column, load, batch_size)
-    if not rows_read and warehouse.table(job.pending).has_files():
-        _add_offers(job, job.decode(source.where("false")), warehouse)
-
-
-def load_batch(job: ModelJob, batch: DataFrame, warehouse: Warehouse) -> None:
-    """Sort one batch of the feed into new rows, offers that must wait, and rejected records."""
-    with Scratch(warehouse.spark) as scratch:
-        decoded = job.decode(batch)
-        if job.feed in _JSON_FEEDS:
-            decoded = scratch.keep(decoded)
-        run_together(
-            warehouse.spark,
-            [
-                lambda: _add_offers(job, decoded, warehouse),
-                lambda: _set_aside(job, batch, decoded, warehouse),
-            ],
-        )
+    """Give each job, parents listed first, one batch of its feed; the caller tracks progress."""
+    run = _Run(warehouse, jobs)
+    run.in_groups(
+        lambda job: job.intake, lambda group: run.load_batch(group, batches[group[0].intake.feed])
+    )
 
 
 def load_until_first_miss(job: ModelJob, feeds: Feeds, warehouse: Warehouse) -> DataFrame:
@@ -83,20 +62,19 @@ def load_until_first_miss(job: ModelJob, feeds: Feeds, warehouse: Warehouse) ->
     Nothing is kept pending; the cursor stays before the blocker, so the next run meets it again.
     Returns the offers with their ``state`` and what each is ``missing``.
     """
-    source, column = feeds[job.feed], job.feed.cursor_column
-    cursor = warehouse.cursor(job.name, job.feed.start)
-    after = cursor.position
+    intake, cursor = job.intake, _cursor(job, warehouse)
+    source, column, after = feeds[intake.feed], intake.feed.cursor_column, cursor.position
     mark = high_water_mark(source, column, after)
     batch = between(source, column, after, mark.position if mark else None)
-    decoded = job.decode(batch)
-    routed = checkpoint(_route(job, job.offers(decoded), warehouse))
-    blocker = first_miss(routed, job.arrival)
+    decoded = intake.decode(batch)
+    routed = checkpoint(writer.route(job, intake.offers(decoded), warehouse))
+    blocker = first_miss(routed, intake.arrival)
     states = stop_at(routed, blocker)
     run_together(
         warehouse.spark,
         [
-            lambda: _store(job, states.where("state = 'loaded'"), warehouse),
-            lambda: _set_aside(job, batch, decoded, warehouse),
+            lambda: writer.store(job, states.where("state = 'loaded'"), warehouse),
+            lambda: intake.store_rejects(warehouse, decoded),
         ],
     )
     if blocker:
@@ -106,80 +84,64 @@ def load_until_first_miss(job: ModelJob, feeds: Feeds, warehouse: Warehouse) ->
     return states
 
 
+def _cursor(job: ModelJob, warehouse: Warehouse) -> Cursor:
+    return warehouse.cursor(job.name, job.intake.feed.start)
+
+
 def _with_ancestors(jobs: Iterable[ModelJob]) -> list[ModelJob]:
     lineage = (each for job in jobs for each in (*_with_ancestors(job.parents), job))
     return list(dict.fromkeys(lineage))
 
 
-def _parents_first(
-    warehouse: Warehouse, jobs: Sequence[ModelJob], run: Callable[[ModelJob], None]
-) -> None:
-    while jobs:
-        free = [job for job in jobs if not any(parent in jobs for parent in job.parents)]
-        run_together(warehouse.spark, [partial(run, job) for job in free])
-        jobs = [job for job in jobs if job not in free]
-
-
-def _set_aside(job: ModelJob, batch: DataFrame, decoded: DataFrame, warehouse: Warehouse) -> None:
-    if job.feed is BONUS_OUTBOX:
-        quarantine.quarantine_payments(warehouse, decoded)
-        return
-    if job.feed is COURIER_PAGES:
-        quarantine.report_failed_pulls(warehouse, pull_outcomes(batch))
-    quarantine.set_aside(warehouse, job.name, decoded, *job.origin)
-
-
-def _add_offers(job: ModelJob, decoded: DataFrame, warehouse: Warehouse) -> None:
-    """Try the batch's offers together with those that earlier runs left waiting."""
-    offers = job.offers(decoded)
-    pending = warehouse.table(job.pending)
-    if pending.has_files():
-        earlier = pending.read().drop("missing")
-        offers = job.earliest(earlier.unionByName(offers.select(*job.offer_columns)))
-    with Scratch(warehouse.spark) as scratch:
-        routed = scratch.keep(_route(job, offers, warehouse))
-        _store(job, ready(routed), warehouse)
-        if job.parents:
-            pending.replace(waiting(routed))
-    if job.used_offers:
-        append_new(warehouse.table(job.used_offers), offers)
-
-
-def _route(job: ModelJob, offers: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The offers with a new key, each with its own id and its parents' ids or what is missing."""
-    if job.used_offers:
-        offers = not_stored(warehouse.table(job.used_offers), offers)
-    model = StoredModel(warehouse)
-    resolved = resolve(offers, [model.parent(parent, offers) for parent in job.parents])
-    rows = job.finish(resolved).withColumn(job.id_column, arrival_id(*job.origin))
-    table = warehouse.table(job.table)
-    key = job.view_names(job.table.key)
-    stored = table.read_for(resolved.select(key[0]).toDF(job.table.key[0]))
-    new = new_keys_only(rows, stored.select(*job.table.key).toDF(*key), key)
-    return new.select(*job.routed_columns)
-
-
-def _store(job: ModelJob, routed: DataFrame, warehouse: Warehouse) -> None:
-    """Check the new rows and append them."""
-    columns = list(job.table.columns)
-    rows = routed.select(*job.view_names(columns)).toDF(*columns)
-    if rows.isEmpty():
-        return
-    table = warehouse.table(job.table)
-    dangling = {}
-    for column, parent in job.table.references.items():
-        ids = rows.selectExpr(f"{column} AS id")
-        known = warehouse.table(parent).read_for(ids).select("id")
-        dangling[f"{column}_reference"] = dangling_keys(ids, known)
-
-    def clashes_of(new: DataFrame) -> DataFrame:
-        return clashing_ids(new, table.read_for(new.select("id")))
-
-    try:
-        check_batch(table, rows, id_unique=clashes_of(rows), **dangling)
-    except ConstraintError as error:
-        if set(error.violations) != {"id_unique"}:
-            raise
-        rows = rehash_ids(rows, clashes_of(rows), job.table.key)
-        check_batch(table, rows, id_unique=clashes_of(rows))
-    table.append(rows)
+class _Run:
+    """One pass over some jobs, in groups that read the same input."""
+
+    def __init__(self, warehouse: Warehouse, jobs: Sequence[ModelJob]) -> None:
+        self._warehouse = warehouse
+        self._finished: dict[ModelJob, Future[None]] = {job: Future() for job in jobs}
+
+    def in_groups(
+        self, input_of: Callable[[ModelJob], Hashable], work: Callable[[Sequence[ModelJob]], None]
+    ) -> None:
+        """Do the work of all groups at once. A failure also fails the children waiting for it."""
+        groups: dict[Hashable, list[ModelJob]] = {}
+        for job in self._finished:
+            groups.setdefault(input_of(job), []).append(job)
+
+        def work_and_tell(group: Sequence[ModelJob]) -> None:
+            try:
+                work(group)
+            except BaseException as error:
+                for job in group:
+                    self._finished[job].set_exception(error)
+                raise
+            for job in group:
+                self._finished[job].set_result(None)
+
+        run_together(self._warehouse.spark, [partial(work_and_tell, g) for g in groups.values()])
+
+    def load_batch(self, group: Sequence[ModelJob], batch: DataFrame) -> None:
+        """Sort a batch of the group's feed into new rows, waiting offers and rejected records."""
+        intake, warehouse = group[0].intake, self._warehouse
+        with Scratch(warehouse.spark) as scratch:
+            decoded = intake.decode(batch)
+            if intake.parses_json:
+                decoded = scratch.keep(decoded)
+
+            def load_offers() -> None:
+                offers = intake.offers(decoded)
+                noting = [job for job in group if job.used_offers]
+                if len(group) > 1 or noting:
+                    offers = scratch.keep(offers)
+                notes = [partial(writer.note_used_offers, job, offers, warehouse) for job in noting]
+                run_together(warehouse.spark, [partial(self.add_offers, group, offers), *notes])
+
+            rejects = partial(intake.store_rejects, warehouse, decoded)
+            run_together(warehouse.spark, [load_offers, rejects])
+
+    def add_offers(self, group: Sequence[ModelJob], offers: DataFrame | None) -> None:
+        for job in group:
+            for parent in job.parents:
+                if parent in self._finished and parent not in group:
+                    self._finished[parent].result()
+            writer.add_offers(job, offers, self._warehouse)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.times import month_start
 from tiffin.operators.resolve import Parent, resolve
 from tiffin.operators.rows import labelled_union, union_all
 from tiffin.plans.model import jobs
@@ -81,17 +82,42 @@ def delivery_star(model: Model) -> DataFrame:
 
 def pending_items(model: Model) -> DataFrame:
     """The orders, payments and deliveries that wait, with the cause and start of the wait."""
+    items = _waiting_offers(model).where("heads_item")
+    return items.select("kind", "item_key", "missing", "waiting_since")
 
-    def items(job: ModelJob, key: str, since: str, one_per_item: str = "true") -> DataFrame:
-        held = model.waiting(job).where(one_per_item)
-        return held.selectExpr(f"string({key}) AS item_key", "missing", f"{since} AS waiting_since")
+
+def pending_ageing(model: Model) -> DataFrame:
+    """The waiting ``items`` by cause and by the month since which they wait.
+
+    ``amount`` is the order value that the payout reports lack because of them; orders have none.
+    """
+    since = month_start("waiting_since").alias("since_month")
+    groups = _waiting_offers(model).groupBy("kind", "missing", since)
+    return groups.agg(
+        F.count_if("heads_item").alias("items"),
+        F.sum("amount").alias("amount"),
+        F.min("waiting_since").alias("oldest"),
+    )
+
+
+def _waiting_offers(model: Model) -> DataFrame:
+    """All waiting offers alike. A payment has one per line, and its first ``heads_item``."""
+
+    def offers(job: ModelJob, key: str, since: str, amount: str, head: str = "true") -> DataFrame:
+        return model.waiting(job).selectExpr(
+            f"string({key}) AS item_key",
+            "missing",
+            f"{since} AS waiting_since",
+            f"{amount} AS amount",
+            f"{head} AS heads_item",
+        )
 
     return labelled_union(
         "kind",
         {
-            "order": items(jobs.ORDERS, "order_key", "update_ts"),
-            "payment": items(jobs.SALES_FACTS, "event_id", "event_ts", "line_no = 0"),
-            "delivery": items(jobs.DELIVERY_FACTS, "delivery_key", "pulled_at"),
+            "order": offers(jobs.ORDERS, "order_key", "update_ts", "NULL"),
+            "payment": offers(jobs.SALES_FACTS, "event_id", "event_ts", "total_sum", "line_no = 0"),
+            "delivery": offers(jobs.DELIVERY_FACTS, "delivery_key", "pulled_at", "total_sum"),
         },
     )
 

@@ -111,6 +111,11 @@ def pending_rows(spark: SparkSession, source: str) -> DataFrame:
     return published.pending_items(DerivedModel.from_folder(spark, source).pinned(jobs.ORDERS))
 
 
+def pending_ageing(spark: SparkSession, source: str) -> DataFrame:
+    """How many items and how much money wait for each kind of parent, and since when."""
+    return published.pending_ageing(DerivedModel.from_folder(spark, source).pinned(jobs.ORDERS))
+
+
 def sales_star(spark: SparkSession, source: str) -> DataFrame:
     """Sales lines joined to their dimensions, for reporting tools."""
     return published.sales_star(DerivedModel.from_folder(spark, source))

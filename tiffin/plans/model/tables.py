@@ -67,6 +67,10 @@ DM_TIMESTAMPS = _model_table(
     key=("ts",),
     checks=(within("year", FIRST_YEAR, LAST_YEAR), within("month", 1, 12), within("day", 1, 31)),
 )
+# The version from which each order's time was taken.
+TIMED_ORDERS = TableSpec(
+    "model", "timed_orders", {"order_key": "string", "read_id": "bigint"}, key=("order_key",)
+)
 DM_PRODUCTS = _model_table(
     "dm_products",
     {"product_id": "string", "product_name": "string", "product_price": AMOUNT, **_VALIDITY},

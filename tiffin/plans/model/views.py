@@ -76,7 +76,7 @@ class DerivedModel(Model):
     """
 
     def __init__(self, feeds: Feeds) -> None:
-        self.feeds = feeds
+        self._feeds = feeds
         self._routed: dict[ModelJob, DataFrame] = {}
 
     @classmethod
@@ -100,14 +100,11 @@ class DerivedModel(Model):
 
     def _route(self, job: ModelJob) -> DataFrame:
         if job not in self._routed:
-            others = [parent for parent in job.parents if parent not in job.implied_parents]
-            ids = {each.id_column: F.col(each.key[0]) for each in (job, *job.implied_parents)}
-            offers = offers_in(self.feeds, job).withColumns(ids)
+            # A parent that is made from the same offers as its child cannot be missing.
+            implied = [parent for parent in job.parents if parent.intake is job.intake]
+            others = [parent for parent in job.parents if parent not in implied]
+            ids = {each.id_column: F.col(each.key[0]) for each in (job, *implied)}
+            offers = job.intake.all_offers(self._feeds).withColumns(ids)
             parents = [_as_parent(parent, self.rows(parent)) for parent in others]
             self._routed[job] = job.finish(resolve(offers, parents))
         return self._routed[job]
-
-
-def offers_in(feeds: Feeds, job: ModelJob) -> DataFrame:
-    """What the whole feed offers for a table, whether or not the parents are known."""
-    return job.offers(job.decode(job.feed.readable(feeds[job.feed])))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiffin.functions.json_text import parse_whole, string_value
 from tiffin.operators.constraints import not_null, with_reason
@@ -22,13 +21,13 @@ def decode_couriers(pages: DataFrame, outcomes: DataFrame | None = None) -> Data
     """
     fields = parse_whole("text", "struct<_id: variant, name: variant>")
     elements = pulled_elements(pages, outcomes)
-    parsed = compute_once(elements, "courier", F.when(F.col("json_type") == "object", fields))
-    couriers = parsed.select(
+    parsed = compute_once(elements, "courier", f"if(json_type = 'object', {fields}, NULL)")
+    couriers = parsed.selectExpr(
         "pulled_at",
         "page_id",
         *LISTING_ORDER,
-        string_value(F.col("courier._id")).alias("courier_key"),
-        string_value(F.col("courier.name")).alias("courier_name"),
+        f"{string_value('courier._id')} AS courier_key",
+        f"{string_value('courier.name')} AS courier_name",
         "text",
     )
     return with_reason(couriers, COURIER_RULES)

@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import in_trailing_window, parse_time, parse_time_sql
+from tiffin.functions.money import AMOUNT
+from tiffin.functions.times import in_trailing_window, parse_time
 from tiffin.operators.constraints import (
     not_negative,
     not_null,
@@ -22,16 +23,16 @@ from tiffin.plans.records.orders import final_orders
 from tiffin.sources.feeds import DELIVERY_FEED, DELIVERY_LOOKBACK, ORDER_DOCS, Feeds
 
 # The fields of a delivery record, and its ratings: 1 to 5 from the customer, 0 if unrated.
-DELIVERY_FIELDS = (
-    "delivery_id",
-    "order_id",
-    "courier_id",
-    "address",
-    "delivery_ts",
-    "rate",
-    "tip_sum",
-    "order_sum",
-)
+DELIVERY_FIELDS = {
+    "delivery_id": "string",
+    "order_id": "string",
+    "courier_id": "string",
+    "address": "string",
+    "delivery_ts": "string",
+    "rate": "int",
+    "tip_sum": AMOUNT,
+    "order_sum": AMOUNT,
+}
 UNRATED = 0
 BEST_RATE = 5
 
@@ -51,13 +52,13 @@ def pull_snapshots(records: DataFrame) -> DataFrame:
 
 
 def decode_deliveries(records: DataFrame) -> DataFrame:
-    """Every record, with its time parsed."""
+    """Every record; its time is still text."""
     return with_reason(records, DELIVERY_RULES).selectExpr(
         "delivery_id AS delivery_key",
         "order_id AS order_key",
         "courier_id AS courier_key",
         "address",
-        f"{parse_time_sql('delivery_ts')} AS delivery_ts",
+        "delivery_ts",
         "rate",
         "tip_sum",
         "order_sum",
@@ -66,11 +67,16 @@ def decode_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
+def standing_records(decoded: DataFrame) -> DataFrame:
+    """Each pull's last word on each delivery, where that is valid."""
+    keyed = decoded.where("delivery_key IS NOT NULL")
+    return valid(last_per_key(keyed, ["delivery_key", "pulled_at"], ["record_id"]))
+
+
 def first_valid_records(decoded: DataFrame) -> DataFrame:
     """Each delivery from the earliest pull whose last word on it is valid."""
-    keyed = decoded.where("delivery_key IS NOT NULL")
-    last_words = last_per_key(keyed, ["delivery_key", "pulled_at"], ["record_id"])
-    return first_per_key(valid(last_words), ["delivery_key"], ["pulled_at"])
+    first = first_per_key(standing_records(decoded), ["delivery_key"], ["pulled_at"])
+    return first.withColumn("delivery_ts", F.expr("try_cast(delivery_ts AS timestamp_ntz)"))
 
 
 def accepted_deliveries(records: DataFrame) -> DataFrame:

@@ -29,33 +29,27 @@ _PAYLOAD = f"""struct<
     >>
 >"""
 
-_NUMBERS = ("quantity", *LINE_AMOUNTS)
-_INCOMPLETE = f"""
-    payment.user_id IS NULL OR payment.order_key IS NULL OR order_date IS NULL
-    OR payment.lines IS NULL
-    OR exists(payment.lines, line -> line.product_key IS NULL
-        OR {" OR ".join(f"line.{number} IS NULL" for number in _NUMBERS)})"""
-_NEGATIVE = f"""
-    exists(payment.lines, line -> {" OR ".join(f"line.{number} < 0" for number in _NUMBERS)})"""
-
-
-def _typed_line(line: Column) -> Column:
-    # The product's name is required, but the warehouse takes names from the menus.
-    named = string_value(line["product_name"]).isNotNull()
-    return F.struct(
-        F.when(named, string_value(line["product_id"])).alias("product_key"),
-        line["quantity"].alias("quantity"),
-        *(number_value(line[amount], AMOUNT).alias(amount) for amount in LINE_AMOUNTS),
-    )
-
+# A product's name is required, but not kept: the warehouse takes names from the menus.
+_TYPED_LINE = f"""line -> struct(
+    if(schema_of_variant(line.product_name) = 'STRING', {string_value("line.product_id")}, NULL)
+        AS product_key,
+    line.quantity AS quantity,
+    {", ".join(f"{number_value(f'line.{name}', AMOUNT)} AS {name}" for name in LINE_AMOUNTS)})"""
+_TYPED_PAYMENT = f"""struct(
+    payload.user_id AS account_id,
+    {string_value("payload.order_id")} AS order_key,
+    {parse_time_sql("payload.order_date", fraction=False)} AS order_date,
+    transform(payload.product_payments, {_TYPED_LINE}) AS lines)"""
 
-def _typed_payment(payload: Column) -> Column:
-    return F.struct(
-        payload["user_id"].alias("user_id"),
-        string_value(payload["order_id"]).alias("order_key"),
-        payload["order_date"].alias("order_date"),
-        F.transform(payload["product_payments"], _typed_line).alias("lines"),
-    )
+_NUMBERS = ("quantity", *LINE_AMOUNTS)
+_REASON = f"""CASE
+    WHEN payment.account_id IS NULL OR payment.order_key IS NULL OR payment.order_date IS NULL
+        OR payment.lines IS NULL
+        OR exists(payment.lines, line -> line.product_key IS NULL
+            OR {" OR ".join(f"line.{name} IS NULL" for name in _NUMBERS)})
+    THEN if({is_object("event_value")}, 'malformed', 'not_object')
+    WHEN {" OR ".join(f"array_min(payment.lines.{name}) < 0" for name in _NUMBERS)}
+    THEN 'negative' END"""
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -71,18 +65,11 @@ def decode_payments(events: DataFrame) -> DataFrame:
     """
     payments = distinct_events(events.where(F.col("event_type") == PAYMENT_EVENT))
     parsed = compute_once(payments, "payload", parse_whole("event_value", _PAYLOAD))
-    typed = compute_once(parsed, "payment", _typed_payment(F.col("payload"))).withColumn(
-        "order_date", F.expr(parse_time_sql("payment.order_date", fraction=False))
-    )
-    unusable = F.when(is_object("event_value"), "malformed").otherwise("not_object")
-    reason = F.when(F.expr(_INCOMPLETE), unusable).when(F.expr(_NEGATIVE), "negative")
-    return typed.withColumn("reason", reason).selectExpr(
+    judged = compute_once(compute_once(parsed, "payment", _TYPED_PAYMENT), "reason", _REASON)
+    return judged.selectExpr(
         "id AS event_id",
         "event_ts",
-        "payment.user_id AS account_id",
-        "payment.order_key",
-        "order_date",
-        "payment.lines",
+        "payment.*",
         "reason",
         "if(reason IS NULL, NULL, event_value) AS event_value",
     )

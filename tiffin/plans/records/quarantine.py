@@ -13,7 +13,12 @@ from tiffin.storage.warehouse import Warehouse
 PAYMENT_QUARANTINE = TableSpec(
     "rejected",
     "payments",
-    {"event_id": "bigint", "event_ts": "timestamp_ntz", "event_value": "string", "reason": "string"},
+    {
+        "event_id": "bigint",
+        "event_ts": "timestamp_ntz",
+        "event_value": "string",
+        "reason": "string",
+    },
     key=("event_id",),
     partition_by="reason",
 )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tiffin.functions.money import as_payout
 from tiffin.functions.times import month_start
 from tiffin.operators.joins import lookup
+from tiffin.operators.versions import last_per_key
 from tiffin.plans.marts import tariff
 from tiffin.plans.marts.ledger import COURIER_MONTH
 from tiffin.plans.model.jobs import COURIERS, DELIVERIES, DELIVERY_FACTS
 from tiffin.plans.model.views import Model
-from tiffin.plans.records.deliveries import UNRATED
+from tiffin.plans.records.deliveries import UNRATED, decode_deliveries, standing_records
 
 _PAYEE = ("courier_key AS courier_id", "order_month AS month_start")
 
@@ -93,3 +94,28 @@ def restatement(model: Model) -> DataFrame:
     )
     figures = ("late_deliveries", "closed_reward", "final_reward", "adjustment")
     return _by_courier(model, compared.where("late_deliveries > 0"), *figures)
+
+
+def correction_impact(model: Model, records: DataFrame) -> DataFrame:
+    """How a month's reward would change if deliveries counted as last reported, not as first.
+
+    The model ignores corrections, so a rating or tip given after the first pull is never paid.
+    """
+    measures = {"rate": "rate", "total_sum": "order_sum", "tip_sum": "tip_sum"}
+    standing = standing_records(decode_deliveries(records))
+    latest = last_per_key(standing, ["delivery_key"], ["pulled_at"]).selectExpr(
+        "delivery_key", *(f"{field} AS latest_{name}" for name, field in measures.items())
+    )
+    facts = model.attach(model.rows(DELIVERY_FACTS), DELIVERIES, "delivery_key")
+    differs = F.expr(" OR ".join(f"{name} != latest_{name}" for name in measures))
+    paid = tariff.courier_reward(*(F.col(name) for name in measures))
+    corrected = tariff.courier_reward(*(F.col(f"latest_{name}") for name in measures))
+    months = facts.join(latest, "delivery_key").groupBy(*COURIER_MONTH)
+    compared = months.agg(
+        F.count_if(differs).alias("corrected_deliveries"),
+        as_payout(paid).alias("reward"),
+        as_payout(corrected).alias("corrected_reward"),
+        as_payout(corrected - paid).alias("difference"),
+    )
+    figures = ("corrected_deliveries", "reward", "corrected_reward", "difference")
+    return _by_courier(model, compared.where("corrected_deliveries > 0"), *figures)

@@ -60,11 +60,12 @@ def frequent_products(lines: DataFrame, share: float = 0.002) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(product_key, {counters})").alias("sketch"),
         F.count("*").alias("lines"),
     )
-    merged = partial.agg(
+    # Without a grouping, empty input would ask Spark to combine no sketches, which it cannot.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("lines").alias("total_lines"),
     )
-    estimates = merged.where("total_lines > 0").selectExpr(
+    estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {candidates})) AS (product_id, lines_estimate)",
         "total_lines",
     )

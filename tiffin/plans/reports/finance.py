@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import as_payout, as_total
@@ -43,6 +43,26 @@ def late_payment_corrections(model: Model) -> DataFrame:
     return _by_restaurant(model, corrections, *corrections.columns[1:])
 
 
+def transfers(settlement: DataFrame) -> DataFrame:
+    """The money to send each restaurant per day, given that a negative reward cannot be sent.
+
+    It is carried forward as ``debt`` and deducted from the next rewards. What has been sent by any
+    day is then the highest level that the running total of the rewards has reached.
+    """
+    # A restaurant has at most one row per calendar day, however many orders it has.
+    days = Window.partitionBy("restaurant_id").orderBy("settlement_date")
+    earned = settlement.withColumn("earned", F.sum("restaurant_reward_sum").over(days))
+    peak = F.max("earned").over(days.rowsBetween(Window.unboundedPreceding, -1))
+    due = F.col("earned") - F.greatest(peak, F.lit(0))
+    return earned.select(
+        "restaurant_id",
+        "settlement_date",
+        F.col("restaurant_reward_sum").alias("reward"),
+        as_payout(F.greatest(due, F.lit(0))).alias("transfer"),
+        as_payout(F.greatest(-due, F.lit(0))).alias("debt"),
+    )
+
+
 def rollup(model: Model) -> DataFrame:
     """Sales by restaurant and month, by restaurant, by month and in all, with exact user counts.
 
@@ -79,9 +99,12 @@ def rollup(model: Model) -> DataFrame:
 def best_sellers(model: Model, places: int = 3) -> DataFrame:
     """Each restaurant's products with the most revenue per month; ties go by product key."""
     products = model.rows(SALES_FACTS).groupBy(*_RESTAURANT_MONTH, "product_id")
-    totals = products.agg(F.sum("count").alias("units"), as_total(F.sum("total_sum")).alias("revenue"))
+    totals = products.agg(
+        F.sum("count").alias("units"), as_total(F.sum("total_sum")).alias("revenue")
+    )
     keyed = model.attach(totals, PRODUCTS, "product_key")
-    best = top_per_key(keyed, _RESTAURANT_MONTH, [F.desc("revenue"), "product_key"], places, "place")
+    ranking = [F.desc("revenue"), "product_key"]
+    best = top_per_key(keyed, _RESTAURANT_MONTH, ranking, places, "place")
     return _by_restaurant(
         model,
         model.attach(best, PRODUCTS, "product_name"),

@@ -25,11 +25,12 @@ def earned_ranks(feeds: Feeds) -> DataFrame:
     ranks = first_per_key(usable, ["min_payment_threshold"], ["id"]).selectExpr(
         "min_payment_threshold AS threshold", "id AS rank_id", "name AS rank_name", "bonus_percent"
     )
-    spending = valid_payments(feeds[BONUS_OUTBOX]).groupBy("account_id")
+    spent = F.sum(sum_of_lines("product_cost")).alias("spent")
+    spending = valid_payments(feeds[BONUS_OUTBOX]).groupBy("account_id").agg(spent)
     accounts = (
         feeds[BONUS_USERS]
         .withColumnRenamed("id", "account_id")
-        .join(spending.agg(F.sum(sum_of_lines("product_cost")).alias("spent")), "account_id", "left")
+        .join(spending, "account_id", "left")
         .withColumn("spent", as_total("spent"))
     )
     ranked = lookup(_with_threshold_met(accounts, ranks.select("threshold")), ranks, ["threshold"])

@@ -9,4 +9,5 @@ FROM (
 LEFT JOIN (
     FROM bonus_ranks WHERE name IS NOT NULL AND bonus_percent >= 0 AND min_payment_threshold >= 0
 ) AS ranks ON min_payment_threshold <= spent
-QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY min_payment_threshold DESC, ranks.id) = 1
+QUALIFY row_number() OVER (PARTITION BY account_id
+                           ORDER BY min_payment_threshold DESC, ranks.id) = 1

@@ -9,5 +9,6 @@ JOIN final_orders AS placed ON order_key = order_id
 LEFT JOIN menu_versions AS menu
   ON menu.restaurant_key = placed.restaurant_key
  AND menu.update_ts <= order_ts AND order_ts < coalesce(menu.next_ts, 'infinity')
-LEFT JOIN menu_offers AS offer ON offer.read_id = menu.read_id AND offer.product_id = line.product_id
+LEFT JOIN menu_offers AS offer
+  ON offer.read_id = menu.read_id AND offer.product_id = line.product_id
 WHERE price IS DISTINCT FROM product_price

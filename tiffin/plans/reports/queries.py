@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.plans.marts.settlement import settlement
 from tiffin.plans.model.jobs import DELIVERY_FACTS, ORDERS
 from tiffin.plans.model.views import DerivedModel
 from tiffin.plans.records.deliveries import delivered_orders
 from tiffin.plans.records.orders import final_orders
 from tiffin.plans.records.payments import lines_of, valid_payments
 from tiffin.plans.reports import courier_pay, customers, estimates, finance, loyalty, menus
-from tiffin.sources.feeds import BONUS_OUTBOX, ORDER_DOCS, RESTAURANT_DOCS, Feeds, read_feed
+from tiffin.sources.feeds import (
+    BONUS_OUTBOX,
+    DELIVERY_FEED,
+    ORDER_DOCS,
+    RESTAURANT_DOCS,
+    Feeds,
+    read_feed,
+)
 
 
 def courier_statements(spark: SparkSession, source: str) -> DataFrame:
@@ -33,6 +41,17 @@ def ledger_restatement(spark: SparkSession, source: str) -> DataFrame:
     return courier_pay.restatement(DerivedModel.from_folder(spark, source))
 
 
+def delivery_correction_impact(spark: SparkSession, source: str) -> DataFrame:
+    """What couriers gain or lose because later corrections of a delivery are ignored."""
+    feeds = Feeds.from_folder(spark, source)
+    return courier_pay.correction_impact(DerivedModel(feeds), feeds[DELIVERY_FEED])
+
+
+def restaurant_transfers(spark: SparkSession, source: str) -> DataFrame:
+    """The daily bank transfers to restaurants, with negative rewards carried forward as debt."""
+    return finance.transfers(settlement(DerivedModel.from_folder(spark, source)))
+
+
 def settlement_adjustments(spark: SparkSession, source: str) -> DataFrame:
     """Dated corrections to the restaurant settlement for payments that came late."""
     return finance.late_payment_corrections(DerivedModel.from_folder(spark, source))

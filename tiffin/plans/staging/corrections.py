@@ -10,6 +10,7 @@ from tiffin.functions.money import AMOUNT
 from tiffin.operators.merge import collapse_changes
 from tiffin.plans.records.deliveries import RECEIPT_ORDER
 from tiffin.sources.feeds import DELIVERY_FEED, Feeds
+from tiffin.storage.cursors import consume
 from tiffin.storage.sinks import upsert_into
 from tiffin.storage.tables import Table, TableSpec
 from tiffin.storage.warehouse import Warehouse
@@ -49,7 +50,8 @@ def load_corrections(
 ) -> None:
     """Merge the pulls beyond the saved cursor into the corrected deliveries."""
     table = warehouse.table(CORRECTED_DELIVERIES)
-    warehouse.cursor(table.spec.name, DELIVERY_FEED.start).consume(
+    consume(
+        [warehouse.cursor(table.spec.name, DELIVERY_FEED.start)],
         feeds[DELIVERY_FEED],
         DELIVERY_FEED.cursor_column,
         lambda pulls: apply_changes(table, pulls, RECEIPT_ORDER, update),

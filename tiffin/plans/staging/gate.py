@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.concurrency import run_together
-from tiffin.functions.money import AMOUNT
 from tiffin.operators.constraints import count_violations, with_reason
 from tiffin.operators.joins import lookup
 from tiffin.operators.versions import first_per_key
-from tiffin.plans.records.deliveries import DELIVERY_RULES
+from tiffin.plans.records.deliveries import DELIVERY_FIELDS, DELIVERY_RULES
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.sinks import append_new
 from tiffin.storage.tables import TableSpec
@@ -19,17 +18,7 @@ from tiffin.storage.warehouse import Warehouse
 GATED_DELIVERIES = TableSpec(
     "staging",
     "gated_deliveries",
-    {
-        "delivery_id": "string",
-        "order_id": "string",
-        "courier_id": "string",
-        "address": "string",
-        "delivery_ts": "string",
-        "rate": "int",
-        "tip_sum": AMOUNT,
-        "order_sum": AMOUNT,
-        "pulled_at": "timestamp_ntz",
-    },
+    {**DELIVERY_FIELDS, "pulled_at": "timestamp_ntz"},
     key=("delivery_id",),
 )
 PULL_VERDICTS = TableSpec(
@@ -66,12 +55,13 @@ def admit_pulls(records: DataFrame, warehouse: Warehouse) -> None:
         marked = lookup(records, verdicts, ["pulled_at"], "inner")
         first_seen = ["pulled_at", F.desc("record_id")]
         admitted = first_per_key(marked.where("accepted"), ["delivery_id"], first_seen)
-        faults = count_violations(marked.where("NOT accepted"), DELIVERY_RULES, by=["pulled_at"])
+        counts = count_violations(marked.where("NOT accepted"), DELIVERY_RULES, by=["pulled_at"])
+        faults = counts.where("violations > 0")
         run_together(
             warehouse.spark,
             [
                 lambda: append_new(warehouse.table(GATED_DELIVERIES), admitted),
-                lambda: append_new(warehouse.table(PULL_VIOLATIONS), faults.where("violations > 0")),
+                lambda: append_new(warehouse.table(PULL_VIOLATIONS), faults),
                 lambda: append_new(warehouse.table(PULL_VERDICTS), verdicts),
             ],
         )

@@ -15,34 +15,47 @@ from tiffin.operators.rows import compute_once, explode_items
 from tiffin.operators.versions import last_per_key
 
 
-def _last_responses(pages: DataFrame) -> DataFrame:
-    """An offset that was asked for again counts by its last response."""
-    return last_per_key(pages, ["pulled_at", "page_offset"], ["page_id"])
+def page_sizes(pages: DataFrame) -> DataFrame:
+    """Per pull and offset, the ``retries`` and the ``records`` in the last response.
 
+    ``records`` is null if that response is no JSON array. The bodies are not shuffled.
+    """
+    sized = compute_once(pages, "records", array_length("body"))
+    return sized.groupBy("pulled_at", "page_offset").agg(
+        F.expr("count(*) - 1 AS retries"), F.expr("max_by(records, page_id) AS records")
+    )
 
-def pull_outcomes(pages: DataFrame) -> DataFrame:
+
+def outcomes_of(sizes: DataFrame) -> DataFrame:
     """One row per pull: ``end_offset``, where reading stopped, and whether it ``failed`` there.
 
-    Reading stops at the first page that is empty or is no JSON array; the latter fails the pull.
+    Reading stops at the first page that is empty or unreadable; the latter fails the pull.
     ``end_offset`` is null if the pull simply has no more pages.
     """
-    sized = compute_once(_last_responses(pages), "records", array_length("body"))
-    stop = F.expr("CASE WHEN records IS NULL OR records = 0 THEN page_offset END")
-    return sized.groupBy("pulled_at").agg(
-        F.min(stop).alias("end_offset"),
-        F.coalesce(F.min_by(F.isnull("records"), stop), F.lit(False)).alias("failed"),
+    stop = "if(records > 0, NULL, page_offset)"
+    return sizes.groupBy("pulled_at").agg(
+        F.expr(f"min({stop}) AS end_offset"),
+        F.expr(f"coalesce(min_by(records IS NULL, {stop}), false) AS failed"),
     )
 
 
+def pull_outcomes(pages: DataFrame) -> DataFrame:
+    return outcomes_of(page_sizes(pages))
+
+
 def pages_read(pages: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
-    """The pages with records that count, in the pulls that did not fail."""
+    """The pages whose records count: the last response for each offset read in a complete pull.
+
+    ``outcomes`` may give the outcomes if they are known, or only those of the pulls wanted.
+    """
     outcomes = pull_outcomes(pages) if outcomes is None else outcomes
     complete = outcomes.where("NOT failed").select("pulled_at", "end_offset")
-    candidates = lookup(_last_responses(pages), complete, ["pulled_at"], "inner")
-    return candidates.where("end_offset IS NULL OR page_offset < end_offset").drop("end_offset")
+    candidates = lookup(pages, complete, ["pulled_at"], "inner")
+    read = candidates.where("end_offset IS NULL OR page_offset < end_offset").drop("end_offset")
+    return last_per_key(read, ["pulled_at", "page_offset"], ["page_id"])
 
 
 def pulled_elements(pages: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
-    """One row per array element of the pages read: its ``record_no``, ``text`` and ``json_type``."""
+    """One row per element of the pages read: its ``record_no``, ``text`` and ``json_type``."""
     parsed = compute_once(pages_read(pages, outcomes), "elements", array_elements("body"))
     return explode_items(parsed.drop("body"), "elements", "record_no")

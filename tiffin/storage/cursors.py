@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -45,24 +45,26 @@ class Cursor:
         self._state.write(revision + 1, {**mark, "rows_read": saved.get("rows_read", 0) + rows})
         log.info("%s read %d rows, up to %s", self.job, rows, position)
 
-    def consume(
-        self,
-        source: DataFrame,
-        column: str,
-        load: Callable[[DataFrame], object],
-        batch_size: int | None = None,
-    ) -> int:
-        """Hand everything beyond the cursor to ``load``, and return the number of rows.
 
-        Each batch has a fixed upper bound, so rows that arrive meanwhile wait for the next one.
-        The cursor is saved after the batch: a stop in between repeats it, which ``load`` must
-        tolerate. Without ``batch_size`` the whole backlog is one batch.
-        """
-        total = 0
-        while mark := high_water_mark(source, column, after := self.position, batch_size):
-            load(between(source, column, after, mark.position))
-            self.advance(mark.position, mark.rows)
-            total += mark.rows
-            if batch_size is None:
-                break
-        return total
+def consume(
+    cursors: Sequence[Cursor],
+    source: DataFrame,
+    column: str,
+    load: Callable[[DataFrame], object],
+    batch_size: int | None = None,
+) -> int:
+    """Hand everything beyond the cursors, which stand together, to ``load``; return the row count.
+
+    Each batch has a fixed upper bound, so rows that arrive meanwhile wait for the next one. The
+    cursors are saved after the batch: a stop in between repeats it, which ``load`` must tolerate.
+    Without ``batch_size`` the whole backlog is one batch.
+    """
+    after, total = min(cursor.position for cursor in cursors), 0
+    while mark := high_water_mark(source, column, after, batch_size):
+        load(between(source, column, after, mark.position))
+        for cursor in cursors:
+            cursor.advance(mark.position, mark.rows)
+        after, total = mark.position, total + mark.rows
+        if batch_size is None:
+            break
+    return total

@@ -2,36 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tiffin.operators.constraints import enforce, repeated_keys
+from tiffin.operators.constraints import enforce
 from tiffin.operators.merge import new_keys_only, upsert
 from tiffin.storage.scratch import Scratch
-from tiffin.storage.tables import Table
+from tiffin.storage.tables import Table, TableSpec
 
 
-def check_batch(table: Table, batch: DataFrame, **offenders: DataFrame) -> None:
-    """Raise ``ConstraintError`` unless ``batch`` obeys the table's rules and has unique keys.
-
-    ``offenders`` are further constraints, each given as the rows that break it.
-    """
-    spec = table.spec
-    repeats = repeated_keys(batch.select(*spec.key), spec.key)
-    enforce(spec.name, batch, spec.rules, {"key_unique": repeats, **offenders})
-
-
-def not_stored(table: Table, batch: DataFrame) -> DataFrame:
-    """The rows of ``batch`` whose key the table does not hold."""
-    key = table.spec.key
-    return new_keys_only(batch, table.read_for(batch.select(key[0])), key)
+@contextmanager
+def checked(spec: TableSpec, rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows for a table once, and hand them over only if they meet its constraints."""
+    with Scratch(rows.sparkSession) as scratch:
+        kept = scratch.keep(spec.conform(rows))
+        enforce(spec.name, kept, spec.rules, spec.key)
+        yield kept
 
 
 def append_new(table: Table, batch: DataFrame) -> None:
     """Add the rows with a new key and leave stored rows alone. ``batch`` has one row per key."""
-    table.append(not_stored(table, batch))
+    key = table.spec.key
+    if table.has_files():
+        batch = new_keys_only(batch, table.read_for(batch.select(key[0])), key)
+    table.append(batch)
 
 
 def upsert_into(
@@ -41,31 +37,24 @@ def upsert_into(
     update: Sequence[str] | None = None,
     version: Sequence[str] = (),
     keep_if: str = "true",
-    check: bool = False,
 ) -> None:
     """Merge ``batch``, which has one row per key, into the table.
 
     Only the partitions that hold one of its keys are rewritten, so a batch of new keys is a plain
     append. ``update`` and ``version`` are those of :func:`~tiffin.operators.merge.upsert`; merged
-    rows that fail the SQL condition ``keep_if`` leave the table. With ``check``, nothing is
-    written unless the batch passes :func:`check_batch`.
+    rows that fail the SQL condition ``keep_if`` leave the table.
     """
-    batch = table.spec.conform(batch)
-    if not check and not table.has_files():
-        table.append(batch.where(keep_if))
-        return
-    with Scratch(table.spark) as scratch:
-        batch = scratch.keep(batch)
-        if check:
-            check_batch(table, batch)
-        touched = _partitions_holding(table, batch)
-        merged = upsert(table.read(touched), batch, table.spec.key, update=update, version=version)
-        table.replace_partitions(merged.where(keep_if), touched)
+    rows = table.spec.conform(batch)
+    if touched := _partitions_holding(table, rows):
+        rows = upsert(table.read(touched), rows, table.spec.key, update=update, version=version)
+    table.replace_partitions(rows.where(keep_if), touched)
 
 
 def _partitions_holding(table: Table, batch: DataFrame) -> set[str | None]:
     """The partitions with a key of ``batch``; ``None`` stands for an unpartitioned table."""
-    key, column = table.spec.key, table.spec.partition_by
+    if not table.has_files():
+        return set()
+    key = table.spec.key
     matched = table.read_for(batch.select(key[0])).join(batch, list(key), "left_semi")
-    partition = F.col(column) if column else F.lit(None)
-    return {row[0] for row in matched.select(partition.cast("string")).distinct().collect()}
+    partitions = matched.selectExpr(f"string({table.spec.partition_by or 'NULL'})").distinct()
+    return {partition for (partition,) in partitions.collect()}

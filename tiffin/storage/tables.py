@@ -7,6 +7,7 @@ may read the very rows that it replaces. A table has one writer at a time.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -21,6 +22,8 @@ from tiffin.storage.files import Location, StateFile
 
 # Up to this size, joining a whole table is cheaper than working out which part of it is needed.
 LARGE_TABLE_BYTES = 256 * 2**20
+# Below this size, what a load wrote to a partition is worth merging with its like.
+SMALL_LOAD_BYTES = 8 * 2**30
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,7 +77,7 @@ class Table:
 
     @property
     def load_no(self) -> int:
-        """The number of the last load, counted from 1."""
+        """The number of the last load that changed anything, counted from 1."""
         return self._state.read()[0]
 
     @property
@@ -90,26 +93,22 @@ class Table:
         return {p.partition for p in self._parts() if p.partition and p.load_no > after_load}
 
     def read(self, partitions: Collection[str] | None = None, after_load: int = 0) -> DataFrame:
-        """The table as it is now, or some of its partitions, or its later loads."""
-        folders = [
-            (self._location / part.folder).path
-            for part in self._parts()
-            if part.load_no > after_load and (partitions is None or part.partition in partitions)
-        ]
-        if not folders:
-            nulls = [f"cast(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self._location.path)
-        return reader.parquet(*folders).drop("load")
+        """The table as it is now, or some of its partitions, or what its later loads wrote.
+
+        A later load may hold old rows that it rewrote. Loads made after this call do not show.
+        """
+        parts = [part for part in self._parts() if part.load_no > after_load]
+        return self._read([p for p in parts if partitions is None or p.partition in partitions])
 
     def read_for(self, keys: DataFrame) -> DataFrame:
         """At least the rows that match ``keys``, whose one column is named as in the table.
 
         A small batch can then be joined to a large table without shuffling the table.
         """
-        if sum(part.size for part in self._parts()) <= LARGE_TABLE_BYTES:
-            return self.read()
-        return narrow_to_keys(self.read(), keys)
+        parts = self._parts()
+        if sum(part.size for part in parts) <= LARGE_TABLE_BYTES:
+            return self._read(parts)
+        return narrow_to_keys(self._read(parts), keys)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self._load(rows, lambda part: True, notes)
@@ -122,11 +121,13 @@ class Table:
         self._load(rows, lambda part: part.partition not in partitions, {})
 
     def compact(self) -> None:
-        """Rewrite every partition that several loads have added to as a single load."""
-        loads = [part.partition for part in self._parts()]
-        split = {partition for partition in set(loads) if loads.count(partition) > 1}
-        if split:
-            self.replace_partitions(self.read(split).hint("rebalance"), split)
+        """Merge the small loads of each partition into one; large ones are left as they are."""
+        small = [part for part in self._parts() if part.size < SMALL_LOAD_BYTES]
+        per_partition = Counter(part.partition for part in small)
+        if merged := [part for part in small if per_partition[part.partition] > 1]:
+            rows = self._read(merged)
+            rows = rows if self.spec.partition_by else rows.hint("rebalance")
+            self._load(rows, lambda part: part not in merged, {})
 
     def superseded_folders(self) -> list[str]:
         """The folders of past loads that hold nothing current, for a retention job to expire."""
@@ -138,11 +139,20 @@ class Table:
             if name.startswith("load=") and name not in current and _number_of(name) <= last_load
         ]
 
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
+            nulls = (f"cast(NULL AS {kind}) `{name}`" for name, kind in self.spec.columns.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        reader = self.spark.read.schema(self.spec.schema).option("basePath", self._location.path)
+        return reader.parquet(*((self._location / part.folder).path for part in parts)).drop("load")
+
     def _load(self, rows: DataFrame, stays: Callable[[_Part], bool], notes: dict[str, Any]) -> None:
         last_load, state = self._state.read()
-        kept = [part for part in state.get("parts", []) if stays(_Part(*part))]
-        parts = kept + self._write(self.spec.conform(rows), last_load + 1)
-        self._state.write(last_load + 1, {"parts": parts, "notes": state.get("notes", {}) | notes})
+        before = [_Part(*part) for part in state.get("parts", [])]
+        parts = [*filter(stays, before), *self._write(self.spec.conform(rows), last_load + 1)]
+        if parts != before or notes or not last_load:
+            notes = state.get("notes", {}) | notes
+            self._state.write(last_load + 1, {"parts": parts, "notes": notes})
 
     def _write(self, rows: DataFrame, load_no: int) -> list[_Part]:
         name = f"load={load_no:010d}_{uuid4().hex[:8]}"

@@ -2,24 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from tiffin.concurrency import run_together
-from tiffin.functions.json_text import canonical_json
 from tiffin.functions.money import AMOUNT
 from tiffin.operators.versions import last_per_key
-from tiffin.plans.records.deliveries import DELIVERY_FIELDS, decode_deliveries, first_valid_records
+from tiffin.plans.records.deliveries import decode_deliveries, first_valid_records
 from tiffin.plans.records.quarantine import set_aside
 from tiffin.plans.staging.replicas import EVENTS
-from tiffin.sources.feeds import (
-    BONUS_OUTBOX,
-    DELIVERY_FEED,
-    DELIVERY_LOOKBACK,
-    ORDER_DOCS,
-    VERSION_ORDER,
-    Feeds,
-)
+from tiffin.sources.feeds import BONUS_OUTBOX, DELIVERY_FEED, ORDER_DOCS, VERSION_ORDER, Feeds
 from tiffin.storage.sinks import append_new, upsert_into
 from tiffin.storage.tables import TableSpec
 from tiffin.storage.warehouse import Warehouse

@@ -23,14 +23,15 @@ class StreamJob:
     """A streaming load. ``load_batch`` must tolerate getting the same batch twice.
 
     A job that keeps the first version of something needs its drops whole and in order, and so
-    leaves ``max_files`` unset. ``prepare`` may thin out each stream before it is cut into batches.
+    leaves ``max_files`` unset. With ``aggregate``, a streaming aggregation runs on the feed, and a
+    batch holds the groups that have changed.
     """
 
     name: str
     feeds: tuple[Feed, ...]
     load_batch: Callable[[Feeds, Warehouse], None]
     max_files: int | None = None
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    aggregate: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, inbox: Inbox, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Carry on from the progress saved in the warehouse.
@@ -42,7 +43,7 @@ class StreamJob:
 
         def tagged(feed: Feed) -> DataFrame:
             rows = feed.readable(inbox.stream(feed, self.max_files))
-            rows = self.prepare(rows) if self.prepare else rows
+            rows = self.aggregate(rows) if self.aggregate else rows
             return rows.select(F.struct("*").alias(feed.name))
 
         def load(batch: DataFrame, batch_id: int) -> None:
@@ -53,5 +54,5 @@ class StreamJob:
 
         progress = warehouse.location / "streams" / self.name
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = union_all(map(tagged, self.feeds)).writeStream.foreachBatch(load)
-        return writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
+        writer = union_all(map(tagged, self.feeds)).writeStream.outputMode("update")
+        return writer.foreachBatch(load).trigger(**trigger).start(checkpointLocation=progress.path)

@@ -44,7 +44,7 @@ LEDGER_REFRESH = StreamJob("ledger_refresh", (DELIVERY_FEED,), _price_deliveries
 def order_states(model: Model) -> DataFrame:
     """Every finished order as ``loaded`` or ``pending``.
 
-    ``ready_ts`` is the source time at which a loaded order, its user and its restaurant all existed.
+    ``ready_ts`` is when a loaded order, its user and its restaurant all existed in the source.
     """
     loaded = model.rows(jobs.ORDERS)
     for parent in (jobs.USERS, jobs.RESTAURANTS):

@@ -1,19 +1,21 @@
-"""Streams that watch the business: takings per hour, and orders that were not delivered in time."""
+"""Streams that watch the business: takings, late deliveries and the quality of the pulls."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.concurrency import run_together
 from tiffin.functions.money import TOTAL
-from tiffin.functions.times import hour_start
-from tiffin.plans.records.deliveries import accepted_deliveries
+from tiffin.functions.times import hour_start, in_trailing_window, parse_time
+from tiffin.operators.constraints import with_reason
+from tiffin.plans.records.deliveries import DELIVERY_RULES, accepted_deliveries
 from tiffin.plans.records.orders import CLOSED, final_orders
 from tiffin.plans.records.payments import sum_of_lines, valid_payments
-from tiffin.sources.feeds import BONUS_OUTBOX, DELIVERY_FEED, ORDER_DOCS, Feeds
-from tiffin.storage.sinks import append_new, upsert_into
+from tiffin.sources.feeds import BONUS_OUTBOX, DELIVERY_FEED, DELIVERY_LOOKBACK, ORDER_DOCS, Feeds
+from tiffin.storage.sinks import append_new, checked, upsert_into
 from tiffin.storage.tables import TableSpec
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.job import BOUNDED_BATCH_FILES, StreamJob
@@ -21,13 +23,17 @@ from tiffin.streaming.job import BOUNDED_BATCH_FILES, StreamJob
 DELIVERY_PROMISE = timedelta(minutes=90)
 
 # Each hourly figure, and the amount of a payment line that it adds up.
-_TAKINGS = {"takings": "product_cost", "bonus_used": "bonus_payment", "bonus_granted": "bonus_grant"}
+_TAKINGS = {
+    "takings": "product_cost",
+    "bonus_used": "bonus_payment",
+    "bonus_granted": "bonus_grant",
+}
 _HOUR = {"hour_start": "timestamp_ntz"}
 
 COUNTED_PAYMENTS = TableSpec(
     "monitoring",
     "counted_payments",
-    {"event_id": "bigint", **_HOUR, **dict.fromkeys(_TAKINGS, TOTAL)},
+    {"event_id": "bigint", **_HOUR, **dict.fromkeys(_TAKINGS, TOTAL), "load_no": "bigint"},
     key=("event_id",),
 )
 HOURLY_TOTALS = TableSpec(
@@ -53,6 +59,15 @@ DELIVERY_FINDINGS = TableSpec(
     {**_ORDER, "first_delivery_ts": "timestamp_ntz", "finding": "string"},
     key=("order_key",),
 )
+PULL_TALLIES = TableSpec(
+    "monitoring",
+    "pull_quality",
+    {
+        "pulled_at": "timestamp_ntz",
+        **dict.fromkeys(("records", "bad_records", "outside_window"), "bigint"),
+    },
+    key=("pulled_at",),
+)
 
 
 def _count_takings(batch: Feeds, warehouse: Warehouse) -> None:
@@ -63,17 +78,18 @@ def _count_takings(batch: Feeds, warehouse: Warehouse) -> None:
     """
     counted, totals = warehouse.table(COUNTED_PAYMENTS), warehouse.table(HOURLY_TOTALS)
     sums = {name: sum_of_lines(amount) for name, amount in _TAKINGS.items()}
-    payments = valid_payments(batch[BONUS_OUTBOX])
-    append_new(counted, payments.withColumns({"hour_start": hour_start("event_ts"), **sums}))
+    stamps = {"hour_start": hour_start("event_ts"), "load_no": F.lit(counted.load_no + 1)}
+    append_new(counted, valid_payments(batch[BONUS_OUTBOX]).withColumns(stamps | sums))
 
-    unadded = counted.read(after_load=totals.notes.get("includes_load", 0))
+    included = totals.notes.get("includes_load", 0)
+    unadded = counted.read(after_load=included).where(F.col("load_no") > included)
     entries = totals.spec.conform(unadded.withColumn("payments", F.lit(1))).union(totals.read())
     figures = (F.sum(name).alias(name) for name in ("payments", *_TAKINGS))
     totals.replace(entries.groupBy("hour_start").agg(*figures), includes_load=counted.load_no)
 
 
 def _watch_deliveries(batch: Feeds, warehouse: Warehouse) -> None:
-    """Record new orders and deliveries, then judge again every order that either concerns."""
+    """Record new orders and deliveries, then look again at every order that either concerns."""
     orders, deliveries = warehouse.table(WATCHED_ORDERS), warehouse.table(WATCHED_DELIVERIES)
     run_together(
         warehouse.spark,
@@ -102,5 +118,28 @@ def _watch_deliveries(batch: Feeds, warehouse: Warehouse) -> None:
         cursor.advance(table.load_no)
 
 
+def _tally_pulls(records: DataFrame) -> DataFrame:
+    """The counts live in the query's state, so a pull may be spread over any number of batches.
+
+    There is one row of state per pull, which is little enough to need no watermark.
+    """
+    asked_for = in_trailing_window(parse_time("delivery_ts"), F.col("pulled_at"), DELIVERY_LOOKBACK)
+    pulls = with_reason(records, DELIVERY_RULES).groupBy("pulled_at")
+    return pulls.agg(
+        F.count("*").alias("records"),
+        F.count("reason").alias("bad_records"),
+        F.count_if(~asked_for).alias("outside_window"),
+    )
+
+
+def _store_tallies(changed: Feeds, warehouse: Warehouse) -> None:
+    # A stateful batch must be computed exactly once, and an upsert reads its input twice.
+    with checked(PULL_TALLIES, changed[DELIVERY_FEED]) as tallies:
+        upsert_into(warehouse.table(PULL_TALLIES), tallies)
+
+
+PULL_QUALITY = StreamJob(
+    "pull_quality", (DELIVERY_FEED,), _store_tallies, BOUNDED_BATCH_FILES, aggregate=_tally_pulls
+)
 HOURLY_TAKINGS = StreamJob("hourly_takings", (BONUS_OUTBOX,), _count_takings, BOUNDED_BATCH_FILES)
 UNDELIVERED_ORDERS = StreamJob("undelivered_orders", (ORDER_DOCS, DELIVERY_FEED), _watch_deliveries)

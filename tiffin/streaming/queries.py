@@ -1,4 +1,4 @@
-"""Replay a folder of raw feeds through a streaming job, and return what it has stored at the end."""
+"""Replay a folder of raw feeds through a streaming job, and return what it has stored."""
 
 from __future__ import annotations
 
@@ -78,3 +78,8 @@ def stream_undelivered_orders(spark: SparkSession, source: str) -> DataFrame:
     """The closed orders that were delivered late or not at all, from two matched streams."""
     warehouse = _replayed(spark, source, monitors.UNDELIVERED_ORDERS)
     return warehouse.table(monitors.DELIVERY_FINDINGS).read()
+
+
+def stream_pull_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Per pull of deliveries, its records and how many are faulty or outside its seven days."""
+    return _replayed(spark, source, monitors.PULL_QUALITY).table(monitors.PULL_TALLIES).read()
