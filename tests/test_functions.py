@@ -54,18 +54,16 @@ def test_time_arithmetic_ignores_daylight_saving(spark):
 
 
 def test_payouts_move_halves_away_from_zero(spark):
-    rows = frame(spark, "x decimal(9,6)", [(Decimal("0.000005"),), (Decimal("-0.000005"),), (None,)])
-    assert values(rows.select(as_payout("x").alias("x")), "x") == [
-        Decimal("-0.00001"),
-        0,
-        Decimal("0.00001"),
-    ]
+    half = Decimal("0.000005")
+    rows = frame(spark, "x decimal(9,6)", [(half,), (-half,), (None,)])
+    assert values(rows.select(as_payout("x").alias("x")), "x") == [-2 * half, 0, 2 * half]
 
 
 def test_only_one_whole_object_is_an_object(spark):
     objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": {"b": 1, "b": 2}}']
     others = ["", "null", "[{}]", '"{}"', "{", "{} x", "{}{}", "{},{}", "{}]", "{}]}", None]
-    others += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "\t"}', '{"a": b, "c": 1}']
+    others += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "\t"}']
+    others += ['{"a": b, "c": 1}', '{"a": "\\x"}']
     expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     assert evaluate(spark, json_text.is_object("text"), expected) == expected
 

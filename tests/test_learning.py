@@ -138,7 +138,8 @@ def test_suggestions_are_complete_for_users_who_have_tried_nearly_everything(spa
     dice, restaurants = random.Random(6), ["", *"abcdefg"]
     tried = {f"u{n}": dice.sample(restaurants, n % 8 + 1) for n in range(24)}
     visits = [(user, restaurant) for user, each in tried.items() for restaurant in each]
-    rows = tuples(recommendations.suggest(frame(spark, "user_key string, restaurant_key string", visits)))
+    orders = frame(spark, "user_key string, restaurant_key string", visits)
+    rows = tuples(recommendations.suggest(orders))
     for user, each in tried.items():
         own = [row for row in rows if row[0] == user]
         assert [place for _, place, _ in own] == [1, 2, 3][: 8 - len(each)]
@@ -154,11 +155,13 @@ def test_planted_payouts_get_the_highest_scores(spark):
             row = (f"p{payee}", date(2024, period, 1), total, count)
             days.append((*row, total * (8 if (payee, period) == (3, 2) else 1), extra))
             months.append((*row, total, extra * (20 if (payee, period) == (9, 5) else 1)))
-    money = "{}_reward_sum decimal, orders_count bigint, orders_total_sum decimal, {} decimal".format
-    settlement = "restaurant_id string, settlement_date date, "
+    schema = (
+        "{0}_id string, {1} date, {0}_reward_sum decimal, orders_count bigint, "
+        "orders_total_sum decimal, {2} decimal"
+    ).format
     scores = anomalies.score_payouts(
-        frame(spark, settlement + money("restaurant", "orders_bonus_granted_sum"), days),
-        frame(spark, "courier_id string, month_start date, " + money("courier", "courier_tips_sum"), months),
+        frame(spark, schema("restaurant", "settlement_date", "orders_bonus_granted_sum"), days),
+        frame(spark, schema("courier", "month_start", "courier_tips_sum"), months),
     )
     assert scores.count() == 360
     assert tuples(scores.where("needs_review"), "mart", "payee_id", "period_start", "signal") == [

@@ -69,7 +69,7 @@ def test_a_stop_between_the_rows_and_the_pending_table_is_harmless(sample, wareh
     sample.restaurant(menu=[], when="2023-02-01")
     sample.restaurant("r2", None, [("p2", "Pie", 5)], when="2023-02-01")
 
-    def stop(*arguments):
+    def stop(*arguments, **notes):
         raise PlannedStop
 
     with monkeypatch.context() as patch, pytest.raises(PlannedStop):

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, settings, tuples, values
-from tiffin.operators import constraints, joins, running
+from tests.support import at, frame, settings, tuples, values
+from tiffin.operators import batches, constraints, joins, running
 from tiffin.operators.batches import high_water_mark, next_batch
 from tiffin.operators.chains import follow_chain
 from tiffin.operators.components import connected_components
@@ -36,9 +37,9 @@ def test_first_and_last_follow_the_order_not_the_input(spark):
 def test_upsert_inserts_updates_to_null_and_keeps_the_rest(spark):
     target = frame(spark, VERSIONED, [("kept", 1, "a", "b"), ("hit", 1, "a", "b")])
     batch = frame(spark, VERSIONED, [("hit", 2, None, "B"), ("new", None, None, None)])
-    untouched = [("kept", 1, "a", "b"), ("new", None, None, None)]
-    assert tuples(upsert(target, batch, ["key"])) == [("hit", 2, None, "B"), *untouched]
-    assert tuples(upsert(target, batch, ["key"], update=["a"])) == [("hit", 1, None, "b"), *untouched]
+    others = [("kept", 1, "a", "b"), ("new", None, None, None)]
+    assert tuples(upsert(target, batch, ["key"])) == [("hit", 2, None, "B"), *others]
+    assert tuples(upsert(target, batch, ["key"], update=["a"])) == [("hit", 1, None, "b"), *others]
     assert values(new_keys_only(batch, target, ["key"]), "key") == ["new"]
 
 
@@ -61,7 +62,8 @@ def test_missing_parents_skip_hold_a_group_or_stop(spark):
     assert values(resolved.where("missing = 'owner'"), "n") == [3]
     assert values(all_or_nothing(resolved, ["group"]).where("missing IS NULL"), "n") == [1, 4]
     stopped = stop_at(resolved, first_miss(resolved, ["n"]))
-    assert dict(tuples(stopped, "n", "state")) == {1: "loaded", 2: "loaded", 3: "blocker", 4: "held"}
+    states = dict(tuples(stopped, "n", "state"))
+    assert states == {1: "loaded", 2: "loaded", 3: "blocker", 4: "held"}
     complete = resolved.where("n != 3")
     assert values(stop_at(complete, first_miss(complete, ["n"])), "state") == ["loaded"] * 3
 
@@ -74,6 +76,20 @@ def test_a_batch_never_cuts_through_a_tie(spark):
     assert high_water_mark(rows, "n", 3, 2) is None
 
 
+def test_batches_of_a_large_backlog_end_in_the_same_place(spark, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_SORTED_VALUES", 2)
+    ids = [*range(10), *[10] * 30, 11, 5000, 5001, 2**62]
+    times = [at("2024-03-10 02:30") + timedelta(microseconds=min(n, 10**15)) for n in ids]
+    rows = frame(spark, "id bigint, ts timestamp_ntz", zip(ids, times))
+    for limit in (1, 10, 11, 42, 50):
+        last = ids[:limit][-1]
+        size = sum(n <= last for n in ids)
+        assert high_water_mark(rows, "id", -1, limit) == (last, size)
+        assert high_water_mark(rows, "ts", at("2022-01-01"), limit) == (times[size - 1], size)
+    assert values(batches.next_distinct(rows, "id", 8, 3), "id") == [9, 10, 11]
+    assert values(batches.next_distinct(rows, "id", 5000, 3), "id") == [5001, 2**62]
+
+
 def test_enforce_counts_sound_rows_and_names_every_violation(spark):
     def check(*rows):
         return constraints.enforce(
@@ -99,7 +115,7 @@ def test_enforce_counts_sound_rows_and_names_every_violation(spark):
 
 
 @pytest.mark.parametrize("limit, expected", [(10, [3, 6]), (1, [3, 4, 5, 6])])
-def test_narrowing_keeps_every_match_with_and_without_a_broadcast(spark, monkeypatch, limit, expected):
+def test_narrowing_keeps_every_match_broadcast_or_not(spark, monkeypatch, limit, expected):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     keys = frame(spark, "id bigint", [(3,), (6,), (6,), (None,)])
     assert values(joins.narrow_to_keys(spark.range(10), keys), "id") == expected

@@ -20,7 +20,7 @@ LEDGER_CASES = {
     "exactly 4.5": ([4, 5], [1000, 3000], 100, "4.5 1000 415 510"),
     "exactly 4.9": ([4] + [5] * 9, [1000] + [3000] * 9, 100, "4.9 7000 2900 2995"),
     "unrated counts": ([0, 5], [1000, 3000], 0, "2.5 1000 250 250"),
-    "nothing rounded early": ([4, 5, 5], [2187.51] * 3, 0.01, "4.66667 1640.6325 525.0024 525.0119"),
+    "exact sums": ([4, 5, 5], [2187.51] * 3, 0.01, "4.66667 1640.6325 525.0024 525.0119"),
 }
 
 
@@ -73,7 +73,7 @@ def test_a_late_sale_updates_every_measure_of_a_settled_day(sample, warehouse):
     assert tuples(stored_settlement(warehouse), *columns) == [(1, 200, 50, 150)]
 
 
-def test_the_ledger_goes_by_the_order_and_replaces_only_the_months_asked_for(spark, sample, warehouse):
+def test_the_ledger_goes_by_the_order_and_replaces_single_months(spark, sample, warehouse):
     sample.parents()
     sample.order("january", placed="2024-01-31 23:50")
     sample.order("february", placed="2024-02-10")

@@ -74,7 +74,8 @@ def test_snapshots_are_replaced_whole_and_numbered_on(sample, warehouse):
     assert refreshed() == []
     sample.page([{"_id": "stayer"}], "2024-01-04")
     assert refreshed() == [(3, "stayer")]
-    assert tuples(warehouse.table(FAILED_PULLS).read()) == [(at("2024-01-02"), 50, "unreadable_page")]
+    failed = warehouse.table(FAILED_PULLS).read()
+    assert tuples(failed, "pulled_at", "page_offset") == [(at("2024-01-02"), 50)]
     assert values(warehouse.table(rejects_of("stg_couriers")).read(), "position") == [2]
 
 

@@ -12,6 +12,10 @@ from tiffin.functions.times import literal
 
 Position = int | datetime
 
+# The most cursor values that are sorted in one task; more are first narrowed by a histogram.
+MAX_SORTED_VALUES = 200_000
+_HISTOGRAM_BARS = 4096
+
 
 class Mark(NamedTuple):
     """Where a batch ends, and how many rows it has."""
@@ -41,8 +45,21 @@ def next_batch(rows: DataFrame, column: str, after: Position, limit: int | None)
         return unread
     if limit < 1:
         raise ValueError(f"A batch must hold at least one row, not {limit}")
-    boundary = unread.select(column).orderBy(column).limit(limit).agg(F.max(column)).first()[0]
-    return between(rows, column, after, boundary)
+    return between(rows, column, after, _nth_smallest(unread.select(column).toDF("value"), limit))
+
+
+def next_distinct(rows: DataFrame, column: str, after: Position, limit: int) -> DataFrame:
+    """The ``limit`` smallest distinct values beyond the cursor.
+
+    Only as much of the backlog is deduplicated as it takes to find them.
+    """
+    size = limit
+    while True:
+        size *= 4
+        values = next_batch(rows, column, after, size).select(column)
+        taken, distinct = values.agg(F.count("*"), F.count_distinct(column)).first()
+        if distinct >= limit or taken < size:
+            return values.distinct().orderBy(column).limit(limit)
 
 
 def high_water_mark(
@@ -51,3 +68,25 @@ def high_water_mark(
     """The end and size of the next batch, or ``None`` if the source is drained."""
     mark = Mark(*next_batch(rows, column, after, limit).agg(F.max(column), F.count("*")).first())
     return mark if mark.rows else None
+
+
+def _nth_smallest(values: DataFrame, n: int) -> Position | None:
+    """The ``n``-th smallest ``value``, or the greatest if there are fewer.
+
+    A plain top-``n`` would send ``n`` values from every task to a single one. Here each pass keeps
+    only the histogram bar that holds the answer, and the next pass scans just that range.
+    """
+    value, summary = F.col("value"), (F.min("value"), F.max("value"), F.count("*"))
+    low, high, count = values.agg(*summary).first()
+    while n < count and low != high:
+        values = values.where(value.between(literal(low), literal(high)))
+        if count <= MAX_SORTED_VALUES:
+            return values.orderBy(value).limit(n).agg(F.max(value)).first()[0]
+        offset = (value - literal(low)).cast("decimal(25,6)")
+        width = (literal(high) - literal(low)).cast("decimal(25,6)")
+        bars = values.groupBy(F.floor(offset / width * _HISTOGRAM_BARS)).agg(*summary)
+        for _, low, high, count in sorted(bars.collect()):
+            if n <= count:
+                break
+            n -= count
+    return high

@@ -22,19 +22,20 @@ from tiffin.storage.warehouse import Warehouse
 def add_offers(job: ModelJob, offers: DataFrame | None, warehouse: Warehouse) -> None:
     """Load what can be loaded of the new offers, if any, and of those left waiting before."""
     pending = warehouse.table(job.pending)
-    if pending.has_files():
-        earlier = pending.read().drop("missing")
-        if offers is None:
-            offers = earlier
-        else:
-            offers = job.intake.earliest(earlier.unionByName(offers.select(*job.offer_columns)))
+    parent_loads = [warehouse.table(parent.table).load_no for parent in job.parents]
     if offers is None:
-        return
+        # Trying again can only help if a parent table has changed since the last try.
+        if not pending.has_files() or pending.notes["parent_loads"] == parent_loads:
+            return
+        offers = pending.read().drop("missing")
+    elif pending.has_files():
+        earlier = pending.read().drop("missing")
+        offers = job.intake.earliest(earlier.unionByName(offers.select(*job.offer_columns)))
     with Scratch(warehouse.spark) as scratch:
         routed = scratch.keep(route(job, offers, warehouse))
         store(job, ready(routed), warehouse)
         if job.parents:
-            pending.replace(waiting(routed))
+            pending.replace(waiting(routed), parent_loads=parent_loads)
 
 
 def route(job: ModelJob, offers: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.concurrency import run_together
-from tiffin.operators.batches import Position, beyond, next_batch
+from tiffin.operators.batches import Position, next_batch, next_distinct
 from tiffin.operators.chains import follow_chain
 from tiffin.operators.rows import labelled_union, union_all
 from tiffin.operators.running import SUM, with_preceding
@@ -33,10 +33,9 @@ def next_ids(
     """The ids in the next batch of each relational source. Repeated rows count once."""
 
     def batch(feed: Feed) -> DataFrame:
-        unread = beyond(feeds[feed], "id", after[feed]).select("id").distinct()
-        return unread.orderBy("id").limit(limits[feed])
+        return next_distinct(feeds[feed], "id", after[feed], limits[feed])
 
-    return labelled_union("workflow_key", {feed.name: batch(feed) for feed in RELATIONAL_FEEDS})
+    return _of_each(feeds, RELATIONAL_FEEDS, batch)
 
 
 def next_versions(
@@ -48,7 +47,12 @@ def next_versions(
         versions = next_batch(feeds[feed], "update_ts", after[feed], limits[feed])
         return versions.selectExpr("read_id", "_id AS object_id", "update_ts")
 
-    return labelled_union("workflow_key", {feed.name: batch(feed) for feed in DOCUMENT_FEEDS})
+    return _of_each(feeds, DOCUMENT_FEEDS, batch)
+
+
+def _of_each(feeds: Feeds, of: tuple[Feed, ...], batch: Callable[[Feed], DataFrame]) -> DataFrame:
+    batches = run_together(feeds[of[0]].sparkSession, [partial(batch, feed) for feed in of])
+    return labelled_union("workflow_key", {feed.name: rows for feed, rows in zip(of, batches)})
 
 
 def drain_schedule(feeds: Feeds, limits: Mapping[Feed, int] = BATCH_LIMITS) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tiffin.functions.money import AMOUNT
+from tiffin.functions.times import month_start
 from tiffin.operators.merge import collapse_changes
 from tiffin.plans.records.deliveries import RECEIPT_ORDER
 from tiffin.sources.feeds import DELIVERY_FEED, Feeds
@@ -26,8 +27,10 @@ CORRECTED_DELIVERIES = TableSpec(
         "courier_id": "string",
         "rate": "int",
         "tip_sum": AMOUNT,
+        "first_pull_month": "date",
     },
     key=("delivery_id",),
+    partition_by="first_pull_month",
 )
 CORRECTABLE = ("delivery_ts", "address")
 
@@ -52,7 +55,7 @@ def load_corrections(
     table = warehouse.table(CORRECTED_DELIVERIES)
     consume(
         [warehouse.cursor(table.spec.name, DELIVERY_FEED.start)],
-        feeds[DELIVERY_FEED],
+        feeds[DELIVERY_FEED].withColumn("first_pull_month", month_start("pulled_at")),
         DELIVERY_FEED.cursor_column,
         lambda pulls: apply_changes(table, pulls, RECEIPT_ORDER, update),
     )

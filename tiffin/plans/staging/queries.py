@@ -116,7 +116,7 @@ def upsert_columns(
     feeds, warehouse = Feeds.from_folder(spark, source), Warehouse.fresh(spark)
     corrections.load_corrections(feeds.as_of(cutoff), warehouse)
     corrections.load_corrections(feeds, warehouse)
-    return warehouse.table(corrections.CORRECTED_DELIVERIES).read()
+    return warehouse.table(corrections.CORRECTED_DELIVERIES).read().drop("first_pull_month")
 
 
 def strict_batch_gate(spark: SparkSession, source: str) -> DataFrame:
