@@ -113,7 +113,8 @@ def _pages(sample: SampleFeeds) -> None:
     sample.page(None, newest)
     strays = [None, 7, '{"_id": "in-a-string", "name": "x"}', ["c9"], {"_id": 5, "name": "Num"}]
     sample.page([{"_id": "c2", "name": "Max"}, *strays, {"_id": "c3", "name": 3}], newest)
-    sample.page([{"_id": "c2", "name": None}, {"_id": "c1", "name": "Жан", "age": 3}], newest, 150)
+    renamed = {"_id": "c1", "name": ODD_TEXT, "age": 30}
+    sample.page([{"_id": "c2", "name": None}, renamed], newest, 150)
     sample.page(" [ ] ", newest, 200)
     sample.page([{"_id": "after-the-end", "name": "Sam"}], newest, 250)
     sample.page({"error": "busy"}, newest, 300)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, tuples, values
 from tiffin.functions.times import literal
-from tiffin.plans.learning import anomalies, demand, outcomes, queries, recommendations
+from tiffin.plans.learning import additive, anomalies, demand, outcomes, queries, recommendations
 from tiffin.plans.learning.queries import CUTOFF
 from tiffin.plans.records.deliveries import delivered_orders
 from tiffin.plans.records.orders import final_orders
@@ -92,6 +92,15 @@ def test_risks_need_both_outcomes_and_cover_unseen_keys(sample):
     assert risks() == [0.5]
 
 
+def test_one_huge_average_level_does_not_flatten_the_others(spark):
+    level = "if(id < 10000, -1, id % 1000) AS level"
+    effect = "if(level < 0, 0, level % 2 * 2 - 1) AS effect"
+    rows = spark.range(30_000).selectExpr("id", level, effect)
+    model = additive.fit(rows, F.expr("effect + hash(id) / pow(2, 30)"), ["level"])
+    errors = model.predict(rows, "predicted").agg(F.expr("avg(abs(predicted - effect))"))
+    assert errors.first()[0] < 0.3
+
+
 def test_the_forecast_beats_the_four_week_mean(orders):
     forecast = demand.forecast(orders, CUTOFF.date()).toPandas()
     placed = orders.toPandas().query("order_ts < @CUTOFF")

@@ -164,7 +164,7 @@ def test_as_of_match_equals_brute_force(spark, many_blocks):
     ]
 
 
-def test_chain_over_three_levels_of_blocks_equals_a_plain_walk(spark):
+def test_chain_over_several_levels_of_blocks_equals_a_plain_walk(spark):
     dice = random.Random(3)
     links = {group: {n: n + dice.randint(1, 3) for n in range(4000)} for group in "ab"}
     links["b"] |= dict.fromkeys(range(500, 503), 1500)

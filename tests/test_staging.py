@@ -8,11 +8,21 @@ from datetime import timedelta
 import pytest
 
 from tests.support import at, tuples, values
+from tiffin.plans.model.jobs import COURIERS
+from tiffin.plans.model.loader import load_model
 from tiffin.plans.progress import arrivals, backlog
 from tiffin.plans.records.quarantine import FAILED_PULLS, rejects_of
 from tiffin.plans.staging import corrections, documents, gate, replicas, snapshots, systems
+from tiffin.plans.staging.readback import staged_feeds
 from tiffin.plans.warehouse.drill import PlannedStop, StoppingWarehouse
-from tiffin.sources.feeds import BONUS_USERS, DELIVERY_FEED, ORDER_DOCS, USER_DOCS
+from tiffin.sources.feeds import (
+    ALL_FEEDS,
+    BONUS_USERS,
+    COURIER_PAGES,
+    DELIVERY_FEED,
+    ORDER_DOCS,
+    USER_DOCS,
+)
 
 
 def test_a_stop_before_the_cursor_loses_and_repeats_nothing(sample, warehouse):
@@ -79,6 +89,27 @@ def test_snapshots_are_replaced_whole_and_numbered_on(sample, warehouse):
     assert values(warehouse.table(rejects_of("stg_couriers")).read(), "position") == [2]
 
 
+def test_staging_reads_back_as_the_feeds_it_came_from(sample, warehouse):
+    sample.parents()
+    sample.rank("Silver", 3, 100)
+    sample.account()
+    sample.payment()
+    sample.order(user=None, when="2024-03-10 02:30:00.5")
+    sample.restaurant("r2", None, [None, ("p2", "Щи 🍜", "0.10")])
+    sample.delivery(rate=None, tip="0.10")
+    for stage in (
+        systems.stage_bonus_system,
+        systems.stage_order_system,
+        systems.stage_delivery_system,
+    ):
+        stage(sample.feeds(), warehouse)
+    staged = staged_feeds(warehouse)
+    for feed in set(ALL_FEEDS) - {COURIER_PAGES}:
+        assert tuples(staged[feed]) == tuples(sample[feed])
+    model = load_model(staged, warehouse, [COURIERS])
+    assert tuples(model.rows(COURIERS), "courier_key", "courier_name") == [("c1", "Kim")]
+
+
 def test_replaying_corrections_changes_nothing(sample, warehouse):
     sample.delivery(rate=None, address="first")
     corrections.load_corrections(sample.feeds(), warehouse)

@@ -86,6 +86,11 @@ def object_fields(text: str) -> str:
     return f"zip_with(json_object_keys({text}), {marked}, {pair})"
 
 
+def canonical_text(text: str) -> str:
+    """JSON text with sorted keys and no needless escapes; text with a repeated key is kept."""
+    return f"coalesce(to_json(try_parse_json({text})), {text})"
+
+
 def _sorted_keys(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
         return F.transform(value, lambda element: _sorted_keys(element, data_type.elementType))

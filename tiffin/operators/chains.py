@@ -21,7 +21,8 @@ from tiffin.storage.scratch import checkpoint
 # Tasks receive the block functions themselves, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FAN_OUT = 32
+# How many times wider the blocks get from one level to the next.
+FAN_OUT = 8
 
 
 def follow_chain(links: DataFrame, by: Sequence[str], last_node: int, entries: int) -> DataFrame:

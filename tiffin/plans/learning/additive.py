@@ -79,10 +79,12 @@ def _fit_factor(rows: DataFrame, factor: str, binary: bool) -> DataFrame:
         )
     )
     # Errors within a level agree only through its true effect, which gives the effects' variance.
+    # Levels count by their weight, not its square, or one very large level would decide alone.
     count, noise, spread = levels.selectExpr(
         "count(*)",
         "try_divide(sum(squared_error), sum(weight))",
-        "try_divide(sum(error * error - squared_error), sum(weight * weight))",
+        "try_divide(sum((error * error - squared_error) / (weight + 1)), "
+        "sum(weight * weight / (weight + 1)))",
     ).first()
     if not noise or not spread or spread < 0:
         return levels.selectExpr(factor, "0D AS _effect").where("false")

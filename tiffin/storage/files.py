@@ -37,9 +37,11 @@ class Location:
         if not system.exists(path):
             return []
         children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        if len(children) == 0:
+            return []
         # One call for the whole listing, "{path,path}", instead of several calls per child.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(children)
-        prefix = f",{system.makeQualified(path).toString()}/"
+        prefix = f",{children[0].getParent().toString()}/"
         return sorted(f",{listing[1:-1]}".split(prefix)[1:])
 
     def size(self) -> int:
