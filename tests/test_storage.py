@@ -90,8 +90,9 @@ def test_compaction_keeps_the_rows_and_removes_no_file(table, rows):
     table.compact()
     assert amounts(table) == {"a": 1, "b": 2, "c": 3}
     assert len(table.read().inputFiles()) == 2
-    (superseded,) = table.superseded_folders()
-    assert list(Path(superseded).rglob("*.parquet"))
+    partly, wholly = map(Path, table.superseded_folders())
+    assert partly.name == "month=2024-01-01" and wholly.name.startswith("load=0000000002")
+    assert list(partly.glob("*.parquet")) and list(wholly.glob("*/*.parquet"))
 
 
 def test_checked_rows_are_refused_before_anything_is_written(rows):

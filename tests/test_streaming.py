@@ -50,10 +50,17 @@ def failing_after_its_writes(job: StreamJob) -> StreamJob:
 
 
 def test_events_are_staged_once_in_bounded_batches(sample, inbox, run, warehouse, tmp_path):
-    sample.event("new", "2024-03-01", row_id=9)
-    sample.event(None, row_id=5)
-    run(replace(ingest.OUTBOX_INGEST, max_files=1))
-    assert warehouse.table(EVENTS.table).load_no > 1
+    batches = []
+
+    def note_and_load(batch, warehouse):
+        batches.append(values(batch[BONUS_OUTBOX], "id"))
+        ingest.OUTBOX_INGEST.load_batch(batch, warehouse)
+
+    for row_id, text in ((9, "new"), (5, None)):
+        sample.event(text, "2024-03-01", row_id=row_id)
+        inbox.deliver(BONUS_OUTBOX, sample.take(BONUS_OUTBOX).coalesce(1))
+    run(replace(ingest.OUTBOX_INGEST, load_batch=note_and_load, max_files=1))
+    assert sorted(batches) == [[5], [9]]
 
     sample.event("new", "2024-03-01", row_id=9)
     sample.event("old", "2023-01-01", row_id=0)

@@ -1,5 +1,5 @@
 -- The number of raw rows that break each rule.
--- uses: judged_deliveries
+-- uses: vetted_deliveries
 WITH counts AS (
     SELECT 'bonus_ranks' AS source, MAP {
         'name null': count(*) - count(name),
@@ -39,7 +39,7 @@ WITH counts AS (
         'tip_sum range': count(*) FILTER (tip_sum < 0),
         'order_sum range': count(*) FILTER (order_sum < 0),
         'delivery_ts format': count(delivery_ts) - count(delivered_at)}
-    FROM judged_deliveries
+    FROM vetted_deliveries
 )
 SELECT source, split_part(rule.key, ' ', 1) AS field, split_part(rule.key, ' ', 2) AS test,
        rule.value AS violations

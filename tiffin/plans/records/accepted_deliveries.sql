@@ -1,7 +1,7 @@
 -- Each delivery from the earliest pull whose last record of it is valid.
--- uses: judged_deliveries
+-- uses: vetted_deliveries
 FROM (
-    FROM judged_deliveries
+    FROM vetted_deliveries
     QUALIFY row_number() OVER (PARTITION BY pulled_at, delivery_id ORDER BY record_id DESC) = 1
 )
 WHERE good

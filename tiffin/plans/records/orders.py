@@ -27,8 +27,8 @@ ORDER_RULES = (
 def decode_orders(documents: DataFrame) -> DataFrame:
     """The versions with a final status. Orders still under way are neither used nor faulty."""
     ended = documents.where(F.col("final_status").isin(CLOSED, CANCELLED))
-    judged = with_reason(ended, ORDER_RULES).withColumn("order_ts", cut_to_seconds("order_date"))
-    return judged.selectExpr(
+    vetted = with_reason(ended, ORDER_RULES).withColumn("order_ts", cut_to_seconds("order_date"))
+    return vetted.selectExpr(
         "_id AS order_key",
         "final_status AS order_status",
         "order_user.id AS user_key",

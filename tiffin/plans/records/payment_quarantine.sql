@@ -1,3 +1,3 @@
 -- The payment events that cannot be loaded.
--- uses: judged_payments
-SELECT event_id, event_ts, reason, event_value FROM judged_payments WHERE reason IS NOT NULL
+-- uses: vetted_payments
+SELECT event_id, event_ts, reason, event_value FROM vetted_payments WHERE reason IS NOT NULL

@@ -65,8 +65,8 @@ def decode_payments(events: DataFrame) -> DataFrame:
     """
     payments = distinct_events(events.where(F.col("event_type") == PAYMENT_EVENT))
     parsed = compute_once(payments, "payload", parse_whole("event_value", _PAYLOAD))
-    judged = compute_once(compute_once(parsed, "payment", _TYPED_PAYMENT), "reason", _REASON)
-    return judged.selectExpr(
+    vetted = compute_once(compute_once(parsed, "payment", _TYPED_PAYMENT), "reason", _REASON)
+    return vetted.selectExpr(
         "id AS event_id",
         "event_ts",
         "payment.*",

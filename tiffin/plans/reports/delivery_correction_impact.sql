@@ -1,9 +1,9 @@
 -- The reward by each delivery's first and by its latest valid record.
--- uses: priced_deliveries, judged_deliveries, pay_tiers
+-- uses: priced_deliveries, vetted_deliveries, pay_tiers
 WITH latest AS (
     SELECT delivery_id AS delivery_key, rate AS new_rate, tip_sum AS new_tip, order_sum AS new_sum
     FROM (
-        FROM judged_deliveries
+        FROM vetted_deliveries
         QUALIFY row_number() OVER (PARTITION BY pulled_at, delivery_id ORDER BY record_id DESC) = 1
     )
     WHERE good

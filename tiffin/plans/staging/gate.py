@@ -43,15 +43,15 @@ PULL_VIOLATIONS = TableSpec(
 def admit_pulls(records: DataFrame, warehouse: Warehouse) -> None:
     """Add the new deliveries of every faultless pull, and record why the others were refused.
 
-    A pull's verdict does not depend on other pulls, so any number are judged in one pass. The
+    A pull's verdict does not depend on other pulls, so any number are vetted in one pass. The
     outcome is that of taking them one after another.
     """
     bad = F.count("reason")
-    judged = with_reason(records, DELIVERY_RULES).groupBy("pulled_at").agg(
+    vetted = with_reason(records, DELIVERY_RULES).groupBy("pulled_at").agg(
         F.count("*").alias("records"), bad.alias("bad_records"), (bad == 0).alias("accepted")
     )
     with Scratch(warehouse.spark) as scratch:
-        verdicts = scratch.keep(judged)
+        verdicts = scratch.keep(vetted)
         marked = lookup(records, verdicts, ["pulled_at"], "inner")
         first_seen = ["pulled_at", F.desc("record_id")]
         admitted = first_per_key(marked.where("accepted"), ["delivery_id"], first_seen)

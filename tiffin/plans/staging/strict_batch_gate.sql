@@ -1,9 +1,9 @@
 -- The verdict on every pull, and the deliveries that it is the first accepted one to hold.
--- uses: judged_deliveries
+-- uses: vetted_deliveries
 WITH verdicts AS (
     SELECT pulled_at, count(*) AS records, count(*) FILTER (NOT good) AS bad_records,
            bool_and(good) AS accepted
-    FROM judged_deliveries
+    FROM vetted_deliveries
     GROUP BY pulled_at
 ), admitted AS (
     SELECT delivery_id, min(pulled_at) AS pulled_at

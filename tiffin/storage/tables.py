@@ -131,13 +131,15 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders of past loads that hold nothing current, for a retention job to expire."""
-        last_load = self.load_no
-        current = {part.folder.partition("/")[0] for part in self._parts()}
-        return [
-            (self._location / name).path
-            for name in self._location.names()
-            if name.startswith("load=") and name not in current and _number_of(name) <= last_load
-        ]
+        last_load, current = self.load_no, {part.folder for part in self._parts()}
+        loads_in_use = {folder.partition("/")[0] for folder in current}
+        unused = []
+        for load in self._location.names():
+            if load in loads_in_use:
+                unused += [name for name in self._partition_folders(load) if name not in current]
+            elif load.startswith("load=") and _number_of(load) <= last_load:
+                unused.append(load)
+        return [(self._location / folder).path for folder in unused]
 
     def _read(self, parts: list[_Part]) -> DataFrame:
         if not parts:
@@ -163,11 +165,14 @@ class Table:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         rows.hint("rebalance", column).write.partitionBy(column).parquet(folder.path)
         return [
-            _Part(f"{name}/{child}", load_no, child.partition("=")[2], (folder / child).size())
-            for child in folder.names()
-            if child.startswith(f"{column}=")
+            _Part(each, load_no, each.rpartition("=")[2], (self._location / each).size())
+            for each in self._partition_folders(name)
         ]
 
+    def _partition_folders(self, load: str) -> list[str]:
+        names = (self._location / load).names()
+        return [f"{load}/{name}" for name in names if name.startswith(f"{self.spec.partition_by}=")]
+
 
 def _number_of(load_folder: str) -> int:
     return int(load_folder.removeprefix("load=").partition("_")[0])
