@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -82,15 +83,22 @@ def test_numbers_keep_every_digit_and_must_be_numbers(spark):
     assert evaluate(spark, number, expected) == expected
 
 
-def test_array_elements_know_their_json_type(spark):
-    text = r'[{"a": 1, "a": 2}, "{}", "\\", "\" ", "", "true", true, -1, "1", null, []]'
-    (elements,) = evaluate(spark, json_text.array_elements("text"), [text]).values()
-    assert [element.json_type for element in elements] == [
-        "object",
-        *["string"] * 5,
-        *("boolean", "number", "string", "null", "array"),
-    ]
-    assert [element.text for element in elements[1:5]] == ["{}", "\\", '" ', ""]
+def test_stray_elements_keep_their_place_among_records(spark):
+    expected = {
+        '[{"a": 1, "a": 2}, null, {}]': [(2,), None, (None,)],
+        r'["{\"a\": 1}", "\\", 7, [], {"a": "x"}, {"a": 3}]': [*[None] * 5, (3,)],
+        "[]": [],
+        **dict.fromkeys(['{"a": 1}', '[{"a": 1}', "[] []"]),
+    }
+    records = json_text.array_of_records("text", "struct<a: int>")
+    assert evaluate(spark, records, expected) == expected
+
+
+def test_object_fields_know_their_json_type(spark):
+    members = {"a": "{}", 'b"': "true", "c": "", "d": {}, "e": [], "f": False, "g": -1, "h": None}
+    (fields,) = evaluate(spark, json_text.object_fields("text"), [json.dumps(members)]).values()
+    types = [*["string"] * 3, "object", "array", "boolean", "number", "null"]
+    assert fields == list(zip(members, types, strict=True))
 
 
 def test_canonical_json_sorts_keys_and_keeps_nulls_and_text(spark):

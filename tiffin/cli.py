@@ -19,7 +19,7 @@ from tiffin.plans.model.jobs import ALL_JOBS
 from tiffin.plans.model.loader import load_model
 from tiffin.plans.staging import systems
 from tiffin.plans.warehouse import catalog
-from tiffin.plans.warehouse.load import load_warehouse
+from tiffin.plans.warehouse.load import backfill_documents, load_warehouse
 from tiffin.session import build_session
 from tiffin.sources.feeds import Feeds
 from tiffin.storage.warehouse import Warehouse
@@ -53,6 +53,12 @@ def _load(feeds: Feeds, warehouse: Warehouse, batch_size: int | None) -> DataFra
     return control_totals(warehouse)
 
 
+def _backfill(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
+    """Load as usual, and also the document versions that surfaced behind the time cursors."""
+    backfill_documents(feeds, warehouse)
+    return control_totals(warehouse)
+
+
 def _load_model(feeds: Feeds, warehouse: Warehouse, batch_size: int | None) -> DataFrame:
     """Bring the dimensions and facts up to date."""
     return published.backlog(load_model(feeds, warehouse, batch_size=batch_size), ALL_JOBS)
@@ -104,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = ("--source", "--warehouse", "--as-of")
     commands = {
         "load": (_load, *loading, "--batch-size"),
+        "backfill": (_backfill, *loading),
         "stage-bonus-system": (systems.stage_bonus_system, *loading, "--batch-size"),
         "stage-order-system": (systems.stage_order_system, *loading, "--batch-size"),
         "stage-delivery-system": (systems.stage_delivery_system, *loading),

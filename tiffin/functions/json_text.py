@@ -70,13 +70,18 @@ def _mark_strings(text: str) -> str:
 
 def array_length(text: str) -> str:
     """The number of elements of one whole JSON array; null for any other text."""
-    return f"array_size({parse_whole(text, 'array<string>')})"
+    return f"array_size({array_of_records(text, 'struct<>')})"
 
 
-def array_elements(text: str) -> str:
-    """The elements of a JSON array as ``(text, json_type)``; null for any other text."""
+def array_of_records(text: str, record_type: str) -> str:
+    """A JSON array as structs, with null for an element that is none; null for any other text.
+
+    One stray element spoils the plain parse, and only then are the elements read one by one.
+    """
     plain, marked = (parse_whole(each, "array<string>") for each in (text, _mark_strings(text)))
-    return f"zip_with({plain}, {marked}, (plain, marked) -> struct(plain AS text, {_JSON_TYPE}))"
+    record = f"if(startswith(marked, '{{'), {parse_whole('plain', record_type)}, NULL)"
+    one_by_one = f"zip_with({plain}, {marked}, (plain, marked) -> {record})"
+    return f"coalesce({parse_whole(text, f'array<{record_type}>')}, {one_by_one})"
 
 
 def object_fields(text: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.constraints import dangling_keys
+from tiffin.operators.constraints import dangling_keys, invalid
 from tiffin.operators.rows import labelled_union, union_all
 from tiffin.operators.versions import last_per_key
 from tiffin.plans.model import jobs
@@ -67,3 +67,12 @@ def name_drift(feeds: Feeds, model: Model) -> DataFrame:
         return both.where("NOT loaded_name <=> current_name")
 
     return labelled_union("entity", {job.entity: renamed(job) for job in current})
+
+
+def rejection_rates(feeds: Feeds) -> DataFrame:
+    """How many ``records`` of each input the model sets aside for each reason, and their share."""
+    intakes = dict.fromkeys(job.intake for job in jobs.ALL_JOBS)
+    reasons = {intake.name: intake.all_records(feeds).select("reason") for intake in intakes}
+    counts = labelled_union("input", reasons).groupBy("input", "reason").count()
+    share = "count / sum(count) OVER (PARTITION BY input) AS share"
+    return invalid(counts.selectExpr("input", "reason", "count AS records", share))

@@ -54,3 +54,13 @@ def order_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
     """The payments that were sent again under a new event id."""
     return reconciliation.resent_payments(read_feed(spark, source, BONUS_OUTBOX))
+
+
+def arrival_lag_profile(spark: SparkSession, source: str) -> DataFrame:
+    """How many days it takes for payments and deliveries to become known."""
+    return reconciliation.arrival_lags(Feeds.from_folder(spark, source))
+
+
+def rejection_summary(spark: SparkSession, source: str) -> DataFrame:
+    """What a load of the model would set aside, by input and reason."""
+    return model_quality.rejection_rates(Feeds.from_folder(spark, source))

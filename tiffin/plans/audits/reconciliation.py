@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import as_total
 from tiffin.operators.joins import lookup
-from tiffin.operators.rows import union_all
+from tiffin.operators.rows import labelled_union, union_all
 from tiffin.plans.records.deliveries import accepted_deliveries
 from tiffin.plans.records.orders import CANCELLED, final_orders
 from tiffin.plans.records.payments import sum_of_lines, valid_payments
@@ -66,3 +66,25 @@ def resent_payments(events: DataFrame) -> DataFrame:
     )
     copies = lookup(payments, repeated, same_payment, "inner").where("event_id > original_event_id")
     return copies.selectExpr("event_id", "original_event_id", "order_key AS order_id", "amount")
+
+
+def arrival_lags(feeds: Feeds) -> DataFrame:
+    """How many payments and deliveries became known how many calendar days after they happened.
+
+    ``known_share`` is the share known by then, which tells how long to wait before paying out.
+    """
+    payments = valid_payments(feeds[BONUS_OUTBOX]).select(
+        F.expr("datediff(to_date(event_ts), to_date(order_date)) AS lag_days"),
+        sum_of_lines("product_cost").alias("amount"),
+    )
+    deliveries = accepted_deliveries(feeds[DELIVERY_FEED]).selectExpr(
+        "datediff(to_date(pulled_at), to_date(delivery_ts)) AS lag_days", "order_sum AS amount"
+    )
+    lags = (
+        labelled_union("kind", {"payment": payments, "delivery": deliveries})
+        .groupBy("kind", "lag_days")
+        .agg(F.count("*").alias("items"), as_total(F.sum("amount")).alias("amount"))
+    )
+    of_kind = Window.partitionBy("kind")
+    known = F.sum("items").over(of_kind.orderBy("lag_days")) / F.sum("items").over(of_kind)
+    return lags.withColumn("known_share", known)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.rows import labelled_union
 from tiffin.operators.running import MAX, with_preceding, with_sequence
-from tiffin.sources.feeds import DOCUMENT_FEEDS, Feeds
+from tiffin.sources.feeds import DOCUMENT_FEEDS, Feed, Feeds
 from tiffin.storage.cursors import Cursor
+from tiffin.storage.scratch import checkpoint
 
 
 def number_versions(documents: DataFrame, counter: Cursor) -> DataFrame:
@@ -26,14 +27,32 @@ def missed_versions(feeds: Feeds) -> DataFrame:
 
     A poll that asks only for what changed after its cursor never gets them.
     """
+    versions = _timed_reads(feeds).groupBy("source", "object_id", "update_ts")
+    first_reads = versions.agg(F.min("read_id").alias("read_id"))
+    missed = _with_cursor(first_reads).where("update_ts < cursor_ts")
+    return missed.select("source", "read_id", "object_id", "update_ts", "cursor_ts")
+
+
+def stragglers(feeds: Feeds) -> Feeds:
+    """The document feeds reduced to the versions that some run may have missed.
+
+    That includes a tie with the cursor, since a run reads only what is strictly after it.
+    """
+    late = _with_cursor(_timed_reads(feeds)).where("update_ts <= cursor_ts")
+
+    def of_feed(feed: Feed) -> DataFrame:
+        reads = late.where(F.col("source") == feed.name).select("read_id")
+        return checkpoint(feed.readable(feeds[feed]).join(reads, "read_id", "left_semi"))
+
+    return feeds.using({feed: of_feed(feed) for feed in DOCUMENT_FEEDS})
+
+
+def _timed_reads(feeds: Feeds) -> DataFrame:
     columns = ("read_id", "_id AS object_id", "update_ts")
     reads = {feed.name: feeds[feed].selectExpr(*columns) for feed in DOCUMENT_FEEDS}
-    first_reads = (
-        labelled_union("source", reads)
-        .where("update_ts IS NOT NULL")
-        .groupBy("source", "object_id", "update_ts")
-        .agg(F.min("read_id").alias("read_id"))
-    )
-    polled = with_preceding(first_reads, "cursor_ts", MAX, "update_ts", ["read_id"], by=["source"])
-    missed = polled.where("update_ts < cursor_ts")
-    return missed.select("source", "read_id", "object_id", "update_ts", "cursor_ts")
+    return labelled_union("source", reads).where("update_ts IS NOT NULL")
+
+
+def _with_cursor(reads: DataFrame) -> DataFrame:
+    """Add ``cursor_ts``, the greatest time among the source's earlier reads."""
+    return with_preceding(reads, "cursor_ts", MAX, "update_ts", ["read_id"], by=["source"])

@@ -4,31 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tiffin.functions.json_text import parse_whole, string_value
+from tiffin.functions.json_text import string_value
 from tiffin.operators.constraints import not_null, with_reason
-from tiffin.operators.rows import compute_once
 from tiffin.operators.versions import last_per_key
-from tiffin.sources.pages import pulled_elements
+from tiffin.sources.pages import page_records, pages_read
 
 LISTING_ORDER = ("page_offset", "record_no")
 COURIER_RULES = not_null("courier_key", "courier_name")
 
+# Variants keep their JSON type, so a number is not taken for a key or a name.
+_COURIER = "struct<_id: variant, name: variant>"
 
-def decode_couriers(pages: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
-    """Every element of the pulls that did not fail, with its JSON ``text``.
-
-    ``outcomes`` may pass in the pulls' outcomes if they are already known.
-    """
-    fields = parse_whole("text", "struct<_id: variant, name: variant>")
-    elements = pulled_elements(pages, outcomes)
-    parsed = compute_once(elements, "courier", f"if(json_type = 'object', {fields}, NULL)")
-    couriers = parsed.selectExpr(
-        "pulled_at",
-        "page_id",
-        *LISTING_ORDER,
-        f"{string_value('courier._id')} AS courier_key",
-        f"{string_value('courier.name')} AS courier_name",
-        "text",
+
+def decode_couriers(
+    pages: DataFrame, outcomes: DataFrame | None = None, with_text: bool = False
+) -> DataFrame:
+    """Every element of the complete pulls, or of those among ``outcomes``."""
+    records = page_records(pages_read(pages, outcomes), _COURIER, with_text)
+    couriers = records.selectExpr(
+        "* EXCEPT (record)",
+        f"{string_value('record._id')} AS courier_key",
+        f"{string_value('record.name')} AS courier_name",
     )
     return with_reason(couriers, COURIER_RULES)
 

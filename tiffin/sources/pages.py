@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.json_text import array_elements, array_length
+from tiffin.functions.json_text import array_length, array_of_records, parse_whole
 from tiffin.operators.joins import lookup
 from tiffin.operators.rows import compute_once, explode_items
 from tiffin.operators.versions import last_per_key
@@ -55,7 +55,15 @@ def pages_read(pages: DataFrame, outcomes: DataFrame | None = None) -> DataFrame
     return last_per_key(read, ["pulled_at", "page_offset"], ["page_id"])
 
 
-def pulled_elements(pages: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
-    """One row per element of the pages read: its ``record_no``, ``text`` and ``json_type``."""
-    parsed = compute_once(pages_read(pages, outcomes), "elements", array_elements("body"))
-    return explode_items(parsed.drop("body"), "elements", "record_no")
+def page_records(pages: DataFrame, record_type: str, with_text: bool = False) -> DataFrame:
+    """One row per array element: its ``record_no``, and the ``record`` if it is an object.
+
+    ``with_text`` adds the element's JSON ``text``, extra fields included.
+    """
+    arrays = {"record": array_of_records("body", record_type)}
+    if with_text:
+        arrays["text"] = parse_whole("body", "array<string>")
+    for name, expression in arrays.items():
+        pages = compute_once(pages, name, expression)
+    zipped = pages.withColumn("elements", F.arrays_zip(*arrays)).drop("body", *arrays)
+    return explode_items(zipped, "elements", "record_no")

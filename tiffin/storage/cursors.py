@@ -43,7 +43,6 @@ class Cursor:
         else:
             mark = {"last_loaded_id": position}
         self._state.write(revision + 1, {**mark, "rows_read": saved.get("rows_read", 0) + rows})
-        log.info("%s read %d rows, up to %s", self.job, rows, position)
 
 
 def consume(
@@ -64,6 +63,7 @@ def consume(
         load(between(source, column, after, mark.position))
         for cursor in cursors:
             cursor.advance(mark.position, mark.rows)
+            log.info("%s read %d rows, up to %s", cursor.job, mark.rows, mark.position)
         after, total = mark.position, total + mark.rows
         if batch_size is None:
             break
