@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests.sample_feeds import SampleFeeds
 from tiffin.session import build_session
+from tiffin.storage import tables
 from tiffin.storage.warehouse import Warehouse
 
 
@@ -45,6 +46,12 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat every stored table as large, so that jobs take the path that they take at scale."""
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+
+
 @pytest.fixture
 def sample(spark: SparkSession) -> SampleFeeds:
     return SampleFeeds(spark)

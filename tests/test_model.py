@@ -43,9 +43,7 @@ def test_later_versions_of_an_order_change_nothing(sample, warehouse):
     assert values(model.rows(jobs.TIMESTAMPS), "order_ts") == [at("2024-01-10 12:00")]
 
 
-def test_a_payment_waits_wholly_until_its_last_product_is_known(sample, warehouse, monkeypatch):
-    # Treat every table as large, so that lookups take the path that they take at scale.
-    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+def test_a_payment_waits_wholly_until_its_last_product_is_known(sample, warehouse, large_tables):
     sample.parents()
     sample.order()
     sample.payment(lines=[line("p1"), line("late"), line("p1")])

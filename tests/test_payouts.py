@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
+
+from pyspark.sql import functions as F
 
 from tests.sample_feeds import SampleFeeds, line
-from tests.support import tuples, values
+from tests.support import frame, tuples, values
+from tiffin.plans.marts import refresh
 from tiffin.plans.marts.ledger import ledger, refresh_ledger, stored_ledger
 from tiffin.plans.marts.settlement import refresh_settlement, settlement, stored_settlement
+from tiffin.plans.model.tables import DM_RESTAURANTS, FCT_PRODUCT_SALES
 from tiffin.plans.model.views import DerivedModel
 from tiffin.plans.reports import loyalty
 from tiffin.plans.reports.finance import transfers
@@ -73,6 +78,27 @@ def test_a_late_sale_updates_every_measure_of_a_settled_day(sample, warehouse):
     assert tuples(stored_settlement(warehouse), *columns) == [(1, 200, 50, 150)]
 
 
+def test_a_large_settlement_redoes_only_the_days_with_new_sales(spark, warehouse, large_tables):
+    def store(spec, schema: str, *rows) -> None:
+        given = frame(spark, schema, rows)
+        unused = {name: F.lit(None) for name in spec.columns if name not in given.columns}
+        warehouse.table(spec).append(given.withColumns(unused))
+
+    def sell_and_settle(*days: int) -> list[int]:
+        schema = "restaurant_id int, order_id int, total_sum int, order_day date, order_month date"
+        sales = [(1, day, 100, date(2024, 1, day), date(2024, 1, 1)) for day in days]
+        store(FCT_PRODUCT_SALES, schema, *sales)
+        with patch.object(refresh, "refresh_settlement", wraps=refresh_settlement) as refreshed:
+            refresh.catch_up_settlement(warehouse)
+        return values(refreshed.call_args.args[-1], "order_id")
+
+    store(DM_RESTAURANTS, "id int, restaurant_id string, restaurant_name string", (1, "r1", "Cafe"))
+    assert sell_and_settle(1, 2, 3) == [1, 2, 3]
+    assert sell_and_settle(2, 4) == [2, 2, 4]
+    settled = tuples(stored_settlement(warehouse), "day(settlement_date)", "orders_total_sum")
+    assert settled == [(1, 100), (2, 200), (3, 100), (4, 100)]
+
+
 def test_the_ledger_goes_by_the_order_and_replaces_single_months(spark, sample, warehouse):
     sample.parents()
     sample.order("january", placed="2024-01-31 23:50")

@@ -35,8 +35,10 @@ def rows(spark):
     return lambda *given: frame(spark, "key string, day date, amount int", given)
 
 
-@pytest.fixture
-def table(warehouse, rows):
+@pytest.fixture(params=["small", "large"])
+def table(request, warehouse, rows):
+    if request.param == "large":
+        request.getfixturevalue("large_tables")
     stored = warehouse.table(SPEC)
     stored.append(rows(("a", JANUARY, 1), ("b", FEBRUARY, 2)))
     return stored

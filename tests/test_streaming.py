@@ -54,6 +54,8 @@ def test_events_are_staged_once_in_bounded_batches(sample, inbox, run, warehouse
 
     def note_and_load(batch, warehouse):
         batches.append(values(batch[BONUS_OUTBOX], "id"))
+        # Splitting hot keys depends on this, and streams are able to turn it off.
+        assert batch[BONUS_OUTBOX].sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         ingest.OUTBOX_INGEST.load_batch(batch, warehouse)
 
     for row_id, text in ((9, "new"), (5, None)):

@@ -49,6 +49,7 @@ def with_preceding(
     blocks = checkpoint(ranged.withColumn("_block", F.spark_partition_id()))
     part = [*by, "_block"]
     totals = blocks.groupBy(*part).agg(fold.aggregate(value).alias("_total"))
+    # This window sees one row per block of a group, however many rows the group has.
     carried = fold.aggregate("_total").over(_earlier_rows(by, ["_block"])).alias("_carried")
     # Only a block's first group can have begun earlier, so there is at most one carry per block.
     carries = F.broadcast(totals.select(*part, carried).where("_carried IS NOT NULL"))

@@ -22,16 +22,19 @@ from tiffin.storage.warehouse import Warehouse
 def add_offers(job: ModelJob, offers: DataFrame | None, warehouse: Warehouse) -> None:
     """Load what can be loaded of the new offers, if any, and of those left waiting before."""
     pending = warehouse.table(job.pending)
-    parent_loads = [warehouse.table(parent.table).load_no for parent in job.parents]
-    if offers is None:
-        # Trying again can only help if a parent table has changed since the last try.
-        if not pending.has_files() or pending.notes["parent_loads"] == parent_loads:
-            return
-        offers = pending.read().drop("missing")
-    elif pending.has_files():
-        earlier = pending.read().drop("missing")
-        offers = job.intake.earliest(earlier.unionByName(offers.select(*job.offer_columns)))
+    earlier = pending.read().drop("missing") if pending.has_files() else None
+    parents = [warehouse.table(parent.table) for parent in job.parents]
+    parent_loads = [parent.load_no for parent in parents]
+    # Without new offers, trying again can only help if a parent table has changed since.
+    if offers is None and (earlier is None or pending.notes["parent_loads"] == parent_loads):
+        return
     with Scratch(warehouse.spark) as scratch:
+        if offers is None:
+            offers = earlier
+        elif earlier is not None:
+            offers = job.intake.earliest(earlier.unionByName(offers.select(*job.offer_columns)))
+            if any(parent.is_large() for parent in parents):
+                offers = scratch.keep(offers)
         routed = scratch.keep(route(job, offers, warehouse))
         store(job, ready(routed), warehouse)
         if job.parents:
@@ -41,15 +44,18 @@ def add_offers(job: ModelJob, offers: DataFrame | None, warehouse: Warehouse) ->
 def route(job: ModelJob, offers: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The offers with a new key, each with its own id and its parents' ids or what is missing."""
     offers = _not_superseded(job, offers, warehouse)
-    model = StoredModel(warehouse)
-    resolved = resolve(offers, [model.parent(parent, offers) for parent in job.parents])
-    rows = job.finish(resolved).withColumn(job.id_column, arrival_id(*job.intake.origin))
+    parents = [StoredModel(warehouse).parent(parent, offers) for parent in job.parents]
+    rows = job.finish(resolve(offers, parents))
     table = warehouse.table(job.table)
     if table.has_files():
         key = job.view_names(job.table.key)
-        stored = table.read_for(resolved.select(key[0]).toDF(job.table.key[0]))
+        # A key is either the offer's own or the id of one of its parents.
+        inputs = (offers, *(parent.rows for parent in parents))
+        owner = next(each for each in inputs if key[0] in each.columns)
+        stored = table.read_for(owner.select(key[0]).toDF(job.table.key[0]))
         rows = new_keys_only(rows, stored.select(*job.table.key).toDF(*key), key)
-    return rows.selectExpr(*job.routed_columns)
+    numbered = rows.withColumn(job.id_column, arrival_id(*job.intake.origin))
+    return numbered.selectExpr(*job.routed_columns)
 
 
 def store(job: ModelJob, routed: DataFrame, warehouse: Warehouse) -> None:

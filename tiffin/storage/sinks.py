@@ -25,9 +25,10 @@ def checked(spec: TableSpec, rows: DataFrame) -> Iterator[DataFrame]:
 def append_new(table: Table, batch: DataFrame) -> None:
     """Add the rows with a new key and leave stored rows alone. ``batch`` has one row per key."""
     key = table.spec.key
-    if table.has_files():
-        batch = new_keys_only(batch, table.read_for(batch.select(key[0])), key)
-    table.append(batch)
+    with _prepared(table, batch) as rows:
+        if table.has_files():
+            rows = new_keys_only(rows, table.read_for(rows.select(key[0])), key)
+        table.append(rows)
 
 
 def upsert_into(
@@ -44,10 +45,18 @@ def upsert_into(
     append. ``update`` and ``version`` are those of :func:`~tiffin.operators.merge.upsert`; merged
     rows that fail the SQL condition ``keep_if`` leave the table.
     """
+    with _prepared(table, batch) as rows:
+        if touched := _partitions_holding(table, rows):
+            rows = upsert(table.read(touched), rows, table.spec.key, update=update, version=version)
+        table.replace_partitions(rows.where(keep_if), touched)
+
+
+@contextmanager
+def _prepared(table: Table, batch: DataFrame) -> Iterator[DataFrame]:
+    """Narrowing a large table reads the batch several times, so it is then computed beforehand."""
     rows = table.spec.conform(batch)
-    if touched := _partitions_holding(table, rows):
-        rows = upsert(table.read(touched), rows, table.spec.key, update=update, version=version)
-    table.replace_partitions(rows.where(keep_if), touched)
+    with Scratch(table.spark) as scratch:
+        yield scratch.keep(rows) if table.is_large() else rows
 
 
 def _partitions_holding(table: Table, batch: DataFrame) -> set[str | None]:

@@ -88,6 +88,9 @@ class Table:
     def has_files(self) -> bool:
         return bool(self._parts())
 
+    def is_large(self) -> bool:
+        return sum(part.size for part in self._parts()) > LARGE_TABLE_BYTES
+
     def partitions(self, after_load: int = 0) -> set[str]:
         """The partitions that received rows after the given load, as text."""
         return {p.partition for p in self._parts() if p.partition and p.load_no > after_load}
@@ -105,10 +108,7 @@ class Table:
 
         A small batch can then be joined to a large table without shuffling the table.
         """
-        parts = self._parts()
-        if sum(part.size for part in parts) <= LARGE_TABLE_BYTES:
-            return self._read(parts)
-        return narrow_to_keys(self._read(parts), keys)
+        return narrow_to_keys(self.read(), keys) if self.is_large() else self.read()
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self._load(rows, lambda part: True, notes)
