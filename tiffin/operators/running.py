@@ -53,7 +53,9 @@ def with_preceding(
     carried = fold.aggregate("_total").over(_earlier_rows(by, ["_block"])).alias("_carried")
     # Only a block's first group can have begun earlier, so there is at most one carry per block.
     carries = F.broadcast(totals.select(*part, carried).where("_carried IS NOT NULL"))
-    scanned = blocks.withColumn(name, fold.aggregate(value).over(_earlier_rows(part, order)))
+    # Hashing would put several blocks into one task and none into the next.
+    placed = blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
+    scanned = placed.withColumn(name, fold.aggregate(value).over(_earlier_rows(part, order)))
     corrected = fold.combine(F.col("_carried"), F.col(name)).alias(name)
     return scanned.join(carries, part, "left").select(*rows.columns, corrected)
 

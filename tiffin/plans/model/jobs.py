@@ -51,9 +51,12 @@ class ModelJob:
 
     @property
     def pending(self) -> TableSpec:
-        """The table of offers that wait for a parent, by the parent that is ``missing``."""
+        """The table of offers that wait for a parent, by the parent that is ``missing``.
+
+        While a source system is down, a single cause holds a whole feed.
+        """
         columns = {**self.offer_columns, "missing": "string"}
-        return TableSpec("pending", self.name, columns, self.intake.subject, partition_by="missing")
+        return TableSpec("pending", self.name, columns, self.intake.subject, "missing", shards=8)
 
     @property
     def routed_columns(self) -> list[str]:

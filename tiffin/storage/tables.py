@@ -31,6 +31,7 @@ class TableSpec:
     """What a table holds: its columns and their types, key, partitioning and constraints.
 
     With ``month_of``, the partition column is filled with the first day of that column's month.
+    ``shards`` divides each partition among that many writers even while it is of moderate size.
     """
 
     layer: str
@@ -41,6 +42,7 @@ class TableSpec:
     rules: tuple[Rule, ...] = ()
     references: Mapping[str, TableSpec] = field(default_factory=dict)
     month_of: str | None = None
+    shards: int = 1
 
     @property
     def schema(self) -> str:
@@ -163,7 +165,9 @@ class Table:
             rows.write.parquet(folder.path)
             return [_Part(name, load_no, None, folder.size())]
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(folder.path)
+        shard = f"pmod(xxhash64({self.spec.key[0]}), {self.spec.shards}) AS _shard"
+        balanced = rows.selectExpr("*", shard).hint("rebalance", column, "_shard").drop("_shard")
+        balanced.write.partitionBy(column).parquet(folder.path)
         return [
             _Part(each, load_no, each.rpartition("=")[2], (self._location / each).size())
             for each in self._partition_folders(name)

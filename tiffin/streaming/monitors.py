@@ -108,12 +108,12 @@ def _watch_deliveries(batch: Feeds, warehouse: Warehouse) -> None:
     arrivals = deliveries.read_for(concerned).groupBy("order_key")
     first = arrivals.agg(F.min("delivery_ts").alias("first_delivery_ts"))
     overdue = F.col("first_delivery_ts") > F.col("order_ts") + F.lit(DELIVERY_PROMISE)
-    vetted = (
+    findings = (
         closed.join(concerned, "order_key", "left_semi")
         .join(first, "order_key", "left")
         .withColumn("finding", F.when(overdue, "slow").when(overdue.isNull(), "missing"))
     )
-    upsert_into(warehouse.table(DELIVERY_FINDINGS), vetted, keep_if="finding IS NOT NULL")
+    upsert_into(warehouse.table(DELIVERY_FINDINGS), findings, keep_if="finding IS NOT NULL")
     for table, cursor in cursors.items():
         cursor.advance(table.load_no)
 
