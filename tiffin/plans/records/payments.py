@@ -35,11 +35,12 @@ _TYPED_LINE = f"""line -> struct(
         AS product_key,
     line.quantity AS quantity,
     {", ".join(f"{number_value(f'line.{name}', AMOUNT)} AS {name}" for name in LINE_AMOUNTS)})"""
-_TYPED_PAYMENT = f"""struct(
+_TYPED_PAYMENT = f"""payload -> struct(
     payload.user_id AS account_id,
     {string_value("payload.order_id")} AS order_key,
     {parse_time_sql("payload.order_date", fraction=False)} AS order_date,
     transform(payload.product_payments, {_TYPED_LINE}) AS lines)"""
+_PAYMENT = f"transform(array({parse_whole('event_value', _PAYLOAD)}), {_TYPED_PAYMENT})[0]"
 
 _NUMBERS = ("quantity", *LINE_AMOUNTS)
 _REASON = f"""CASE
@@ -64,8 +65,7 @@ def decode_payments(events: DataFrame) -> DataFrame:
     or ``negative``. One bad line spoils the event. Only faulty events keep their ``event_value``.
     """
     payments = distinct_events(events.where(F.col("event_type") == PAYMENT_EVENT))
-    parsed = compute_once(payments, "payload", parse_whole("event_value", _PAYLOAD))
-    vetted = compute_once(compute_once(parsed, "payment", _TYPED_PAYMENT), "reason", _REASON)
+    vetted = compute_once(payments, "payment", _PAYMENT).withColumn("reason", F.expr(_REASON))
     return vetted.selectExpr(
         "id AS event_id",
         "event_ts",
