@@ -110,6 +110,14 @@ def test_locations_may_have_spaces_and_commas(spark, tmp_path, rows):
     assert amounts(table) == {"a": 1, "b": 2}
 
 
+def test_a_reader_sees_what_another_handle_writes(spark, warehouse, table, rows):
+    assert amounts(table) == {"a": 1, "b": 2}
+    other = Warehouse(spark, warehouse.location.path).table(SPEC)
+    other.replace(rows(("c", JANUARY, 3)))
+    other.append(rows(("d", JANUARY, 4)))
+    assert amounts(table) == {"c": 3, "d": 4}
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     state = StateFile(Location(spark, str(tmp_path)))
     state.write(1, {"by": "first"})

@@ -43,11 +43,10 @@ def set_aside(
     warehouse: Warehouse, job: str, decoded: DataFrame, source_id: str, position: str | None = None
 ) -> None:
     """Store the records that have a ``reason``, as JSON; a repeated batch adds nothing."""
-    fields = [column for column in decoded.columns if column != "reason"]
     rejected = invalid(decoded).select(
         F.col(source_id).alias("source_id"),
         (F.col(position) if position else F.lit(0)).alias("position"),
-        F.to_json(F.struct(*fields), _LOSSLESS).alias("record"),
+        F.to_json(F.expr("struct(* EXCEPT (reason))"), _LOSSLESS).alias("record"),
         "reason",
     )
     append_new(warehouse.table(rejects_of(job)), rejected)

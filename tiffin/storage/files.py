@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from copy import copy
 from typing import Any
 from uuid import uuid4
 
@@ -19,17 +20,24 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
+        self._system = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
 
     def _java(self, name: str) -> Any:
         return getattr(self.spark._jvm, name)
 
     def hadoop(self) -> tuple[Any, Any]:
         """The Hadoop file system and path of this location."""
-        path = self._java("org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return self._system, self._path_class(self.path)
+
+    def exists(self) -> bool:
+        system, path = self.hadoop()
+        return system.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
@@ -87,16 +95,22 @@ class StateFile:
 
     def __init__(self, folder: Location) -> None:
         self._folder = folder
+        self._last_read: tuple[int, dict[str, Any]] | None = None
 
     def read(self) -> tuple[int, dict[str, Any]]:
         """The newest revision's number and content; ``(0, {})`` before the first."""
-        revisions = [name for name in self._folder.names() if name.endswith(".json")]
-        if not revisions:
-            return 0, {}
-        newest = revisions[-1]
-        return int(newest.removesuffix(".json")), json.loads((self._folder / newest).read_text())
+        known = self._last_read
+        if known is None or self._file(known[0] + 1).exists():
+            names = [name for name in self._folder.names() if name.endswith(".json")]
+            newest = int(names[-1].removesuffix(".json")) if names else 0
+            content = json.loads(self._file(newest).read_text()) if newest else {}
+            known = self._last_read = newest, content
+        return known
 
     def write(self, revision: int, content: dict[str, Any]) -> None:
         draft = self._folder / f"{uuid4().hex}.draft"
         draft.write_text(json.dumps(content, indent=1))
-        draft.publish_as(self._folder / f"{revision:010d}.json")
+        draft.publish_as(self._file(revision))
+
+    def _file(self, revision: int) -> Location:
+        return self._folder / f"{revision:010d}.json"

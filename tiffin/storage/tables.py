@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -73,6 +74,8 @@ class Table:
         self.spark = location.spark
         self._location = location
         self._state = StateFile(location / "_state")
+        # Written folders never change, so their listing can serve the next read as well.
+        self._read = lru_cache(maxsize=1)(self._open)
 
     def _parts(self) -> list[_Part]:
         return [_Part(*part) for part in self._state.read()[1].get("parts", [])]
@@ -103,7 +106,7 @@ class Table:
         A later load may hold old rows that it rewrote. Loads made after this call do not show.
         """
         parts = [part for part in self._parts() if part.load_no > after_load]
-        return self._read([p for p in parts if partitions is None or p.partition in partitions])
+        return self._read(*(p for p in parts if partitions is None or p.partition in partitions))
 
     def read_for(self, keys: DataFrame) -> DataFrame:
         """At least the rows that match ``keys``, whose one column is named as in the table.
@@ -127,7 +130,7 @@ class Table:
         small = [part for part in self._parts() if part.size < SMALL_LOAD_BYTES]
         per_partition = Counter(part.partition for part in small)
         if merged := [part for part in small if per_partition[part.partition] > 1]:
-            rows = self._read(merged)
+            rows = self._read(*merged)
             rows = rows if self.spec.partition_by else rows.hint("rebalance")
             self._load(rows, lambda part: part not in merged, {})
 
@@ -143,7 +146,7 @@ class Table:
                 unused.append(load)
         return [(self._location / folder).path for folder in unused]
 
-    def _read(self, parts: list[_Part]) -> DataFrame:
+    def _open(self, *parts: _Part) -> DataFrame:
         if not parts:
             nulls = (f"cast(NULL AS {kind}) `{name}`" for name, kind in self.spec.columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")

@@ -14,12 +14,13 @@ from tiffin.storage.tables import Table, TableSpec
 class Warehouse:
     """A handle on ``<path>/<layer>/<table>`` and ``<path>/cursors/<job>``.
 
-    It holds no state of its own, so a new process carries on from what is stored.
+    All progress is in those folders, so a new process carries on where the last one ended.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.location = Location(spark, path)
+        self._tables: dict[str, Table] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
@@ -27,7 +28,8 @@ class Warehouse:
         return cls(spark, shared_folder(spark, "warehouse").path)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(spec, self.location / spec.layer / spec.name)
+        folder = f"{spec.layer}/{spec.name}"
+        return self._tables.setdefault(folder, Table(spec, self.location / folder))
 
     def cursor(self, job: str, start: Position) -> Cursor:
         return Cursor(self.location, job, start)
