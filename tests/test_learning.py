@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_rows import add_awkward_rows
 from tests.support import at, frame, tuples, values
 from tiffin.functions.times import literal
 from tiffin.plans.learning import additive, anomalies, demand, outcomes, queries, recommendations
@@ -182,3 +183,20 @@ def test_planted_payouts_get_the_highest_scores(spark):
 def test_few_ordinary_payouts_are_held_for_review(spark, data_dir):
     scores = queries.payout_anomaly_scores(spark, str(data_dir / "sf0.01")).toPandas()
     assert scores.score.between(0, 1000).all() and scores.needs_review.mean() < 0.02
+
+
+@pytest.mark.parametrize(
+    "query, prediction, highest",
+    [
+        (queries.delivery_time_model, "predicted_minutes", 600),
+        (queries.low_rating_model, "risk", 1),
+        (queries.demand_forecast, "forecast_orders", 100),
+    ],
+    ids=["minutes", "rating", "demand"],
+)
+def test_awkward_rows_do_not_derail_a_model(
+    spark, sample, data_dir, tmp_path, query, prediction, highest
+):
+    add_awkward_rows(sample)
+    predicted = values(query(spark, sample.write(tmp_path, data_dir / "sf0.001")), prediction)
+    assert predicted and all(0 <= each <= highest for each in predicted)
