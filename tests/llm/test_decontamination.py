@@ -30,7 +30,8 @@ def test_wand_finds_exactly_what_exhaustive_scoring_finds(threshold, block_size)
     dice = np.random.default_rng(1)
     entries = [(dice.zipf(1.3, dice.integers(3, 30)) % 300).astype(np.uint64) for _ in range(150)]
     asked = [set(dice.zipf(1.3, 50) % 300) | set(entries[n][: n % 25].tolist()) for n in range(150)]
-    df, mean = Counter(t for e in entries for t in set(e.tolist())), np.mean(list(map(len, entries)))
+    df = Counter(term for entry in entries for term in set(entry.tolist()))
+    mean = np.mean(list(map(len, entries)))
     exact = {}
     for number, entry in enumerate(entries):
         damping = K1 * (1 - B + B * len(entry) / mean)
@@ -78,7 +79,8 @@ def test_question_and_answer_are_verified(spark, index_bytes):
 
 
 def test_items_given_as_one_text_are_split(spark):
-    texts = ["Is it? Say.\nAnswer: No. Never.", "Is it? No. Never.", "It is. So. True.", "One.", None]
+    texts = ["Is it? Say.\nAnswer: No. Never.", "Is it? No. Never.", "It is. So. True."]
+    texts += ["One.", None]
     items = decontamination.split_items(frame(spark, "item_id int, text string", enumerate(texts)))
     assert tuples(items) == [
         (0, "Is it? Say.", " No. Never."),

@@ -31,7 +31,7 @@ def profiles(spark) -> language_id.Profiles:
 
 def ranked(text: str, size: int) -> list[str]:
     words = [f"\0{word}\0" for word in re.findall(r"[^\W\d_]+", text.lower())]
-    grams = (word[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) - n + 1))
+    grams = (w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
     counts = Counter(gram for gram in grams if gram != "\0")
     return sorted(counts, key=lambda gram: (-counts[gram], gram.ljust(3, "\U0010ffff")))[:size]
 

@@ -28,7 +28,7 @@ def plainly(texts: list[str], rule: LineRule) -> list[tuple[int, str]]:
         if (doc != min(found)[0] if rule.keep_repeats else (doc, position) != min(found))
     }
     return [
-        (doc, "\n".join(line for at, line in enumerate(text.split("\n")) if (doc, at) not in dropped))
+        (doc, "\n".join(x for at, x in enumerate(text.split("\n")) if (doc, at) not in dropped))
         for doc, text in enumerate(texts)
     ]
 

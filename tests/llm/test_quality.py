@@ -43,7 +43,8 @@ def test_statistics_of_a_small_text(spark):
 
 def test_scores_follow_the_shrunk_gaussians(spark):
     dice, label = np.random.default_rng(1), np.arange(90) % 3 > 0
-    points = dice.normal(size=(90, 3)) * np.where(label[:, None], [1, 2, 1], [3, 1, 1]) + label[:, None]
+    spread = np.where(label[:, None], [1, 2, 1], [3, 1, 1])
+    points = dice.normal(size=(90, 3)) * spread + label[:, None]
     rows = frame(spark, "doc_id bigint, statistics array<double>", enumerate(points.tolist()))
     with settings(spark, SPREAD_OUT):
         model = quality.fit(rows, labels_of(spark, enumerate(map(int, label))), 0.2, 0.1)
@@ -62,7 +63,8 @@ def test_scores_follow_the_shrunk_gaussians(spark):
 def test_held_out_accuracy_in_both_classes(spark, data_dir):
     source = str(data_dir / "sf0.1")
     scores = queries.quality_scores(spark, source).where("held_out")
-    pairs = tuples(scores.join(read_table(spark, source, "labels"), "doc_id"), "quality", "predicted")
+    labelled = scores.join(read_table(spark, source, "labels"), "doc_id")
+    pairs = tuples(labelled, "quality", "predicted")
     for label in (0, 1):
         predicted = [guess for actual, guess in pairs if actual == label]
         assert len(predicted) > 100 and predicted.count(label) >= 0.97 * len(predicted)

@@ -38,7 +38,8 @@ def test_odd_rows_follow_the_longest_rule(spark):
         *(None, "", "example.com/en/", "://", "http://example.com", "http://example.com?/en/"),
         *("HTTP://WWW.Example.COM/en/a", "http://a.www.example.com/en/", "ftp://com/"),
         *("http://xwww.example.com/en/#b", "http://example.com/EN/", "http://example.com:80/en/"),
-        *("http://a.net/es/?u=http://b.com/", "http://internet/fr/", "http://É.net/fr/" + "a" * 10**6),
+        *("http://a.net/es/?u=http://b.com/", "http://internet/fr/"),
+        "http://É.net/fr/" + "a" * 10**6,
     ]
     rows = [(None, urls[6], None), (0, None, ""), *((n, url, None) for n, url in enumerate(urls))]
     assert tuples(judged(spark, rows), *JUDGED) == [by_rules(*row[:2]) for row in rows]

@@ -126,7 +126,8 @@ class Words:
         """The runs of ``in_word`` in the result of ``text_bytes``."""
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         starts, ends = edges[::2].copy(), edges[1::2]
-        return cls(span_hashes(data, starts, ends), ends - starts, starts.searchsorted(text_offsets))
+        offsets = starts.searchsorted(text_offsets)
+        return cls(span_hashes(data, starts, ends), ends - starts, offsets)
 
     def of(self, text: int) -> np.ndarray:
         return self.hashes[self.offsets[text] : self.offsets[text + 1]]

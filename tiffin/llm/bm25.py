@@ -2,7 +2,7 @@
 
 Blocks are ranges of entry numbers that all posting lists share (Dimopoulos, Nepomnyachiy and Suel
 2013). That lets the block-max test run as array arithmetic for thousands of queries at once; the
-cursors of WAND (Broder et al. 2003; Ding and Suel 2011) then move only through the blocks it leaves.
+cursors of WAND (Broder et al. 2003; Ding and Suel 2011) then visit only the blocks it leaves.
 """
 
 from __future__ import annotations
@@ -32,14 +32,17 @@ class Bm25Index:
     ``threshold`` suits long and short entries.
     """
 
-    def __init__(self, entries: Sequence[np.ndarray], threshold: float, block_size: int = 4) -> None:
+    def __init__(
+        self, entries: Sequence[np.ndarray], threshold: float, block_size: int = 4
+    ) -> None:
         lengths = np.array([len(words) for words in entries])
         vocabulary, term = np.unique(np.concatenate(entries), return_inverse=True)
         postings, tf = np.unique_counts(term * len(entries) + owners(offsets_of(lengths)))
         term, entry = np.divmod(postings, len(entries))
         df = np.bincount(term)
         idf = np.log1p((len(entries) - df + 0.5) / (df + 0.5))
-        weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[entry] / lengths.mean()))
+        saturation = K1 * (1 - B + B * lengths / lengths.mean())
+        weight = idf[term] * tf * (K1 + 1) / (tf + saturation[entry])
         impact = np.ceil(_FULL_SCORE * weight / np.bincount(entry, weight)[entry]).astype(np.int64)
 
         self.vocabulary, self.block_size = pd.Index(vocabulary), block_size
@@ -66,7 +69,8 @@ class Bm25Index:
 
         term, block = term[~credited], self.entry[~credited] // self.block_size
         starts = run_starts(term, block)
-        self.bounds = block[starts] << _IMPACT_BITS | np.maximum.reduceat(self.impact[~credited], starts)
+        maxima = np.maximum.reduceat(self.impact[~credited], starts)
+        self.bounds = block[starts] << _IMPACT_BITS | maxima
         self.bound_offsets = offsets_of(np.bincount(term[starts], minlength=len(df)))
 
     def terms_of(self, words: np.ndarray) -> np.ndarray:
@@ -83,7 +87,7 @@ class Bm25Index:
         for part in (slice(*cut) for cut in pairwise([*cuts, len(terms)])):
             live, blocks = self._live_blocks(queries[part], terms[part], sizes[part])
             starts, stops = queries.searchsorted(live), queries.searchsorted(live, "right")
-            for query, block, start, stop in np.column_stack([live, blocks, starts, stops]).tolist():
+            for query, block, start, stop in zip(live.tolist(), blocks.tolist(), starts, stops):
                 for entry, score in self._wand(terms[start:stop].tolist(), block):
                     yield query, entry, min(score / _FULL_SCORE, 1.0)
 
@@ -112,7 +116,8 @@ class Bm25Index:
 
         def skip(cursors: list[tuple[int, int, int]], target: int) -> list[tuple[int, int, int]]:
             moved = [(bisect_left(entry, target, at, end), end) for _, at, end in cursors]
-            return sorted((entry[at], at, end) for at, end in moved if at < end and entry[at] < beyond)
+            inside = ((at, end) for at, end in moved if at < end and entry[at] < beyond)
+            return sorted((entry[at], at, end) for at, end in inside)
 
         cursors = skip([(0, offsets[t], offsets[t + 1]) for t in terms], block * self.block_size)
         while True:

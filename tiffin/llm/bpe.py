@@ -59,7 +59,8 @@ class Vocabulary:
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
         """Read a ``.tiktoken`` file: a token in base 64 and its rank on each line."""
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
-        return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return cls.from_ranks(ranks, pattern)
 
     def whole_ids(self, pieces: pa.Array) -> np.ndarray:
         """The id of each byte string that is a token, and -1 for the others."""
@@ -159,7 +160,9 @@ def _packed_ids(pieces: pa.Array, vocabulary: Vocabulary, merges: _Merges) -> pa
     return pc.replace_with_mask(whole, missed, merged)
 
 
-def _decode_batches(tokens: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    tokens: pa.Array, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _CHUNK_BYTES // _ID_BYTES, "token_ids"):
         lists = chunk["token_ids"]
         ids = lists.flatten().fill_null(-1).to_numpy()

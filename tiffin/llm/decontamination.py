@@ -17,7 +17,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -74,11 +74,14 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     The answer follows "Answer:" or "A:", or else the last question mark. Failing both, the item is
     a completion task whose answer is the last sentence. A single sentence has no answer.
     """
-    question, answer = (
-        F.coalesce(*(F.when(F.col("text").rlike(p), F.regexp_extract("text", p, part)) for p in _ITEM_LAYOUTS))
-        for part in (1, 2)
-    )
-    return benchmark.select("item_id", F.coalesce(question, "text").alias("question"), answer.alias("answer"))
+    text = F.col("text")
+
+    def part(group: int) -> Column:
+        cut = (F.when(text.rlike(own), F.regexp_extract(text, own, group)) for own in _ITEM_LAYOUTS)
+        return F.coalesce(*cut)
+
+    question = F.coalesce(part(1), text).alias("question")
+    return benchmark.select("item_id", question, part(2).alias("answer"))
 
 
 def find_leaks(
@@ -86,7 +89,7 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``bm25`` and both overlaps for every item found in a document.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``. One index covers about ``index_bytes`` of
+    ``items`` has ``item_id``, ``question`` and ``answer``. An index covers about ``index_bytes`` of
     them; a larger benchmark is divided, at the price of one scan of the corpus for each part.
 
     Null and empty texts hold nothing, and long ones are searched whole. A null question or answer
@@ -113,7 +116,8 @@ def flag_documents(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(
     return (
         docs.select("doc_id")
         .join(best, "doc_id", "left")
-        .selectExpr("doc_id", "best IS NOT NULL AS contaminated", "nvl(n_items, 0) AS n_items", "best.*")
+        .withColumns({"contaminated": F.isnotnull("best"), "n_items": F.zeroifnull("n_items")})
+        .select("doc_id", "contaminated", "n_items", "best.*")
     )
 
 
@@ -150,7 +154,8 @@ class _Benchmark:
         # Segments of like length have like impacts, which keeps the block maxima tight.
         segments.sort(key=lambda segment: len(segment[1]))
         self.item_of = [item for item, _ in segments]
-        self.index = Bm25Index([words for _, words in segments], rule.min_bm25) if segments else None
+        entries = [words for _, words in segments]
+        self.index = Bm25Index(entries, rule.min_bm25) if entries else None
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches) if self.index else ():
@@ -173,7 +178,8 @@ class _Benchmark:
         known = np.flatnonzero(terms >= 0)
         text = owners(words.offsets)[known]
         begins = first_passage[text] + (known - words.offsets[text]) // stride
-        passages = np.maximum(begins - 1, first_passage[text]), np.minimum(begins, first_passage[text + 1] - 1)
+        first, last = first_passage[text], first_passage[text + 1] - 1
+        passages = np.maximum(begins - 1, first), np.minimum(begins, last)
         pairs = np.sort(np.concatenate([passage << 32 | terms[known] for passage in passages]))
         pairs = pairs[changes(pairs)]
         text_of, scores = owners(first_passage).tolist(), defaultdict(dict)
@@ -197,6 +203,6 @@ class _Benchmark:
             parts = [part.of(item) for part in self.parts]
             counts = list(map(matched, parts))
             overlaps = [n / len(words) if len(words) else None for n, words in zip(counts, parts)]
-            found = [n for n, overlap in zip(counts, overlaps) if n and overlap >= self.rule.min_overlap]
+            found = [n for n, of in zip(counts, overlaps) if n and of >= self.rule.min_overlap]
             if sum(found) >= self.rule.min_words:
                 yield self.ids[item], score, *overlaps

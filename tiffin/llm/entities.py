@@ -28,7 +28,9 @@ GIVEN_NAMES = {
 }
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 # Titles that announce a name.
-_TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Madame Monsieur Sr Sra Señor Señora г-н г-жа".split()
+_TITLES = (
+    "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Madame Monsieur Sr Sra Señor Señora г-н г-жа"
+).split()
 # The endings of Russian surnames and patronymics, which tell gender and case.
 NAME_ENDING = "(?<=..)(?:[оеё]в(?:ич|н)?|[иы]н|[сц]к)(?:ий|ая|ого|ому|ую|ой|[ыие]м|[ауеы])?$"
 
@@ -52,8 +54,11 @@ SHAPES = {
         rf"{_NUMBER_END}"
     ),
     "ssn": rf"{_NUMBER_START}\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}",
-    "iban": rf"[A-Z]{{2}}\d\d ?[A-Z\d]{{4}} ?\d{{4}}(?: ?[A-Z\d]{{4}}){{1,5}}(?: ?\d{{1,3}})?{_END}",
-    "ipv6": rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}{_HEXTET}|(?:{_HEXTET}:){{0,4}}(?::{_HEXTET}){{1,5}}){_END}",
+    "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4} ?\d{4}(?: ?[A-Z\d]{4}){1,5}(?: ?\d{1,3})?" + _END,
+    "ipv6": (
+        rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}{_HEXTET}"
+        rf"|(?:{_HEXTET}:){{0,4}}(?::{_HEXTET}){{1,5}}){_END}"
+    ),
 }
 # Keys that announce themselves by a prefix, and any value that is assigned to a telling name.
 KEY_PREFIX = "(?:AKIA|gh[opsu]_|sk-)"

@@ -58,7 +58,8 @@ def keep_bitmaps(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     Texts of any length are split at every line feed; null or empty is one empty line. Rows that
     share an id count as one document, and rows without an id take no part. No rows give no rows.
     """
-    texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
+    identified = id_and_text(docs).where("doc_id IS NOT NULL")
+    texts = identified.withColumn("text_hash", F.xxhash64("text"))
     # Finding the ranges reads the input once more, so it should be the hashes and not the text.
     lines = checkpoint(texts.mapInArrow(partial(_hash_lines, rule.min_length), _LINES))
     order = ["high", "low", F.desc("doc_id") if rule.newest_first else F.asc("doc_id")]
@@ -84,7 +85,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, counts: bool = False) ->
     def columns(bitmap: Column) -> dict[str, Column]:
         text = F.col("text")
         lines = F.split(F.coalesce(text, F.lit("")), "\n")
-        keep = F.flatten(F.transform(bitmap["keep_runs"], lambda n, i: F.array_repeat(i % 2 == 0, n)))
+        runs = F.transform(bitmap["keep_runs"], lambda size, n: F.array_repeat(n % 2 == 0, size))
+        keep = F.flatten(runs)
         kept = F.zip_with(lines, keep, lambda line, bit: F.when(bit.isNull() | bit, line))
         changed = bitmap.isNotNull() & text.isNotNull()
         result = {"text": F.when(changed, F.concat_ws("\n", kept)).otherwise(text)}

@@ -43,7 +43,8 @@ class TensoredBanding:
     def half_keys(self, sets: Sequence[np.ndarray]) -> np.ndarray:
         """A row of half-keys for each set; those of an empty set mean nothing."""
         sizes = np.array([len(shingles) for shingles in sets])
-        values, starts = np.concatenate(sets).astype(np.uint32) | 1, offsets_of(sizes[sizes > 0])[:-1]
+        values = np.concatenate(sets).astype(np.uint32) | 1
+        starts = offsets_of(sizes[sizes > 0])[:-1]
         # Multiplying by an odd number permutes the odd 32-bit numbers.
         factors = mix(np.arange(self.rows * self.collections)).astype(np.uint32) | 1
         minima = np.zeros((len(factors), len(sets)), np.uint64)

@@ -97,7 +97,8 @@ class NearDuplicates:
         placed = lookup(members, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
         placed = checkpoint(placed)
         sizes = placed.groupBy("circle", "root").count()
-        largest = sizes.groupBy("circle").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+        main = F.max(F.struct("count", "root"))["root"]
+        largest = sizes.groupBy("circle").agg(main.alias("main"))
         outside = F.col("root") != F.col("main")
         sided = checkpoint(lookup(placed, largest, ["circle"], "inner"))
         counts = sided.groupBy("circle").agg(

@@ -33,7 +33,8 @@ class PerfectHash:
         bounds = offsets_of(sizes)
         displacements, free = np.zeros(size, np.int32), np.ones(size, bool)
         for bucket in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
-            displacements[bucket], taken = _place(by_bucket[bounds[bucket] : bounds[bucket + 1]], free)
+            own = by_bucket[bounds[bucket] : bounds[bucket + 1]]
+            displacements[bucket], taken = _place(own, free)
             free[taken] = False
         displacements[sizes == 1] = ~np.flatnonzero(free)
         return cls(displacements)

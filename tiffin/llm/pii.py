@@ -52,7 +52,7 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """The text's ``digest``, and ``place``, ``mention``, ``kind`` and ``entity`` of each mention."""
+    """Per mention: its text's ``digest``, its ``place``, ``mention``, ``kind`` and ``entity``."""
     text = F.col("text")
     found = F.posexplode(F.regexp_extract_all(text, mention_pattern(text), 0))
     return (

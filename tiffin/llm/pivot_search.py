@@ -107,7 +107,9 @@ def _pivot_table(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     return checkpoint(unique.mapInArrow(partial(_add_distances, pivots), schema))
 
 
-def _add_distances(pivots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_distances(
+    pivots: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = matrix_of(batch["vector"], pivots.shape[1]).astype(float)
         widened = np.pad(pivots, [(0, 0), (0, vectors.shape[1] - pivots.shape[1])])
@@ -159,7 +161,7 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int, exclude_self:
     for query_id, vector, distances in zip(queries["vec_id"].to_pylist(), vectors, table):
         ids, scores, scored = block.search(vector, distances, k, query_id if exclude_self else None)
         for vec_id, score in zip(ids.tolist(), scores.tolist()):
-            rows.append({"query_id": query_id, "vec_id": vec_id, "score": score, "n_scored": scored})
+            rows.append(dict(query_id=query_id, vec_id=vec_id, score=score, n_scored=scored))
             scored = 0
     long, number = pa.int64(), candidates["vector"].type.value_type
     schema = pa.schema({"query_id": long, "vec_id": long, "score": number, "n_scored": long})

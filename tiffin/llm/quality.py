@@ -115,7 +115,9 @@ def _from_products(products: np.ndarray, pooling: float, shrinkage: float) -> Di
     return Discriminant(prior, tuple(map(Gaussian.of, means, shrunk)))
 
 
-def _score_batches(model: Discriminant, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_batches(
+    model: Discriminant, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         probability = model.probability(matrix_of(batch["statistics"]))
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": probability})

@@ -91,7 +91,7 @@ def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
     return bpe.decode(encoded, vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.expr("sha2(array_join(cast(token_ids AS array<string>), ','), 256)").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -52,7 +52,7 @@ def other_given_name(secret: str, name: Column) -> Column:
     """The next name of the same script and gender in a keyed circle, so no two ever collide."""
     pairs = []
     for names in GIVEN_NAMES.values():
-        circle = sorted(names, key=lambda each: hmac.digest(secret.encode(), each.encode(), "sha256"))
+        circle = sorted(names, key=lambda own: hmac.digest(secret.encode(), own.encode(), "sha256"))
         pairs += zip(circle, circle[1:] + circle[:1])
     return F.str_to_map(F.lit(",".join(map(":".join, pairs))))[name]
 
@@ -89,7 +89,8 @@ def propose(kind: Column, entity: Column, seed: Column, attempt: int) -> Column:
 def spell_like(kind: Column, mention: Column, surrogate: Column) -> Column:
     """The surrogate with the case, punctuation, country code and ending of this mention."""
     original = characters_of(mention)
-    number = F.concat(F.left(original, F.length(original) - F.length(surrogate)), F.upper(surrogate))
+    country_code = F.left(original, F.length(original) - F.length(surrogate))
+    number = F.concat(country_code, F.upper(surrogate))
     punctuated = interleave(F.split(mention, r"\p{Alnum}"), F.split(number, ""))
     capitalised = F.concat(F.upper(F.left(surrogate, F.lit(1))), F.substr(surrogate, F.lit(2)))
     return (
@@ -104,7 +105,8 @@ def spell_like(kind: Column, mention: Column, surrogate: Column) -> Column:
 
 def interleave(gaps: Column, fillers: Column) -> Column:
     """Join ``n + 1`` strings with ``n`` others between them."""
-    return F.concat_ws("", F.zip_with(gaps, fillers, lambda gap, filler: F.concat_ws("", gap, filler)))
+    pieces = F.zip_with(gaps, fillers, lambda gap, filler: F.concat_ws("", gap, filler))
+    return F.concat_ws("", pieces)
 
 
 def _draw(seed: Column, place: Column, count: Column) -> Column:
@@ -117,7 +119,8 @@ def _scramble(text: Column, seed: Column, hexadecimal: bool = False) -> Column:
 
     def replace(character: Column, place: Column) -> Column:
         lower = F.lower(character)
-        alphabet = F.coalesce(*(F.when(lower.rlike(members), own) for members, own in alphabets.items()))
+        fitting = (F.when(lower.rlike(members), own) for members, own in alphabets.items())
+        alphabet = F.coalesce(*fitting)
         drawn = F.substr(alphabet, _draw(seed, place, F.length(alphabet)) + 1, F.lit(1))
         return F.coalesce(F.when(character == lower, drawn).otherwise(F.upper(drawn)), character)
 
@@ -130,7 +133,8 @@ def _luhn_digit(digits: Column) -> Column:
         return F.when(value > 9, value - 9).otherwise(value)
 
     weights = F.transform(F.split(F.reverse(digits), ""), weighted)
-    return F.pmod(F.aggregate(weights, F.lit(0), lambda rest, n: rest - n), F.lit(10)).cast("string")
+    total = F.aggregate(weights, F.lit(0), lambda so_far, weight: so_far + weight)
+    return F.pmod(-total, F.lit(10)).cast("string")
 
 
 def _iban(country: Column, account: Column) -> Column:

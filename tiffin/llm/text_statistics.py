@@ -91,11 +91,14 @@ def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
-def _repetition(hashes: np.ndarray, text_of: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+def _repetition(
+    hashes: np.ndarray, text_of: np.ndarray, texts: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the share of items that repeat an earlier one, and that of the commonest item."""
     keys = np.sort(text_of.astype(np.uint64) << _HASH_BITS | hashes >> np.uint64(64) - _HASH_BITS)
     starts = run_starts(keys)
     text_of_run, total = text_of[starts], np.bincount(text_of, minlength=texts)
     commonest = np.zeros(texts, np.int64)
     np.maximum.at(commonest, text_of_run, np.diff(starts, append=len(keys)))
-    return _ratio(total - np.bincount(text_of_run, minlength=texts), total), _ratio(commonest, total)
+    distinct = np.bincount(text_of_run, minlength=texts)
+    return _ratio(total - distinct, total), _ratio(commonest, total)

@@ -40,7 +40,7 @@ def judge_urls(
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` per row.
 
-    ``pages`` has ``page_id``, ``url`` and ``html``; ``rules``, a table of any size, has ``verdict``,
+    ``pages`` has ``page_id``, ``url`` and ``html``; ``rules``, of any size, has ``verdict``,
     ``host`` and ``path``. A rule fits its host and all subdomains if the page's path starts with
     its own. The longest rule wins; on a tie the longer host, then block. Without a rule, a page is
     blocked if its host's distrust is at least ``min_distrust`` and above its trust.

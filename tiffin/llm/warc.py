@@ -134,7 +134,8 @@ def page_id_of(record_id: str) -> Column:
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     large = pages.where(F.octet_length("text") >= min_bytes)
     digests = checkpoint(large.select("page_id", "digest"))
-    copies = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
+    summary = F.min("page_id").alias("original"), F.count("*").alias("n")
+    copies = digests.groupBy("digest").agg(*summary)
     repeated = lookup(digests, copies.where("n > 1").drop("n"), ["digest"], "inner")
     return checkpoint(repeated.where("page_id > original").distinct())
 
