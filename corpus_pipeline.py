@@ -1,7 +1,7 @@
 """From raw documents to token ids: language, shared lines, near copies, benchmark leaks, BPE.
 
 Every stage is a function ``(spark, docs, sf_dir)`` that sees all its predecessor kept. Its result
-is written as Parquet to the cluster's shared folder, so losing an executor repeats no earlier stage.
+is written as Parquet to the cluster's shared folder, so a lost executor repeats no earlier stage.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A document goes if its text is null or nothing but white space remains.
     """
     kept = line_dedup.dedup_lines(docs)
-    return kept.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.length("text").cast("long")
+    return kept.where(F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with the digest of their decoding; a null text has none."""
     decoded = bpe.decode(bpe.encode(docs, vocabulary()), vocabulary())
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return decoded.select("doc_id", n_tokens, "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", n_tokens, "token_ids", digest)
 
 
 STAGES = [
