@@ -32,7 +32,21 @@ def shared_folder(spark: SparkSession, purpose: str) -> Location:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for a result that is read later on."""
     _shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """Forget a size estimate that has lost all meaning.
+
+    A checkpoint inherits the estimate of its plan, in which every join multiplies its inputs. In a
+    loop the number of digits then doubles with each pass, until planning takes hours.
+    """
+    spark, query = stored.sparkSession, stored._jdf.queryExecution()
+    if query.analyzed().stats().sizeInBytes() < 2**63:
+        return stored
+    session, schema = spark._jsparkSession, stored._jdf.schema()
+    same_rows = session.internalCreateDataFrame(query.toRdd(), schema, False)
+    return DataFrame(same_rows, spark)
 
 
 class Scratch:
