@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +103,35 @@ def test_one_huge_average_level_does_not_flatten_the_others(spark):
     assert errors.first()[0] < 0.3
 
 
+def test_long_deliveries_are_predicted_as_long_despite_an_incident(sample):
+    for restaurant, minutes in (("near", 200), ("far", 300)):
+        for day in range(-40, 1):
+            key, placed = f"{restaurant}{day}", CUTOFF + timedelta(days=day)
+            taken = timedelta(minutes=50_000 if key == "near-7" else minutes + day % 3)
+            sample.order(key, placed=str(placed), restaurant=restaurant)
+            sample.delivery(key, key, delivered=str(placed + taken))
+    predicted = outcomes.delivery_times(delivered_orders(sample.feeds()), CUTOFF)
+    assert values(predicted, "predicted_minutes") == pytest.approx([200, 300], rel=0.03)
+
+
+def test_a_large_level_gets_its_own_rate_however_far_from_the_rest(spark):
+    rows = spark.range(21_000).selectExpr("id % 100 AS draw", "id DIV 1000 AS level")
+    model = additive.fit(rows, F.expr("draw < if(level = 0, 89, 1)"), ["level"], binary=True)
+    risks = dict(tuples(model.predict(rows.where("draw = 0"), "risk"), "level", "risk"))
+    assert (risks[0], risks[1]) == pytest.approx((0.89, 0.01), abs=0.01)
+
+
+def test_the_forecast_gains_its_shape_without_a_jump():
+    def saturday(days: int) -> float:
+        past = np.arange(-days, 0)
+        orders = 100 + 60.0 * (past % 7 == 5) + 10 * np.sin(2.3 * past)
+        return demand.platform_outlook(past, orders, np.ones(days), 7)[5]
+
+    outlooks = np.array([saturday(days) for days in range(7, 60)])
+    assert outlooks[0] < 115 and outlooks[-1] == pytest.approx(160, abs=5)
+    assert np.abs(np.diff(outlooks[10:])).max() < 6
+
+
 def test_the_forecast_beats_the_four_week_mean(orders):
     forecast = demand.forecast(orders, CUTOFF.date()).toPandas()
     placed = orders.toPandas().query("order_ts < @CUTOFF")

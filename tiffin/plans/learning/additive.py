@@ -1,16 +1,17 @@
 """Additive models over categories with very many levels.
 
 The prediction is a base value plus one effect per factor, such as the restaurant's and the
-courier's. Factors are fitted in turn, each by one Newton step on what the earlier ones left
-unexplained. An effect is shrunk towards zero by how little evidence it has, with the strength
-estimated from the data, so there is nothing to tune and an unseen level simply has no effect.
+courier's. The factors take damped Newton steps in turn until their effects settle. An effect is
+shrunk towards zero by how little evidence it has, with the strength estimated from the data, so
+there is nothing to tune and an unseen level simply has no effect.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import log
+from itertools import count
+from math import inf, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from tiffin.operators.joins import broadcast_if_few, lookup
 from tiffin.storage.scratch import checkpoint
 
-# A Newton step on log-odds overshoots when it is large, so it is cut off here.
-_MAX_LOG_ODDS_STEP = 2.5
+# The fit has settled when no factor's step gains more than this share of the remaining loss.
+_SETTLED = 0.001
+# Shrinkage is estimated in this many sweeps and then held, which leaves a convex problem.
+_ESTIMATING_SWEEPS = 2
 # Sums of doubles depend on their order in the last digits; reruns should agree all the same.
 _DIGITS = 6
 
@@ -36,59 +39,100 @@ class AdditiveModel:
         """Add the prediction as the column ``name``."""
         scored = rows.withColumn("_score", F.lit(self.base))
         for factor, effects in self.effects.items():
-            scored = _add_effects(scored, factor, effects)
+            scored = lookup(scored, effects, [factor])
+            scored = scored.withColumn("_score", F.expr("_score + nvl(_effect, 0)")).drop("_effect")
         return scored.withColumn(name, F.round(_expected(self.binary), _DIGITS)).drop("_score")
 
 
 def fit(
-    training: DataFrame, label: Column, factors: Sequence[str], binary: bool = False
+    training: DataFrame,
+    label: Column,
+    factors: Sequence[str],
+    binary: bool = False,
+    outlier: float = inf,
 ) -> AdditiveModel | None:
     """Learn the effect of every level of the ``factors``; ``None`` if there is nothing to learn.
 
-    That is the case without rows and, for a yes-or-no label, without rows of both kinds.
+    That is the case without rows and, for a yes-or-no label, without rows of both kinds. An error
+    beyond ``outlier`` pulls no harder than one of that size (Huber's loss).
     """
     rows = training.select(*factors, label.cast("double").alias("_label"))
     mean = rows.agg(F.avg("_label")).first()[0]
     if mean is None or (binary and mean in (0, 1)):
         return None
     base = log(mean / (1 - mean)) if binary else mean
-    rows, effects = rows.withColumn("_score", F.lit(base)), {}
-    for factor in factors:
-        effects[factor] = _fit_factor(rows, factor, binary)
-        rows = _add_effects(rows, factor, effects[factor])
-    return AdditiveModel(base, effects, binary)
+    fitting = [_Factor(name, binary, outlier) for name in factors]
+    rows = rows.withColumns({"_score": F.lit(base), **{each.own: F.lit(0.0) for each in fitting}})
+    for sweep in count():
+        for factor in fitting:
+            rows = factor.step(rows, estimate=sweep < _ESTIMATING_SWEEPS)
+        if all(factor.settled for factor in fitting):
+            return AdditiveModel(base, {each.name: each.effects for each in fitting}, binary)
+        rows = checkpoint(rows)
 
 
 def _expected(binary: bool) -> Column:
     return F.expr("1 / (1 + exp(-_score))" if binary else "_score")
 
 
-def _add_effects(rows: DataFrame, factor: str, effects: DataFrame) -> DataFrame:
-    joined = lookup(rows, effects, [factor])
-    return joined.withColumn("_score", F.expr("_score + coalesce(_effect, 0)")).drop("_effect")
+class _Factor:
+    """One factor during the fit. The rows carry its current effect in the column ``own``."""
+
+    def __init__(self, name: str, binary: bool, outlier: float) -> None:
+        self.name, self.own = name, f"_effect_of_{name}"
+        self.effects: DataFrame | None = None
+        self.settled = False
+        self._binary, self._outlier, self._shrinkage = binary, outlier, inf
+
+    def step(self, rows: DataFrame, estimate: bool) -> DataFrame:
+        """Move the effects towards their optimum, given all others, and update the scores."""
+        levels = checkpoint(self._totals(rows))
+        if estimate:
+            self._shrinkage = _shrinkage(levels)
+        target = F.zeroifnull(F.try_divide("signal", F.col("weight") + self._shrinkage))
+        step = target - F.col("effect")
+        if self._binary:
+            # A full Newton step on log-odds overshoots when it is large.
+            step = F.signum(step) * F.log1p(F.abs(step))
+        moves = (F.count("*"), F.sum(F.col("weight") * step * step), F.sum("squared_error"))
+        level_count, gain, loss = levels.agg(*moves).first()
+        self.settled = (gain or 0) <= _SETTLED * (loss or 0) + 10**-_DIGITS
+        effects = levels.select(self.name, (F.col("effect") + step).alias("_effect"))
+        self.effects = broadcast_if_few(effects, level_count)
+        effect = F.zeroifnull("_effect")
+        changes = {"_score": F.col("_score") - F.col(self.own) + effect, self.own: effect}
+        return lookup(rows, self.effects, [self.name]).withColumns(changes).drop("_effect")
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        """Per level; ``signal`` is the error that would remain without this factor."""
+        expected = _expected(self._binary)
+        residual = F.col("_label") - expected
+        trust = 1 / F.greatest(F.abs(residual) / self._outlier, F.lit(1.0))
+        error = trust * residual
+        weight = trust * expected * (1 - expected) if self._binary else trust
+        signal = error + weight * F.col(self.own)
+        return (
+            rows.dropna(subset=[self.name])
+            .groupBy(self.name)
+            .agg(
+                F.max(self.own).alias("effect"),
+                F.sum(weight).alias("weight"),
+                F.sum(signal).alias("signal"),
+                F.sum(signal * signal).alias("squared_signal"),
+                F.sum(error * error).alias("squared_error"),
+            )
+        )
 
 
-def _fit_factor(rows: DataFrame, factor: str, binary: bool) -> DataFrame:
-    expected = _expected(binary)
-    error = F.col("_label") - expected
-    levels = checkpoint(
-        rows.groupBy(factor).agg(
-            F.sum(error).alias("error"),
-            F.sum(error * error).alias("squared_error"),
-            F.sum(expected * (1 - expected) if binary else F.lit(1.0)).alias("weight"),
-        )
-    )
-    # Errors within a level agree only through its true effect, which gives the effects' variance.
-    # Levels count by their weight, not its square, or one very large level would decide alone.
-    count, noise, spread = levels.selectExpr(
-        "count(*)",
+def _shrinkage(levels: DataFrame) -> float:
+    """The variance of the noise over that of the true effects.
+
+    Errors within a level agree only through its true effect, which gives the effects' variance.
+    Levels count by their weight, not its square, or one very large level would decide alone.
+    """
+    noise, spread = levels.selectExpr(
         "try_divide(sum(squared_error), sum(weight))",
-        "try_divide(sum((error * error - squared_error) / (weight + 1)), "
+        "try_divide(sum((signal * signal - squared_signal) / (weight + 1)), "
         "sum(weight * weight / (weight + 1)))",
     ).first()
-    if not noise or not spread or spread < 0:
-        return levels.selectExpr(factor, "0D AS _effect").where("false")
-    step = F.col("error") / (F.col("weight") + noise / spread)
-    if binary:
-        step = F.greatest(F.least(step, F.lit(_MAX_LOG_ODDS_STEP)), F.lit(-_MAX_LOG_ODDS_STEP))
-    return broadcast_if_few(levels.select(factor, step.alias("_effect")), count)
+    return noise / spread if spread and spread > 0 else inf

@@ -17,7 +17,7 @@ from tiffin.storage.scratch import checkpoint
 # A day counts half as much as one this many days later.
 HALF_LIFE_DAYS = 56
 # A share is measured over at least this many days, so that one first order is not taken for a rush.
-MIN_HISTORY_DAYS = 28
+MIN_SHARE_DAYS = 28
 
 
 def forecast(orders: DataFrame, start: date, days: int = 14) -> DataFrame:
@@ -33,11 +33,11 @@ def forecast(orders: DataFrame, start: date, days: int = 14) -> DataFrame:
     past = np.arange(min(totals, default=-1), 0)
     platform = np.array([totals.get(each, 0) for each in past], dtype=float)
     weights = 0.5 ** (-past / HALF_LIFE_DAYS)
-    outlook = _platform_outlook(past, platform, weights, days)
+    outlook = platform_outlook(past, platform, weights, days)
     weighted_totals = np.cumsum((weights * platform)[::-1])
 
     weight = F.pow(0.5, -F.col("day") / HALF_LIFE_DAYS)
-    days_open = F.least(F.greatest(-F.min("day"), F.lit(MIN_HISTORY_DAYS)), F.lit(len(past)))
+    days_open = F.least(F.greatest(-F.min("day"), F.lit(MIN_SHARE_DAYS)), F.lit(len(past)))
     share = F.sum(weight * F.col("count")) / F.element_at(F.lit(weighted_totals), days_open)
     shares = history.groupBy("restaurant_key").agg(share.alias("share"))
     ahead = shares.select("*", F.posexplode(F.lit(outlook)).alias("day", "platform_orders"))
@@ -49,22 +49,38 @@ def forecast(orders: DataFrame, start: date, days: int = 14) -> DataFrame:
     )
 
 
-def _platform_outlook(
+def platform_outlook(
     past: np.ndarray, orders: np.ndarray, weights: np.ndarray, days: int
 ) -> np.ndarray:
-    """Orders on days 0, 1, ...: a straight trend times a factor for the day of the week."""
-    level = np.average(orders, weights=weights)
-    if len(past) < MIN_HISTORY_DAYS:
-        return np.full(days, level)
-    weeks = len(past) // 7
-
-    def by_week(values: np.ndarray) -> np.ndarray:
-        return values[-7 * weeks :].reshape(weeks, 7).mean(axis=1)
-
-    # Whole weeks hold each weekday once, so the rhythm cannot tilt the trend.
-    line = np.polyfit(by_week(past), by_week(orders), 1, w=np.sqrt(by_week(weights)))
-    seen = np.bincount(past % 7, weights * orders)
-    expected = np.bincount(past % 7, weights * np.polyval(line, past).clip(0))
-    rhythm = np.divide(seen, expected, out=np.ones(7), where=expected > 0)
+    """Orders on days 0, 1, ...: a straight trend times a factor for the day of the week.
+
+    Each counts as far as it stands out from the noise, so a short history gives a flat outlook that
+    gains shape day by day.
+    """
+    weekday, level = past % 7, np.average(orders, weights=weights)
+    of_weekday = np.bincount(weekday, weights, 7)
+
+    def weekday_means(values: np.ndarray) -> np.ndarray:
+        return np.bincount(weekday, weights * values, 7) / np.where(of_weekday > 0, of_weekday, 1)
+
+    # Only days of the same weekday are compared, so the rhythm cannot tilt the trend.
+    later, more = past - weekday_means(past)[weekday], orders - weekday_means(orders)[weekday]
+    span = weights @ later**2
+    slope = weights @ (later * more) / span if span else 0.0
+    # Seven means and a slope were fitted, and a variance needs two more days to be finite.
+    spare_days, misfit = max(len(past) - 10, 0), weights @ (more - slope * later) ** 2
+
+    def credibility(signal: float) -> float:
+        evidence = signal * spare_days
+        return evidence / (evidence + misfit) if evidence else 0.0
+
+    slope *= credibility(slope**2 * span)
+
+    def trend(day: np.ndarray) -> np.ndarray:
+        return (level + slope * (day - np.average(past, weights=weights))).clip(0)
+
+    seen, expected = weekday_means(orders), weekday_means(trend(past))
+    excess = np.divide(seen - expected, expected, out=np.zeros(7), where=expected > 0)
+    rhythm = 1 + excess * credibility(of_weekday @ (seen - expected) ** 2 / 6)
     ahead = np.arange(days)
-    return np.polyval(line, ahead).clip(0) * rhythm[ahead % 7]
+    return trend(ahead) * rhythm[ahead % 7]

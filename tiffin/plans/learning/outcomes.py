@@ -19,8 +19,10 @@ from tiffin.plans.records.orders import CANCELLED
 from tiffin.storage.scratch import checkpoint
 
 LOW_RATE = 3
-# A delivery that takes longer is an incident, and should not shift what is usual.
-_USUAL_MINUTES = "greatest(0, least(actual_minutes, 150))"
+# A log scale that also takes the zero and negative durations of faulty clocks.
+_LOG_MINUTES = "asinh(actual_minutes)"
+# On that scale, a delivery that is off by more is an incident, and counts for less and less.
+_INCIDENT = 0.3
 _HOUR = "hour(order_ts) AS hour"
 _ORDER_SIZE = "floor(log2(1 + order_sum)) AS order_size"
 
@@ -31,11 +33,11 @@ def _learn_and_score(
     label: Column,
     factors: Sequence[str],
     name: str,
-    binary: bool = False,
+    **loss: float,
 ) -> DataFrame:
     rows = checkpoint(rows)
     earlier = F.col("order_ts") < literal(cutoff)
-    model = fit(rows.where(earlier), label, factors, binary)
+    model = fit(rows.where(earlier), label, factors, **loss)
     if model is None:
         return rows.where("false").withColumn(name, F.lit(None).cast("double"))
     return model.predict(rows.where(~earlier), name)
@@ -58,9 +60,10 @@ def delivery_times(deliveries: DataFrame, cutoff: datetime) -> DataFrame:
     """The minutes from order to door, predicted from what is known when a courier is assigned."""
     rows = _delivery_features(deliveries, "actual_minutes")
     factors = ("hour", "order_size", "restaurant_key", "courier_key")
-    scored = _learn_and_score(rows, cutoff, F.expr(_USUAL_MINUTES), factors, "minutes")
+    label = F.expr(_LOG_MINUTES)
+    scored = _learn_and_score(rows, cutoff, label, factors, "log_minutes", outlier=_INCIDENT)
     return scored.selectExpr(
-        "delivery_id", "actual_minutes", "greatest(minutes, 0) AS predicted_minutes"
+        "delivery_id", "actual_minutes", "greatest(sinh(log_minutes), 0) AS predicted_minutes"
     )
 
 
@@ -68,7 +71,7 @@ def low_rating_risks(deliveries: DataFrame, cutoff: datetime) -> DataFrame:
     """The chance that a rated delivery gets a low rating, given also how long it took."""
     rows = _delivery_features(
         deliveries.where(F.col("rate") != UNRATED),
-        f"floor({_USUAL_MINUTES} / 5) AS time_taken",
+        f"floor(8 * {_LOG_MINUTES}) AS time_taken",
         f"rate <= {LOW_RATE} AS is_low",
     )
     factors = ("time_taken", "hour", "order_size", "courier_key", "restaurant_key")

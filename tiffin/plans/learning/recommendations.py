@@ -20,15 +20,10 @@ _LIST = ("platform_wide", "circle")
 _BOTH_LISTS = "stack(2, false, circle, true, '') AS (platform_wide, circle)"
 
 
-def suggest(orders: DataFrame, places: int = 3, refinements: int = 1) -> DataFrame:
+def suggest(orders: DataFrame, places: int = 3) -> DataFrame:
     """For every user, the best ``places`` restaurants that are new to them, or all that remain."""
     visits = checkpoint(orders.groupBy("user_key", "restaurant_key").count())
-    total = visits.agg(F.sum("count")).first()[0] or 1
-    circles = _join_circles(visits.withColumn("circle", F.col("restaurant_key")), "user_key", total)
-    for _ in range(refinements):
-        homes = _join_circles(lookup(visits, circles, ["user_key"]), "restaurant_key", total)
-        circles = _join_circles(lookup(visits, homes, ["restaurant_key"]), "user_key", total)
-
+    circles = _settled_circles(visits)
     listed = lookup(visits, circles, ["user_key"]).selectExpr(*visits.columns, _BOTH_LISTS)
     ranking = _ranking(listed)
     tried = lookup(listed, ranking, [*_LIST, "restaurant_key"]).select("user_key", *_LIST, "rank")
@@ -40,6 +35,21 @@ def suggest(orders: DataFrame, places: int = 3, refinements: int = 1) -> DataFra
     return chosen.select("user_key", "place", "restaurant_key")
 
 
+def _settled_circles(visits: DataFrame) -> DataFrame:
+    """Each user's circle, once no restaurant changes its own any more.
+
+    Every move raises the modularity of the division, so that point is always reached.
+    """
+    total = visits.agg(F.sum("count")).first()[0] or 1
+    homes = visits.selectExpr("restaurant_key", "restaurant_key AS circle").distinct()
+    while True:
+        circles = _join_circles(lookup(visits, homes, ["restaurant_key"]), "user_key", total)
+        chosen = _join_circles(lookup(visits, circles, ["user_key"]), "restaurant_key", total)
+        if chosen.subtract(homes).isEmpty():
+            return circles
+        homes = chosen
+
+
 def _join_circles(visits: DataFrame, member: str, total: int) -> DataFrame:
     """Put each member in the circle where its orders most exceed what chance would give.
 
@@ -49,11 +59,16 @@ def _join_circles(visits: DataFrame, member: str, total: int) -> DataFrame:
     of_circle = ties.groupBy("circle").agg(F.sum("orders").alias("circle_orders"))
     of_member = ties.groupBy(member).agg(F.sum("orders").alias("member_orders"))
     compared = lookup(lookup(ties, of_circle, ["circle"]), of_member, [member])
-    excess = F.expr(f"orders - member_orders * (circle_orders / {total})")
+    excess = F.expr(f"{_exact('orders')} * {total} - {_exact('member_orders')} * circle_orders")
     best = first_per_key(compared, [member], [excess.desc(), "circle"])
     return checkpoint(best.select(member, "circle"))
 
 
+def _exact(count: str) -> str:
+    """Rounding could make two equal circles trade places for ever."""
+    return f"cast({count} AS decimal(18))"
+
+
 def _ranking(listed: DataFrame) -> DataFrame:
     """Each list's restaurants by ``rank``. A user's further orders count less and less."""
     # Whole numbers add up the same in any order, so reruns rank alike.
