@@ -13,7 +13,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    IntegralType,
+    StructField,
+    StructType,
+)
 
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'broken')"""
@@ -31,13 +38,20 @@ def parse_whole(text: str, data_type: str) -> str:
     """Parse text that is exactly one JSON value of ``data_type``; anything else gives null.
 
     The text is read inside an envelope whose last field is reached only if nothing is cut off or
-    left over. The one-element array lets the checks share a single parse.
+    left over. A text could close that envelope itself, so it must also fit a second one that closes
+    differently: leaving an array takes a bracket, which is an error in an object. The second
+    reading only skims the text. The one-element arrays let several checks share one parse.
     """
-    envelope = f"""concat('{{"items":[', {text}, '],"complete":true}}')"""
-    schema = f"items array<{data_type}>, complete boolean, broken string"
-    whole = "parsed.complete AND parsed.broken IS NULL AND array_size(parsed.items) = 1"
-    parsed = f"array(from_json({envelope}, '{schema}', {_STRICT}))"
-    return f"transform({parsed}, parsed -> if({whole}, parsed.items[0], NULL))[0]"
+
+    def enveloped(before: str, after: str, fields: str, result: str) -> str:
+        envelope = f"""concat('{{"items":{before}', {text}, '{after},"complete":true}}')"""
+        parsed = f"from_json({envelope}, '{fields}complete boolean, broken string', {_STRICT})"
+        whole = f"if(parsed.complete AND parsed.broken IS NULL, {result}, NULL)"
+        return f"transform(array({parsed}), parsed -> {whole})[0]"
+
+    only_item = "if(array_size(parsed.items) = 1, parsed.items[0], NULL)"
+    value = enveloped("[", "]", f"items array<{data_type}>, ", only_item)
+    return f"if({enveloped('', '', '', 'true')}, {value}, NULL)"
 
 
 def is_object(text: str) -> str:
@@ -63,6 +77,28 @@ def number_value(variant: str, decimal_type: str) -> str:
     return f"try_cast(to_json({variant}) AS {decimal_type})"
 
 
+def typed_value(variant: str, data_type: DataType) -> str:
+    """A variant as ``data_type``. A part of another JSON type is null and spoils nothing else."""
+    if isinstance(data_type, StructType):
+        members = ", ".join(
+            f"'{field.name}', {typed_value(member(variant, field.name), field.dataType)}"
+            for field in data_type
+        )
+        return f"if(schema_of_variant({variant}) LIKE 'OBJECT%', named_struct({members}), NULL)"
+    if isinstance(data_type, ArrayType):
+        element = typed_value("element", data_type.elementType)
+        return f"transform(try_cast({variant} AS array<variant>), element -> {element})"
+    if isinstance(data_type, DecimalType):
+        return number_value(variant, data_type.simpleString())
+    read = integer_value if isinstance(data_type, IntegralType) else string_value
+    return f"try_cast({read(variant)} AS {data_type.simpleString()})"
+
+
+def member(variant: str, name: str) -> str:
+    """A field of a variant that holds an object, else null."""
+    return f"try_variant_get({variant}, '$.{name}', 'variant')"
+
+
 def _mark_strings(text: str) -> str:
     """Put a space after every quote, so that strings, and nothing else, start with a space."""
     return f"""replace({text}, '"', '" ')"""
