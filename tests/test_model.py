@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from tests.sample_feeds import line
 from tests.support import at, tuples, values
 from tiffin.operators.constraints import ConstraintError
-from tiffin.plans.model import jobs, published
+from tiffin.plans.model import jobs, published, writer
 from tiffin.plans.model.loader import load_model, load_until_first_miss
 from tiffin.plans.records.quarantine import rejects_of
 from tiffin.plans.warehouse.drill import PlannedStop
 from tiffin.sources.feeds import RESTAURANT_DOCS
-from tiffin.storage import tables
 
 
 def test_the_first_valid_version_stays_and_invalid_ones_are_kept_apart(sample, warehouse):
@@ -71,7 +70,7 @@ def test_a_stop_between_the_rows_and_the_pending_table_is_harmless(sample, wareh
         raise PlannedStop
 
     with monkeypatch.context() as patch, pytest.raises(PlannedStop):
-        patch.setattr(tables.Table, "replace", stop)
+        patch.setattr(writer, "upsert_into", stop)
         load_model(sample.feeds(), warehouse, [jobs.PRODUCTS])
     model = load_model(sample.feeds(), warehouse, [jobs.PRODUCTS])
     assert values(model.rows(jobs.PRODUCTS), "product_key") == ["p1"]
@@ -123,3 +122,50 @@ def test_strict_loading_stops_before_the_blocker_and_resumes_there(sample, wareh
     assert run() == (["before", "tied"], at("2024-01-10 13:00"))
     sample.user("late", when="2024-02-01")
     assert run() == (["after", "before", "blocker", "tied"], at("2024-01-10 15:00"))
+
+
+def test_strict_products_stop_at_a_menu_without_its_restaurant(sample, warehouse):
+    sample.restaurant("r1", menu=[("p1", "Soup", 1), ("bad", "Soup", -1)], when="2023-01-01")
+    sample.restaurant("late", None, [], when="2023-01-02")
+    sample.restaurant("r1", menu=[("p1", "Soup", 2), ("p2", "Pie", 3)], when="2023-01-03")
+
+    def run() -> tuple:
+        model = load_model(sample.feeds(), warehouse, jobs.PRODUCTS.parents)
+        items = load_until_first_miss(jobs.PRODUCTS, sample.feeds(), warehouse)
+        stored = values(model.rows(jobs.PRODUCTS), "product_key")
+        return tuples(items, "read_id", "state", "rows_added"), stored
+
+    assert run() == ([(1, "loaded", 1), (2, "blocker", 0), (3, "held", 0)], ["p1"])
+    sample.restaurant("late", menu=None, when="2023-01-04")
+    assert run() == ([(2, "loaded", 0), (3, "loaded", 1), (4, "loaded", 0)], ["p1", "p2"])
+
+
+def test_strict_delivery_facts_resume_inside_the_pull_that_blocked(sample, warehouse):
+    sample.parents()
+    sample.order()
+    for key, order in (("before", "o1"), ("blocker", "late"), ("after", "o1")):
+        sample.delivery(key, order)
+
+    def run() -> list[str]:
+        model = load_model(sample.feeds(), warehouse, jobs.DELIVERY_FACTS.parents)
+        load_until_first_miss(jobs.DELIVERY_FACTS, sample.feeds(), warehouse)
+        return values(published.delivery_facts(model), "delivery_key")
+
+    assert run() == ["before"]
+    sample.order("late", when="2024-02-01")
+    assert run() == ["after", "before", "blocker"]
+
+
+def test_waiting_rows_that_nothing_concerns_are_not_rewritten(sample, warehouse):
+    sample.parents()
+    sample.order("waiting", user="late", restaurant="later")
+    model = load_model(sample.feeds(), warehouse, [jobs.ORDERS])
+    files = set(model.waiting(jobs.ORDERS).inputFiles())
+    sample.user("someone-else", when="2024-02-01")
+    sample.order("also-waiting", user="never", when="2024-02-01")
+    load_model(sample.feeds(), warehouse, [jobs.ORDERS])
+    assert files < set(model.waiting(jobs.ORDERS).inputFiles())
+    sample.restaurant("later", when="2024-03-01")
+    load_model(sample.feeds(), warehouse, [jobs.ORDERS])
+    waiting = tuples(model.waiting(jobs.ORDERS), "order_key", "missing")
+    assert waiting == [("also-waiting", "user"), ("waiting", "user")]

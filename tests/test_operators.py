@@ -60,7 +60,10 @@ def test_missing_parents_skip_hold_a_group_or_stop(spark):
     parent = Parent("owner", frame(spark, "ref string, owner_id int", [("p", None)]), "ref")
     resolved = resolve(frame(spark, "n int, group string, ref string", children), [parent])
     assert values(resolved.where("missing = 'owner'"), "n") == [3]
-    assert values(all_or_nothing(resolved, ["group"]).where("missing IS NULL"), "n") == [1, 4]
+    items = F.expr("collect_list(struct(ref)) AS items")
+    groups = resolve(resolved.groupBy("group").agg(items), [])
+    held = all_or_nothing(groups, "group", "items", parent)
+    assert tuples(held, "group", "missing") == [("g1", None), ("g2", "owner"), ("g3", None)]
     stopped = stop_at(resolved, first_miss(resolved, ["n"]))
     states = dict(tuples(stopped, "n", "state"))
     assert states == {1: "loaded", 2: "loaded", 3: "blocker", 4: "held"}
@@ -114,8 +117,11 @@ def test_enforce_counts_sound_rows_and_names_every_violation(spark):
     }
 
 
-@pytest.mark.parametrize("limit, expected", [(10, [3, 6]), (1, [3, 4, 5, 6])])
-def test_narrowing_keeps_every_match_broadcast_or_not(spark, monkeypatch, limit, expected):
+@pytest.mark.parametrize(
+    "listed, limit, expected", [(10, 10, [3, 6]), (0, 2, [3, 6]), (0, 1, [3, 4, 5, 6])]
+)
+def test_narrowing_keeps_every_match_broadcast_or_not(spark, monkeypatch, listed, limit, expected):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     keys = frame(spark, "id bigint", [(3,), (6,), (6,), (None,)])
     assert values(joins.narrow_to_keys(spark.range(10), keys), "id") == expected

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import at, frame, tuples, values
+from tests.support import at, frame, plan_of, tuples, values
 from tiffin.operators.constraints import ConstraintError, not_negative
+from tiffin.storage import tables
 from tiffin.storage.cursors import consume
 from tiffin.storage.files import ConcurrentWriteError, Location, StateFile
-from tiffin.storage.scratch import Scratch, shared_folder
+from tiffin.storage.scratch import Scratch, checkpoint, shared_folder
 from tiffin.storage.sinks import append_new, checked, upsert_into
-from tiffin.storage.tables import TableSpec
+from tiffin.storage.tables import LOAD_NO, TableSpec
 from tiffin.storage.warehouse import Warehouse
 
 JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
@@ -45,11 +48,18 @@ def table(request, warehouse, rows):
 
 
 def amounts(table) -> dict[str, int]:
+    """The table's content, which a plain read of its folder must give as well."""
     pairs = tuples(table.read(), "key", "amount")
     assert len(pairs) == len(dict(pairs))
+    assert tuples(table.spark.read.parquet(table.location.path), "key", "amount") == pairs
     return dict(pairs)
 
 
+def superseded_keys(table) -> list[str]:
+    history = Path(table.location.path).parents[1] / "history"
+    return sorted(key for file in history.rglob("*.parquet") for key in pd.read_parquet(file).key)
+
+
 def test_a_table_that_was_never_written_is_empty(warehouse):
     empty = warehouse.table(SPEC).read()
     assert (empty.dtypes, empty.collect()) == (list(SPEC.columns.items()), [])
@@ -64,37 +74,82 @@ def test_a_failed_load_leaves_the_table_as_it_was(table, rows):
 
 
 def test_replacing_a_partition_with_nothing_clears_only_it(table, rows):
-    before = table.read()
     table.replace_partitions(rows(), {"2024-01-01"})
     assert amounts(table) == {"b": 2}
-    assert values(before, "key") == ["a", "b"]
+    assert superseded_keys(table) == ["a"]
 
 
-def test_upsert_rewrites_only_the_partitions_that_hold_its_keys(table, rows):
-    january = table.read({"2024-01-01"}).inputFiles()
+def test_upsert_rewrites_only_the_files_that_hold_its_keys(table, rows):
+    january = {file for file in table.read().inputFiles() if "2024-01-01" in file}
     for _ in range(2):
         upsert_into(table, rows(("b", date(2024, 3, 1), 20), ("c", FEBRUARY, 30)))
         assert amounts(table) == {"a": 1, "b": 20, "c": 30}
-    assert table.read({"2024-01-01"}).inputFiles() == january
+    assert january < set(table.read().inputFiles()) and superseded_keys(table) == ["b"]
     upsert_into(table, rows(("a", JANUARY, 0), ("d", JANUARY, 0)), keep_if="amount > 0")
     assert amounts(table) == {"b": 20, "c": 30}
 
 
+def test_rows_that_change_nothing_write_nothing(table, rows):
+    before = table.load_no, table.read().inputFiles()
+    upsert_into(table, rows(("a", JANUARY, 1)))
+    upsert_into(table, rows(("b", JANUARY, 99)), version=["day"])
+    upsert_into(table, rows(("a", JANUARY, 99)), update=["day"])
+    append_new(table, rows(("a", JANUARY, 99)))
+    assert (table.load_no, table.read().inputFiles()) == before
+
+
+def test_one_change_rewrites_one_bounded_file_however_large_the_month(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "FILE_ROWS", 50)
+    table = warehouse.table(SPEC)
+    table.append(rows(*((f"k{n:03}", JANUARY, n) for n in range(400))))
+    upsert_into(table, rows(("k007", JANUARY, 0), ("k399", JANUARY, 399)))
+    assert len(amounts(table)) == 400 and len(superseded_keys(table)) == 50
+    upsert_into(table, rows(("k007", JANUARY, 1)))
+    assert len(superseded_keys(table)) == 51
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_a_stop_in_the_middle_of_an_upsert_is_finished_by_the_next_run(
+    spark, warehouse, rows, monkeypatch, moves
+):
+    warehouse.table(SPEC).append(rows(("a", JANUARY, 1), ("b", JANUARY, 2)))
+    move, allowed = Location.move_to, iter(range(moves))
+
+    def move_or_stop(file: Location, target: Location) -> None:
+        if next(allowed, None) is None:
+            raise OSError("power cut")
+        move(file, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", move_or_stop)
+        upsert_into(warehouse.table(SPEC), rows(("b", FEBRUARY, 20)))
+    with pytest.raises(ConcurrentWriteError):
+        Warehouse(spark, warehouse.location.path, read_only=True).table(SPEC).read()
+    restarted = Warehouse(spark, warehouse.location.path).table(SPEC)
+    assert amounts(restarted) == {"a": 1, "b": 20} and restarted.load_no == 2
+
+
 def test_appending_again_adds_nothing(table, rows):
     for _ in range(2):
         append_new(table, rows(("a", FEBRUARY, 10), ("c", FEBRUARY, 3)))
     assert amounts(table) == {"a": 1, "b": 2, "c": 3}
-    assert table.partitions(after_load=1) == {"2024-02-01"}
+    assert table.load_no == 2
 
 
-def test_compaction_keeps_the_rows_and_removes_no_file(table, rows):
+def test_compaction_keeps_the_rows_and_does_not_look_like_new_data(warehouse, rows):
+    table = warehouse.table(replace(SPEC, columns={**LOAD_NO, **SPEC.columns}))
+    table.append(rows(("a", JANUARY, 1), ("b", FEBRUARY, 2)))
     table.append(rows(("c", JANUARY, 3)))
-    table.compact()
+    assert (table.compact(), table.compact()) == (2, 0)
     assert amounts(table) == {"a": 1, "b": 2, "c": 3}
-    assert len(table.read().inputFiles()) == 2
-    partly, wholly = map(Path, table.superseded_folders())
-    assert partly.name == "month=2024-01-01" and wholly.name.startswith("load=0000000002")
-    assert list(partly.glob("*.parquet")) and list(wholly.glob("*/*.parquet"))
+    assert len(table.read().inputFiles()) == 2 and superseded_keys(table) == ["a", "c"]
+    assert values(table.read(after_load=1), "key") == ["c"]
+    assert table.read(after_load=2).isEmpty()
+
+
+def test_a_few_keys_are_looked_up_in_the_scan_itself(table, rows, large_tables):
+    found = table.read_for(rows(("a", None, None), ("z", None, None)).select("key"))
+    assert "PushedFilters: [In(key" in plan_of(found) and values(found, "key") == ["a"]
 
 
 def test_checked_rows_are_refused_before_anything_is_written(rows):
@@ -106,8 +161,8 @@ def test_checked_rows_are_refused_before_anything_is_written(rows):
 def test_locations_may_have_spaces_and_commas(spark, tmp_path, rows):
     table = Warehouse(spark, f"{tmp_path}/my files, old/").table(SPEC)
     table.append(rows(("a", JANUARY, 1)))
-    table.append(rows(("b", JANUARY, 2)))
-    assert amounts(table) == {"a": 1, "b": 2}
+    upsert_into(table, rows(("a", JANUARY, 3), ("b", JANUARY, 2)))
+    assert amounts(table) == {"a": 3, "b": 2}
 
 
 def test_a_reader_sees_what_another_handle_writes(spark, warehouse, table, rows):
@@ -156,6 +211,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_job(spark):
     assert not file.exists()
 
 
+def test_size_estimates_do_not_run_away_in_a_loop(spark):
+    rows = spark.range(3)
+    for _ in range(6):
+        rows = checkpoint(rows.join(rows.select("id"), "id"))
+        assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**63
+    assert values(rows, "id") == [0, 1, 2]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
 
+# The most keys that are handed to the scan as a list, for it to skip files and pages without them.
+MAX_LISTED_KEYS = 5_000
 # The most keys that are broadcast as 8-byte hashes: about 64 MB once in a hash table.
 MAX_BROADCAST_KEYS = 2_000_000
 # The most rows of a key and a few numbers that are broadcast whole.
@@ -40,13 +42,17 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
 def narrow_to_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, without a shuffle, rows of ``stored`` that cannot match the one column of ``keys``.
 
-    The keys' range is pushed into the scan. If they are few enough, their hashes are broadcast as
-    a further filter. Some rows without a match may remain, so the real join must still follow.
+    A few distinct keys are pushed into the scan one by one. Of more, the range is pushed, and their
+    hashes are broadcast as a further filter if they fit. Some rows without a match may remain, so
+    the real join must still follow.
     """
     (column,) = keys.columns
+    keys = keys.dropna().distinct()
     count, low, high = keys.agg(F.count(column), F.min(column), F.max(column)).first()
     in_range = stored.where(F.col(column).between(literal(low), literal(high)))
     if count > MAX_BROADCAST_KEYS:
         return in_range
-    hashes = F.broadcast(keys.select(F.xxhash64(column).alias("_wanted")).distinct())
+    if count <= MAX_LISTED_KEYS:
+        return stored.where(F.col(column).isin([literal(key) for (key,) in keys.collect()]))
+    hashes = F.broadcast(keys.select(F.xxhash64(column).alias("_wanted")))
     return in_range.join(hashes, F.xxhash64(column) == F.col("_wanted"), "left_semi")

@@ -26,23 +26,40 @@ def upsert(
     A match changes the columns in ``update`` (by default all), even to null. With ``version``, it
     does so only if the incoming row is later by those columns, so batches may come in any order.
     """
-    values = [column for column in target.columns if column not in key]
-    old = target.select(*key, F.struct(*values).alias("old"))
-    new = batch.select(*key, F.struct(*values).alias("new"))
-
-    def version_of(side: str) -> str:
-        return f"struct({', '.join(f'{side}.`{column}`' for column in version)})"
-
     inserted = "old IS NULL"
-    later = f"{version_of('new')} > {version_of('old')}" if version else "true"
-    changed = f"{inserted} OR (new IS NOT NULL AND {later})"
+    changed = _changes_row(update or [name for name in target.columns if name not in key], version)
 
     def merged(column: str) -> str:
         takes_new = changed if update is None or column in update else inserted
         return f"if({takes_new}, new.`{column}`, old.`{column}`) AS `{column}`"
 
     columns = [f"`{column}`" if column in key else merged(column) for column in target.columns]
-    return old.join(new, list(key), "full").selectExpr(*columns)
+    return _side_by_side(target, batch, key, "full").selectExpr(*columns)
+
+
+def effective_changes(
+    target: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    update: Sequence[str],
+    version: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of ``batch`` that an upsert would act on, as ``new``, beside their ``old`` rows."""
+    return _side_by_side(target, batch, key, "right").where(_changes_row(update, version))
+
+
+def _side_by_side(target: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    old = target.select(*key, F.struct("*").alias("old"))
+    return old.join(batch.select(*key, F.struct("*").alias("new")), list(key), how)
+
+
+def _changes_row(update: Sequence[str], version: Sequence[str]) -> str:
+    def compare(columns: Sequence[str], operator: str) -> str:
+        new, old = (", ".join(f"{side}.`{name}`" for name in columns) for side in ("new", "old"))
+        return f"struct({new}) {operator} struct({old})"
+
+    replaces = compare(version, ">") if version else compare(update, "IS DISTINCT FROM")
+    return f"(old IS NULL OR (new IS NOT NULL AND {replaces}))"
 
 
 def collapse_changes(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
@@ -34,13 +34,16 @@ def resolve(rows: DataFrame, parents: Sequence[Parent]) -> DataFrame:
     return rows.selectExpr("*", missing).drop(*flags.values())
 
 
-def all_or_nothing(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Let one row with a missing parent hold back its whole group.
+def all_or_nothing(rows: DataFrame, key: str, items: str, parent: Parent) -> DataFrame:
+    """Hold back each resolved row whose array ``items`` names even one unknown ``parent``.
 
-    A group is handled in one task, so it must be bounded, like the lines of one source record.
+    Only the items' keys are shuffled to find those rows, which are usually few.
     """
-    cause = F.min("missing").over(Window.partitionBy(*group))
-    return rows.withColumn("missing", F.coalesce("missing", cause))
+    named = rows.select(key, F.explode(F.array_distinct(f"{items}.{parent.key}")).alias(parent.key))
+    unknown = lookup(named, parent.rows.select(parent.key), [parent.key], "left_anti")
+    lacking = unknown.select(key).distinct().withColumn("_lacks", F.lit(parent.name))
+    marked = rows.join(lacking, key, "left")
+    return marked.withColumn("missing", F.coalesce("missing", "_lacks")).drop("_lacks")
 
 
 def ready(rows: DataFrame) -> DataFrame:

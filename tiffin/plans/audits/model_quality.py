@@ -40,8 +40,11 @@ def missing_parents(feeds: Feeds, model: Model) -> DataFrame:
         ]
         return rows.selectExpr(f"explode(array({', '.join(tags)}))")
 
+    def offered(job: ModelJob) -> DataFrame:
+        return job.itemised(job.intake.all_offers(feeds))
+
     children, parents = (dict.fromkeys(side) for side in zip(*RELATIONS.values()))
-    named = union_all(tagged_keys(job.intake.all_offers(feeds), job, 0) for job in children)
+    named = union_all(tagged_keys(offered(job), job, 0) for job in children)
     known = union_all(tagged_keys(model.rows(job), job, 1) for job in parents)
     return dangling_keys(named, known).select("missing_key.*", "child_rows")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.plans.marts.ledger import refresh_ledger, stored_ledger
 from tiffin.plans.marts.refresh import load_marts, payouts
 from tiffin.plans.marts.settlement import refresh_settlement, stored_settlement
+from tiffin.plans.model.jobs import COURIERS
 from tiffin.plans.model.loader import load_model
 from tiffin.plans.model.views import DerivedModel
 from tiffin.sources.feeds import Feeds
@@ -28,14 +29,15 @@ def courier_ledger(
 ) -> DataFrame:
     """What each courier is owed for the month of ``run_date``."""
     warehouse = Warehouse.fresh(spark)
-    refresh_ledger(DerivedModel.from_folder(spark, source), warehouse, [run_date.replace(day=1)])
+    model = DerivedModel.from_folder(spark, source).pinned(COURIERS)
+    refresh_ledger(model, warehouse, [run_date.replace(day=1)])
     return stored_ledger(warehouse)
 
 
 def courier_ledger_backfill(spark: SparkSession, source: str) -> DataFrame:
     """What each courier is owed for every month."""
     warehouse = Warehouse.fresh(spark)
-    refresh_ledger(DerivedModel.from_folder(spark, source), warehouse)
+    refresh_ledger(DerivedModel.from_folder(spark, source).pinned(COURIERS), warehouse)
     return stored_ledger(warehouse)
 
 

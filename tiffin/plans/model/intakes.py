@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tiffin.functions.money import AMOUNT
 from tiffin.operators.constraints import valid
 from tiffin.operators.versions import first_per_key
 from tiffin.plans.records import couriers, deliveries, orders, payments, restaurants, users
@@ -15,6 +16,14 @@ from tiffin.sources import feeds as sources
 from tiffin.sources.feeds import VERSION_ORDER, Feed, Feeds
 from tiffin.storage.warehouse import Warehouse
 
+# The fields of a payment line, in its order, under the names that the sales facts give them.
+SALES_LINE = {
+    "product_key": "string",
+    "count": "int",
+    **dict.fromkeys(("price", "total_sum", "bonus_payment", "bonus_grant"), AMOUNT),
+}
+_SALES = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in SALES_LINE.items())}>>"
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -62,9 +71,9 @@ def _first_named_listings(decoded: DataFrame) -> DataFrame:
     return COURIERS.earliest(valid(couriers.last_listings(decoded)))
 
 
-def _sales_lines(decoded: DataFrame) -> DataFrame:
-    lines = payments.lines_of(valid(decoded))
-    return lines.withColumnsRenamed({"quantity": "count", "product_cost": "total_sum"})
+def _payments_with_lines(decoded: DataFrame) -> DataFrame:
+    paid = valid(decoded).where("size(lines) > 0")
+    return paid.selectExpr("event_id", "event_ts", "order_key", f"cast(lines AS {_SALES}) AS lines")
 
 
 def _first_deliveries(decoded: DataFrame) -> DataFrame:
@@ -103,14 +112,14 @@ DELIVERIES = Intake(
     origin=("record_id",),
     pick=_first_deliveries,
 )
-PAYMENT_LINES = Intake(
+PAYMENTS = Intake(
     "payments",
     sources.BONUS_OUTBOX,
     payments.decode_payments,
-    subject=("event_id", "line_no"),
-    arrival=("event_id", "line_no"),
+    subject=("event_id",),
+    arrival=("event_id",),
     origin=("event_id", "line_no"),
-    pick=_sales_lines,
+    pick=_payments_with_lines,
     quarantine=quarantine_payments,
     parses_json=True,
 )

@@ -6,7 +6,7 @@ and ``views.DerivedModel`` chains them into a single plan over the raw feeds.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.money import AMOUNT
 from tiffin.functions.times import calendar_parts, month_start, open_validity
-from tiffin.operators.resolve import all_or_nothing
+from tiffin.operators.joins import lookup
+from tiffin.operators.resolve import Parent, all_or_nothing, resolve
 from tiffin.operators.versions import first_per_key
 from tiffin.plans.model import intakes, tables
 from tiffin.plans.model.intakes import Intake
-from tiffin.storage.tables import TableSpec
+from tiffin.plans.records.payments import lines_of
+from tiffin.sources.feeds import VERSION_ORDER
+from tiffin.storage.tables import LOAD_NO, TableSpec
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,6 +43,13 @@ class ModelJob:
     passes_on: tuple[str, ...] = ()
     # Where the job notes which offer it used for each subject, if its own table cannot tell.
     used_offers: TableSpec | None = None
+    # Looks up the parents, and gives each offer's rows.
+    link: Callable[[DataFrame, Sequence[Parent]], DataFrame] = resolve
+    # For an offer of several rows: what numbers them, and how waiting rows become an offer again.
+    item: tuple[str, ...] = ()
+    reoffer: Callable[[DataFrame], DataFrame] = lambda waiting: waiting
+    # What a strict load takes in sequence from a batch, if that is not the offers themselves.
+    in_sequence: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def name(self) -> str:
@@ -51,19 +61,25 @@ class ModelJob:
 
     @property
     def pending(self) -> TableSpec:
-        """The table of offers that wait for a parent, by the parent that is ``missing``.
+        """The table of rows that wait for a parent, by the parent that is ``missing``."""
+        columns, key = {**self.offer_columns, "missing": "string"}, self.intake.subject + self.item
+        return TableSpec("pending", self.name, columns, key, partition_by="missing")
 
-        While a source system is down, a single cause holds a whole feed.
-        """
-        columns = {**self.offer_columns, "missing": "string"}
-        return TableSpec("pending", self.name, columns, self.intake.subject, "missing", shards=8)
+    @property
+    def content(self) -> list[str]:
+        """The stored columns that come from the offers."""
+        return [column for column in self.table.columns if column not in LOAD_NO]
 
     @property
     def routed_columns(self) -> list[str]:
         """All that is needed of a resolved offer, whether it is then loaded or kept waiting."""
-        stored = self.view_names(self.table.columns)
+        stored = self.view_names(self.content)
         return list(dict.fromkeys([*stored, *self.offer_columns, *self.intake.arrival, "missing"]))
 
+    def itemised(self, offers: DataFrame) -> DataFrame:
+        """One row for each that the offers would add to the table."""
+        return lines_of(offers) if self.item else offers
+
     def view_names(self, stored_columns: Iterable[str]) -> list[str]:
         """What offers and reports call the given columns of the stored table."""
         renamed = {"id": self.id_column}
@@ -94,9 +110,22 @@ def _dated(orders: DataFrame) -> DataFrame:
     )
 
 
-def _whole_payments(lines: DataFrame) -> DataFrame:
-    """A payment loads wholly or waits wholly, so that no order is ever half settled."""
-    return all_or_nothing(lines, ["event_id"])
+def _whole_payments(payments: DataFrame, parents: Sequence[Parent]) -> DataFrame:
+    """A payment loads wholly or waits wholly, so that no order is ever half settled.
+
+    All of that is decided per payment. The lines are only joined for their products' ids, and the
+    grouping lets the optimiser drop even that join from a report that does not use them.
+    """
+    order, product = parents
+    decided = all_or_nothing(resolve(payments, [order]), "event_id", "lines", product)
+    ids = product.rows.groupBy(product.key).agg(F.min("product_id").alias("product_id"))
+    return lookup(lines_of(decided), ids, [product.key])
+
+
+def _payments_of(lines: DataFrame) -> DataFrame:
+    numbered = F.struct("line_no", F.struct(*intakes.SALES_LINE).alias("line"))
+    in_order = F.sort_array(F.collect_list(numbered))["line"]
+    return lines.groupBy("event_id", "event_ts", "order_key").agg(in_order.alias("lines"))
 
 
 _VERSION = {"update_ts": "timestamp_ntz", "read_id": "bigint"}
@@ -124,6 +153,7 @@ PRODUCTS = ModelJob(
     intakes.MENU_ENTRIES,
     finish=_first_known_restaurant,
     parents=(RESTAURANTS,),
+    in_sequence=lambda versions: versions.selectExpr("_id AS restaurant_key", *VERSION_ORDER),
     offer_columns={
         "product_key": "string",
         "product_name": "string",
@@ -163,17 +193,17 @@ SALES_FACTS = ModelJob(
     "sale",
     ("event_id", "line_no"),
     tables.FCT_PRODUCT_SALES,
-    intakes.PAYMENT_LINES,
-    finish=_whole_payments,
+    intakes.PAYMENTS,
+    link=_whole_payments,
+    item=("line_no",),
+    reoffer=_payments_of,
     parents=(ORDERS, PRODUCTS),
     offer_columns={
         "event_id": "bigint",
         "line_no": "int",
         "event_ts": "timestamp_ntz",
         "order_key": "string",
-        "product_key": "string",
-        "count": "int",
-        **dict.fromkeys(("price", "total_sum", "bonus_payment", "bonus_grant"), AMOUNT),
+        **intakes.SALES_LINE,
     },
 )
 DELIVERY_FACTS = ModelJob(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tiffin.concurrency import run_together
 from tiffin.functions.times import literal
 from tiffin.operators.batches import between, high_water_mark
-from tiffin.operators.resolve import first_miss, stop_at
+from tiffin.operators.resolve import first_miss, resolve, stop_at
 from tiffin.plans.model import writer
 from tiffin.plans.model.jobs import ALL_JOBS, ModelJob
 from tiffin.plans.model.views import StoredModel
@@ -57,23 +57,28 @@ def load_batches(batches: Feeds, warehouse: Warehouse, jobs: Sequence[ModelJob])
 
 
 def load_until_first_miss(job: ModelJob, feeds: Feeds, warehouse: Warehouse) -> DataFrame:
-    """Load strictly in order of arrival, and stop at the first offer that lacks a parent.
+    """Load strictly in order of arrival, and stop at the first item that lacks a parent.
 
-    Nothing is kept pending; the cursor stays before the blocker, so the next run meets it again.
-    Returns the offers with their ``state`` and what each is ``missing``.
+    An item is an offer or, for products, a whole menu. Nothing is kept pending; the cursor stays
+    before the blocker, so the next run meets it again. Returns the items with their ``state``, what
+    each is ``missing``, and the number of ``rows_added`` from it.
     """
     intake, cursor = job.intake, _cursor(job, warehouse)
     source, column, after = feeds[intake.feed], intake.feed.cursor_column, cursor.position
     mark = high_water_mark(source, column, after)
     batch = between(source, column, after, mark.position if mark else None)
-    decoded = intake.decode(batch)
-    routed = checkpoint(writer.route(job, intake.offers(decoded), warehouse))
-    blocker = first_miss(routed, intake.arrival)
-    states = stop_at(routed, blocker)
+    decoded, origin = intake.decode(batch), intake.origin[0]
+    items = routed = checkpoint(writer.route(job, intake.offers(decoded), warehouse))
+    if job.in_sequence:
+        items = job.in_sequence(batch)
+        parents = [StoredModel(warehouse).parent(parent, items) for parent in job.parents]
+        items = checkpoint(resolve(items, parents))
+    blocker = first_miss(items, [column, origin])
+    loaded = stop_at(routed, blocker).where("state = 'loaded'")
     run_together(
         warehouse.spark,
         [
-            lambda: writer.store(job, states.where("state = 'loaded'"), warehouse),
+            lambda: writer.store(job, loaded, warehouse),
             lambda: intake.store_rejects(warehouse, decoded),
         ],
     )
@@ -81,13 +86,19 @@ def load_until_first_miss(job: ModelJob, feeds: Feeds, warehouse: Warehouse) ->
         mark = high_water_mark(batch.where(F.col(column) < literal(blocker[0])), column, after)
     if mark:
         cursor.advance(*mark)
-    return states
+    added = loaded.groupBy(origin).agg(F.count("*").alias("rows_added"))
+    return stop_at(items, blocker).join(added, origin, "left").fillna({"rows_added": 0})
 
 
 def _cursor(job: ModelJob, warehouse: Warehouse) -> Cursor:
     return warehouse.cursor(job.name, job.intake.feed.start)
 
 
+def _reads_offers_again(job: ModelJob, warehouse: Warehouse) -> bool:
+    """Narrowing a large table to a batch takes further passes over the batch."""
+    return any(warehouse.table(each.table).is_large() for each in (job, *job.parents))
+
+
 def _with_ancestors(jobs: Iterable[ModelJob]) -> list[ModelJob]:
     lineage = (each for job in jobs for each in (*_with_ancestors(job.parents), job))
     return list(dict.fromkeys(lineage))
@@ -131,7 +142,7 @@ class _Run:
             def load_offers() -> None:
                 offers = intake.offers(decoded)
                 noting = [job for job in group if job.used_offers]
-                if len(group) > 1 or noting:
+                if len(group) > 1 or noting or _reads_offers_again(group[0], warehouse):
                     offers = scratch.keep(offers)
                 notes = [partial(writer.note_used_offers, job, offers, warehouse) for job in noting]
                 run_together(warehouse.spark, [partial(self.add_offers, group, offers), *notes])

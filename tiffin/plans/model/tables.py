@@ -13,7 +13,7 @@ from tiffin.functions.money import AMOUNT
 from tiffin.operators.constraints import Rule, not_negative, not_null, within
 from tiffin.plans.records.deliveries import BEST_RATE, UNRATED
 from tiffin.plans.records.orders import FIRST_YEAR, LAST_YEAR
-from tiffin.storage.tables import TableSpec
+from tiffin.storage.tables import LOAD_NO, TableSpec
 
 _VALIDITY = {"active_from": "timestamp_ntz", "active_to": "timestamp_ntz"}
 
@@ -26,11 +26,16 @@ def _model_table(
     references: Mapping[str, TableSpec] | None = None,
     by_month: bool = False,
 ) -> TableSpec:
-    """A table with a surrogate ``id``, a column for each reference, and no nulls."""
+    """A table with a surrogate ``id``, a column for each reference, and no nulls.
+
+    A reference only ever gets its value by a lookup in the stored parent, which never loses a row,
+    so it is sound exactly if that lookup found something.
+    """
     references = references or {}
     month = {"order_month": "date"} if by_month else {}
-    columns = {"id": "bigint", **dict.fromkeys(references, "bigint"), **columns, **month}
-    rules = (*not_null(*columns), *checks)
+    found = (Rule(column, "reference", f"{column} IS NULL") for column in references)
+    rules = (*not_null("id", *columns, *month), *found, *checks)
+    columns = {"id": "bigint", **dict.fromkeys(references, "bigint"), **columns, **LOAD_NO, **month}
     return TableSpec("model", name, columns, key, next(iter(month), None), rules, references)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup
-from tiffin.operators.resolve import Parent, ready, resolve, waiting
+from tiffin.operators.resolve import Parent, ready, waiting
 from tiffin.plans.model.jobs import ModelJob
 from tiffin.sources.feeds import Feeds
 from tiffin.storage.scratch import checkpoint
@@ -70,7 +70,7 @@ class StoredModel(Model):
 
 
 class DerivedModel(Model):
-    """What a load of the whole feeds would store, as lazy plans that write no tables.
+    """What a load of the whole feeds would store, as plans that write no tables.
 
     It suits a one-off report. Natural keys serve as ids, and facts keep all their order's columns.
     """
@@ -104,7 +104,9 @@ class DerivedModel(Model):
             implied = [parent for parent in job.parents if parent.intake is job.intake]
             others = [parent for parent in job.parents if parent not in implied]
             ids = {each.id_column: F.col(each.key[0]) for each in (job, *implied)}
-            offers = job.intake.all_offers(self._feeds).withColumns(ids)
+            offers = job.intake.all_offers(self._feeds)
+            # An offer with items is read twice, and should not be parsed twice.
+            offers = (checkpoint(offers) if job.item else offers).withColumns(ids)
             parents = [_as_parent(parent, self.rows(parent)) for parent in others]
-            self._routed[job] = job.finish(resolve(offers, parents))
+            self._routed[job] = job.finish(job.link(offers, parents))
         return self._routed[job]

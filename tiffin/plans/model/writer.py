@@ -6,46 +6,79 @@ Each step tolerates repetition, so a run that stopped anywhere is finished by st
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.operators.constraints import ConstraintError, enforce
+from tiffin.operators.joins import lookup
 from tiffin.operators.keys import arrival_id, clashing_ids, rehash_ids
 from tiffin.operators.merge import new_keys_only
-from tiffin.operators.resolve import ready, resolve, waiting
+from tiffin.operators.resolve import ready, waiting
+from tiffin.operators.rows import union_all
+from tiffin.operators.versions import last_per_key
 from tiffin.plans.model.jobs import ModelJob
 from tiffin.plans.model.views import StoredModel
 from tiffin.storage.scratch import Scratch
-from tiffin.storage.sinks import append_new
+from tiffin.storage.sinks import append_new, upsert_into
 from tiffin.storage.warehouse import Warehouse
 
 
 def add_offers(job: ModelJob, offers: DataFrame | None, warehouse: Warehouse) -> None:
     """Load what can be loaded of the new offers, if any, and of those left waiting before."""
+    if not job.parents:
+        if offers is not None:
+            store(job, route(job, offers, warehouse), warehouse)
+        return
     pending = warehouse.table(job.pending)
-    earlier = pending.read().drop("missing") if pending.has_files() else None
-    parents = [warehouse.table(parent.table) for parent in job.parents]
-    parent_loads = [parent.load_no for parent in parents]
-    # Without new offers, trying again can only help if a parent table has changed since.
-    if offers is None and (earlier is None or pending.notes["parent_loads"] == parent_loads):
+    parents = {parent.entity: warehouse.table(parent.table) for parent in job.parents}
+    parent_loads = {entity: table.load_no for entity, table in parents.items()}
+    tried_with = pending.notes.get("parent_loads", {})
+    if offers is None and (tried_with == parent_loads or not pending.has_files()):
         return
     with Scratch(warehouse.spark) as scratch:
-        if offers is None:
-            offers = earlier
-        elif earlier is not None:
-            offers = job.intake.earliest(earlier.unionByName(offers.select(*job.offer_columns)))
-            if any(parent.is_large() for parent in parents):
-                offers = scratch.keep(offers)
+        outcomes = []
+        if pending.has_files():
+            retried = scratch.keep(_worth_retrying(job, offers, tried_with, warehouse))
+            again = job.reoffer(retried)
+            if offers is not None:
+                again = job.intake.earliest(again.unionByName(offers.select(*again.columns)))
+            is_large = any(table.is_large() for table in parents.values())
+            offers = scratch.keep(again) if is_large else again
+            # A retried row leaves the table, unless it turns out to be waiting still.
+            outcomes.append(retried)
         routed = scratch.keep(route(job, offers, warehouse))
         store(job, ready(routed), warehouse)
-        if job.parents:
-            pending.replace(waiting(routed), parent_loads=parent_loads)
+        outcomes.append(waiting(routed).select(*job.pending.columns))
+        latest = last_per_key(union_all(outcomes), job.pending.key, ["missing"])
+        upsert_into(pending, latest, keep_if="missing IS NOT NULL")
+    if tried_with != parent_loads:
+        pending.note(parent_loads=parent_loads)
+
+
+def _worth_retrying(
+    job: ModelJob, offers: DataFrame | None, tried_with: Mapping[str, int], warehouse: Warehouse
+) -> DataFrame:
+    """The waiting rows whose missing parent has just been loaded, or that are offered again."""
+    rows, subject = warehouse.table(job.pending).read(), list(job.intake.subject)
+    causes = [] if offers is None else [offers]
+    for parent in job.parents:
+        table = warehouse.table(parent.table)
+        if table.load_no != (tried := tried_with.get(parent.entity)):
+            arrived = table.read(after_load=tried or 0).select(*parent.table.key).toDF(*parent.key)
+            wanting = rows.where(F.col("missing") == parent.entity)
+            causes.append(lookup(wanting, arrived, parent.key, "left_semi"))
+    concerned = union_all(cause.select(*subject) for cause in causes)
+    return rows.join(concerned, subject, "left_semi").drop("missing")
 
 
 def route(job: ModelJob, offers: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The offers with a new key, each with its own id and its parents' ids or what is missing."""
     offers = _not_superseded(job, offers, warehouse)
-    parents = [StoredModel(warehouse).parent(parent, offers) for parent in job.parents]
-    rows = job.finish(resolve(offers, parents))
+    children = job.itemised(offers)
+    parents = [StoredModel(warehouse).parent(parent, children) for parent in job.parents]
+    rows = job.finish(job.link(offers, parents))
     table = warehouse.table(job.table)
     if table.has_files():
         key = job.view_names(job.table.key)
@@ -61,25 +94,17 @@ def route(job: ModelJob, offers: DataFrame, warehouse: Warehouse) -> DataFrame:
 def store(job: ModelJob, routed: DataFrame, warehouse: Warehouse) -> None:
     """Append the rows, unless one of them breaks a rule, a unique key or a reference."""
     spec, table = job.table, warehouse.table(job.table)
-    rows = routed.selectExpr(*job.view_names(spec.columns)).toDF(*spec.columns)
-    parents = {
-        column: warehouse.table(parent).read_for(rows.selectExpr(f"{column} AS id"))
-        for column, parent in spec.references.items()
-    }
+    rows = routed.selectExpr(*job.view_names(job.content)).toDF(*job.content)
 
-    def check(new: DataFrame) -> int:
-        taken = {"id": table.read_for(new.select("id"))}
-        return enforce(spec.name, new, spec.rules, spec.key, taken, parents)
+    def check(new: DataFrame) -> None:
+        enforce(spec.name, new, spec.rules, spec.key, {"id": table.read_for(new.select("id"))})
 
     try:
-        count = check(rows)
+        table.append(rows, check)
     except ConstraintError as error:
         if set(error.violations) != {"id_unique"}:
             raise
-        rows = rehash_ids(rows, clashing_ids(rows, table.read()), spec.key)
-        count = check(rows)
-    if count:
-        table.append(rows)
+        table.append(rehash_ids(rows, clashing_ids(rows, table.read()), spec.key), check)
 
 
 def note_used_offers(job: ModelJob, offers: DataFrame, warehouse: Warehouse) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tiffin.operators.rows import labelled_union
 from tiffin.plans.staging import corrections, documents, gate, replicas, snapshots, systems
 from tiffin.sources.feeds import DELIVERY_FEED, Feeds, read_feed
+from tiffin.storage.scratch import checkpoint
 from tiffin.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -91,7 +92,7 @@ def load_delivery_system(
 ) -> DataFrame:
     """Refresh both snapshots as of ``cutoff`` and then from all pulls, and report on each run."""
     feeds, warehouse = Feeds.from_folder(spark, source), Warehouse.fresh(spark)
-    first = systems.stage_delivery_system(feeds, warehouse, as_of=cutoff)
+    first = checkpoint(systems.stage_delivery_system(feeds, warehouse, as_of=cutoff))
     return labelled_union("run_no", {1: first, 2: systems.stage_delivery_system(feeds, warehouse)})
 
 

@@ -13,6 +13,7 @@ from tiffin.plans.model.jobs import DELIVERY_FACTS, SALES_FACTS
 from tiffin.plans.warehouse.drill import load_and_stop
 from tiffin.plans.warehouse.load import load_warehouse
 from tiffin.sources.feeds import Feeds
+from tiffin.storage.scratch import checkpoint
 from tiffin.storage.warehouse import Warehouse
 
 
@@ -39,5 +40,5 @@ def warehouse_incremental_restart(
         if run_no == interrupted_run:
             load_and_stop(visible, warehouse, [SALES_FACTS.name, DELIVERY_FACTS.name])
         load_warehouse(visible, warehouse)
-        totals[run_no] = control_totals(warehouse)
+        totals[run_no] = checkpoint(control_totals(warehouse))
     return labelled_union("run_no", totals)

@@ -52,6 +52,16 @@ class Location:
         prefix = f",{children[0].getParent().toString()}/"
         return sorted(f",{listing[1:-1]}".split(prefix)[1:])
 
+    def files(self) -> list[str]:
+        """The data files in this Parquet folder and its partitions, relative to it."""
+        found = []
+        for name in self.names():
+            if "=" in name:
+                found += [f"{name}/{inner}" for inner in (self / name).files()]
+            elif not name.startswith(("_", ".")):
+                found.append(name)
+        return found
+
     def size(self) -> int:
         """The bytes stored under this location."""
         system, path = self.hadoop()
@@ -85,6 +95,12 @@ class Location:
         if system.exists(final) or not system.rename(path, final):
             raise ConcurrentWriteError(f"{target.path} was written by someone else")
 
+    def move_to(self, target: Location) -> None:
+        """Like ``publish_as``, into a folder that need not exist yet."""
+        system, final = target.hadoop()
+        system.mkdirs(final.getParent())
+        self.publish_as(target)
+
 
 class StateFile:
     """A small JSON document whose every revision is a new, numbered file.

@@ -6,11 +6,12 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.operators.constraints import enforce
-from tiffin.operators.merge import new_keys_only, upsert
+from tiffin.operators.merge import effective_changes, new_keys_only, upsert
 from tiffin.storage.scratch import Scratch
-from tiffin.storage.tables import Table, TableSpec
+from tiffin.storage.tables import FILE, LOAD_NO, Table, TableSpec
 
 
 @contextmanager
@@ -41,29 +42,34 @@ def upsert_into(
 ) -> None:
     """Merge ``batch``, which has one row per key, into the table.
 
-    Only the partitions that hold one of its keys are rewritten, so a batch of new keys is a plain
-    append. ``update`` and ``version`` are those of :func:`~tiffin.operators.merge.upsert`; merged
-    rows that fail the SQL condition ``keep_if`` leave the table.
+    Rows that change nothing are dropped first, so a replay writes no data. Only the files that hold
+    a changed row are then rewritten, and a batch of new keys is a plain append. ``update`` and
+    ``version`` are those of :func:`~tiffin.operators.merge.upsert`; incoming rows that fail the SQL
+    condition ``keep_if`` take their key out of the table.
     """
-    with _prepared(table, batch) as rows:
-        if touched := _partitions_holding(table, rows):
-            rows = upsert(table.read(touched), rows, table.spec.key, update=update, version=version)
-        table.replace_partitions(rows.where(keep_if), touched)
+    if not table.has_files():
+        table.append(table.conform(batch).where(keep_if))
+        return
+    key = table.spec.key
+    update = update or [name for name in table.spec.columns if name not in key]
+    with _prepared(table, batch) as rows, Scratch(table.spark) as scratch:
+        stored = table.read_for(rows.select(key[0]), with_file=True)
+        compared = [name for name in update if name not in LOAD_NO]
+        pairs = effective_changes(stored, rows, key, compared, version)
+        found = pairs.select("new.*", f"old.{FILE}").where(f"({keep_if}) OR {FILE} IS NOT NULL")
+        changes = scratch.keep(found)
+        count, files = changes.agg(F.count("*"), F.collect_set(FILE)).first()
+        if files:
+            changes = changes.withColumn(FILE, F.lit(None).cast("string"))
+            merged = upsert(table.read_files(files), changes, key, update=[*update, FILE])
+            table.replace_files(files, merged.where(keep_if))
+        elif count:
+            table.append(changes)
 
 
 @contextmanager
 def _prepared(table: Table, batch: DataFrame) -> Iterator[DataFrame]:
     """Narrowing a large table reads the batch several times, so it is then computed beforehand."""
-    rows = table.spec.conform(batch)
+    rows = table.conform(batch)
     with Scratch(table.spark) as scratch:
         yield scratch.keep(rows) if table.is_large() else rows
-
-
-def _partitions_holding(table: Table, batch: DataFrame) -> set[str | None]:
-    """The partitions with a key of ``batch``; ``None`` stands for an unpartitioned table."""
-    if not table.has_files():
-        return set()
-    key = table.spec.key
-    matched = table.read_for(batch.select(key[0])).join(batch, list(key), "left_semi")
-    partitions = matched.selectExpr(f"string({table.spec.partition_by or 'NULL'})").distinct()
-    return {partition for (partition,) in partitions.collect()}

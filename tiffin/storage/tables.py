@@ -1,8 +1,8 @@
-"""Parquet tables that change by whole loads.
+"""Tables as plain, partitioned Parquet folders: any reader of the folder sees exactly the table.
 
-Every load is written to a new folder, and a state file then lists the folders that make up the
-table. No file is ever overwritten or removed: a failed load leaves the table as it was, and a load
-may read the very rows that it replaces. A table has one writer at a time.
+A load is written aside and then moved in, so a failed one leaves the table as it was, and a load
+may read the very rows that it replaces. A table has one writer at a time. There is no isolation: a
+result that must outlast a later load has to be stored first.
 """
 
 from __future__ import annotations
@@ -11,20 +11,30 @@ from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
-from typing import Any, NamedTuple
-from uuid import uuid4
+from math import ceil
+from posixpath import dirname
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.functions.times import month_start
 from tiffin.operators.constraints import Rule
 from tiffin.operators.joins import narrow_to_keys
-from tiffin.storage.files import Location, StateFile
+from tiffin.storage.files import Location
+from tiffin.storage.swap import PIECE, Swap
 
 # Up to this size, joining a whole table is cheaper than working out which part of it is needed.
 LARGE_TABLE_BYTES = 256 * 2**20
-# Below this size, what a load wrote to a partition is worth merging with its like.
-SMALL_LOAD_BYTES = 8 * 2**30
+# The most rows in a file, and so the most that the change of one row can cause to be rewritten.
+FILE_ROWS = 500_000
+# A table with this column has it filled with the number of the load that wrote the row.
+LOAD_NO = {"load_no": "bigint"}
+# The column in which ``Table.read_for`` can name the file that holds a row.
+FILE = "file_"
+
+# Bloom filters on a key, exact enough for a lookup of a few thousand values to skip most files.
+_BLOOM_FILTER = {"enabled": "true", "fpp": "0.00001", "adaptive.enabled": "true"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,7 +42,8 @@ class TableSpec:
     """What a table holds: its columns and their types, key, partitioning and constraints.
 
     With ``month_of``, the partition column is filled with the first day of that column's month.
-    ``shards`` divides each partition among that many writers even while it is of moderate size.
+    ``shards`` divides what a load writes to a partition among that many files even while it is of
+    moderate size, so that a later change rewrites only a share of it.
     """
 
     layer: str
@@ -57,129 +68,161 @@ class TableSpec:
         return rows.selectExpr(*casts)
 
 
-class _Part(NamedTuple):
-    """What one load wrote to one partition."""
-
-    folder: str
-    load_no: int
-    partition: str | None
-    size: int
-
-
 class Table:
-    """A stored table. Until its first load creates it, it reads as empty."""
+    """The table in ``<warehouse>/<layer>/<name>``. Until its first load, it reads as empty."""
 
-    def __init__(self, spec: TableSpec, location: Location) -> None:
+    def __init__(self, spec: TableSpec, warehouse: Location, read_only: bool = False) -> None:
         self.spec = spec
-        self.spark = location.spark
-        self._location = location
-        self._state = StateFile(location / "_state")
-        # Written folders never change, so their listing can serve the next read as well.
-        self._read = lru_cache(maxsize=1)(self._open)
-
-    def _parts(self) -> list[_Part]:
-        return [_Part(*part) for part in self._state.read()[1].get("parts", [])]
+        self.spark = warehouse.spark
+        self.location = warehouse / spec.layer / spec.name
+        self._swap = Swap(warehouse, f"{spec.layer}/{spec.name}", read_only)
+        # The folder changes only with a load, so its listing can serve until the next one.
+        self._size_after = lru_cache(maxsize=1)(lambda load_no: self._measure())
+        self._rows_after = lru_cache(maxsize=1)(lambda load_no: self._open())
 
     @property
     def load_no(self) -> int:
         """The number of the last load that changed anything, counted from 1."""
-        return self._state.read()[0]
+        return self._swap.progress()[0]
 
     @property
     def notes(self) -> dict[str, Any]:
         """The facts that loads saved together with their rows."""
-        return self._state.read()[1].get("notes", {})
+        return self._swap.progress()[1]
 
     def has_files(self) -> bool:
-        return bool(self._parts())
+        return self._size_after(self.load_no) > 0
 
     def is_large(self) -> bool:
-        return sum(part.size for part in self._parts()) > LARGE_TABLE_BYTES
+        return self._size_after(self.load_no) > LARGE_TABLE_BYTES
 
-    def partitions(self, after_load: int = 0) -> set[str]:
-        """The partitions that received rows after the given load, as text."""
-        return {p.partition for p in self._parts() if p.partition and p.load_no > after_load}
+    def read(self, after_load: int = 0) -> DataFrame:
+        """The table or, if it has ``LOAD_NO``, the rows written after the given load."""
+        rows = self._rows_after(self.load_no)
+        return rows.where(f"load_no > {after_load:d}") if after_load else rows
 
-    def read(self, partitions: Collection[str] | None = None, after_load: int = 0) -> DataFrame:
-        """The table as it is now, or some of its partitions, or what its later loads wrote.
-
-        A later load may hold old rows that it rewrote. Loads made after this call do not show.
-        """
-        parts = [part for part in self._parts() if part.load_no > after_load]
-        return self._read(*(p for p in parts if partitions is None or p.partition in partitions))
-
-    def read_for(self, keys: DataFrame) -> DataFrame:
+    def read_for(self, keys: DataFrame, with_file: bool = False) -> DataFrame:
         """At least the rows that match ``keys``, whose one column is named as in the table.
 
         A small batch can then be joined to a large table without shuffling the table.
         """
-        return narrow_to_keys(self.read(), keys) if self.is_large() else self.read()
+        rows = self._with_file(self.read()) if with_file else self.read()
+        return narrow_to_keys(rows, keys) if self.is_large() else rows
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some files, each with its ``FILE``."""
+        return self._with_file(self._parquet(*(self.location / name for name in files)))
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows as the next load would store them."""
+        if "load_no" in self.spec.columns:
+            rows = rows.withColumn("load_no", F.lit(self.load_no + 1))
+        return self.spec.conform(rows)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._load(rows, lambda part: True, notes)
+    def append(
+        self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None, **notes: Any
+    ) -> None:
+        """Add rows. ``check`` sees them as written, and keeps them out of the table by raising."""
+        self._load(self._in_shards(self.conform(rows)), [], notes, check)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        self._load(rows, lambda part: False, notes)
+        self._load(self._in_shards(self.conform(rows)), self._files(), notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Empty the given partitions and add ``rows``, in one step."""
-        self._load(rows, lambda part: part.partition not in partitions, {})
-
-    def compact(self) -> None:
-        """Merge the small loads of each partition into one; large ones are left as they are."""
-        small = [part for part in self._parts() if part.size < SMALL_LOAD_BYTES]
-        per_partition = Counter(part.partition for part in small)
-        if merged := [part for part in small if per_partition[part.partition] > 1]:
-            rows = self._read(*merged)
-            rows = rows if self.spec.partition_by else rows.hint("rebalance")
-            self._load(rows, lambda part: part not in merged, {})
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of past loads that hold nothing current, for a retention job to expire."""
-        last_load, current = self.load_no, {part.folder for part in self._parts()}
-        loads_in_use = {folder.partition("/")[0] for folder in current}
-        unused = []
-        for load in self._location.names():
-            if load in loads_in_use:
-                unused += [name for name in self._partition_folders(load) if name not in current]
-            elif load.startswith("load=") and _number_of(load) <= last_load:
-                unused.append(load)
-        return [(self._location / folder).path for folder in unused]
-
-    def _open(self, *parts: _Part) -> DataFrame:
-        if not parts:
-            nulls = (f"cast(NULL AS {kind}) `{name}`" for name, kind in self.spec.columns.items())
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self._location.path)
-        return reader.parquet(*((self._location / part.folder).path for part in parts)).drop("load")
-
-    def _load(self, rows: DataFrame, stays: Callable[[_Part], bool], notes: dict[str, Any]) -> None:
-        last_load, state = self._state.read()
-        before = [_Part(*part) for part in state.get("parts", [])]
-        parts = [*filter(stays, before), *self._write(self.spec.conform(rows), last_load + 1)]
-        if parts != before or notes or not last_load:
-            notes = state.get("notes", {}) | notes
-            self._state.write(last_load + 1, {"parts": parts, "notes": notes})
-
-    def _write(self, rows: DataFrame, load_no: int) -> list[_Part]:
-        name = f"load={load_no:010d}_{uuid4().hex[:8]}"
-        folder, column = self._location / name, self.spec.partition_by
-        if column is None:
-            rows.write.parquet(folder.path)
-            return [_Part(name, load_no, None, folder.size())]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        shard = f"pmod(xxhash64({self.spec.key[0]}), {self.spec.shards}) AS _shard"
-        balanced = rows.selectExpr("*", shard).hint("rebalance", column, "_shard").drop("_shard")
-        balanced.write.partitionBy(column).parquet(folder.path)
-        return [
-            _Part(each, load_no, each.rpartition("=")[2], (self._location / each).size())
-            for each in self._partition_folders(name)
-        ]
-
-    def _partition_folders(self, load: str) -> list[str]:
-        names = (self._location / load).names()
-        return [f"{load}/{name}" for name in names if name.startswith(f"{self.spec.partition_by}=")]
-
-
-def _number_of(load_folder: str) -> int:
-    return int(load_folder.removeprefix("load=").partition("_")[0])
+        """Empty the given partitions and add ``rows``."""
+        folders = tuple(f"{self.spec.partition_by}={partition}/" for partition in partitions)
+        files = [name for name in self._files() if name.startswith(folders)]
+        self._load(self._in_shards(self.conform(rows)), files, {})
+
+    def replace_files(self, files: Collection[str], rows: DataFrame) -> None:
+        """Put ``rows`` in place of some files. They have a ``FILE``, which is null if they changed.
+
+        What remains of a file stays a file of its own. Rows that have stopped changing are thus
+        never mixed with those that still do, and are not rewritten with them.
+        """
+        piece = F.coalesce(F.md5(FILE), self._shard().cast("string"))
+        self._load(self._balanced(rows.withColumn(PIECE, piece).drop(FILE)), files, {})
+
+    def note(self, **notes: Any) -> None:
+        """Save facts without changing a row."""
+        with self._swap.draft() as draft:
+            self._swap.publish(draft, [], notes)
+
+    def compact(self) -> int:
+        """Merge the files that are less than half full, and return their number.
+
+        Rows are laid out by key, with a Bloom filter, so that looking up a few keys skips nearly
+        everything. In a table with ``month_of`` they go by that time, as updates come for recent
+        rows.
+        """
+        if not self.has_files():
+            return 0
+        sizes = self._with_file(self.read()).groupBy(FILE).count()
+        small = dict(sizes.where(F.col("count") < FILE_ROWS / 2).collect())
+        per_partition = Counter(map(dirname, small))
+        small = {name: rows for name, rows in small.items() if per_partition[dirname(name)] > 1}
+        if not small:
+            return 0
+        order = [*self._partitioning, self.spec.month_of or self.spec.key[0]]
+        parts = ceil(sum(small.values()) / FILE_ROWS)
+        rows = self.read_files(small).drop(FILE).repartitionByRange(parts, *order)
+        key = self.spec.key[0]
+        bloom = {f"parquet.bloom.filter.{name}#{key}": to for name, to in _BLOOM_FILTER.items()}
+        self._load(rows.withColumn(PIECE, F.lit(0)), small, {}, **bloom)
+        return len(small)
+
+    @property
+    def _partitioning(self) -> list[str]:
+        return [self.spec.partition_by] if self.spec.partition_by else []
+
+    def _files(self) -> list[str]:
+        return self.location.files() if self.has_files() else []
+
+    def _measure(self) -> int:
+        return self.location.size() if self.location.exists() else 0
+
+    def _open(self) -> DataFrame:
+        if self.has_files():
+            return self._parquet(self.location)
+        nulls = (f"cast(NULL AS {kind}) `{name}`" for name, kind in self.spec.columns.items())
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+    def _parquet(self, *places: Location) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.location.path)
+        return reader.parquet(*(place.path for place in places))
+
+    def _with_file(self, rows: DataFrame) -> DataFrame:
+        depth = len(self._partitioning) + 1
+        return rows.withColumn(FILE, F.substring_index("_metadata.file_path", "/", -depth))
+
+    def _shard(self) -> Column:
+        if self.spec.shards == 1:
+            return F.lit(0)
+        return F.pmod(F.xxhash64(self.spec.key[0]), F.lit(self.spec.shards))
+
+    def _in_shards(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(PIECE, self._shard())
+        return self._balanced(rows) if self._partitioning or self.spec.shards > 1 else rows
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small piece one file and spreads a large one over many tasks."""
+        return rows.hint("rebalance", *self._partitioning, PIECE)
+
+    def _load(
+        self,
+        rows: DataFrame,
+        superseded: Collection[str],
+        notes: dict[str, Any],
+        check: Callable[[DataFrame], object] | None = None,
+        **options: str,
+    ) -> None:
+        folders = [*self._partitioning, PIECE]
+        writer = rows.sortWithinPartitions(*folders, self.spec.key[0]).write.partitionBy(*folders)
+        with self._swap.draft() as draft:
+            new = draft / "new"
+            writer.options(maxRecordsPerFile=FILE_ROWS, **options).parquet(new.path)
+            wrote = any("=" in name for name in new.names())
+            if wrote and check:
+                check(self.spark.read.schema(self.spec.schema).parquet(new.path).drop(PIECE))
+            if wrote or superseded or notes or not self.load_no:
+                self._swap.publish(draft, superseded, notes)

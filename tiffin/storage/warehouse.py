@@ -14,10 +14,13 @@ from tiffin.storage.tables import Table, TableSpec
 class Warehouse:
     """A handle on ``<path>/<layer>/<table>`` and ``<path>/cursors/<job>``.
 
-    All progress is in those folders, so a new process carries on where the last one ended.
+    ``<path>/loads`` is where loads are prepared and counted, and ``<path>/history`` keeps the files
+    that they superseded. A new process carries on where the last one ended. A ``read_only`` handle
+    never finishes another process's load; it raises an error if it meets one half done.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, read_only: bool = False) -> None:
+        self._read_only = read_only
         self.spark = spark
         self.location = Location(spark, path)
         self._tables: dict[str, Table] = {}
@@ -29,7 +32,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         folder = f"{spec.layer}/{spec.name}"
-        return self._tables.setdefault(folder, Table(spec, self.location / folder))
+        return self._tables.setdefault(folder, Table(spec, self.location, self._read_only))
 
     def cursor(self, job: str, start: Position) -> Cursor:
         return Cursor(self.location, job, start)
