@@ -17,7 +17,7 @@ from tiffin.plans.model.loader import load_model
 from tiffin.plans.model.views import StoredModel
 from tiffin.plans.records.quarantine import PAYMENT_QUARANTINE
 from tiffin.plans.staging.replicas import EVENTS
-from tiffin.sources.feeds import BONUS_OUTBOX
+from tiffin.sources.feeds import BONUS_OUTBOX, DELIVERY_FEED
 from tiffin.streaming import ingest, modelling, monitors
 from tiffin.streaming.inbox import Inbox
 from tiffin.streaming.job import StreamJob
@@ -28,9 +28,11 @@ def inbox(spark, tmp_path) -> Inbox:
     return Inbox(spark, str(tmp_path / "inbox"))
 
 
-@pytest.fixture
-def run(sample, inbox, warehouse):
+@pytest.fixture(params=["small", "large"])
+def run(request, sample, inbox, warehouse):
     """Deliver the rows added since the last call, and run the job until it has loaded them."""
+    if request.param == "large":
+        request.getfixturevalue("large_tables")
 
     def deliver_and_run(job: StreamJob) -> None:
         for feed in job.feeds:
@@ -93,6 +95,24 @@ def test_a_delivery_sent_again_months_later_is_not_emitted_again(sample, run, wa
     assert tuples(emitted, "delivery_id", "rate") == [("again", 4), ("late", 2)]
 
 
+def test_a_backlog_loads_in_several_batches_of_whole_pulls(sample, inbox, warehouse):
+    batches = []
+
+    def note_and_load(batch, warehouse):
+        batches.append(values(batch[DELIVERY_FEED], "day(pulled_at)"))
+        ingest.DELIVERY_DEDUP.load_batch(batch, warehouse)
+
+    for day in (1, 2, 3):
+        for key, rate in (("shared", 0), (f"own{day}", 5), ("shared", day)):
+            sample.delivery(key, pull=f"2024-02-0{day}", rate=rate)
+        inbox.deliver(DELIVERY_FEED, sample.take(DELIVERY_FEED).repartitionByRange(3, "record_id"))
+    job = replace(ingest.DELIVERY_DEDUP, load_batch=note_and_load, max_files=2)
+    job.start(inbox, warehouse).awaitTermination()
+    assert batches == [[1] * 3, [2] * 3, [3] * 3]
+    emitted = tuples(warehouse.table(ingest.UNIQUE_DELIVERIES).read(), "delivery_id", "rate")
+    assert emitted == [("own1", 5), ("own2", 5), ("own3", 5), ("shared", 1)]
+
+
 def test_an_order_is_loaded_when_its_parents_catch_up(sample, run, warehouse):
     def states() -> list[tuple]:
         run(modelling.LATE_PARENTS)

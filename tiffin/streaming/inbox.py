@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.sources.feeds import Feed
 from tiffin.storage.files import Location
@@ -13,8 +15,9 @@ from tiffin.storage.files import Location
 class Inbox:
     """``<path>/<feed name>/`` receives drops: folders of Parquet files that appear all at once.
 
-    A drop may have any number of files, so a pull can be kept whole without being one file. This
-    needs a file system that renames folders in one step.
+    Drops are named ``drop-1``, ``drop-2`` and so on. One may have any number of files, so a pull
+    can be kept whole without being one file. This needs a file system that renames folders in one
+    step.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -28,14 +31,31 @@ class Inbox:
 
     def accept(self, feed: Feed, written: Location) -> None:
         """Make a finished folder of Parquet files the feed's next drop."""
-        written.publish_as(self._folder(feed) / f"drop-{uuid4().hex}")
+        written.publish_as(self._drop(feed, max(self._numbers(feed), default=0) + 1))
 
-    def stream(self, feed: Feed, max_files: int | None = None) -> DataFrame:
-        """The feed as a stream. Without ``max_files``, a batch is all the drops that are new."""
+    def stream(self, feed: Feed, max_files: int) -> DataFrame:
+        """The feed as a stream of batches of at most ``max_files`` files, oldest first."""
         reader = self._location.spark.readStream.schema(feed.schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.option("recursiveFileLookup", True).parquet(self._folder(feed).path)
+        reader = reader.options(maxFilesPerTrigger=max_files, recursiveFileLookup=True)
+        return reader.parquet(self._folder(feed).path)
+
+    def arrivals(self, feed: Feed, max_files: int) -> DataFrame:
+        """The same stream, with only the number of the ``drop`` that each row came in."""
+        number = F.regexp_extract("_metadata.file_path", r".*/drop-(\d+)/", 1).cast("long")
+        return self.stream(feed, max_files).select(number.alias("drop"))
+
+    def read_drops(self, feed: Feed, after: int, up_to: int) -> DataFrame:
+        """The rows of all drops with a number in the given range."""
+        spark = self._location.spark
+        drops = [self._drop(feed, n).path for n in self._numbers(feed) if after < n <= up_to]
+        return spark.read.schema(feed.schema).option("recursiveFileLookup", True).parquet(*drops)
+
+    def _numbers(self, feed: Feed) -> list[int]:
+        names = (re.fullmatch(r"drop-(\d+)", name) for name in self._folder(feed).names())
+        return [int(name[1]) for name in names if name]
+
+    def _drop(self, feed: Feed, number: int) -> Location:
+        return self._folder(feed) / f"drop-{number}"
 
     def _folder(self, feed: Feed) -> Location:
         folder = self._location / feed.name

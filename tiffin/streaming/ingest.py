@@ -12,7 +12,7 @@ from tiffin.sources.feeds import BONUS_OUTBOX, DELIVERY_FEED, ORDER_DOCS, VERSIO
 from tiffin.storage.sinks import append_new, upsert_into
 from tiffin.storage.tables import TableSpec
 from tiffin.storage.warehouse import Warehouse
-from tiffin.streaming.job import BOUNDED_BATCH_FILES, StreamJob
+from tiffin.streaming.job import StreamJob
 
 CURRENT_ORDERS = TableSpec(
     "staging",
@@ -30,6 +30,7 @@ CURRENT_ORDERS = TableSpec(
     key=("object_id",),
     partition_by="update_month",
     month_of="update_ts",
+    shards=3,
 )
 UNIQUE_DELIVERIES = TableSpec(
     "staging",
@@ -73,6 +74,8 @@ def _emit_new_deliveries(batch: Feeds, warehouse: Warehouse) -> None:
     )
 
 
-OUTBOX_INGEST = StreamJob("outbox_ingest", (BONUS_OUTBOX,), _stage_events, BOUNDED_BATCH_FILES)
-ORDER_UPSERT = StreamJob("order_upsert", (ORDER_DOCS,), _upsert_orders, BOUNDED_BATCH_FILES)
-DELIVERY_DEDUP = StreamJob("delivery_dedup", (DELIVERY_FEED,), _emit_new_deliveries)
+OUTBOX_INGEST = StreamJob("outbox_ingest", (BONUS_OUTBOX,), _stage_events)
+ORDER_UPSERT = StreamJob("order_upsert", (ORDER_DOCS,), _upsert_orders)
+DELIVERY_DEDUP = StreamJob(
+    "delivery_dedup", (DELIVERY_FEED,), _emit_new_deliveries, whole_drops=True
+)

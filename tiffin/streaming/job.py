@@ -14,24 +14,23 @@ from tiffin.sources.feeds import Feed, Feeds
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.inbox import Inbox
 
-# The size of a micro-batch for jobs whose result does not depend on the order of arrival.
-BOUNDED_BATCH_FILES = 1_000
-
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming load. ``load_batch`` must tolerate getting the same batch twice.
+    """A streaming load in batches of ``max_files`` files per feed, however long the backlog is.
 
-    A job that keeps the first version of something needs its drops whole and in order, and so
-    leaves ``max_files`` unset. With ``aggregate``, a streaming aggregation runs on the feed, and a
-    batch holds the groups that have changed.
+    ``load_batch`` must tolerate getting the same batch twice. A job that keeps the first version of
+    something sets ``whole_drops``: its batches then come in the order of the drops, and one that
+    would end inside a drop takes the rest of it too. With ``aggregate``, a streaming aggregation
+    runs on the feed, and a batch holds the groups that have changed.
     """
 
     name: str
     feeds: tuple[Feed, ...]
     load_batch: Callable[[Feeds, Warehouse], None]
-    max_files: int | None = None
+    whole_drops: bool = False
     aggregate: Callable[[DataFrame], DataFrame] | None = None
+    max_files: int = 1_000
 
     def start(self, inbox: Inbox, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Carry on from the progress saved in the warehouse.
@@ -42,6 +41,8 @@ class StreamJob:
         """
 
         def tagged(feed: Feed) -> DataFrame:
+            if self.whole_drops:
+                return inbox.arrivals(feed, self.max_files).toDF(feed.name)
             rows = feed.readable(inbox.stream(feed, self.max_files))
             rows = self.aggregate(rows) if self.aggregate else rows
             return rows.select(F.struct("*").alias(feed.name))
@@ -50,9 +51,26 @@ class StreamJob:
             def rows_of(feed: Feed) -> DataFrame:
                 return batch.where(f"{feed.name} IS NOT NULL").select(f"{feed.name}.*")
 
-            self.load_batch(Feeds(rows_of), warehouse)
+            if self.whole_drops:
+                self._load_drops(batch, inbox, warehouse)
+            else:
+                self.load_batch(Feeds(rows_of), warehouse)
 
         progress = warehouse.location / "streams" / self.name
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = union_all(map(tagged, self.feeds)).writeStream.outputMode("update")
         return writer.foreachBatch(load).trigger(**trigger).start(checkpointLocation=progress.path)
+
+    def _load_drops(self, arrivals: DataFrame, inbox: Inbox, warehouse: Warehouse) -> None:
+        """Load every new drop up to the last one that has a row in ``arrivals``."""
+        cursors = {feed: warehouse.cursor(f"{self.name}.{feed.name}", 0) for feed in self.feeds}
+        reached = arrivals.agg(*(F.zeroifnull(F.max(feed.name)) for feed in self.feeds)).first()
+        last = dict(zip(self.feeds, reached))
+
+        def rows_of(feed: Feed) -> DataFrame:
+            return feed.readable(inbox.read_drops(feed, cursors[feed].position, last[feed]))
+
+        if any(last[feed] > cursor.position for feed, cursor in cursors.items()):
+            self.load_batch(Feeds(rows_of), warehouse)
+        for feed, cursor in cursors.items():
+            cursor.advance(last[feed])

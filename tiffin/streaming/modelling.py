@@ -12,7 +12,7 @@ from tiffin.plans.model.loader import load_batches
 from tiffin.plans.model.views import Model
 from tiffin.sources.feeds import BONUS_OUTBOX, DELIVERY_FEED, DOCUMENT_FEEDS, Feeds
 from tiffin.storage.warehouse import Warehouse
-from tiffin.streaming.job import BOUNDED_BATCH_FILES, StreamJob
+from tiffin.streaming.job import StreamJob
 
 
 def _load_orders(batch: Feeds, warehouse: Warehouse) -> None:
@@ -33,12 +33,10 @@ def _price_deliveries(batch: Feeds, warehouse: Warehouse) -> None:
     catch_up_ledger(warehouse)
 
 
-LATE_PARENTS = StreamJob("late_parents", DOCUMENT_FEEDS, _load_orders)
-SALES_FACTS = StreamJob("sales_facts", (BONUS_OUTBOX,), _load_sales, BOUNDED_BATCH_FILES)
-SETTLEMENT_REFRESH = StreamJob(
-    "settlement_refresh", (BONUS_OUTBOX,), _settle_sales, BOUNDED_BATCH_FILES
-)
-LEDGER_REFRESH = StreamJob("ledger_refresh", (DELIVERY_FEED,), _price_deliveries)
+LATE_PARENTS = StreamJob("late_parents", DOCUMENT_FEEDS, _load_orders, whole_drops=True)
+SALES_FACTS = StreamJob("sales_facts", (BONUS_OUTBOX,), _load_sales)
+SETTLEMENT_REFRESH = StreamJob("settlement_refresh", (BONUS_OUTBOX,), _settle_sales)
+LEDGER_REFRESH = StreamJob("ledger_refresh", (DELIVERY_FEED,), _price_deliveries, whole_drops=True)
 
 
 def order_states(model: Model) -> DataFrame:

@@ -16,9 +16,9 @@ from tiffin.plans.records.orders import CLOSED, final_orders
 from tiffin.plans.records.payments import sum_of_lines, valid_payments
 from tiffin.sources.feeds import BONUS_OUTBOX, DELIVERY_FEED, DELIVERY_LOOKBACK, ORDER_DOCS, Feeds
 from tiffin.storage.sinks import append_new, checked, upsert_into
-from tiffin.storage.tables import TableSpec
+from tiffin.storage.tables import LOAD_NO, TableSpec
 from tiffin.storage.warehouse import Warehouse
-from tiffin.streaming.job import BOUNDED_BATCH_FILES, StreamJob
+from tiffin.streaming.job import StreamJob
 
 DELIVERY_PROMISE = timedelta(minutes=90)
 
@@ -33,7 +33,7 @@ _HOUR = {"hour_start": "timestamp_ntz"}
 COUNTED_PAYMENTS = TableSpec(
     "monitoring",
     "counted_payments",
-    {"event_id": "bigint", **_HOUR, **dict.fromkeys(_TAKINGS, TOTAL), "load_no": "bigint"},
+    {"event_id": "bigint", **_HOUR, **dict.fromkeys(_TAKINGS, TOTAL), **LOAD_NO},
     key=("event_id",),
 )
 HOURLY_TOTALS = TableSpec(
@@ -45,19 +45,24 @@ HOURLY_TOTALS = TableSpec(
 
 _ORDER = {"order_key": "string", "restaurant_key": "string", "order_ts": "timestamp_ntz"}
 WATCHED_ORDERS = TableSpec(
-    "monitoring", "watched_orders", {**_ORDER, "order_status": "string"}, key=("order_key",)
+    "monitoring",
+    "watched_orders",
+    {**_ORDER, "order_status": "string", **LOAD_NO},
+    key=("order_key",),
 )
 WATCHED_DELIVERIES = TableSpec(
     "monitoring",
     "watched_deliveries",
-    {"delivery_key": "string", "order_key": "string", "delivery_ts": "timestamp_ntz"},
+    {"delivery_key": "string", "order_key": "string", "delivery_ts": "timestamp_ntz", **LOAD_NO},
     key=("delivery_key",),
 )
 DELIVERY_FINDINGS = TableSpec(
     "monitoring",
     "undelivered_orders",
-    {**_ORDER, "first_delivery_ts": "timestamp_ntz", "finding": "string"},
+    {**_ORDER, "first_delivery_ts": "timestamp_ntz", "finding": "string", "order_month": "date"},
     key=("order_key",),
+    partition_by="order_month",
+    month_of="order_ts",
 )
 PULL_TALLIES = TableSpec(
     "monitoring",
@@ -78,11 +83,11 @@ def _count_takings(batch: Feeds, warehouse: Warehouse) -> None:
     """
     counted, totals = warehouse.table(COUNTED_PAYMENTS), warehouse.table(HOURLY_TOTALS)
     sums = {name: sum_of_lines(amount) for name, amount in _TAKINGS.items()}
-    stamps = {"hour_start": hour_start("event_ts"), "load_no": F.lit(counted.load_no + 1)}
-    append_new(counted, valid_payments(batch[BONUS_OUTBOX]).withColumns(stamps | sums))
+    hour = {"hour_start": hour_start("event_ts")}
+    append_new(counted, valid_payments(batch[BONUS_OUTBOX]).withColumns(hour | sums))
 
     included = totals.notes.get("includes_load", 0)
-    unadded = counted.read(after_load=included).where(F.col("load_no") > included)
+    unadded = counted.read(after_load=included)
     entries = totals.spec.conform(unadded.withColumn("payments", F.lit(1))).union(totals.read())
     figures = (F.sum(name).alias(name) for name in ("payments", *_TAKINGS))
     totals.replace(entries.groupBy("hour_start").agg(*figures), includes_load=counted.load_no)
@@ -138,8 +143,8 @@ def _store_tallies(changed: Feeds, warehouse: Warehouse) -> None:
         upsert_into(warehouse.table(PULL_TALLIES), tallies)
 
 
-PULL_QUALITY = StreamJob(
-    "pull_quality", (DELIVERY_FEED,), _store_tallies, BOUNDED_BATCH_FILES, aggregate=_tally_pulls
+PULL_QUALITY = StreamJob("pull_quality", (DELIVERY_FEED,), _store_tallies, aggregate=_tally_pulls)
+HOURLY_TAKINGS = StreamJob("hourly_takings", (BONUS_OUTBOX,), _count_takings)
+UNDELIVERED_ORDERS = StreamJob(
+    "undelivered_orders", (ORDER_DOCS, DELIVERY_FEED), _watch_deliveries, whole_drops=True
 )
-HOURLY_TAKINGS = StreamJob("hourly_takings", (BONUS_OUTBOX,), _count_takings, BOUNDED_BATCH_FILES)
-UNDELIVERED_ORDERS = StreamJob("undelivered_orders", (ORDER_DOCS, DELIVERY_FEED), _watch_deliveries)

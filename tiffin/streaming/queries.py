@@ -77,7 +77,7 @@ def stream_hourly_takings(spark: SparkSession, source: str) -> DataFrame:
 def stream_undelivered_orders(spark: SparkSession, source: str) -> DataFrame:
     """The closed orders that were delivered late or not at all, from two matched streams."""
     warehouse = _replayed(spark, source, monitors.UNDELIVERED_ORDERS)
-    return warehouse.table(monitors.DELIVERY_FINDINGS).read()
+    return warehouse.table(monitors.DELIVERY_FINDINGS).read().drop("order_month")
 
 
 def stream_pull_quality(spark: SparkSession, source: str) -> DataFrame:
