@@ -10,7 +10,16 @@ from tiffin.plans.model.views import DerivedModel
 from tiffin.plans.records.deliveries import delivered_orders
 from tiffin.plans.records.orders import final_orders
 from tiffin.plans.records.payments import lines_of, valid_payments
-from tiffin.plans.reports import courier_pay, customers, estimates, finance, loyalty, menus
+from tiffin.plans.reports import (
+    baskets,
+    courier_pay,
+    customers,
+    estimates,
+    finance,
+    loyalty,
+    menus,
+    order_flow,
+)
 from tiffin.sources.feeds import (
     BONUS_OUTBOX,
     DELIVERY_FEED,
@@ -89,6 +98,16 @@ def menu_price_audit(spark: SparkSession, source: str) -> DataFrame:
     return menus.price_audit(Feeds.from_folder(spark, source))
 
 
+def products_bought_together(spark: SparkSession, source: str, min_orders: int = 3) -> DataFrame:
+    """The products that each restaurant's customers order together, and how far beyond chance."""
+    return baskets.bought_together(DerivedModel.from_folder(spark, source), min_orders)
+
+
+def order_status_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every order's path through its statuses, with the time spent in each."""
+    return order_flow.status_history(read_feed(spark, source, ORDER_DOCS))
+
+
 def loyalty_ranks(spark: SparkSession, source: str) -> DataFrame:
     """The rank that each loyalty account has earned by its spending."""
     return loyalty.earned_ranks(Feeds.from_folder(spark, source))
