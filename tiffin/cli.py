@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +20,9 @@ from tiffin.plans.model import published
 from tiffin.plans.model.jobs import ALL_JOBS
 from tiffin.plans.model.loader import load_model
 from tiffin.plans.staging import systems
+from tiffin.plans.staging.readback import load_model_from_staging
 from tiffin.plans.warehouse import catalog
+from tiffin.plans.warehouse.extract import DeliveryApi, Sources, load_from_sources
 from tiffin.plans.warehouse.load import backfill_documents, load_warehouse
 from tiffin.session import build_session
 from tiffin.sources.feeds import Feeds
@@ -53,6 +57,25 @@ def _load(feeds: Feeds, warehouse: Warehouse, batch_size: int | None) -> DataFra
     return control_totals(warehouse)
 
 
+def _load_sources(
+    warehouse: Warehouse,
+    database: str | None,
+    exports: str | None,
+    api: str | None,
+    pull_at: Sequence[datetime],
+    credentials: Path | None,
+    batch_size: int | None,
+) -> DataFrame:
+    """Fetch what is new in the source systems, and load everything from that."""
+    if bool(api) != bool(pull_at):
+        raise SystemExit("--api and --pull-at go together")
+    secrets = json.loads(credentials.read_text()) if credentials else {}
+    pulls = DeliveryApi.at(api, pull_at, secrets.get("api", {})) if api else DeliveryApi()
+    sources = Sources(database, exports, pulls, secrets.get("database", {}))
+    load_from_sources(sources, warehouse, batch_size)
+    return control_totals(warehouse)
+
+
 def _backfill(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     """Load as usual, and also the document versions that surfaced behind the time cursors."""
     backfill_documents(feeds, warehouse)
@@ -64,6 +87,11 @@ def _load_model(feeds: Feeds, warehouse: Warehouse, batch_size: int | None) -> D
     return published.backlog(load_model(feeds, warehouse, batch_size=batch_size), ALL_JOBS)
 
 
+def _model_from_staging(warehouse: Warehouse, batch_size: int | None) -> DataFrame:
+    """Bring the dimensions and facts up to date from the staging tables alone."""
+    return published.backlog(load_model_from_staging(warehouse, batch_size), ALL_JOBS)
+
+
 def _load_marts(warehouse: Warehouse, run_date: date | None) -> DataFrame:
     """Refresh both payout reports from the stored facts."""
     load_marts(warehouse, run_date)
@@ -78,14 +106,15 @@ def _stream(warehouse: Warehouse, job: str, inbox: str, every: str | None) -> No
 
 def _sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run Spark SQL on the warehouse's tables."""
-    catalog.register_views(warehouse)
+    catalog.register_views(Warehouse(warehouse.spark, warehouse.location.path, read_only=True))
     return warehouse.spark.sql(statement)
 
 
 def _compact(warehouse: Warehouse) -> None:
-    """Merge small loads, and print the folders that no table uses any more."""
-    for folder in catalog.compact(warehouse):
-        print(folder)
+    """Merge the small files of every table."""
+    for name, files in catalog.compact(warehouse).items():
+        if files:
+            print(f"{name}: merged {files} files")
 
 
 def _query(spark: SparkSession, query: str, source: str) -> DataFrame:
@@ -98,6 +127,11 @@ def _parser() -> argparse.ArgumentParser:
         "--source": {"required": True, "help": "folder with one <feed>.parquet per raw feed"},
         "--warehouse": {"required": True, "help": "folder of the tables and cursors"},
         "--inbox": {"required": True, "help": "folder in which drops of the feeds arrive"},
+        "--database": {"help": "JDBC URL of the bonus system"},
+        "--exports": {"help": "folder with the order system's exports, in <feed>/"},
+        "--api": {"help": "address of the delivery service"},
+        "--pull-at": {"type": datetime.fromisoformat, "nargs": "+", "help": "end of each pull"},
+        "--credentials": {"type": Path, "help": "JSON file: 'database' properties, 'api' headers"},
         "--as-of": {"type": datetime.fromisoformat, "help": "see only input from before this time"},
         "--batch-size": {"type": int, "help": "rows per batch; by default the whole backlog"},
         "--run-date": {"type": date.fromisoformat, "help": "refresh only this month of the ledger"},
@@ -108,13 +142,16 @@ def _parser() -> argparse.ArgumentParser:
         "statement": {},
     }
     loading = ("--source", "--warehouse", "--as-of")
+    systems_at = ("--database", "--exports", "--api", "--pull-at", "--credentials")
     commands = {
         "load": (_load, *loading, "--batch-size"),
+        "load-sources": (_load_sources, "--warehouse", *systems_at, "--batch-size"),
         "backfill": (_backfill, *loading),
         "stage-bonus-system": (systems.stage_bonus_system, *loading, "--batch-size"),
         "stage-order-system": (systems.stage_order_system, *loading, "--batch-size"),
         "stage-delivery-system": (systems.stage_delivery_system, *loading),
         "load-model": (_load_model, *loading, "--batch-size"),
+        "model-from-staging": (_model_from_staging, "--warehouse", "--batch-size"),
         "load-marts": (_load_marts, "--warehouse", "--run-date"),
         "stream": (_stream, "job", "--inbox", "--warehouse", "--every"),
         "compact": (_compact, "--warehouse"),

@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.money import AMOUNT
 from tiffin.functions.times import month_start
 from tiffin.operators.resolve import Parent, resolve
 from tiffin.operators.rows import labelled_union, union_all
 from tiffin.plans.model import jobs
 from tiffin.plans.model.jobs import ModelJob
-from tiffin.plans.model.views import Model
+from tiffin.plans.model.views import Model, StoredModel
 from tiffin.storage.warehouse import Warehouse
 
+_AMOUNTS = ("product_price", "total_sum")
 _SALES_MONEY = ("total_sum", "bonus_payment", "bonus_grant")
 _DELIVERY_MEASURES = ("rate", "tip_sum", "total_sum")
 
@@ -149,3 +151,24 @@ def integrity(warehouse: Warehouse) -> DataFrame:
         )
 
     return labelled_union("table_name", {job.name: counts(job) for job in jobs.ALL_JOBS})
+
+
+def all_rows(model: StoredModel) -> DataFrame:
+    """Every stored row of every table: its key as text, its load, and its name and money if any."""
+
+    def described(job: ModelJob) -> DataFrame:
+        rows = model.rows(job)
+        if job is jobs.DELIVERY_FACTS:
+            rows = model.attach(rows, jobs.DELIVERIES, "delivery_key")
+        label, amount = (
+            next((name for name in names if name in rows.columns), "NULL")
+            for names in ((f"{job.entity}_name", "order_status", "address"), _AMOUNTS)
+        )
+        return rows.selectExpr(
+            f"concat_ws(':', {', '.join(f'string({part})' for part in job.key)}) AS row_key",
+            "load_no",
+            f"string({label}) AS label",
+            f"cast({amount} AS {AMOUNT}) AS amount",
+        )
+
+    return labelled_union("table_name", {job.name: described(job) for job in jobs.ALL_JOBS})

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.operators.rows import labelled_union
 from tiffin.plans.model import jobs, published
 from tiffin.plans.model.jobs import ModelJob
 from tiffin.plans.model.loader import load_model, load_until_first_miss
 from tiffin.plans.model.views import DerivedModel, StoredModel
+from tiffin.plans.staging.queries import FIRST_RUN_CUTOFF
+from tiffin.plans.staging.readback import load_model_from_staging
+from tiffin.plans.staging.systems import stage_all
 from tiffin.sources import feeds
 from tiffin.sources.feeds import Feeds
+from tiffin.storage.scratch import checkpoint
 from tiffin.storage.warehouse import Warehouse
 
 
@@ -21,7 +28,7 @@ def _loaded(spark: SparkSession, source: str, *wanted: ModelJob) -> Warehouse:
 
 
 def _dimension(spark: SparkSession, source: str, job: ModelJob) -> DataFrame:
-    return _loaded(spark, source, job).table(job.table).read().drop("update_ts")
+    return _loaded(spark, source, job).table(job.table).read().drop("update_ts", "load_no")
 
 
 def dm_users(spark: SparkSession, source: str) -> DataFrame:
@@ -90,6 +97,38 @@ def orders_until_first_miss(spark: SparkSession, source: str) -> DataFrame:
     return states.selectExpr("order_key", "state", "missing IS NULL AS parents_known")
 
 
+def model_until_first_miss(spark: SparkSession, source: str) -> DataFrame:
+    """Load menus and delivery facts in strict sequence, and show what an orphan holds up."""
+    strict = (jobs.PRODUCTS, jobs.DELIVERY_FACTS)
+    warehouse = _loaded(spark, source, *(parent for job in strict for parent in job.parents))
+
+    def load(job: ModelJob) -> DataFrame:
+        items = load_until_first_miss(job, Feeds.from_folder(spark, source), warehouse)
+        item_id = f"{job.intake.origin[0]} AS item_id"
+        return items.selectExpr(item_id, "state", "missing", "rows_added")
+
+    return labelled_union("job", {job.name: load(job) for job in strict})
+
+
+def model_from_staging(
+    spark: SparkSession, source: str, cutoff: datetime = FIRST_RUN_CUTOFF
+) -> DataFrame:
+    """Stage the feeds as of ``cutoff`` and then in full, building the model from staging each time.
+
+    Every row of the nine tables is listed with the run that added it.
+    """
+    all_feeds, warehouse = Feeds.from_folder(spark, source), Warehouse.fresh(spark)
+    stage_all(all_feeds.as_of(cutoff), warehouse)
+    load_model_from_staging(warehouse)
+    last_loads = {job.name: warehouse.table(job.table).load_no for job in jobs.ALL_JOBS}
+    loads = (each for pair in last_loads.items() for each in pair)
+    in_first_run = F.col("load_no") <= F.create_map(*map(F.lit, loads))[F.col("table_name")]
+    stage_all(all_feeds, warehouse)
+    rows = published.all_rows(load_model_from_staging(warehouse))
+    run_no = F.when(in_first_run, 1).otherwise(2).alias("run_no")
+    return rows.select("table_name", "row_key", run_no, "label", "amount")
+
+
 def pending_retry(spark: SparkSession, source: str) -> DataFrame:
     """Load the feeds children first, in three runs, and count loaded and waiting rows each time."""
     arrivals = (
@@ -99,10 +138,10 @@ def pending_retry(spark: SparkSession, source: str) -> DataFrame:
     )
     children = (jobs.ORDERS, jobs.SALES_FACTS, jobs.DELIVERY_FACTS)
     all_feeds, warehouse = Feeds.from_folder(spark, source), Warehouse.fresh(spark)
-    runs = {
-        run_no: published.backlog(load_model(all_feeds.only(*arrived), warehouse), children)
-        for run_no, arrived in enumerate(arrivals, start=1)
-    }
+    runs = {}
+    for run_no, arrived in enumerate(arrivals, start=1):
+        model = load_model(all_feeds.only(*arrived), warehouse)
+        runs[run_no] = checkpoint(published.backlog(model, children))
     return labelled_union("run_no", runs)
 
 

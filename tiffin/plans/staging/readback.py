@@ -7,13 +7,14 @@ from it after every staging run therefore takes, for each key, whatever was curr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tiffin.plans.model.loader import load_model
+from tiffin.plans.model.views import StoredModel
 from tiffin.plans.staging.documents import ALL_COLLECTIONS
 from tiffin.plans.staging.replicas import ALL_REPLICAS
 from tiffin.plans.staging.snapshots import STG_COURIERS, STG_DELIVERIES
 from tiffin.sources.feeds import COURIER_PAGES, DELIVERY_FEED, RELATIONAL_FEEDS, Feed, Feeds
+from tiffin.sources.landing import with_fields
 from tiffin.storage.warehouse import Warehouse
 
 _TABLES = {
@@ -28,22 +29,21 @@ def staged_feeds(warehouse: Warehouse) -> Feeds:
 
     def read(feed: Feed) -> DataFrame:
         staged = warehouse.table(_TABLES[feed]).read()
-        schema = StructType.fromDDL(feed.schema)
         if feed in RELATIONAL_FEEDS:
-            return staged.select(*schema.names)
+            return staged.select(*feed.columns)
         envelopes = staged.withColumnRenamed("update_ts", feed.cursor_column)
         if feed is COURIER_PAGES:
             one_per_page = "concat('[', object_value, ']') AS body"
             return envelopes.selectExpr(
                 "id AS page_id", "pulled_at", "id AS page_offset", one_per_page
             )
-        return _unwrapped(envelopes, schema)
+        # What the envelope has is taken from there, where times are uncut.
+        content = [name for name in feed.columns if name not in envelopes.columns]
+        return with_fields(envelopes, "object_value", feed, content).select(*feed.columns)
 
     return Feeds(read)
 
 
-def _unwrapped(envelopes: DataFrame, schema: StructType) -> DataFrame:
-    """Take each field from the envelope, where times are uncut, or else from its JSON."""
-    content = StructType([field for field in schema if field.name not in envelopes.columns])
-    parsed = envelopes.withColumn("content", F.from_json("object_value", content))
-    return parsed.select("*", "content.*").select(*schema.names)
+def load_model_from_staging(warehouse: Warehouse, batch_size: int | None = None) -> StoredModel:
+    """Bring the dimensions and facts up to date with the staging tables alone."""
+    return load_model(staged_feeds(warehouse), warehouse, batch_size=batch_size)

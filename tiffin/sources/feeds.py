@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -29,6 +30,11 @@ class Feed:
     cursor_column: str
     start: Position
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """The type of each column by name; fields of a struct are told apart by their colon."""
+        return dict(column.split(" ", 1) for column in re.split(r", (?=\w+ )", self.schema))
+
     def readable(self, rows: DataFrame) -> DataFrame:
         """The rows that a job sees if it starts from the beginning."""
         return beyond(rows, self.cursor_column, self.start)
