@@ -32,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _REMEMBERED, _REMEMBERED_BYTES = 400_000, 64
 _CHUNK_BYTES = 1 << 20
 _ID_BYTES = 4
+_ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
 
 
 @dataclass(frozen=True)
@@ -76,8 +78,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     leftmost pair merges first. Null ids and repeated rows pass through, other columns are ignored,
     and no rows give no rows.
     """
-    schema = "doc_id long, token_ids array<int>"
-    return id_and_text(docs).mapInArrow(partial(_encode_batches, vocabulary), schema)
+    return id_and_text(docs).mapInArrow(partial(_encode_batches, vocabulary), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -87,8 +88,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     list is null or holds a null or unknown id. Other columns are ignored.
     """
     ids = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    schema = "doc_id long, token_ids array<int>, decoded binary"
-    return ids.mapInArrow(partial(_decode_batches, vocabulary.tokens), schema)
+    return ids.mapInArrow(partial(_decode_batches, vocabulary.tokens), _DECODED)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The rows of ``decode(encode(docs))``, with one Python worker per task instead of two."""
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode_batches(vocabulary.tokens, _encode_batches(vocabulary, batches))
+
+    return id_and_text(docs).mapInArrow(both_ways, _DECODED)
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:

@@ -87,8 +87,7 @@ def vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 
 def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Per document, its number of tokens and digests of the ids and of their decoding."""
-    encoded = bpe.encode(read_table(spark, source, "documents"), vocabulary())
-    return bpe.decode(encoded, vocabulary()).select(
+    return bpe.round_trip(read_table(spark, source, "documents"), vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.expr("sha2(array_join(cast(token_ids AS array<string>), ','), 256)").alias("ids_sha256"),
