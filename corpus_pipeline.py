@@ -51,7 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with the digest of their decoding; a null text has none."""
-    decoded = bpe.decode(bpe.encode(docs, vocabulary()), vocabulary())
+    decoded = bpe.round_trip(docs, vocabulary())
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     digest = F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", n_tokens, "token_ids", digest)
