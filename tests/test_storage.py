@@ -108,6 +108,15 @@ def test_one_change_rewrites_one_bounded_file_however_large_the_month(warehouse,
     assert len(superseded_keys(table)) == 51
 
 
+def test_changes_to_recent_rows_leave_the_rest_of_the_month_alone(warehouse, rows):
+    table = warehouse.table(replace(SPEC, shards=4))
+    month = [(f"k{day:02}", date(2024, 1, day)) for day in range(1, 32)]
+    table.append(rows(*((key, day, 0) for key, day in month)))
+    upsert_into(table, rows(*((key, day, 1) for key, day in month[-5:])))
+    assert sum(amounts(table).values()) == 5
+    assert superseded_keys(table) == [key for key, _ in month[-7:]]
+
+
 @pytest.mark.parametrize("moves", range(4))
 def test_a_stop_in_the_middle_of_an_upsert_is_finished_by_the_next_run(
     spark, warehouse, rows, monkeypatch, moves

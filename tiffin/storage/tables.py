@@ -43,7 +43,8 @@ class TableSpec:
 
     With ``month_of``, the partition column is filled with the first day of that column's month.
     ``shards`` divides what a load writes to a partition among that many files even while it is of
-    moderate size, so that a later change rewrites only a share of it.
+    moderate size, so that a later change rewrites only a share of it. A month is divided by
+    day, because changes come for its recent rows, and anything else by key.
     """
 
     layer: str
@@ -198,6 +199,8 @@ class Table:
     def _shard(self) -> Column:
         if self.spec.shards == 1:
             return F.lit(0)
+        if self.spec.month_of:
+            return F.floor((F.dayofmonth(self.spec.month_of) - 1) * self.spec.shards / 31)
         return F.pmod(F.xxhash64(self.spec.key[0]), F.lit(self.spec.shards))
 
     def _in_shards(self, rows: DataFrame) -> DataFrame:

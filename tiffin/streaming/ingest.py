@@ -30,7 +30,7 @@ CURRENT_ORDERS = TableSpec(
     key=("object_id",),
     partition_by="update_month",
     month_of="update_ts",
-    shards=3,
+    shards=4,
 )
 UNIQUE_DELIVERIES = TableSpec(
     "staging",
