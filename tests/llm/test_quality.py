@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import SPREAD_OUT, documents, prose, rows_of
-from tests.support import frame, settings, tuples, values
+from tests.support import frame, settings, tuples
 from tiffin.llm import quality, queries
 from tiffin.llm.frames import read_table
 from tiffin.llm.text_statistics import STATISTICS, text_statistics
