@@ -42,8 +42,12 @@ def families(rate: float) -> list[str]:
 
 @pytest.mark.parametrize(
     "finder, rate",
-    [(NearDuplicates(), 0.05), (NearDuplicates(shingle_words=2, block_documents=8), 0.14)],
-    ids=["whole_circles", "small_blocks"],
+    [
+        (NearDuplicates(), 0.05),
+        (NearDuplicates(shingle_words=2, block_documents=8), 0.14),
+        (NearDuplicates(block_documents=8, crowded_blocks=1), 0.05),
+    ],
+    ids=["whole_circles", "small_blocks", "all_thinned"],
 )
 def test_equals_brute_force(spark, no_broadcasts, finder, rate):
     texts = families(rate)
@@ -51,6 +55,22 @@ def test_equals_brute_force(spark, no_broadcasts, finder, rate):
     assert tuples(finder.components(documents(spark, texts))) == expected
 
 
+def test_a_common_passage_does_not_make_everyone_meet(spark, monkeypatch):
+    passage = prose(9, 140)
+    texts = [f"{passage} {prose(seed, 60)}" for seed in range(100, 400)]
+    texts += [f"{text} again" for text in texts[::30]]
+    texts_sent, compare = [], NearDuplicates._compare
+
+    def counting(finder, docs, tiled):
+        texts_sent.append(tiled.count())
+        return compare(finder, docs, tiled)
+
+    monkeypatch.setattr(NearDuplicates, "_compare", counting)
+    found = NearDuplicates(block_documents=4, crowded_blocks=1).components(documents(spark, texts))
+    assert tuples(found) == brute_force(texts, 5)
+    assert sum(texts_sent) < 2 * len(texts)
+
+
 def test_the_threshold_is_inclusive():
     texts = pa.array(["a b c d e", "A  b\tc d\ne f", "a b c d e f g h"])
     assert linked_matrix(shingle_sets(texts, 2), 80)[0, 1:].tolist() == [True, False]

@@ -9,6 +9,9 @@
 4. A circle too large for one task is cut into blocks, which usually joins most of it into one
    component. Only the members left outside are then compared with the other blocks. That step is
    exact, and the only one that can grow faster than the input.
+5. A passage shared by very many documents fills circles with members that resemble each other and
+   yet are not linked. Before each comparison, such crowded circles are thinned in linear time: a
+   member leaves if too few of its shingles occur outside its own component for any link.
 """
 
 from __future__ import annotations
@@ -35,8 +38,9 @@ from tiffin.storage.scratch import checkpoint
 class NearDuplicates:
     """Links documents whose sets of ``shingle_words``-word shingles are ``percent`` similar.
 
-    A block holds about ``block_documents`` documents or ``block_shingles`` shingles at most. Both
-    bound a task's memory and do not change the result.
+    A block holds about ``block_documents`` documents or ``block_shingles`` shingles at most, which
+    bounds a task's memory. A circle of more than ``crowded_blocks`` blocks is thinned before it is
+    compared. None of the three changes the result.
     """
 
     shingle_words: int = 5
@@ -44,6 +48,7 @@ class NearDuplicates:
     banding: TensoredBanding = TensoredBanding()
     block_documents: int = 768
     block_shingles: int = 500_000
+    crowded_blocks: int = 8
 
     def components(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
@@ -80,22 +85,46 @@ class NearDuplicates:
 
     def _link(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         """The root of every representative that is linked to a smaller one."""
-        sizes = members.groupBy("circle").agg(self._blocks_for(F.lit(True)).alias("blocks"))
-        members = checkpoint(lookup(members, sizes, ["circle"], "inner"))
+        members = self._thinned(docs, members.withColumn("root", F.col("node")))
         # A circle's smallest member sits in all its blocks, which ties their groups together.
         blocks = F.when(F.col("node") == F.col("circle"), _every_block("blocks"))
         tiles = F.explode(blocks.otherwise(F.array(_own_block("blocks"))))
         roots = merge_stars(self._compare(docs, members.withColumn("tile", tiles)))
-        divided = members.where("blocks > 1").drop("blocks")
+        divided = members.where("blocks > 1").drop("blocks", "root")
         if not divided.count():
             return roots
-        remaining = checkpoint(self._remaining_tiles(divided, roots))
+        placed = lookup(divided, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+        remaining = checkpoint(self._remaining_tiles(self._thinned(docs, checkpoint(placed))))
         return merge_stars(roots.union(self._compare(docs, remaining)))
 
-    def _remaining_tiles(self, members: DataFrame, roots: DataFrame) -> DataFrame:
+    def _thinned(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+        """``members`` with their circle's ``blocks``, less those who cannot gain a link there."""
+        members, crowded = self._with_blocks(members), F.col("blocks") > self.crowded_blocks
+        crowd = members.where(crowded)
+        if not crowd.count():
+            return members
+        counted = lookup(crowd, self._shingles_found_elsewhere(docs, crowd), ["node"], "inner")
+        able = counted.where(100 * F.col("elsewhere") >= self.percent * F.col("n_shingles"))
+        staying = members.where(~crowded).unionByName(able.drop("elsewhere"))
+        return self._with_blocks(checkpoint(staying.drop("blocks")))
+
+    def _shingles_found_elsewhere(self, docs: DataFrame, crowd: DataFrame) -> DataFrame:
+        """Per ``node``, the most shingles it can share with a member that has another ``root``."""
+        wanted = checkpoint(crowd.selectExpr("node AS doc_id", "root").distinct())
+        texts = checkpoint(lookup(docs, broadcast_if_small(wanted), ["doc_id"], "inner"))
+        listing = partial(_list_shingles, self.shingle_words)
+        held = texts.mapInArrow(listing, "node long, root long, shingle long")
+        spread = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("shared"))
+        shared = broadcast_if_small(checkpoint(spread.where("shared").select("shingle")))
+        found = held.join(shared, "shingle", "left_semi")
+        return found.groupBy("node").agg(F.count("*").alias("elsewhere"))
+
+    def _with_blocks(self, members: DataFrame) -> DataFrame:
+        sizes = members.groupBy("circle").agg(self._blocks_for(F.lit(True)).alias("blocks"))
+        return checkpoint(lookup(members, sizes, ["circle"], "inner"))
+
+    def _remaining_tiles(self, placed: DataFrame) -> DataFrame:
         """Tiles in which everyone outside a circle's largest component meets all its members."""
-        placed = lookup(members, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
-        placed = checkpoint(placed)
         sizes = placed.groupBy("circle", "root").count()
         main = F.max(F.struct("count", "root"))["root"]
         largest = sizes.groupBy("circle").agg(main.alias("main"))
@@ -141,6 +170,14 @@ def _sign(
         yield pa.record_batch(columns, ["doc_id", "n_shingles", "digest", "halves"])
 
 
+def _list_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        sets = shingle_sets(chunk["text"], width)
+        rows = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+        holders = chunk.select(["doc_id", "root"]).take(rows).rename_columns(["node", "root"])
+        yield holders.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+
 def _link_tile(tile: pa.Table, width: int, percent: int) -> pa.Table:
     tile = tile.sort_by("doc_id")
     sets = [own for part in chunks(tile.to_batches()) for own in shingle_sets(part["text"], width)]
