@@ -74,26 +74,39 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def _apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the winning ``rule`` and its ``verdict``; domains are matched once per distinct host."""
+    """Add the winning ``rule`` and its ``verdict``.
+
+    A path is cut at every length for which its host has a rule, and those prefixes are looked up.
+    The work per page is thus bounded by its url, however many rules one host has.
+    """
     domain = _ascii_lower(F.col("host"))
     name = F.concat(domain, "path")
     # Structs compare field by field, so the greatest one that fits is the winner.
-    ranked = F.struct(F.length(name), F.length(domain), "verdict", "path", name.alias("name"))
+    ranked = F.struct(F.length(name), F.length(domain), "verdict", name.alias("name"))
     complete = rules.select("verdict", "host", "path").dropna()
-    by_domain = complete.select(domain.alias("domain"), ranked.alias("rule"))
+    by_prefix = complete.groupBy(domain.alias("domain"), F.col("path").alias("prefix"))
+    by_prefix = checkpoint(by_prefix.agg(F.max(ranked).alias("rule")))
+    cuts = checkpoint(_cuts_per_host(pages, by_prefix))
+    prefixes = (
+        lookup(pages, broadcast_if_small(cuts, 2 * F.octet_length("host")), ["host"], "inner")
+        .where(F.col("cut") <= F.length("path"))
+        .select("host", "path", "domain", F.left("path", "cut").alias("prefix"))
+    )
+    by_prefix = broadcast_if_small(by_prefix, 2 * F.octet_length("rule.name"))
+    fitting = lookup(prefixes, by_prefix, ["domain", "prefix"], "inner")
+    winners = fitting.groupBy("host", "path").agg(F.max("rule").alias("winner"))
+    ruled = lookup(pages, winners, ["host", "path"])
+    return ruled.selectExpr(*pages.columns, "winner.name AS rule", "winner.verdict")
+
+
+def _cuts_per_host(pages: DataFrame, by_prefix: DataFrame) -> DataFrame:
+    """Per distinct ``host``, each ``domain`` it belongs to and the path lengths of its rules."""
     domains = F.expr(
         "transform(sequence(1, size(split(host, '[.]'))), n -> substring_index(host, '.', -n))"
     )
     hosts = pages.select("host").distinct().withColumn("domain", F.explode(domains))
-    matched = lookup(hosts, by_domain, ["domain"], "inner")
-    per_host = checkpoint(matched.groupBy("host").agg(F.collect_set("rule").alias("rules")))
-    size = F.octet_length("host") + F.octet_length(F.to_json("rules"))
-    winner = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
-    return (
-        lookup(pages, broadcast_if_small(per_host, size), ["host"])
-        .select(*pages.columns, winner.alias("winner"))
-        .selectExpr(*pages.columns, "winner.name AS rule", "winner.verdict")
-    )
+    lengths = by_prefix.select("domain", F.length("prefix").alias("cut")).distinct()
+    return lookup(hosts, lengths, ["domain"], "inner")
 
 
 def _seeds(ruled: DataFrame) -> DataFrame:
