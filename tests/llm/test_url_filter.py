@@ -60,6 +60,17 @@ def test_ties_go_to_the_longer_host_and_then_to_block(spark):
     ]
 
 
+def test_one_host_may_have_any_number_of_rules(spark, no_broadcasts):
+    rules = spark.range(0, 100_000, 2).selectExpr(
+        "'block' AS verdict", "'forum.test' AS host", "concat('/user/', id, '/') AS path"
+    )
+    pages = spark.range(1000).selectExpr(
+        "id AS page_id", "concat('http://m.forum.test/user/', id, '/posts') AS url", "'' AS html"
+    )
+    expected = [(n, None if n % 2 else f"forum.test/user/{n}/") for n in range(1000)]
+    assert tuples(judge_urls(pages, rules), "page_id", "rule") == expected
+
+
 def test_hosts_without_a_rule_are_judged_by_their_links(spark, no_broadcasts):
     links = {
         "good": ["friend", "reporter"],
