@@ -31,6 +31,10 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _TITLES = (
     "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Madame Monsieur Sr Sra Señor Señora г-н г-жа"
 ).split()
+# Phrases with which people introduce themselves.
+_INTRODUCTIONS = "my name is|mein name ist|ich heiße|je m['’]appelle|me llamo|меня зовут"
+# What may stand before a surname. It stays in the text.
+_PARTICLE = r"(?:(?:von|van|de|del|der|den|da|di|du|la|le) ){0,2}(?:[ODd]['’])?"
 # The endings of Russian surnames and patronymics, which tell gender and case.
 NAME_ENDING = "(?<=..)(?:[оеё]в(?:ич|н)?|[иы]н|[сц]к)(?:ий|ая|ого|ому|ую|ой|[ыие]м|[ауеы])?$"
 
@@ -38,7 +42,10 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NUMBER_START, _NUMBER_END = r"(?=[\d+(])(?<!\d\.)", r"(?![\p{L}\p{N}]|\.\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
-_NAME = r"\p{Lu}\p{Ll}++"
+_NAME = r"\p{Lu}(?:(?<=M)a?c\p{Lu})?\p{Ll}++"
+_SURNAME = _PARTICLE + _NAME
+_INITIALS = r"(?:\p{Lu}\. ?){0,3}"
+_PATRONYMIC = r"\p{Lu}\p{Ll}++(?<=вич|вна)"
 
 # The shapes of identifiers, in order of precedence.
 SHAPES = {
@@ -67,18 +74,22 @@ _SECRET = (
     r"""|(?<=[=:"']|[=:] )(?<=(?i:token|secret|passw(?:or)?d|[_-]key|apikey)["']? ?[=:] ?["']?)"""
     r"""(?=\p{Alnum})[^\s"',;]{8,}+"""
 )
-_PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?:(?={_NAME} \p{{Lu}})(?:{'|'.join(ALL_GIVEN_NAMES)})"
-    rf"(?: \p{{Lu}}\p{{Ll}}+(?:вич|вна))? {_NAME}"
-    rf"|(?<={_START}(?:{'|'.join(_TITLES)})\.? ){_NAME}(?: {_NAME})?)(?:-{_NAME})?{_END}"
+_GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
+_ANNOUNCED = rf"(?<={_START}(?:(?:{'|'.join(_TITLES)})\.?|(?iu:{_INTRODUCTIONS})) )"
+_FULL_NAMES = (
+    rf"{_NAME} {_PATRONYMIC}(?: {_NAME})?",
+    rf"(?={_NAME} {_PARTICLE}\p{{Lu}})(?:{_GIVEN} ){{1,3}}{_INITIALS}{_SURNAME}",
+    rf"{_ANNOUNCED}{_INITIALS}{_SURNAME}(?: {_INITIALS}{_SURNAME})?",
 )
+_PERSON = rf"(?=\p{{Lu}}){_START}(?:{'|'.join(_FULL_NAMES)})(?:-{_NAME})?{_END}"
 
 
 def mention_pattern(text: Column) -> Column:
     """The pattern of all mentions in this text.
 
-    A person is recognised by a title, or by a known given name before a capitalised word. Each
-    word of such a name then counts wherever the text uses it, also on its own.
+    A person is recognised by a title, an introduction, a patronymic, or a known given name before
+    a surname. Each word of such a name then counts wherever the text uses it, also on its own.
+    Initials and particles such as "van" are no mentions.
     """
     people = F.regexp_extract_all(text, F.lit(_PERSON), 0)
     words = F.regexp_extract_all(F.array_join(people, " "), F.lit(_NAME), 0)
