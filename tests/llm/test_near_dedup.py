@@ -66,7 +66,7 @@ def test_a_common_passage_does_not_make_everyone_meet(spark, monkeypatch):
         return compare(finder, docs, tiled)
 
     monkeypatch.setattr(NearDuplicates, "_compare", counting)
-    found = NearDuplicates(block_documents=4, crowded_blocks=1).components(documents(spark, texts))
+    found = NearDuplicates(block_documents=4).components(documents(spark, texts))
     assert tuples(found) == brute_force(texts, 5)
     assert sum(texts_sent) < 2 * len(texts)
 

@@ -39,8 +39,8 @@ class NearDuplicates:
     """Links documents whose sets of ``shingle_words``-word shingles are ``percent`` similar.
 
     A block holds about ``block_documents`` documents or ``block_shingles`` shingles at most, which
-    bounds a task's memory. A circle of more than ``crowded_blocks`` blocks is thinned before it is
-    compared. None of the three changes the result.
+    bounds a task's memory. If some circle has more than ``crowded_blocks`` blocks, all those with
+    several are thinned first. None of the three changes the result.
     """
 
     shingle_words: int = 5
@@ -99,13 +99,14 @@ class NearDuplicates:
 
     def _thinned(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         """``members`` with their circle's ``blocks``, less those who cannot gain a link there."""
-        members, crowded = self._with_blocks(members), F.col("blocks") > self.crowded_blocks
-        crowd = members.where(crowded)
-        if not crowd.count():
+        members, divided = self._with_blocks(members), F.col("blocks") > 1
+        if not members.where(F.col("blocks") > self.crowded_blocks).count():
             return members
+        # The members of a crowded circle also fill many of middling size.
+        crowd = members.where(divided)
         counted = lookup(crowd, self._shingles_found_elsewhere(docs, crowd), ["node"], "inner")
         able = counted.where(100 * F.col("elsewhere") >= self.percent * F.col("n_shingles"))
-        staying = members.where(~crowded).unionByName(able.drop("elsewhere"))
+        staying = members.where(~divided).unionByName(able.drop("elsewhere"))
         return self._with_blocks(checkpoint(staying.drop("blocks")))
 
     def _shingles_found_elsewhere(self, docs: DataFrame, crowd: DataFrame) -> DataFrame:
