@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.support import documents, rows_of
 from tests.support import frame, tuples
 from tiffin.llm import bpe, queries
+from tiffin.llm.byte_merges import merge_bytes
 from tiffin.llm.frames import read_table
 from tiffin.llm.perfect_hash import PerfectHash
 
@@ -54,7 +55,22 @@ def test_whole_tokens_resolve_and_other_strings_miss(vocabulary):
 @given(st.text("aeinrstéщи中", min_size=1, max_size=60))
 def test_heap_merging_equals_the_library(ranks, library, word):
     if word.encode() not in ranks:
-        assert bpe.merge_bytes(word.encode(), ranks) == library.encode_ordinary(word)
+        assert merge_bytes(word.encode(), ranks) == library.encode_ordinary(word)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=100)
+@given(
+    st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40),
+    st.lists(st.tuples(st.text("abc", min_size=1, max_size=9), st.integers(1, 70)), max_size=20),
+)
+def test_any_ranks_merge_like_the_library_at_every_length(tokens, repeated):
+    spelled = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
+    ranks = {token: 2 * place for place, token in enumerate(spelled)}
+    library = tiktoken.Encoding("own", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    words = [(unit * length)[:length] for unit, length in repeated]
+    ids, sizes = bpe.Vocabulary.from_ranks(ranks).encode_pieces(pa.array(words, pa.binary()))
+    expected = list(map(library.encode_ordinary, words))
+    assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
 def test_odd_rows_encode_like_the_library_and_come_back(spark, vocabulary, library):

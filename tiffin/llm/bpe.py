@@ -10,8 +10,8 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from heapq import heapify, heappop, heappush
+from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,15 +21,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.arrays import chunks, flat_bytes, offsets_of
+from tiffin.llm.arrays import chunks, offsets_of, ranges
+from tiffin.llm.byte_merges import PairTable, merge_bytes, merge_together
 from tiffin.llm.frames import id_and_text
 from tiffin.llm.perfect_hash import PerfectHash
 
 # The split into pre-tokens that the published byte-level rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers the merges of this many pre-tokens of up to this many bytes.
-_REMEMBERED, _REMEMBERED_BYTES = 400_000, 64
+# Pre-tokens from one of these lengths up to the next are merged together, longer ones singly.
+_LENGTH_CLASSES = (0, 8, 16, 32, 64)
 _CHUNK_BYTES = 1 << 20
 _ID_BYTES = 4
 _ENCODED = "doc_id long, token_ids array<int>"
@@ -38,11 +39,12 @@ _DECODED = f"{_ENCODED}, decoded binary"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens by id, with null for unused ids, and the perfect hash from tokens to ids."""
+    """Tokens by id, with null for unused ids, the perfect hash to ids, and the merges."""
 
     tokens: pa.Array
     perfect_hash: PerfectHash
     id_in_slot: np.ndarray
+    pairs: PairTable
     pattern: str
 
     @classmethod
@@ -55,7 +57,7 @@ class Vocabulary:
         perfect_hash, id_in_slot = PerfectHash.build(keys), np.empty(len(ranks), np.int32)
         id_in_slot[perfect_hash.slots(keys)] = list(ranks.values())
         tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-        return cls(tokens, perfect_hash, id_in_slot, pattern)
+        return cls(tokens, perfect_hash, id_in_slot, PairTable.from_ranks(ranks), pattern)
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -70,6 +72,29 @@ class Vocabulary:
         is_token = pc.equal(self.tokens.take(ids), pieces).to_numpy(zero_copy_only=False)
         return np.where(is_token, ids, np.int32(-1))
 
+    def encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pre-tokens, end to end, and how many each has; equal ones are encoded once."""
+        coded = pieces.dictionary_encode()
+        places, ids, sizes = map(np.concatenate, zip(*self._by_tier(coded.dictionary)))
+        own = np.argsort(places)[coded.indices.to_numpy()]
+        return ids.astype(np.int32)[ranges(offsets_of(sizes)[own], sizes[own])], sizes[own]
+
+    def _by_tier(self, pieces: pa.Array) -> Iterator[tuple]:
+        """Groups of pre-tokens: their places, their ids end to end, and how many each has."""
+        ids, lengths = self.whole_ids(pieces), pc.binary_length(pieces).to_numpy()
+        whole, missed = np.flatnonzero(ids >= 0), ids < 0
+        yield whole, ids[whole], np.ones_like(whole)
+        for shortest, beyond in pairwise(_LENGTH_CLASSES):
+            alike = np.flatnonzero(missed & (lengths >= shortest) & (lengths < beyond))
+            yield alike, *merge_together(pieces.take(alike), self.pairs)
+        for place in np.flatnonzero(missed & (lengths >= _LENGTH_CLASSES[-1])):
+            merged = merge_bytes(pieces[place].as_py(), self._ranks)
+            yield [place], merged, [len(merged)]
+
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
+        return {token: rank for rank, token in enumerate(self.tokens.to_pylist()) if token}
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row; there are no special tokens.
@@ -100,75 +125,21 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return id_and_text(docs).mapInArrow(both_ways, _DECODED)
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Merge the adjacent pair of lowest rank until no pair is a token.
-
-    A part is known by the position of its first byte. Heap entries are not removed when a merge
-    outdates them; they are recognised by an end that no longer fits.
-    """
-    size, rank_of = len(piece), ranks.get
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    pairs = ((rank_of(piece[start : start + 2]), start, start + 2) for start in range(size - 1))
-    heap = [pair for pair in pairs if pair[0] is not None]
-    heapify(heap)
-    while heap:
-        _, start, end = heappop(heap)
-        middle = following[start]
-        if middle is None or following[middle] != end:
-            continue
-        following[start], following[middle], preceding[end] = end, None, start
-        if start and (rank := rank_of(piece[preceding[start] : end])) is not None:
-            heappush(heap, (rank, preceding[start], end))
-        if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
-            heappush(heap, (rank, start, following[end]))
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-class _Merges(dict):
-    """The packed ids of pre-tokens that are not in the vocabulary, worked out on first use."""
-
-    def __init__(self, tokens: pa.Array) -> None:
-        self.ranks = {token: rank for rank, token in enumerate(tokens.to_pylist()) if token}
-
-    def __missing__(self, piece: bytes) -> bytes:
-        packed = np.array(merge_bytes(piece, self.ranks), np.int32).tobytes()
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        if len(piece) <= _REMEMBERED_BYTES:
-            self[piece] = packed
-        return packed
-
-
 def _encode_batches(
     vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    splitter, merges = regex.compile(vocabulary.pattern), _Merges(vocabulary.tokens)
+    splitter = regex.compile(vocabulary.pattern)
     for chunk in chunks(batches, _CHUNK_BYTES):
         pieces, counts = [], []
         for text in chunk["text"].to_pylist():
             pieces += (found := splitter.findall(text or "", concurrent=False))
             counts.append(len(found))
-        coded = pa.array(pieces, pa.string()).dictionary_encode()
-        packed = _packed_ids(coded.dictionary.cast(pa.binary()), vocabulary, merges)
-        data, offsets = flat_bytes(packed.take(coded.indices))
-        bounds = (offsets[offsets_of(counts)] // _ID_BYTES).astype(np.int32)
-        token_ids = pa.ListArray.from_arrays(bounds, data.view(np.int32))
+        ids, sizes = vocabulary.encode_pieces(pa.array(pieces, pa.string()).cast(pa.binary()))
+        bounds = offsets_of(sizes)[offsets_of(counts)].astype(np.int32)
+        token_ids = pa.ListArray.from_arrays(bounds, ids)
         yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": token_ids})
 
 
-def _packed_ids(pieces: pa.Array, vocabulary: Vocabulary, merges: _Merges) -> pa.Array:
-    """The ids of each pre-token as bytes: by the perfect hash where it can, else by merging."""
-    ids = vocabulary.whole_ids(pieces)
-    missed = pa.array(ids < 0)
-    merged = pa.array([merges[piece] for piece in pieces.filter(missed).to_pylist()], pa.binary())
-    whole = pa.array(ids).view(pa.binary(_ID_BYTES)).cast(pa.binary())
-    return pc.replace_with_mask(whole, missed, merged)
-
-
 def _decode_batches(
     tokens: pa.Array, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
