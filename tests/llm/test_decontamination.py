@@ -75,9 +75,17 @@ def test_question_and_answer_are_verified(spark, index_bytes):
         (1, 2, 14 / 15, 0),
         (2, 2, 0, 1),
         (3, 3, 1, 1),
+        (5, 2, 40 / 150, 0),
     ]
 
 
+def test_a_long_verbatim_run_is_a_leak_whatever_its_share(spark):
+    words = prose(1, 150).split()
+    texts = [" ".join(words[30:60]), " ".join([*words[30:42], "other", *words[42:54]])]
+    leaks = decontamination.find_leaks(documents(spark, texts), items_of(spark, ITEMS))
+    assert tuples(leaks, *OVERLAPS) == [(0, 2, 30 / 150, 0)]
+
+
 def test_items_given_as_one_text_are_split(spark):
     texts = ["Is it? Say.\nAnswer: No. Never.", "Is it? No. Never.", "It is. So. True."]
     texts += ["One.", None]

@@ -17,10 +17,10 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 FOOTER, ITEM = prose(1, 10), prose(2, 30)
 
 
-def write_corpus(folder: Path, texts: list[tuple[int, str | None]]) -> str:
+def write_corpus(folder: Path, texts: list[tuple[int, str | None]], item: str = ITEM) -> str:
     rows = [(doc, text, "xx" if doc % 2 else None, None, None, "extra") for doc, text in texts]
     pq.write_table(arrow_table(SCHEMA, rows), folder / "documents.parquet")
-    items = arrow_table("item_id bigint, text string", [(0, ITEM), (1, None)])
+    items = arrow_table("item_id bigint, text string", [(0, item), (1, None)])
     pq.write_table(items, folder / "benchmark.parquet")
     return str(folder)
 
@@ -44,5 +44,19 @@ def test_every_stage_removes_its_own_cases(spark, tmp_path):
     assert tuples(tokenise(spark, docs, source), "doc_id", "decoded_sha256") == expected
 
 
+def test_a_quotation_goes_even_after_losing_its_shared_middle_line(spark, tmp_path):
+    item = f"{prose(3, 22)}\n{prose(4, 30)}\n{prose(5, 3)}"
+    texts = [(doc, f"{prose(doc, 60)} {item} {prose(doc + 10, 60)}") for doc in range(11, 16)]
+    source = write_corpus(tmp_path, [*texts, (31, prose(31, 200))], item)
+    docs = read_table(spark, source, "documents")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = checkpoint(stage(spark, docs, source))
+    assert values(docs, "doc_id") == [11, 12, 13, 14, 15, 31]
+    assert values(docs.where(docs.text.contains(prose(4, 30))), "doc_id") == [15]
+    for _, stage in corpus_pipeline.STAGES[3:]:
+        docs = stage(spark, docs, source)
+    assert values(docs, "doc_id") == [31]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []

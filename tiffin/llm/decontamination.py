@@ -49,6 +49,8 @@ _ITEM_LAYOUTS = (
     r"(?s)^(.+\?)\s+(\S.*)$",
     r"(?s)^(.+[.!])\s+(\S.*)$",
 )
+# What a verbatim copy may have between question and answer.
+_ANSWER_MARKERS = ("", "Answer:", "A:")
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,9 @@ class LeakRule:
     score. A question's or answer's overlap is the share of its words in runs of ``gram_words`` that
     the document has too. Those with ``min_overlap`` are found, and they must match ``min_words``
     between them, because a shorter phrase such as a bare answer occurs by chance.
+
+    Whatever the overlaps, ``run_words`` consecutive words of an item are a leak too, also where
+    they run from the question into the answer.
     """
 
     min_bm25: float = 0.6
@@ -66,6 +71,7 @@ class LeakRule:
     min_words: int = 8
     gram_words: int = 5
     segment_words: int = 32
+    run_words: int = 13
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -142,6 +148,7 @@ class _Benchmark:
     def __init__(self, items: pa.Table, rule: LeakRule) -> None:
         self.rule, self.ids = rule, items["item_id"].to_pylist()
         self.parts = [search_words(items[name].combine_chunks()) for name in ("question", "answer")]
+        self.markers = [search_words(pa.array([marker])).hashes for marker in _ANSWER_MARKERS]
         segments = []
         for item in range(len(items)):
             parts = [part.of(item) for part in self.parts]
@@ -192,17 +199,23 @@ class _Benchmark:
         """Item id, score and the two overlaps of the retrieved items that the document holds."""
         grams = cache(lambda width: np.sort(gram_hashes(document, width)))
 
+        def shared(words: np.ndarray, width: int) -> np.ndarray:
+            own, known = gram_hashes(words, width), grams(width)
+            return known.searchsorted(own, "right") > known.searchsorted(own)
+
         def matched(words: np.ndarray) -> int:
             if not (width := min(self.rule.gram_words, len(words))):
                 return 0
-            own, known = gram_hashes(words, width), grams(width)
-            shared = known.searchsorted(own, "right") > known.searchsorted(own)
-            return np.count_nonzero(np.convolve(shared, np.ones(width)))
+            return np.count_nonzero(np.convolve(shared(words, width), np.ones(width)))
+
+        def has_run(question: np.ndarray, answer: np.ndarray) -> bool:
+            copies = (np.concatenate([question, marker, answer]) for marker in self.markers)
+            return any(shared(words, self.rule.run_words).any() for words in copies)
 
         for item, score in scores.items():
             parts = [part.of(item) for part in self.parts]
             counts = list(map(matched, parts))
             overlaps = [n / len(words) if len(words) else None for n, words in zip(counts, parts)]
             found = [n for n, of in zip(counts, overlaps) if n and of >= self.rule.min_overlap]
-            if sum(found) >= self.rule.min_words:
+            if sum(found) >= self.rule.min_words or has_run(*parts):
                 yield self.ids[item], score, *overlaps
