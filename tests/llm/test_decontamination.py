@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from math import log
@@ -86,6 +87,49 @@ def test_a_long_verbatim_run_is_a_leak_whatever_its_share(spark):
     assert tuples(leaks, *OVERLAPS) == [(0, 2, 30 / 150, 0)]
 
 
+def holds(text: str, question: str, answer: str, rule: decontamination.LeakRule) -> bool:
+    def starts(words: list[str], width: int) -> list[int]:
+        runs = (" ".join(words[at : at + width]) for at in range(len(words) - width + 1))
+        return [at for at, run in enumerate(runs) if f" {run} " in f" {text} "]
+
+    found = 0
+    for words in (question.split(), answer.split()):
+        width = min(rule.gram_words, len(words))
+        covered = len({at + step for at in starts(words, width) for step in range(width)})
+        found += covered if covered >= rule.min_overlap * len(words) else 0
+    copies = (f"{question} {marker} {answer}".split() for marker in ("", "answer", "a"))
+    return found >= rule.min_words or any(starts(words, rule.run_words) for words in copies)
+
+
+@pytest.mark.parametrize(
+    "settings", [{}, {"min_overlap": 0.2, "min_words": 3}, {"run_words": 4, "segment_words": 6}]
+)
+def test_partial_quotations_equal_verification_of_all_items(spark, settings):
+    rule, dice = decontamination.LeakRule(**settings), random.Random(1)
+    sizes = [(28, 20), (90, 40), (4, 4), (10, 3), (3, 10), (7, 7), (2, 40), (16, 0), (9, 5)]
+    parts = [(prose(10 + n, q), prose(30 + n, a)) for n, (q, a) in enumerate(sizes)]
+    parts += [(f"{prose(50, 13)} {prose(60 + n, 20)}", prose(70 + n, 2)) for n in range(4)]
+    parts += [(" ".join([prose(51, 2)] * 8 + [prose(52, 20)]), "")]
+    texts = []
+    for question, answer in parts:
+        for marker, size in (("", 8), ("", 12), ("", 13), ("answer", 13), ("", 20), ("a", 30)):
+            words = f"{question} {marker} {answer}".split()
+            texts += [" ".join(words[at : at + size]) for at in range(len(words) - 3)]
+        for _ in range(10):
+            both = (question.split(), answer.split())
+            bits = [" ".join(own[at : at + 5]) for own in both for at in range(0, len(own), 5)]
+            texts.append(f" {prose(99, 70)} ".join(dice.sample(bits, len(bits) // 2 + 1)))
+    items = [(item, *own) for item, own in enumerate(parts)]
+    expected = [
+        (doc_id, item)
+        for doc_id, text in enumerate(texts)
+        for item, question, answer in items
+        if holds(text, question, answer, rule)
+    ]
+    leaks = decontamination.find_leaks(documents(spark, texts), items_of(spark, items), rule)
+    assert len(expected) > 1000 and tuples(leaks, "doc_id", "item_id") == expected
+
+
 def test_items_given_as_one_text_are_split(spark):
     texts = ["Is it? Say.\nAnswer: No. Never.", "Is it? No. Never.", "It is. So. True."]
     texts += ["One.", None]

@@ -8,8 +8,9 @@ cursors of WAND (Broder et al. 2003; Ding and Suel 2011) then visit only the blo
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -29,11 +30,16 @@ class Bm25Index:
     """Entries are sequences of word hashes, and a query is a set of terms.
 
     A score is an entry's BM25 score divided by what the entry's own words would get, so that one
-    ``threshold`` suits long and short entries.
+    ``threshold`` suits long and short entries. It is lowered as far as needed for a query to find
+    every entry of which it has ``sure_share`` of the words, however common those are.
     """
 
     def __init__(
-        self, entries: Sequence[np.ndarray], threshold: float, block_size: int = 4
+        self,
+        entries: Sequence[np.ndarray],
+        threshold: float,
+        block_size: int = 4,
+        sure_share: float = 1.0,
     ) -> None:
         lengths = np.array([len(words) for words in entries])
         vocabulary, term = np.unique(np.concatenate(entries), return_inverse=True)
@@ -46,11 +52,15 @@ class Bm25Index:
         impact = np.ceil(_FULL_SCORE * weight / np.bincount(entry, weight)[entry]).astype(np.int64)
 
         self.vocabulary, self.block_size = pd.Index(vocabulary), block_size
-        self.threshold = max(round(threshold * _FULL_SCORE), 1)
+        sure_score = _least_score(np.repeat(entry, tf), np.repeat(impact // tf, tf), sure_share)
+        self.threshold = max(min(round(threshold * _FULL_SCORE), sure_score), 1)
         self.offsets, self.entry, self.impact = offsets_of(df), entry, impact
         starts = run_starts(term, entry // block_size)
         sizes = np.diff(starts, append=len(term))
         self.block_max = np.repeat(np.maximum.reduceat(impact, starts), sizes)
+        block = entry[starts] // block_size
+        self.block_terms = term[starts][np.argsort(block)]
+        self.block_offsets = offsets_of(np.bincount(block))
         self._summarise_blocks(term, df, len(entries))
 
     def _summarise_blocks(self, term: np.ndarray, df: np.ndarray, entries: int) -> None:
@@ -86,10 +96,13 @@ class Bm25Index:
         cuts = firsts[run_starts(np.cumsum(sizes)[firsts] // _BOUNDS_AT_ONCE)]
         for part in (slice(*cut) for cut in pairwise([*cuts, len(terms)])):
             live, blocks = self._live_blocks(queries[part], terms[part], sizes[part])
-            starts, stops = queries.searchsorted(live), queries.searchsorted(live, "right")
-            for query, block, start, stop in zip(live.tolist(), blocks.tolist(), starts, stops):
-                for entry, score in self._wand(terms[start:stop].tolist(), block):
-                    yield query, entry, min(score / _FULL_SCORE, 1.0)
+            for query, visits in groupby(zip(live.tolist(), blocks.tolist()), itemgetter(0)):
+                asked = set(terms[slice(*queries.searchsorted([query, query + 1]))].tolist())
+                for _, block in visits:
+                    # A visit costs no more than the block's terms, however long the query is.
+                    own = self.block_terms[slice(*self.block_offsets[block : block + 2])]
+                    for entry, score in self._wand(asked.intersection(own.tolist()), block):
+                        yield query, entry, min(score / _FULL_SCORE, 1.0)
 
     def _live_blocks(
         self, queries: np.ndarray, terms: np.ndarray, sizes: np.ndarray
@@ -103,7 +116,7 @@ class Bm25Index:
         at_most = np.add.reduceat(bounds & (1 << _IMPACT_BITS) - 1, starts) + self.credit[block]
         return query[at_most >= self.threshold], block[at_most >= self.threshold]
 
-    def _wand(self, terms: list[int], block: int) -> Iterator[tuple[int, int]]:
+    def _wand(self, terms: Iterable[int], block: int) -> Iterator[tuple[int, int]]:
         """The hits of one query in one block.
 
         With the cursors in entry order, the pivot is the first at which the block maxima reach the
@@ -131,3 +144,12 @@ class Bm25Index:
                     yield pivot, score
                 pivot += 1
             cursors = skip(cursors, pivot)
+
+
+def _least_score(entry: np.ndarray, impact: np.ndarray, share: float) -> int:
+    """The least that ``share`` of any entry's words earn, given the entry and impact of each."""
+    lengths = np.bincount(entry)
+    # The margin keeps a rounding error from asking for one word more.
+    needed = np.maximum(np.ceil(share * lengths - 1e-9), 1).astype(np.int64)
+    running, first = offsets_of(impact[np.lexsort((impact, entry))]), offsets_of(lengths)[:-1]
+    return int((running[first + needed] - running[first]).min())

@@ -1,9 +1,9 @@
 """Find the training documents that contain benchmark items.
 
-Questions and answers are cut into segments and put into a BM25 index. Every document is cut into
-overlapping passages, so that a copied segment lies wholly in one of them, and every passage is a
-query. All items above the threshold are then verified by the n-grams that their question and their
-answer share with the document. The corpus is only scanned, never shuffled.
+Items are cut into overlapping segments, also across the end of the question, and put into a BM25
+index whose terms are word n-grams. Every document is a query, and the threshold is the least score
+that a leak can have, so retrieval loses none. The retrieved items are then verified by what their
+question and their answer share with the document. The corpus is only scanned, never shuffled.
 """
 
 from __future__ import annotations
@@ -21,15 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tiffin.llm.arrays import (
-    Words,
-    changes,
-    chunks,
-    gram_hashes,
-    offsets_of,
-    owners,
-    text_bytes,
-)
+from tiffin.llm.arrays import Words, chunks, gram_hashes, text_bytes
 from tiffin.llm.bm25 import Bm25Index
 from tiffin.llm.frames import id_and_text, without
 from tiffin.storage.scratch import checkpoint
@@ -57,13 +49,15 @@ _ANSWER_MARKERS = ("", "Answer:", "A:")
 class LeakRule:
     """When a document holds an item. Words are runs of letters and digits, in any case.
 
-    A segment of up to ``segment_words`` is retrieved if a passage earns ``min_bm25`` of its own
-    score. A question's or answer's overlap is the share of its words in runs of ``gram_words`` that
-    the document has too. Those with ``min_overlap`` are found, and they must match ``min_words``
+    A question's or answer's overlap is the share of its words in runs of ``gram_words`` that the
+    document has too. Those with ``min_overlap`` are found, and they must match ``min_words``
     between them, because a shorter phrase such as a bare answer occurs by chance.
 
     Whatever the overlaps, ``run_words`` consecutive words of an item are a leak too, also where
     they run from the question into the answer.
+
+    A segment of up to ``segment_words`` n-grams is retrieved if a document earns ``min_bm25`` of
+    its own score, or less wherever a leak could score less. Neither changes what is a leak.
     """
 
     min_bm25: float = 0.6
@@ -149,20 +143,35 @@ class _Benchmark:
         self.rule, self.ids = rule, items["item_id"].to_pylist()
         self.parts = [search_words(items[name].combine_chunks()) for name in ("question", "answer")]
         self.markers = [search_words(pa.array([marker])).hashes for marker in _ANSWER_MARKERS]
-        segments = []
+        self.width = min(rule.gram_words, rule.run_words)
+        self.item_of, self.widths, entries = [], set(), []
         for item in range(len(items)):
-            parts = [part.of(item) for part in self.parts]
-            # A part that is too short to be evidence alone need not be searched for alone.
-            telling = [words for words in parts if len(words) >= rule.min_words]
-            for words in telling or [np.concatenate(parts)]:
-                if len(words) >= max(rule.min_words, 1):
-                    pieces = np.array_split(words, ceil(len(words) / rule.segment_words))
-                    segments += [(item, piece) for piece in pieces]
-        # Segments of like length have like impacts, which keeps the block maxima tight.
-        segments.sort(key=lambda segment: len(segment[1]))
-        self.item_of = [item for item, _ in segments]
-        entries = [words for _, words in segments]
-        self.index = Bm25Index(entries, rule.min_bm25) if entries else None
+            for words in self._stretches(*(part.of(item) for part in self.parts)):
+                if width := min(self.width, len(words)):
+                    grams = gram_hashes(words, width)
+                    segments = np.array_split(grams, ceil(len(grams) / rule.segment_words))
+                    self.widths.add(width)
+                    self.item_of += [item] * len(segments)
+                    entries += segments
+        # Every leak has one of these shares of some segment's n-grams: an n-gram covers only so
+        # many words, and a run either holds a whole segment or has half its n-grams in one.
+        by_overlap = rule.min_overlap / self.width
+        by_run = (rule.run_words - self.width + 1) / 2 / rule.segment_words
+        share = min(by_overlap, by_run, 1.0)
+        self.index = Bm25Index(entries, rule.min_bm25, sure_share=share) if entries else None
+
+    def _stretches(self, question: np.ndarray, answer: np.ndarray) -> Iterator[np.ndarray]:
+        """An item's parts and the seams between them, which hold all the n-grams of a copy."""
+        # A part too short for an n-gram or to be evidence alone only counts beside the longer one.
+        telling = min(self.width, self.rule.min_words, max(len(question), len(answer)))
+        yield from (words for words in (question, answer) if len(words) >= telling)
+        reach = self.width - 1
+        before, after = question[max(len(question) - reach, 0) :], answer[:reach]
+        yield from (seam for seam in self._copies(before, after) if len(seam) >= self.width)
+
+    def _copies(self, question: np.ndarray, answer: np.ndarray) -> Iterator[np.ndarray]:
+        """The words of both in a row, in each way that a verbatim copy may join them."""
+        return (np.concatenate([question, marker, answer]) for marker in self.markers)
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches) if self.index else ():
@@ -175,23 +184,16 @@ class _Benchmark:
             yield pa.RecordBatch.from_pylist(matches, _MATCH)
 
     def _retrieve(self, words: Words) -> dict[int, dict[int, float]]:
-        """For each text, the items that its passages retrieve, with their best score.
-
-        Texts are cut into strides of one segment's length, and a passage is two strides.
-        """
-        stride = self.rule.segment_words
-        first_passage = offsets_of(np.maximum((np.diff(words.offsets) - 1) // stride, 1))
-        terms = self.index.terms_of(words.hashes)
-        known = np.flatnonzero(terms >= 0)
-        text = owners(words.offsets)[known]
-        begins = first_passage[text] + (known - words.offsets[text]) // stride
-        first, last = first_passage[text], first_passage[text + 1] - 1
-        passages = np.maximum(begins - 1, first), np.minimum(begins, last)
-        pairs = np.sort(np.concatenate([passage << 32 | terms[known] for passage in passages]))
-        pairs = pairs[changes(pairs)]
-        text_of, scores = owners(first_passage).tolist(), defaultdict(dict)
-        for passage, entry, score in self.index.search(pairs >> 32, pairs & 0xFFFFFFFF):
-            best, item = scores[text_of[passage]], self.item_of[entry]
+        """For each text, the items that its n-grams retrieve, with their best score."""
+        pairs = []
+        for width in self.widths:
+            terms = self.index.terms_of(gram_hashes(words.hashes, width))
+            known = np.flatnonzero(terms >= 0)
+            text = words.offsets.searchsorted(known, "right") - 1
+            pairs.append((text << 32 | terms[known])[known + width <= words.offsets[text + 1]])
+        pairs, scores = np.unique(np.concatenate(pairs)), defaultdict(dict)
+        for text, entry, score in self.index.search(pairs >> 32, pairs & 0xFFFFFFFF):
+            best, item = scores[text], self.item_of[entry]
             best[item] = max(score, best.get(item, 0))
         return scores
 
@@ -209,7 +211,7 @@ class _Benchmark:
             return np.count_nonzero(np.convolve(shared(words, width), np.ones(width)))
 
         def has_run(question: np.ndarray, answer: np.ndarray) -> bool:
-            copies = (np.concatenate([question, marker, answer]) for marker in self.markers)
+            copies = self._copies(question, answer)
             return any(shared(words, self.rule.run_words).any() for words in copies)
 
         for item, score in scores.items():
