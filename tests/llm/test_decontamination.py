@@ -130,6 +130,35 @@ def test_partial_quotations_equal_verification_of_all_items(spark, settings):
     assert len(expected) > 1000 and tuples(leaks, "doc_id", "item_id") == expected
 
 
+def test_short_items_are_found_where_they_appear_whole(spark):
+    # The quiz items and the texts that quote them are made up for this test.
+    question = "Who wrote Pride and Prejudice?"
+    items = [(1, question, "Jane Austen"), (2, "Largest moon?", "Ganymede")]
+    items += [(3, "Name the three longest rivers.", None), (4, "Say hello.", None)]
+    texts = [
+        f"{prose(1, 50)} {question} Jane Austen {prose(2, 50)}",
+        f"Q: {question}\nAnswer: Jane Austen",
+        "Quiz. Largest moon? A: Ganymede. Name the three longest rivers.",
+        "Say hello!",
+        question,
+        "Jane Austen",
+        f"{question} {prose(1, 50)} Jane Austen",
+        "They came to say hello and to name the three longest bridges.",
+    ]
+    leaks = decontamination.find_leaks(documents(spark, texts), items_of(spark, items))
+    assert tuples(leaks, "doc_id", "item_id") == [(0, 1), (1, 1), (2, 2), (2, 3), (3, 4)]
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # The quiz items and the texts that quote them are made up for this test.
+    items = [(1, "哪一条河流经过这座古城之后流入大海？", "青河")]
+    items += [(2, "このまちをながれるかわは？", "オンブル")]
+    texts = ["老师问哪一条河流经过这座古城之后流入大海答案是青河"]
+    texts += ["Q1このまちをながれるかわはオンブルです", "青河很美"]
+    leaks = decontamination.find_leaks(documents(spark, texts), items_of(spark, items))
+    assert tuples(leaks, *OVERLAPS) == [(0, 1, 1, 1), (1, 2, 1, 1)]
+
+
 def test_items_given_as_one_text_are_split(spark):
     texts = ["Is it? Say.\nAnswer: No. Never.", "Is it? No. Never.", "It is. So. True."]
     texts += ["One.", None]

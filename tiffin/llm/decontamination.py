@@ -43,11 +43,16 @@ _ITEM_LAYOUTS = (
 )
 # What a verbatim copy may have between question and answer.
 _ANSWER_MARKERS = ("", "Answer:", "A:")
+# A character of a script that puts no spaces between words; the last two lengthen a kana's vowel.
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}\x{30FC}\x{FF70}]"
+)
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """When a document holds an item. Words are runs of letters and digits, in any case.
+    """When a document holds an item. Words are those of ``search_words``.
 
     A question's or answer's overlap is the share of its words in runs of ``gram_words`` that the
     document has too. Those with ``min_overlap`` are found, and they must match ``min_words``
@@ -56,6 +61,10 @@ class LeakRule:
     Whatever the overlaps, ``run_words`` consecutive words of an item are a leak too, also where
     they run from the question into the answer.
 
+    An item with fewer than ``min_words`` in all must appear whole: its question, at most as many
+    other words as that has, and its answer. If it has only one of the two, and that is shorter than
+    ``gram_words``, it is an everyday phrase and counts only as the whole of a document.
+
     A segment of up to ``segment_words`` n-grams is retrieved if a document earns ``min_bm25`` of
     its own score, or less wherever a leak could score less. Neither changes what is a leak.
     """
@@ -127,8 +136,9 @@ def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()
 
 
 def search_words(texts: pa.Array) -> Words:
-    """The lower-cased runs of letters and digits in each text."""
-    data, offsets = text_bytes(pc.utf8_lower(texts))
+    """The lower-cased runs of letters and digits; in scripts without spaces, single characters."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \0 ")
+    data, offsets = text_bytes(spaced)
     in_word = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
     wide = np.flatnonzero(data >= 0x80)
     characters = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<U1")
@@ -214,10 +224,26 @@ class _Benchmark:
             copies = self._copies(question, answer)
             return any(shared(words, self.rule.run_words).any() for words in copies)
 
+        def places(words: np.ndarray) -> np.ndarray:
+            width = len(words)
+            return np.flatnonzero(gram_hashes(document, width) == gram_hashes(words, width))
+
+        def has_short_item(question: np.ndarray, answer: np.ndarray) -> bool:
+            words = np.concatenate([question, answer])
+            if len(words) >= self.rule.min_words:
+                return False
+            if len(question) and len(answer):
+                ends, starts = places(question) + len(question), places(answer)
+                within_reach = starts.searchsorted(ends + len(question), "right")
+                return (within_reach > starts.searchsorted(ends)).any()
+            if len(words) < self.rule.gram_words:
+                return np.array_equal(words, document)
+            return len(places(words)) > 0
+
         for item, score in scores.items():
             parts = [part.of(item) for part in self.parts]
             counts = list(map(matched, parts))
             overlaps = [n / len(words) if len(words) else None for n, words in zip(counts, parts)]
             found = [n for n, of in zip(counts, overlaps) if n and of >= self.rule.min_overlap]
-            if sum(found) >= self.rule.min_words or has_run(*parts):
+            if sum(found) >= self.rule.min_words or has_run(*parts) or has_short_item(*parts):
                 yield self.ids[item], score, *overlaps
