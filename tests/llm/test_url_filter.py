@@ -95,6 +95,18 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark, no_broadcasts):
     ]
 
 
+def test_distrust_spread_over_thousands_of_hosts_reaches_their_hub(spark):
+    farm = [f"//farm{number}.test/" for number in range(3000)]
+    rows = [(0, "http://hub.test/", "".join(f"<a href={url}>" for url in farm))]
+    rows += [(1, "http://spam.test/", "")]
+    rows += [(n, f"http:{url}", "<a href=//spam.test/>") for n, url in enumerate(farm, 2)]
+    result = judged(spark, rows, [("block", "spam.test", "/")])
+    assert tuples(result.where("page_id = 0 OR verdict = 'block'"), "distrust", "verdict") == [
+        (pytest.approx(0.85**2), "block"),
+        (1, "block"),
+    ]
+
+
 def test_propagation_solves_the_pagerank_equations(spark):
     linked = (np.random.default_rng(1).random((12, 12)) < 0.2) | (np.arange(12) == 5)
     edges = [(f"h{source:02}", f"h{target:02}") for source, target in np.argwhere(linked)]

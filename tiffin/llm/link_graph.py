@@ -24,14 +24,16 @@ def propagate(
     ``edges`` has ``source`` and ``target``, and ``seeds`` has ``host`` and the boolean ``trusted``.
     A seed starts with 1, and at each step a host passes on ``damping`` of what it received, in
     equal shares. That is personalised PageRank in a unit that does not depend on the size of the
-    graph. The walk ends when no host receives ``tolerance`` or more in a step.
+    graph. The walk ends when all the mass still moving cannot add more than ``tolerance`` to any
+    score, even if it met in one host.
 
     Rows with a null and links from a host to itself are ignored; repeated rows count once.
     """
     shares = _shares(edges)
     starts = seeds.select("host", "trusted").dropna().distinct()
     steps = [checkpoint(starts.withColumn("mass", F.lit(1.0)))]
-    while (steps[-1].agg(F.max("mass")).first()[0] or 0) >= tolerance:
+    # All later steps together carry at most damping / (1 - damping) times the mass of this one.
+    while damping * (steps[-1].agg(F.sum("mass")).first()[0] or 0) > tolerance * (1 - damping):
         sent = lookup(shares, steps[-1], ["host", "trusted"], "inner")
         arriving = sent.groupBy(F.col("neighbour").alias("host"), "trusted")
         mass = F.sum(damping * F.col("mass") / F.col("degree"))
