@@ -65,6 +65,11 @@ class ModelJob:
         columns, key = {**self.offer_columns, "missing": "string"}, self.intake.subject + self.item
         return TableSpec("pending", self.name, columns, key, partition_by="missing")
 
+    @property
+    def has_rival_offers(self) -> bool:
+        """Whether several offers may wait for one key; a needless retry would drop the losers."""
+        return self.pending.key != self.key
+
     @property
     def content(self) -> list[str]:
         """The stored columns that come from the offers."""

@@ -6,7 +6,7 @@ Each step tolerates repetition, so a run that stopped anywhere is finished by st
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tiffin.operators.constraints import ConstraintError, enforce
 from tiffin.operators.joins import lookup
 from tiffin.operators.keys import arrival_id, clashing_ids, rehash_ids
 from tiffin.operators.merge import new_keys_only
-from tiffin.operators.resolve import ready, waiting
+from tiffin.operators.resolve import Parent, ready, resolve, waiting
 from tiffin.operators.rows import union_all
 from tiffin.operators.versions import last_per_key
 from tiffin.plans.model.jobs import ModelJob
@@ -37,48 +37,78 @@ def add_offers(job: ModelJob, offers: DataFrame | None, warehouse: Warehouse) ->
     tried_with = pending.notes.get("parent_loads", {})
     if offers is None and (tried_with == parent_loads or not pending.has_files()):
         return
+    released = _released(job, tried_with, warehouse) if pending.has_files() else []
+    afresh = not pending.has_files() or _is_most_of_backlog(job, released, warehouse)
     with Scratch(warehouse.spark) as scratch:
-        outcomes = []
+        retried = pending.read().drop("missing")
+        if not afresh:
+            causes = released if offers is None else [offers, *released]
+            retried = scratch.keep(_concerned_by(retried, causes, job.intake.subject))
         if pending.has_files():
-            retried = scratch.keep(_worth_retrying(job, offers, tried_with, warehouse))
-            again = job.reoffer(retried)
-            if offers is not None:
-                again = job.intake.earliest(again.unionByName(offers.select(*again.columns)))
-            is_large = any(table.is_large() for table in parents.values())
-            offers = scratch.keep(again) if is_large else again
-            # A retried row leaves the table, unless it turns out to be waiting still.
-            outcomes.append(retried)
+            offers = _offered_again(job, retried, offers, scratch)
         routed = scratch.keep(route(job, offers, warehouse))
         store(job, ready(routed), warehouse)
-        outcomes.append(waiting(routed).select(*job.pending.columns))
-        latest = last_per_key(union_all(outcomes), job.pending.key, ["missing"])
-        upsert_into(pending, latest, keep_if="missing IS NOT NULL")
+        left_waiting = waiting(routed).select(*job.pending.columns)
+        if afresh:
+            pending.replace(left_waiting)
+        else:
+            # A retried row leaves the table, unless it turns out to be waiting still.
+            latest = last_per_key(union_all([retried, left_waiting]), job.pending.key, ["missing"])
+            upsert_into(pending, latest, keep_if="missing IS NOT NULL")
     if tried_with != parent_loads:
         pending.note(parent_loads=parent_loads)
 
 
-def _worth_retrying(
-    job: ModelJob, offers: DataFrame | None, tried_with: Mapping[str, int], warehouse: Warehouse
-) -> DataFrame:
-    """The waiting rows whose missing parent has just been loaded, or that are offered again."""
-    rows, subject = warehouse.table(job.pending).read(), list(job.intake.subject)
-    causes = [] if offers is None else [offers]
+def _released(
+    job: ModelJob, tried_with: Mapping[str, int], warehouse: Warehouse
+) -> list[DataFrame]:
+    """For each parent table that has grown, the waiting rows whose missing parent is now in it.
+
+    When a table gets its very first rows, all that wait for it are worth a try without a search.
+    """
+    rows, released = warehouse.table(job.pending).read(), []
     for parent in job.parents:
         table = warehouse.table(parent.table)
         if table.load_no != (tried := tried_with.get(parent.entity)):
             arrived = table.read(after_load=tried or 0).select(*parent.table.key).toDF(*parent.key)
             wanting = rows.where(F.col("missing") == parent.entity)
-            causes.append(lookup(wanting, arrived, parent.key, "left_semi"))
-    concerned = union_all(cause.select(*subject) for cause in causes)
-    return rows.join(concerned, subject, "left_semi").drop("missing")
+            earlier = table.read().where(F.col("load_no") <= (tried or 0))
+            if job.has_rival_offers or not earlier.isEmpty():
+                wanting = lookup(wanting, arrived, parent.key, "left_semi")
+            released.append(wanting)
+    return released
+
+
+def _is_most_of_backlog(job: ModelJob, released: list[DataFrame], warehouse: Warehouse) -> bool:
+    """Whether retrying all waiting rows costs less than picking some out and merging them back."""
+    if not released or job.has_rival_offers:
+        return False
+    return 2 * union_all(released).count() > warehouse.table(job.pending).read().count()
+
+
+def _concerned_by(rows: DataFrame, causes: list[DataFrame], subject: Sequence[str]) -> DataFrame:
+    """The rows that share their subject with a row of one of the ``causes``."""
+    subjects = union_all(cause.select(*subject) for cause in causes)
+    return rows.join(subjects, list(subject), "left_semi")
+
+
+def _offered_again(
+    job: ModelJob, retried: DataFrame, offers: DataFrame | None, scratch: Scratch
+) -> DataFrame:
+    """The earliest offer for each subject among the retried rows and the new offers, if any."""
+    again = job.reoffer(retried)
+    if offers is None:
+        return scratch.keep(again) if job.item else again
+    return scratch.keep(job.intake.earliest(again.unionByName(offers.select(*again.columns))))
 
 
 def route(job: ModelJob, offers: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The offers with a new key, each with its own id and its parents' ids or what is missing."""
     offers = _not_superseded(job, offers, warehouse)
     children = job.itemised(offers)
-    parents = [StoredModel(warehouse).parent(parent, children) for parent in job.parents]
-    rows = job.finish(job.link(offers, parents))
+    parents = _parents_to_consult(job, children, warehouse)
+    all_wait = job.parents and not warehouse.table(job.parents[0].table).has_files()
+    rows = job.finish(resolve(children, parents) if all_wait else job.link(offers, parents))
     table = warehouse.table(job.table)
     if table.has_files():
         key = job.view_names(job.table.key)
@@ -91,6 +121,16 @@ def route(job: ModelJob, offers: DataFrame, warehouse: Warehouse) -> DataFrame:
     return numbered.selectExpr(*job.routed_columns)
 
 
+def _parents_to_consult(job: ModelJob, children: DataFrame, warehouse: Warehouse) -> list[Parent]:
+    """No row gets past an empty parent table, so the parents after it need not be joined."""
+    parents, reached = [], True
+    for parent in job.parents:
+        found = StoredModel(warehouse).parent(parent, children.where(F.lit(reached)))
+        parents.append(found._replace(rows=found.rows.where(F.lit(reached))))
+        reached = reached and warehouse.table(parent.table).has_files()
+    return parents
+
+
 def store(job: ModelJob, routed: DataFrame, warehouse: Warehouse) -> None:
     """Append the rows, unless one of them breaks a rule, a unique key or a reference."""
     spec, table = job.table, warehouse.table(job.table)
