@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.sample_feeds import SampleFeeds
+from tiffin.operators import joins
 from tiffin.session import build_session
 from tiffin.storage import tables
 from tiffin.storage.warehouse import Warehouse
@@ -54,6 +55,12 @@ def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
 
 
+@pytest.fixture
+def bulky_batches(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat every batch as bulky, so that operators take the path that they take at scale."""
+    monkeypatch.setattr(joins, "FEW_ROWS", 0)
+
+
 @pytest.fixture
 def sample(spark: SparkSession) -> SampleFeeds:
     return SampleFeeds(spark)

@@ -59,6 +59,22 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(result: DataFrame, column: str, metric: str = "shuffleRecordsWritten") -> int:
+    """Run ``result``, and add up a metric of those of its shuffles that carry ``column``."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        own, children = node.metrics().apply(metric).value() if carries else 0, node.children()
+        return own + sum(total(children.apply(n)) for n in range(children.size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changed}

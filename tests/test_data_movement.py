@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from unittest.mock import Mock
 
+import pytest
+
 from tests.sample_feeds import line
-from tests.support import plan_of, tuples, values
+from tests.support import frame, plan_of, settings, shuffled, tuples, values
+from tiffin.operators import joins
+from tiffin.operators.merge import new_keys_only
 from tiffin.plans.model import jobs, published, writer
-from tiffin.plans.model.loader import load_model
+from tiffin.plans.model.loader import load_batches, load_model
 
 
 def test_a_released_backlog_is_loaded_without_a_merge(sample, warehouse, monkeypatch):
@@ -30,3 +34,34 @@ def test_parents_behind_an_empty_one_are_not_joined(sample, warehouse):
     routed = writer.route(jobs.DELIVERY_FACTS, offers, warehouse)
     assert "Join" not in plan_of(routed)
     assert tuples(routed, "delivery_key", "missing") == [("d1", "order")]
+
+
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.mark.parametrize("limit, moved", [(2, 2), (1, 101)])
+def test_rows_with_a_new_key_are_not_shuffled_unless_many_are_known(
+    spark, bulky_batches, no_automatic_broadcasts, monkeypatch, limit, moved
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    batch = frame(spark, "id bigint, text string", [(n, f"row {n}") for n in (None, *range(100))])
+    stored = frame(spark, "id int", [(None,), (0,), (1,), (1,), (500,)])
+    new = new_keys_only(batch, stored, ["id"], rereadable=True)
+    assert values(new, "id") == [None, *range(2, 100)] and shuffled(new, "text") <= moved
+
+
+def test_a_bulky_batch_yields_to_waiting_and_stored_rows(sample, warehouse, bulky_batches):
+    sample.parents()
+    sample.order("loaded")
+    sample.order("waiting", user="late")
+    model = load_model(sample.feeds(), warehouse, [jobs.ORDERS])
+    sample.take(jobs.ORDERS.intake.feed)
+    for key in ("loaded", "waiting", "new"):
+        sample.order(key, "CANCELLED", when="2024-02-01")
+    load_batches(sample.feeds(), warehouse, [jobs.ORDERS])
+    loaded = tuples(model.rows(jobs.ORDERS), "order_key", "order_status")
+    assert loaded == [("loaded", "CLOSED"), ("new", "CANCELLED")]
+    assert tuples(model.waiting(jobs.ORDERS), "order_key", "user_key") == [("waiting", "late")]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
+from tiffin.storage.scratch import checkpoint
 
 # The most keys that are handed to the scan as a list, for it to skip files and pages without them.
 MAX_LISTED_KEYS = 5_000
@@ -15,6 +16,8 @@ MAX_LISTED_KEYS = 5_000
 MAX_BROADCAST_KEYS = 2_000_000
 # The most rows of a key and a few numbers that are broadcast whole.
 MAX_BROADCAST_ROWS = 200_000
+# Up to this many rows, shuffling them all is quicker than finding out which of them need it.
+FEW_ROWS = 50_000
 
 
 def lookup(rows: DataFrame, parent: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -56,3 +59,35 @@ def narrow_to_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
         return stored.where(F.col(column).isin([literal(key) for (key,) in keys.collect()]))
     hashes = F.broadcast(keys.select(F.xxhash64(column).alias("_wanted")))
     return in_range.join(hashes, F.xxhash64(column) == F.col("_wanted"), "left_semi")
+
+
+def is_bulky(rows: DataFrame) -> bool:
+    """Whether further passes over ``rows``, which must be cheap, pay for sparing them a shuffle."""
+    return rows.count() > FEW_ROWS
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, without a shuffle, into those that may match ``keys`` and those that cannot.
+
+    Equal keys, null included, stay together. If the rows are few, or the keys too many for their
+    hashes to be broadcast, all rows are in the first part. ``rows`` are read several times.
+    """
+    return _split(rows, keys) if is_bulky(rows) else (rows, rows.limit(0))
+
+
+def sparse_join(rows: DataFrame, matches: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A ``left`` or ``left_anti`` join in which few rows find a match; only those are shuffled."""
+    if not is_bulky(rows):
+        return rows.join(matches, list(key), how)
+    matches = checkpoint(matches)
+    concerned, others = _split(rows, matches.select(*key))
+    return concerned.join(matches, list(key), how).unionByName(others, allowMissingColumns=True)
+
+
+def _split(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    hashes = checkpoint(keys.select(key_hash.alias("_wanted")).distinct())
+    if hashes.count() > MAX_BROADCAST_KEYS:
+        return rows, rows.limit(0)
+    hashes, listed = F.broadcast(hashes), key_hash == F.col("_wanted")
+    return rows.join(hashes, listed, "left_semi"), rows.join(hashes, listed, "left_anti")

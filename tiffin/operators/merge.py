@@ -7,10 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.joins import sparse_join
 
-def new_keys_only(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is not in ``target``."""
-    return batch.join(target.select(*key), list(key), "left_anti")
+
+def new_keys_only(
+    batch: DataFrame, target: DataFrame, key: Sequence[str], rereadable: bool = False
+) -> DataFrame:
+    """The rows of ``batch`` whose key is not in ``target``.
+
+    A ``rereadable`` batch is cheap to read again, so its keys are compared without their rows.
+    """
+    known = target.select(*key)
+    if rereadable:
+        return sparse_join(batch, known.join(batch, list(key), "left_semi"), key, "left_anti")
+    return batch.join(known, list(key), "left_anti")
 
 
 def upsert(

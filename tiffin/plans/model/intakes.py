@@ -45,6 +45,8 @@ class Intake:
     quarantine: Callable[[Warehouse, DataFrame], None] | None = None
     # Parsing JSON is worth a scratch table, so that offers and rejects do it only once.
     parses_json: bool = False
+    # Offers that are merely filtered from that scratch table need none of their own.
+    picks_by_filter: bool = False
 
     def earliest(self, offers: DataFrame) -> DataFrame:
         return first_per_key(offers, self.subject, self.arrival)
@@ -122,4 +124,5 @@ PAYMENTS = Intake(
     pick=_payments_with_lines,
     quarantine=quarantine_payments,
     parses_json=True,
+    picks_by_filter=True,
 )

@@ -95,8 +95,9 @@ def _cursor(job: ModelJob, warehouse: Warehouse) -> Cursor:
 
 
 def _reads_offers_again(job: ModelJob, warehouse: Warehouse) -> bool:
-    """Narrowing a large table to a batch takes further passes over the batch."""
-    return any(warehouse.table(each.table).is_large() for each in (job, *job.parents))
+    """Narrowing a large table to a batch, or meeting waiting rows, takes further passes over it."""
+    is_large = any(warehouse.table(each.table).is_large() for each in (job, *job.parents))
+    return is_large or (bool(job.parents) and warehouse.table(job.pending).has_files())
 
 
 def _with_ancestors(jobs: Iterable[ModelJob]) -> list[ModelJob]:
@@ -142,7 +143,8 @@ class _Run:
             def load_offers() -> None:
                 offers = intake.offers(decoded)
                 noting = [job for job in group if job.used_offers]
-                if len(group) > 1 or noting or _reads_offers_again(group[0], warehouse):
+                reread = len(group) > 1 or noting or _reads_offers_again(group[0], warehouse)
+                if reread and not intake.picks_by_filter:
                     offers = scratch.keep(offers)
                 notes = [partial(writer.note_used_offers, job, offers, warehouse) for job in noting]
                 run_together(warehouse.spark, [partial(self.add_offers, group, offers), *notes])

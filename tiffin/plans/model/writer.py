@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.constraints import ConstraintError, enforce
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup, split_by_keys
 from tiffin.operators.keys import arrival_id, clashing_ids, rehash_ids
 from tiffin.operators.merge import new_keys_only
 from tiffin.operators.resolve import Parent, ready, resolve, waiting
@@ -46,7 +46,7 @@ def add_offers(job: ModelJob, offers: DataFrame | None, warehouse: Warehouse) ->
             retried = scratch.keep(_concerned_by(retried, causes, job.intake.subject))
         if pending.has_files():
             offers = _offered_again(job, retried, offers, scratch)
-        routed = scratch.keep(route(job, offers, warehouse))
+        routed = route(job, offers, warehouse, scratch)
         store(job, ready(routed), warehouse)
         left_waiting = waiting(routed).select(*job.pending.columns)
         if afresh:
@@ -99,26 +99,34 @@ def _offered_again(
     again = job.reoffer(retried)
     if offers is None:
         return scratch.keep(again) if job.item else again
-    return scratch.keep(job.intake.earliest(again.unionByName(offers.select(*again.columns))))
+    subjects = retried.select(*job.intake.subject)
+    rivals, others = split_by_keys(offers.select(*again.columns), subjects)
+    return scratch.keep(job.intake.earliest(again.unionByName(rivals))).unionByName(others)
 
 
-def route(job: ModelJob, offers: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The offers with a new key, each with its own id and its parents' ids or what is missing."""
+def route(
+    job: ModelJob, offers: DataFrame, warehouse: Warehouse, scratch: Scratch | None = None
+) -> DataFrame:
+    """The offers with a new key, each with its own id and its parents' ids or what is missing.
+
+    With ``scratch``, the parents are looked up at once, and the result is cheap to read again.
+    """
     offers = _not_superseded(job, offers, warehouse)
     children = job.itemised(offers)
     parents = _parents_to_consult(job, children, warehouse)
     all_wait = job.parents and not warehouse.table(job.parents[0].table).has_files()
     rows = job.finish(resolve(children, parents) if all_wait else job.link(offers, parents))
-    table = warehouse.table(job.table)
-    if table.has_files():
-        key = job.view_names(job.table.key)
-        # A key is either the offer's own or the id of one of its parents.
-        inputs = (offers, *(parent.rows for parent in parents))
-        owner = next(each for each in inputs if key[0] in each.columns)
-        stored = table.read_for(owner.select(key[0]).toDF(job.table.key[0]))
-        rows = new_keys_only(rows, stored.select(*job.table.key).toDF(*key), key)
     numbered = rows.withColumn(job.id_column, arrival_id(*job.intake.origin))
-    return numbered.selectExpr(*job.routed_columns)
+    routed, table = numbered.selectExpr(*job.routed_columns), warehouse.table(job.table)
+    routed = scratch.keep(routed) if scratch and not all_wait else routed
+    if not table.has_files():
+        return routed
+    key = job.view_names(job.table.key)
+    # A key is either the offer's own or the id of one of its parents.
+    inputs = (routed,) if scratch else (offers, *(parent.rows for parent in parents))
+    owner = next(each for each in inputs if key[0] in each.columns)
+    stored = table.read_for(owner.select(key[0]).toDF(job.table.key[0]))
+    return new_keys_only(routed, stored.select(*job.table.key).toDF(*key), key, bool(scratch))
 
 
 def _parents_to_consult(job: ModelJob, children: DataFrame, warehouse: Warehouse) -> list[Parent]:
