@@ -12,6 +12,8 @@ from tiffin.operators import joins
 from tiffin.operators.merge import new_keys_only
 from tiffin.plans.model import jobs, published, writer
 from tiffin.plans.model.loader import load_batches, load_model
+from tiffin.plans.records.payments import distinct_events
+from tiffin.sources.feeds import BONUS_OUTBOX
 
 
 def test_a_released_backlog_is_loaded_without_a_merge(sample, warehouse, monkeypatch):
@@ -65,3 +67,10 @@ def test_a_bulky_batch_yields_to_waiting_and_stored_rows(sample, warehouse, bulk
     loaded = tuples(model.rows(jobs.ORDERS), "order_key", "order_status")
     assert loaded == [("loaded", "CLOSED"), ("new", "CANCELLED")]
     assert tuples(model.waiting(jobs.ORDERS), "order_key", "user_key") == [("waiting", "late")]
+
+
+def test_only_the_payloads_of_repeated_events_are_shuffled(sample, bulky_batches):
+    ids = [sample.event(f"payload {n}") for n in range(50)]
+    sample.event("payload 0", row_id=ids[0])
+    events = distinct_events(sample[BONUS_OUTBOX])
+    assert values(events, "id") == ids and shuffled(events, "event_value") <= 2
