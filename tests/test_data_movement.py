@@ -14,6 +14,9 @@ from tiffin.plans.model import jobs, published, writer
 from tiffin.plans.model.loader import load_batches, load_model
 from tiffin.plans.records.payments import distinct_events
 from tiffin.sources.feeds import BONUS_OUTBOX
+from tiffin.storage.files import Location
+from tiffin.storage.scratch import Scratch
+from tiffin.storage.tables import TableSpec
 
 
 def test_a_released_backlog_is_loaded_without_a_merge(sample, warehouse, monkeypatch):
@@ -74,3 +77,12 @@ def test_only_the_payloads_of_repeated_events_are_shuffled(sample, bulky_batches
     sample.event("payload 0", row_id=ids[0])
     events = distinct_events(sample[BONUS_OUTBOX])
     assert values(events, "id") == ids and shuffled(events, "event_value") <= 2
+
+
+def test_hexadecimal_keys_are_stored_in_little_more_than_half_their_length(spark, warehouse):
+    keys = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS key")
+    table = warehouse.table(TableSpec("test", "keys", {"key": "string"}, ("key",)))
+    table.append(keys)
+    with Scratch(spark) as scratch:
+        for stored in (table.read(), scratch.keep(keys)):
+            assert sum(Location(spark, file).size() for file in stored.inputFiles()) < 20_000 * 20

@@ -9,6 +9,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Most stored bytes are hexadecimal keys and JSON, which need a codec with entropy coding to shrink.
+COMPRESSION = "zstd"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another process changed a table or cursor while this one was working on it."""

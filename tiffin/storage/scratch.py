@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.storage.files import Location
+from tiffin.storage.files import COMPRESSION, Location
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -65,5 +65,5 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back, so that several steps share one computation."""
         path = (self._folder / uuid4().hex).path
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=COMPRESSION)
         return self._folder.spark.read.schema(rows.schema).parquet(path)

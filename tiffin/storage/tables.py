@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import month_start
 from tiffin.operators.constraints import Rule
 from tiffin.operators.joins import narrow_to_keys
-from tiffin.storage.files import Location
+from tiffin.storage.files import COMPRESSION, Location
 from tiffin.storage.swap import PIECE, Swap
 
 # Up to this size, joining a whole table is cheaper than working out which part of it is needed.
@@ -223,7 +223,8 @@ class Table:
         writer = rows.sortWithinPartitions(*folders, self.spec.key[0]).write.partitionBy(*folders)
         with self._swap.draft() as draft:
             new = draft / "new"
-            writer.options(maxRecordsPerFile=FILE_ROWS, **options).parquet(new.path)
+            writer = writer.options(maxRecordsPerFile=FILE_ROWS, **options)
+            writer.parquet(new.path, compression=COMPRESSION)
             wrote = any("=" in name for name in new.names())
             if wrote and check:
                 check(self.spark.read.schema(self.spec.schema).parquet(new.path).drop(PIECE))

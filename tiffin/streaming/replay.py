@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tiffin.concurrency import run_together
 from tiffin.functions.times import literal
 from tiffin.sources.feeds import Feed, Feeds
-from tiffin.storage.files import Location
+from tiffin.storage.files import COMPRESSION, Location
 from tiffin.storage.scratch import shared_folder
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.inbox import Inbox
@@ -42,6 +42,7 @@ def _split(feed: Feed, rows: DataFrame, parts: int, folder: Location) -> list[Lo
     quantiles = F.percentile_approx(position, [part / parts for part in range(parts)], 100)
     bounds = (rows.agg(quantiles).first()[0] or [])[1:]
     part = sum((F.when(position > literal(bound), 1).otherwise(0) for bound in bounds), F.lit(0))
-    rows.withColumn("part", part).write.partitionBy("part").parquet(folder.path)
+    writer = rows.withColumn("part", part).write.partitionBy("part")
+    writer.parquet(folder.path, compression=COMPRESSION)
     written = folder.names()
     return [folder / name for part in range(parts) if (name := f"part={part}") in written]
