@@ -16,6 +16,7 @@ from tiffin.plans.records.payments import distinct_events
 from tiffin.sources.feeds import BONUS_OUTBOX
 from tiffin.storage.files import Location
 from tiffin.storage.scratch import Scratch
+from tiffin.storage.sinks import upsert_into
 from tiffin.storage.tables import TableSpec
 
 
@@ -86,3 +87,13 @@ def test_hexadecimal_keys_are_stored_in_little_more_than_half_their_length(spark
     with Scratch(spark) as scratch:
         for stored in (table.read(), scratch.keep(keys)):
             assert sum(Location(spark, file).size() for file in stored.inputFiles()) < 20_000 * 20
+
+
+@pytest.mark.parametrize("size, files", [(60_000, 2), (60, 1)])
+def test_new_rows_are_shuffled_only_to_avoid_small_files(spark, warehouse, size, files):
+    spec = TableSpec("test", "numbers", {"id": "bigint", "kind": "string"}, ("id",), "kind")
+    table = warehouse.table(spec)
+    for first in (0, size, size):
+        batch = spark.range(first, first + size, numPartitions=2).selectExpr("id", "'a' AS kind")
+        upsert_into(table, batch, rereadable=True)
+    assert (table.read().count(), len(table.read().inputFiles())) == (2 * size, 2 * files)
