@@ -97,3 +97,12 @@ def test_new_rows_are_shuffled_only_to_avoid_small_files(spark, warehouse, size,
         batch = spark.range(first, first + size, numPartitions=2).selectExpr("id", "'a' AS kind")
         upsert_into(table, batch, rereadable=True)
     assert (table.read().count(), len(table.read().inputFiles())) == (2 * size, 2 * files)
+
+
+def test_a_lookup_shuffles_little_more_than_a_plain_join(spark, no_automatic_broadcasts):
+    rows, parent = (spark.range(20_000).selectExpr(f"id * {step} AS key") for step in (2, 3))
+    plain, looked_up = (
+        shuffled(joined, "key", "shuffleBytesWritten")
+        for joined in (rows.join(parent, "key", "left"), joins.lookup(rows, parent, ["key"]))
+    )
+    assert looked_up < 1.6 * plain

@@ -26,10 +26,10 @@ def lookup(rows: DataFrame, parent: DataFrame, key: Sequence[str], how: str = "l
     Adaptive execution broadcasts a parent that it measures as small, and otherwise splits an
     oversized partition over many tasks. It only splits when both sides come straight from a
     shuffle and no later step counts on the join's partitioning, which an aggregation on the same
-    key before or after the join would prevent. Joining on the key's hash as well gives the join a
-    partitioning of its own.
+    key before or after the join would prevent. Joining on a bit of the key's hash as well gives the
+    join a partitioning of its own; the whole hash would add 8 incompressible bytes to every row.
     """
-    key_hash = f"xxhash64({', '.join(key)}) AS _hash"
+    key_hash = f"xxhash64({', '.join(key)}) & 1 AS _hash"
     left, right = rows.selectExpr("*", key_hash), parent.selectExpr("*", key_hash)
     return left.join(right, [*key, "_hash"], how).drop("_hash")
 
