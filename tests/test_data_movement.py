@@ -9,11 +9,12 @@ import pytest
 from tests.sample_feeds import line
 from tests.support import frame, plan_of, settings, shuffled, tuples, values
 from tiffin.operators import joins
-from tiffin.operators.merge import new_keys_only
+from tiffin.operators.merge import new_keys_only, upsert
 from tiffin.plans.model import jobs, published, writer
 from tiffin.plans.model.loader import load_batches, load_model
 from tiffin.plans.records.payments import distinct_events
 from tiffin.sources.feeds import BONUS_OUTBOX
+from tiffin.storage import sinks
 from tiffin.storage.files import Location
 from tiffin.storage.scratch import Scratch
 from tiffin.storage.sinks import upsert_into
@@ -106,3 +107,18 @@ def test_a_lookup_shuffles_little_more_than_a_plain_join(spark, no_automatic_bro
         for joined in (rows.join(parent, "key", "left"), joins.lookup(rows, parent, ["key"]))
     )
     assert looked_up < 1.6 * plain
+
+
+def test_an_upsert_joins_only_the_rows_that_change(spark, warehouse, bulky_batches, monkeypatch):
+    table = warehouse.table(TableSpec("test", "sums", {"id": "bigint", "total": "int"}, ("id",)))
+    table.append(spark.range(50, numPartitions=1).selectExpr("id", "0 AS total"))
+    joined = []
+
+    def noting_upsert(target, batch, key, **options):
+        joined.extend(values(side, "id") for side in (target, batch))
+        return upsert(target, batch, key, **options)
+
+    monkeypatch.setattr(sinks, "upsert", noting_upsert)
+    upsert_into(table, spark.range(49, 60).selectExpr("id", "1 AS total"))
+    assert tuples(table.read()) == [(n, int(n >= 49)) for n in range(60)]
+    assert joined == [[49], [49]]
