@@ -10,6 +10,7 @@ from tests.sample_feeds import line
 from tests.support import frame, plan_of, settings, shuffled, tuples, values
 from tiffin.operators import joins
 from tiffin.operators.merge import new_keys_only, upsert
+from tiffin.operators.resolve import Parent
 from tiffin.plans.model import jobs, published, writer
 from tiffin.plans.model.loader import load_batches, load_model
 from tiffin.plans.records.payments import distinct_events
@@ -122,3 +123,18 @@ def test_an_upsert_joins_only_the_rows_that_change(spark, warehouse, bulky_batch
     upsert_into(table, spark.range(49, 60).selectExpr("id", "1 AS total"))
     assert tuples(table.read()) == [(n, int(n >= 49)) for n in range(60)]
     assert joined == [[49], [49]]
+
+
+def test_a_payment_is_shuffled_whole_only_once(
+    spark, sample, bulky_batches, no_automatic_broadcasts
+):
+    for _ in range(20):
+        sample.payment()
+    sample.payment(lines=[line(), line("unknown")])
+    sample.payment("unknown", [line("unknown")])
+    orders = frame(spark, "order_key string, order_id int", [("o1", 1)])
+    products = frame(spark, "product_key string, product_id int", [("p1", 1)])
+    parents = [Parent("order", orders, "order_key"), Parent("product", products, "product_key")]
+    linked = jobs.SALES_FACTS.link(jobs.SALES_FACTS.intake.all_offers(sample.feeds()), parents)
+    assert values(linked, "missing") == [None] * 20 + ["order", "product", "product"]
+    assert shuffled(linked, "lines") <= 22 + 2

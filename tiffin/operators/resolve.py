@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup, sparse_join
 
 
 class Parent(NamedTuple):
@@ -37,12 +37,13 @@ def resolve(rows: DataFrame, parents: Sequence[Parent]) -> DataFrame:
 def all_or_nothing(rows: DataFrame, key: str, items: str, parent: Parent) -> DataFrame:
     """Hold back each resolved row whose array ``items`` names even one unknown ``parent``.
 
-    Only the items' keys are shuffled to find those rows, which are usually few.
+    Only the items' keys are shuffled to find those rows, which are usually few. ``rows`` are read
+    several times, so costly lookups belong after this step.
     """
     named = rows.select(key, F.explode(F.array_distinct(f"{items}.{parent.key}")).alias(parent.key))
     unknown = lookup(named, parent.rows.select(parent.key), [parent.key], "left_anti")
     lacking = unknown.select(key).distinct().withColumn("_lacks", F.lit(parent.name))
-    marked = rows.join(lacking, key, "left")
+    marked = sparse_join(rows, lacking, [key], "left")
     return marked.withColumn("missing", F.coalesce("missing", "_lacks")).drop("_lacks")
 
 

@@ -122,7 +122,9 @@ def _whole_payments(payments: DataFrame, parents: Sequence[Parent]) -> DataFrame
     grouping lets the optimiser drop even that join from a report that does not use them.
     """
     order, product = parents
-    decided = all_or_nothing(resolve(payments, [order]), "event_id", "lines", product)
+    vetted = all_or_nothing(resolve(payments, []), "event_id", "lines", product)
+    ordered = resolve(vetted.withColumnRenamed("missing", "_lacks"), [order])
+    decided = ordered.withColumn("missing", F.coalesce("missing", "_lacks")).drop("_lacks")
     ids = product.rows.groupBy(product.key).agg(F.min("product_id").alias("product_id"))
     return lookup(lines_of(decided), ids, [product.key])
 
