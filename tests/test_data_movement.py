@@ -13,8 +13,9 @@ from tiffin.operators.merge import new_keys_only, upsert
 from tiffin.operators.resolve import Parent
 from tiffin.plans.model import jobs, published, writer
 from tiffin.plans.model.loader import load_batches, load_model
+from tiffin.plans.records.deliveries import accepted_deliveries
 from tiffin.plans.records.payments import distinct_events
-from tiffin.sources.feeds import BONUS_OUTBOX
+from tiffin.sources.feeds import BONUS_OUTBOX, DELIVERY_FEED, read_feed
 from tiffin.storage import sinks
 from tiffin.storage.files import Location
 from tiffin.storage.scratch import Scratch
@@ -138,3 +139,15 @@ def test_a_payment_is_shuffled_whole_only_once(
     linked = jobs.SALES_FACTS.link(jobs.SALES_FACTS.intake.all_offers(sample.feeds()), parents)
     assert values(linked, "missing") == [None] * 20 + ["order", "product", "product"]
     assert shuffled(linked, "lines") <= 22 + 2
+
+
+def test_overlapping_pulls_are_reduced_before_the_shuffle(spark, sample, bulky_batches, tmp_path):
+    for key, rates in {"corrected": (1, 2), "mended": (9, 3), "spoilt": (4, 9)}.items():
+        for rate in rates:
+            sample.delivery(key, rate=rate, pull="2024-01-11")
+        for day in range(12, 30):
+            sample.delivery(key, rate=5, pull=f"2024-01-{day}")
+    accepted = accepted_deliveries(read_feed(spark, sample.write(tmp_path), DELIVERY_FEED))
+    winners = tuples(accepted, "delivery_key", "rate", "day(pulled_at)")
+    assert winners == [("corrected", 2, 11), ("mended", 3, 11), ("spoilt", 5, 12)]
+    assert shuffled(accepted, "address") <= 6

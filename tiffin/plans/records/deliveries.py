@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.money import AMOUNT
 from tiffin.functions.times import in_trailing_window, parse_time
 from tiffin.operators.constraints import (
+    invalid,
     not_negative,
     not_null,
     time_text,
@@ -17,7 +18,7 @@ from tiffin.operators.constraints import (
     with_reason,
     within,
 )
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup, split_by_keys
 from tiffin.operators.versions import first_per_key, last_per_key
 from tiffin.plans.records.orders import final_orders
 from tiffin.sources.feeds import DELIVERY_FEED, DELIVERY_LOOKBACK, ORDER_DOCS, Feeds
@@ -74,8 +75,15 @@ def standing_records(decoded: DataFrame) -> DataFrame:
 
 
 def first_valid_records(decoded: DataFrame) -> DataFrame:
-    """Each delivery from the earliest pull whose last word on it is valid."""
-    first = first_per_key(standing_records(decoded), ["delivery_key"], ["pulled_at"])
+    """Each delivery from the earliest pull whose last word on it is valid.
+
+    A pull's last word needs a shuffle of its own only where one of its records of the delivery is
+    invalid. Of all other records, each task passes on just one per delivery.
+    """
+    keyed = decoded.where("delivery_key IS NOT NULL")
+    doubtful, sound = split_by_keys(keyed, invalid(keyed).select("delivery_key", "pulled_at"))
+    candidates = standing_records(doubtful).unionByName(sound.drop("reason"))
+    first = first_per_key(candidates, ["delivery_key"], ["pulled_at", F.desc("record_id")])
     return first.withColumn("delivery_ts", F.expr("try_cast(delivery_ts AS timestamp_ntz)"))
 
 
