@@ -15,7 +15,8 @@ from tiffin.plans.model import jobs, published, writer
 from tiffin.plans.model.loader import load_batches, load_model
 from tiffin.plans.records.deliveries import accepted_deliveries
 from tiffin.plans.records.payments import distinct_events
-from tiffin.sources.feeds import BONUS_OUTBOX, DELIVERY_FEED, read_feed
+from tiffin.sources.feeds import BONUS_OUTBOX, COURIER_PAGES, DELIVERY_FEED, read_feed
+from tiffin.sources.pages import pages_read
 from tiffin.storage import sinks
 from tiffin.storage.files import Location
 from tiffin.storage.scratch import Scratch
@@ -151,3 +152,10 @@ def test_overlapping_pulls_are_reduced_before_the_shuffle(spark, sample, bulky_b
     winners = tuples(accepted, "delivery_key", "rate", "day(pulled_at)")
     assert winners == [("corrected", 2, 11), ("mended", 3, 11), ("spoilt", 5, 12)]
     assert shuffled(accepted, "address") <= 6
+
+
+def test_the_body_of_a_page_is_shuffled_once(sample, bulky_batches, no_automatic_broadcasts):
+    ids = [sample.page([{"_id": f"c{n}", "name": "Kim"}], offset=n) for n in range(10)]
+    sample.page("no array", pull="2024-01-02")
+    read = pages_read(sample[COURIER_PAGES])
+    assert values(read, "page_id") == ids and shuffled(read, "body") == 10

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.json_text import array_length, array_of_records, parse_whole
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import broadcast_if_few, is_bulky, lookup
 from tiffin.operators.rows import compute_once, explode_items
 from tiffin.operators.versions import last_per_key
 
@@ -50,6 +50,8 @@ def pages_read(pages: DataFrame, outcomes: DataFrame | None = None) -> DataFrame
     """
     outcomes = pull_outcomes(pages) if outcomes is None else outcomes
     complete = outcomes.where("NOT failed").select("pulled_at", "end_offset")
+    if is_bulky(pages):
+        complete = broadcast_if_few(complete, pages.select("pulled_at").distinct().count())
     candidates = lookup(pages, complete, ["pulled_at"], "inner")
     read = candidates.where("end_offset IS NULL OR page_offset < end_offset").drop("end_offset")
     return last_per_key(read, ["pulled_at", "page_offset"], ["page_id"])
