@@ -10,7 +10,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,6 +77,13 @@ def shuffled(result: DataFrame, column: str, metric: str = "shuffleRecordsWritte
     return total(result._jdf.queryExecution().executedPlan())
 
 
+def watched(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running count of how many of them have been read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda: read.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(counted()), read
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changed}

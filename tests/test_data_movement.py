@@ -56,6 +56,7 @@ def no_automatic_broadcasts(spark):
 def test_rows_with_a_new_key_are_not_shuffled_unless_many_are_known(
     spark, bulky_batches, no_automatic_broadcasts, monkeypatch, limit, moved
 ):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     batch = frame(spark, "id bigint, text string", [(n, f"row {n}") for n in (None, *range(100))])
     stored = frame(spark, "id int", [(None,), (0,), (1,), (1,), (500,)])
