@@ -10,12 +10,12 @@ import pytest
 from tests.support import frame, tuples, values, watched
 from tiffin.operators import batches, joins
 from tiffin.plans.model import jobs
-from tiffin.plans.model.loader import load_batches
+from tiffin.plans.model.loader import load_batches, load_model
 from tiffin.plans.model.views import StoredModel
 from tiffin.plans.records.quarantine import rejects_of
-from tiffin.plans.staging import documents
+from tiffin.plans.staging import documents, readback, snapshots
 from tiffin.plans.warehouse.load import load_warehouse
-from tiffin.sources.feeds import ALL_FEEDS, DELIVERY_FEED
+from tiffin.sources.feeds import ALL_FEEDS, DELIVERY_FEED, RESTAURANT_DOCS
 
 
 def test_a_batch_is_not_read_to_its_end_to_tell_that_it_is_bulky(spark, monkeypatch):
@@ -75,3 +75,36 @@ def test_a_run_looks_for_the_end_of_each_feed_once(sample, warehouse, monkeypatc
         assert [searched[feeds[feed]] for feed in ALL_FEEDS] == [1] * len(ALL_FEEDS)
     assert values(warehouse.table(documents.USERS.table).read(), "object_id") == ["first", "second"]
     assert values(StoredModel(warehouse).rows(jobs.USERS), "user_key") == ["first", "second"]
+
+
+def test_the_newest_pull_is_picked_out_of_the_feed_once(sample, warehouse):
+    sample.delivery("earlier", pull="2024-01-10")
+    for key in ("d1", "d1", None):
+        sample.delivery(key)
+    records, read = watched(sample[DELIVERY_FEED])
+    snapshots.refresh_deliveries(sample.feeds().using({DELIVERY_FEED: records}), warehouse)
+    staged = warehouse.table(snapshots.STG_DELIVERIES)
+    assert tuples(staged.read(), "object_id", "record_id") == [("d1", 3)]
+    assert staged.notes["records_fetched"] == 3
+    assert values(warehouse.table(rejects_of("stg_deliveries")).read(), "source_id") == [4]
+    # One pass finds the time of the pull, and one its records.
+    assert read.value == 2 * 4
+
+
+def test_staged_documents_are_parsed_once_for_all_tables(sample, warehouse, monkeypatch):
+    sample.restaurant()
+    sample.restaurant()
+    sample.restaurant("nameless", name=None, menu=None)
+    documents.RESTAURANTS.load(sample.feeds(), warehouse)
+    # The restaurants' cursor is then ahead of that of their products.
+    load_model(readback.staged_feeds(warehouse), warehouse, [jobs.RESTAURANTS])
+    sample.restaurant("r2", menu=[("p2", "Tea", 10)], when="2023-02-01")
+    documents.RESTAURANTS.load(sample.feeds(), warehouse)
+    staged = readback.staged_feeds(warehouse)
+    parsed, read = watched(staged[RESTAURANT_DOCS])
+    monkeypatch.setattr(readback, "staged_feeds", lambda _: staged.using({RESTAURANT_DOCS: parsed}))
+    model = readback.load_model_from_staging(warehouse)
+    assert values(model.rows(jobs.RESTAURANTS), "restaurant_key") == ["r1", "r2"]
+    assert values(model.rows(jobs.PRODUCTS), "product_key") == ["p1", "p2"]
+    assert values(warehouse.table(rejects_of("restaurants")).read(), "reason") == ["name_null"]
+    assert read.value == 3

@@ -6,8 +6,13 @@ from it after every staging run therefore takes, for each key, whatever was curr
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from tiffin.concurrency import run_together
+from tiffin.operators.batches import beyond
+from tiffin.plans.model.jobs import ALL_JOBS
 from tiffin.plans.model.loader import load_model
 from tiffin.plans.model.views import StoredModel
 from tiffin.plans.staging.documents import ALL_COLLECTIONS
@@ -15,6 +20,7 @@ from tiffin.plans.staging.replicas import ALL_REPLICAS
 from tiffin.plans.staging.snapshots import STG_COURIERS, STG_DELIVERIES
 from tiffin.sources.feeds import COURIER_PAGES, DELIVERY_FEED, RELATIONAL_FEEDS, Feed, Feeds
 from tiffin.sources.landing import with_fields
+from tiffin.storage.scratch import Scratch
 from tiffin.storage.warehouse import Warehouse
 
 _TABLES = {
@@ -22,6 +28,8 @@ _TABLES = {
     COURIER_PAGES: STG_COURIERS,
     DELIVERY_FEED: STG_DELIVERIES,
 }
+# The feeds whose staged JSON is parsed anew by every pass over them.
+_PARSED = (*(job.feed for job in ALL_COLLECTIONS), DELIVERY_FEED)
 
 
 def staged_feeds(warehouse: Warehouse) -> Feeds:
@@ -45,5 +53,19 @@ def staged_feeds(warehouse: Warehouse) -> Feeds:
 
 
 def load_model_from_staging(warehouse: Warehouse, batch_size: int | None = None) -> StoredModel:
-    """Bring the dimensions and facts up to date with the staging tables alone."""
-    return load_model(staged_feeds(warehouse), warehouse, batch_size=batch_size)
+    """Bring the dimensions and facts up to date with the staging tables alone.
+
+    The staged JSON that some table has yet to read is parsed once, for all steps of the load.
+    """
+    feeds = staged_feeds(warehouse)
+    with Scratch(warehouse.spark) as scratch:
+        parses = [partial(scratch.keep, _unread(feeds, feed, warehouse)) for feed in _PARSED]
+        parsed = dict(zip(_PARSED, run_together(warehouse.spark, parses), strict=True))
+        return load_model(feeds.using(parsed), warehouse, batch_size=batch_size)
+
+
+def _unread(feeds: Feeds, feed: Feed, warehouse: Warehouse) -> DataFrame:
+    """The rows beyond the earliest cursor of the tables that are made from the feed."""
+    readers = (job for job in ALL_JOBS if job.intake.feed is feed)
+    after = min(warehouse.cursor(job.name, feed.start).position for job in readers)
+    return beyond(feeds[feed], feed.cursor_column, after)
