@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from tests.support import frame, tuples, values, watched
+from tests.support import at, frame, tuples, values, watched
 from tiffin.operators import batches, joins
 from tiffin.plans.model import jobs
 from tiffin.plans.model.loader import load_batches, load_model
 from tiffin.plans.model.views import StoredModel
 from tiffin.plans.records.quarantine import rejects_of
-from tiffin.plans.staging import documents, readback, snapshots
+from tiffin.plans.staging import documents, pulls, readback, snapshots
 from tiffin.plans.warehouse.load import load_warehouse
 from tiffin.sources.feeds import ALL_FEEDS, DELIVERY_FEED, RESTAURANT_DOCS
+from tiffin.sources.landing import LANDED
+from tiffin.sources.paged_api import Pull
 
 
 def test_a_batch_is_not_read_to_its_end_to_tell_that_it_is_bulky(spark, monkeypatch):
@@ -108,3 +112,42 @@ def test_staged_documents_are_parsed_once_for_all_tables(sample, warehouse, monk
     assert values(model.rows(jobs.PRODUCTS), "product_key") == ["p1", "p2"]
     assert values(warehouse.table(rejects_of("restaurants")).read(), "reason") == ["name_null"]
     assert read.value == 3
+
+
+def pull_of(records: list, day: str) -> Pull:
+    def answer(request):
+        return json.dumps(records[request.offset : request.offset + request.limit])
+
+    return Pull(answer, at(day), "delivery_id", page_size=2, readers=2)
+
+
+def test_fetched_records_are_read_back_only_for_their_rejects(warehouse, monkeypatch):
+    counts, read_parquet = [], DataFrameReader.parquet
+
+    def watching(reader, *paths):
+        rows, read = watched(read_parquet(reader, *paths))
+        counts.append(read)
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", watching)
+    records = [{"delivery_id": "d1"}, {"delivery_id": "d1"}, {"delivery_id": None}, None, {}]
+    pulls.land_deliveries([pull_of(records, "2024-01-11")], warehouse)
+    assert sum(read.value for read in counts) == len(records)
+    landed = warehouse.table(LANDED[DELIVERY_FEED])
+    assert tuples(landed.read(), "record_id", "delivery_id") == list(
+        enumerate(["d1", "d1", None, None, None])
+    )
+    rejects = warehouse.table(rejects_of(DELIVERY_FEED.name))
+    assert values(rejects.read(), "source_id") == list(range(5)) and landed.notes["last_id"] == 4
+
+
+def test_an_empty_or_interrupted_landing_issues_no_numbers(warehouse, monkeypatch):
+    landed, pull = warehouse.table(LANDED[DELIVERY_FEED]), pull_of([{}], "2024-01-12")
+    pulls.land_deliveries([pull_of([], "2024-01-11")], warehouse)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(pulls, "set_aside", Mock(side_effect=OSError("disk full")))
+        pulls.land_deliveries([pull], warehouse)
+    assert landed.notes == {"last_id": -1, "last_pull": "2024-01-11T00:00:00"}
+    assert not landed.has_files()
+    pulls.land_deliveries([pull], warehouse)
+    assert values(landed.read(), "record_id") == [0] and landed.notes["last_id"] == 0

@@ -136,6 +136,21 @@ class Table:
         """
         self._load(self._in_shards(self.conform(rows), rereadable), [], notes, check)
 
+    def append_as_they_lie(
+        self, rows: DataFrame, settle: Callable[[DataFrame], dict[str, Any]]
+    ) -> None:
+        """Add rows that each task yields in key order to an undivided table, without a sort.
+
+        ``settle`` sees them as written, so costly rows need no scratch copy for other uses. It
+        returns the notes to save with them, or keeps them out of the table by raising.
+        """
+        writer = self.conform(rows).withColumn(PIECE, F.lit(0)).write.partitionBy(PIECE)
+        with self._swap.draft() as draft:
+            new = draft / "new"
+            writer.options(maxRecordsPerFile=FILE_ROWS).parquet(new.path, compression=COMPRESSION)
+            written = self.spark.read.schema(self.spec.schema).parquet(new.path).drop(PIECE)
+            self._swap.publish(draft, [], settle(written))
+
     def replace(self, rows: DataFrame, rereadable: bool = False, **notes: Any) -> None:
         self._load(self._in_shards(self.conform(rows), rereadable), self._files(), notes)
 
